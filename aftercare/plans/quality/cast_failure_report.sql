@@ -1,43 +1,43 @@
 -- Non-null values of each typed column before and after it is read.
 -- uses: typed_admissions, typed_patients, typed_chartevents, typed_labevents, silver_diagnoses
 WITH given AS (
-    SELECT 'admissions' AS table_name, * FROM (
+    SELECT 'admissions' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM admissions)
         ON admittime, dischtime, deathtime, hospital_expire_flag)
     UNION ALL
-    SELECT 'patients' AS table_name, * FROM (
+    SELECT 'patients' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM patients)
         ON anchor_age, anchor_year, dod)
     UNION ALL
-    SELECT 'chartevents' AS table_name, * FROM (
+    SELECT 'chartevents' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM chartevents)
         ON charttime, valuenum)
     UNION ALL
-    SELECT 'labevents' AS table_name, * FROM (
+    SELECT 'labevents' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM labevents)
         ON charttime, valuenum)
     UNION ALL
-    SELECT 'diagnoses_icd' AS table_name, * FROM (
+    SELECT 'diagnoses_icd' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM diagnoses_icd)
         ON seq_num, icd_version)
 ), readable AS (
-    SELECT 'admissions' AS table_name, * FROM (
+    SELECT 'admissions' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_admissions)
         ON admittime, dischtime, deathtime, hospital_expire_flag)
     UNION ALL
-    SELECT 'patients' AS table_name, * FROM (
+    SELECT 'patients' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_patients)
         ON anchor_age, anchor_year, dod)
     UNION ALL
-    SELECT 'chartevents' AS table_name, * FROM (
+    SELECT 'chartevents' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_chartevents)
         ON charttime, valuenum)
     UNION ALL
-    SELECT 'labevents' AS table_name, * FROM (
+    SELECT 'labevents' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_labevents)
         ON charttime, valuenum)
     UNION ALL
-    SELECT 'diagnoses_icd' AS table_name, * FROM (
+    SELECT 'diagnoses_icd' AS table_name, row_count, name, value FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM silver_diagnoses)
         ON seq_num, icd_version)
 )
