@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from aftercare.functions.sql import double, sum_of
 from aftercare.tasks import Task
 
+RISK_MARGIN = 1e-6
+
+
+def bounded_risk(risk: Column) -> Column:
+    """``risk`` kept just inside 0 and 1, so that survival is positive and hazards are finite."""
+    return F.least(F.greatest(risk, F.lit(RISK_MARGIN)), F.lit(1 - RISK_MARGIN))
+
 
 @dataclass(frozen=True)
 class Curve:

@@ -15,11 +15,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
-
-
 def double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
     number = float(value)

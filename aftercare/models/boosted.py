@@ -1,136 +1,109 @@
-"""A survival model in two stages: boosted trees give a risk score, and a Weibull regression turns it into time.
-
-Stays are censored at the horizon only, so the trees can learn from the plain event flag. The Weibull stage
-uses the event times too, and calibrates the score.
-"""
+"""A survival model in two stages: boosted trees give a risk score, and a Weibull regression turns it into time."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercare.functions.curves import Curve
-from aftercare.functions.sql import text
+from aftercare.functions.curves import Curve, bounded_risk
 from aftercare.models.features import Imputer, choose_features
-from aftercare.models.formula import bounded_risk
+from aftercare.models.trees import BINS, Binning, Ensemble, boost
 from aftercare.models.weibull import WeibullModel, fit_weibull
 from aftercare.operators.admissions import CATEGORY_COLUMNS
 from aftercare.operators.gold import LABEL_COLUMNS
-from aftercare.sources.files import Files
 from aftercare.settings import Boosting
-from aftercare.tasks import MIN_ROWS, TASKS, Task
+from aftercare.tasks import MIN_ROWS, TASKS_BY_NAME, Task
 
 CATEGORY_FEATURES = [*CATEGORY_COLUMNS, "primary_diagnosis_group"]
 
-# Each category's most frequent train values get an indicator. Rarer, unseen and null values set none.
-MAX_LEVELS = 64
+# A bin's edge is off by at most this share of the rows.
+_EDGE_ERROR = 0.001
 
 _SCORE = "_tree_score"
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """What turns a row into the trees' input: fill values and category levels, both learned from train."""
+    """What turns a row into the trees' input, all learned from train: fill values, category levels and bins.
+
+    Each category's most frequent values have a bin of their own. Rarer, unseen and null ones share the first.
+    """
 
     imputer: Imputer
     levels: Mapping[str, Sequence[str]]
+    binning: Binning
 
     @classmethod
     def fit(cls, train: DataFrame) -> TreeInputs:
-        most_frequent = Window.partitionBy("feature").orderBy(F.desc("count"), "level")
-        counts = train.unpivot([], CATEGORY_FEATURES, "feature", "level").dropna().groupBy("feature", "level").count()
-        kept = counts.withColumn("place", F.row_number().over(most_frequent)).where(F.col("place") <= MAX_LEVELS)
-        found = kept.collect()
-        levels = {name: sorted(row.level for row in found if row.feature == name) for name in CATEGORY_FEATURES}
-        return cls(Imputer.fit(train, choose_features(train, LABEL_COLUMNS)), levels)
+        imputer, levels = Imputer.fit(train, choose_features(train, LABEL_COLUMNS)), _frequent_levels(train)
+        shares = [step / BINS for step in range(BINS - 1)]
+        quantiles = imputer.transform(train, []).approxQuantile(imputer.features, shares, _EDGE_ERROR)
+        edges = [sorted(set(values)) for values in quantiles] + [list(range(len(names))) for names in levels.values()]
+        return cls(imputer, levels, Binning(edges, [True] * len(quantiles) + [False] * len(levels)))
 
     @property
     def features(self) -> list[str]:
         return [*self.imputer.features, *self.levels]
 
     def vector(self, table: DataFrame) -> Column:
-        present = set(table.columns)
-        indicators = [
-            f"double({name} <=> {text(level)})" if name in present else "0D"
+        """The feature values of a row of ``table``, which may lack some or all of the features."""
+        codes = [
+            F.zeroifnull(F.array_position(F.lit(list(levels)), F.col(name)))
+            if levels and name in table.columns
+            else F.lit(0)
             for name, levels in self.levels.items()
-            for level in levels
         ]
-        return array_to_vector(F.expr(f"array({', '.join([*self.imputer.values(table), *indicators])})"))
+        return F.concat(F.expr(f"array({', '.join(self.imputer.values(table))})"), F.array(*codes))
+
+
+def _frequent_levels(train: DataFrame) -> dict[str, list[str]]:
+    counts = train.unpivot([], CATEGORY_FEATURES, "feature", "level").dropna().groupBy("feature", "level").count()
+    # Spark applies a limit on the rank in every task before it brings a feature's levels together.
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
+    kept = counts.withColumn("place", place).where(F.col("place") < BINS).collect()
+    return {name: sorted(row.level for row in kept if row.feature == name) for name in CATEGORY_FEATURES}
 
 
 @dataclass(frozen=True)
 class BoostedWeibull:
-    task: Task
+    task_name: str
     inputs: TreeInputs
-    trees: GBTClassificationModel
+    ensemble: Ensemble
     weibull: WeibullModel
 
     @property
     def curve(self) -> Curve:
-        return Curve(self.task, self.weibull.shape)
+        return Curve(TASKS_BY_NAME[self.task_name], self.weibull.shape)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = _with_tree_score(rows, self.inputs, self.trees)
-        return scored.withColumn(output, bounded_risk(self.weibull.risk(scored, self.task.horizon_days))).drop(_SCORE)
-
-
-def _with_tree_score(rows: DataFrame, inputs: TreeInputs, trees: GBTClassificationModel) -> DataFrame:
-    margins = trees.transform(rows.withColumn(trees.getFeaturesCol(), inputs.vector(rows)))
-    scored = margins.withColumn(_SCORE, vector_to_array(F.col(trees.getRawPredictionCol()))[1])
-    return scored.drop(*set(margins.columns) - set(rows.columns))
+        scored = rows.withColumn(_SCORE, self.ensemble.score(self.inputs.vector(rows)))
+        risk = self.weibull.risk(scored, self.curve.task.horizon_days)
+        return scored.withColumn(output, bounded_risk(risk)).drop(_SCORE)
 
 
 def fit_boosted_weibull(
-    train: DataFrame, validation: DataFrame, inputs: TreeInputs, task: Task, boosting: Boosting, seed: int
+    stays: DataFrame, inputs: TreeInputs, task: Task, boosting: Boosting = Boosting(), seed: int = 42
 ) -> BoostedWeibull | None:
-    """Learn from ``train``; ``validation`` only decides the number of trees. None for too few rows or one class."""
+    """Learn from the train split of ``stays``; val only decides the number of trees.
+
+    Returns None for too few train rows or a single class.
+    """
+    train = stays.where("split = 'train'")
     rows, events = train.agg(F.count("*"), F.sum(task.event_column)).first()
     if rows < MIN_ROWS or events in (0, rows):
         return None
-
-    def labelled(table: DataFrame) -> DataFrame:
-        return table.select(inputs.vector(table).alias("_inputs"), F.col(task.event_column).alias("label"))
-
-    trees = _boost(labelled(train), labelled(validation), boosting, seed)
-    scored = _with_tree_score(train, inputs, trees)
-    weibull = fit_weibull(scored, Imputer({_SCORE: 0.0}), task.time_column, task.event_column, min_events=1, penalty=1.0)
-    return BoostedWeibull(task, inputs, trees, weibull)
-
-
-def _boost(train: DataFrame, validation: DataFrame, boosting: Boosting, seed: int) -> GBTClassificationModel:
-    estimator = GBTClassifier(
-        featuresCol="_inputs",
-        maxDepth=boosting.max_depth,
-        stepSize=boosting.learning_rate,
-        subsamplingRate=boosting.row_share,
-        featureSubsetStrategy=str(float(boosting.feature_share)),
-        seed=seed,
-    )
-    return estimator.setMaxIter(20).fit(train)
-
-
-def save_model(spark: SparkSession, model: BoostedWeibull | None, path: str) -> None:
-    """Store a model with its features and fill values. None is stored too, so no older model lingers."""
-    files = Files(spark)
-    files.write_json(f"{path}/model.json", None)
-    if model is not None:
-        model.trees.write().overwrite().save(f"{path}/trees")
-        parts = {"task": model.task.name, "inputs": asdict(model.inputs), "weibull": asdict(model.weibull)}
-        files.write_json(f"{path}/model.json", parts)
-
-
-def load_model(spark: SparkSession, path: str) -> BoostedWeibull | None:
-    saved = Files(spark).read_json(f"{path}/model.json")
-    if saved is None:
-        return None
-    return BoostedWeibull(
-        next(task for task in TASKS if task.name == saved["task"]),
-        TreeInputs(Imputer(**saved["inputs"]["imputer"]), saved["inputs"]["levels"]),
-        GBTClassificationModel.load(f"{path}/trees"),
-        WeibullModel.from_dict(saved["weibull"]),
+    examples = stays.where("split IN ('train', 'val')").select(
+        F.col("hadm_id").alias("key"),
+        inputs.vector(stays).alias("x"),
+        F.ceil(task.time_column).alias("day"),
+        F.col(task.event_column).alias("event"),
+        (F.col("split") == "val").alias("held_out"),
     )
+    ensemble = boost(examples, inputs.binning, task.horizon_days, boosting, seed)
+    scored = train.withColumn(_SCORE, ensemble.score(inputs.vector(train)))
+    # The score is a log hazard already. A slope fitted on the trees' own rows would amplify their overfit.
+    weibull = fit_weibull_baseline(scored, _SCORE, task.time_column, task.event_column)
+    return BoostedWeibull(task.name, inputs, ensemble, weibull)

@@ -8,22 +8,18 @@ the optimum to nearly full precision.
 from __future__ import annotations
 
 import logging
-import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
+from aftercare.models.blocks import Arrays, Blocks, as_matrix
 
-# Partial sums are merged in a tree, at most this many at a time.
-MERGE_FAN_IN = 64
+log = logging.getLogger(__name__)
 
 MAX_STEPS = 100
 
@@ -32,7 +28,7 @@ STEP_TOLERANCE = 1e-6
 
 
 class Batch(NamedTuple):
-    """Some rows of a design: their standardised features, times and events."""
+    """Some training rows: their features, times and events."""
 
     x: np.ndarray
     time: np.ndarray
@@ -56,58 +52,50 @@ class Derivatives(NamedTuple):
 
 @dataclass(frozen=True)
 class Design:
-    """The cached training rows ``(x, time, event)`` with their counts, means and standard deviations."""
+    """The cached training rows with their counts, and the mean and standard deviation of each feature."""
 
-    frame: DataFrame
+    blocks: Blocks
     rows: int
     events: int
     total_time: float
     mean: np.ndarray
     sd: np.ndarray
 
-    def total(self, statistics: Callable[[Batch], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
-        """Add up the arrays that ``statistics`` gives for each batch, in one pass over the rows."""
+    def total(self, statistics: Callable[[Batch], Arrays]) -> Arrays:
+        """Add up the arrays that ``statistics`` gives for each batch of standardised rows, in one pass."""
         # A feature without spread is 0 throughout, and thereby drops out of the model.
         mean, scale = self.mean, np.divide(1.0, self.sd, out=np.zeros(len(self.sd)), where=self.sd > 0)
-        return reduce_batches(
-            self.frame,
-            lambda batch: statistics(batch._replace(x=(batch.x - mean) * scale)),
-            lambda left, right: [one + other for one, other in zip(left, right, strict=True)],
-        )
+
+        def of_block(block: Arrays) -> Arrays:
+            x, time, event = block
+            return statistics(Batch((x - mean) * scale, time, event))
+
+        return self.blocks.total(of_block)
 
     def derivatives(self, likelihood: Callable[[Batch], Derivatives]) -> Derivatives:
         """A log-likelihood that is a sum over rows."""
         return Derivatives(*self.total(likelihood))
 
 
-def reduce_batches(
-    frame: DataFrame, summarise: Callable[[Batch], Sequence], merge: Callable[[Sequence, Sequence], Sequence]
-) -> Sequence | None:
-    """Summarise every batch of rows and merge the summaries, whose size must not grow. None without rows."""
-
-    def merged(summaries: Iterator[Sequence]) -> Iterator[pa.RecordBatch]:
-        with np.errstate(all="ignore"):
-            first = next(summaries, None)
-            if first is not None:
-                yield pa.record_batch({"summary": [pickle.dumps(list(reduce(merge, summaries, first)))]})
-
-    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(summarise(_as_numpy(batch)) for batch in batches if batch.num_rows)
-
-    def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(summary) for batch in batches for summary in batch["summary"].to_pylist())
+@contextmanager
+def cached_design(
+    train: DataFrame, values: Sequence[str], event: str, time: str = "0", ddof: int = 1
+) -> Iterator[Design]:
+    """Cache the training rows for the length of a fit. ``values``, ``event`` and ``time`` are SQL.
 
-    partials, remaining = frame.mapInArrow(of_rows, "summary binary"), frame.rdd.getNumPartitions()
-    while remaining > MERGE_FAN_IN:
-        remaining = math.ceil(remaining / MERGE_FAN_IN)
-        partials = partials.repartition(remaining).mapInArrow(of_summaries, "summary binary")
-    summaries = [pickle.loads(row.summary) for row in partials.collect()]
-    return reduce(merge, summaries) if summaries else None
+    ``ddof`` is 1 for the sample and 0 for the population standard deviation.
+    """
+    if not values:
+        raise ValueError("The training table has no feature columns")
+    columns = [f"array({', '.join(values)}) AS x", f"double({time}) AS time", f"double({event}) AS event"]
+    with Blocks(train.selectExpr(*columns), _as_batch) as blocks:
+        nothing = (0, 0, 0.0, np.zeros(len(values)), np.zeros(len(values)))
+        rows, events, total_time, mean, deviations = blocks.total(_moments, _merge_moments) or nothing
+        yield Design(blocks, rows, int(events), total_time, mean, np.sqrt(deviations / max(rows - ddof, 1)))
 
 
-def _as_numpy(batch: pa.RecordBatch) -> Batch:
-    x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    return Batch(x, batch["time"].to_numpy(), batch["event"].to_numpy())
+def _as_batch(rows: pa.RecordBatch) -> Batch:
+    return Batch(as_matrix(rows["x"]), rows["time"].to_numpy(), rows["event"].to_numpy())
 
 
 class _Moments(NamedTuple):
@@ -118,13 +106,14 @@ class _Moments(NamedTuple):
     squared_deviations: np.ndarray
 
 
-def _moments(batch: Batch) -> _Moments:
+def _moments(block: Arrays) -> _Moments:
+    x, time, event = block
     # Measured from the first row, a feature with one value only has exactly that mean and no deviation.
-    mean = batch.x[0] + (batch.x - batch.x[0]).mean(axis=0)
-    return _Moments(len(batch.x), batch.event.sum(), batch.time.sum(), mean, ((batch.x - mean) ** 2).sum(axis=0))
+    mean = x[0] + (x - x[0]).mean(axis=0)
+    return _Moments(len(x), event.sum(), time.sum(), mean, ((x - mean) ** 2).sum(axis=0))
 
 
-def _merge_moments(first: Sequence, second: Sequence) -> _Moments:
+def _merge_moments(first: Arrays, second: Arrays) -> _Moments:
     left, right = _Moments(*first), _Moments(*second)
     rows, shift = left.rows + right.rows, right.mean - left.mean
     return _Moments(
@@ -136,27 +125,6 @@ def _merge_moments(first: Sequence, second: Sequence) -> _Moments:
     )
 
 
-@contextmanager
-def cached_design(
-    train: DataFrame, values: Sequence[str], event: str, time: str = "0", ddof: int = 1
-) -> Iterator[Design]:
-    """Cache the training rows for the length of a fit. ``values``, ``event`` and ``time`` are SQL.
-
-    ``ddof`` is 1 for the sample and 0 for the population standard deviation. The cache keeps its lineage,
-    so the blocks of a lost executor are simply computed again.
-    """
-    if not values:
-        raise ValueError("The training table has no feature columns")
-    columns = [f"array({', '.join(values)}) AS x", f"double({time}) AS time", f"double({event}) AS event"]
-    frame = train.selectExpr(*columns).persist()
-    try:
-        nothing = (0, 0, 0.0, np.zeros(len(values)), np.zeros(len(values)))
-        rows, events, total_time, mean, deviations = reduce_batches(frame, _moments, _merge_moments) or nothing
-        yield Design(frame, rows, int(events), total_time, mean, np.sqrt(deviations / max(rows - ddof, 1)))
-    finally:
-        frame.unpersist()
-
-
 def maximise(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> np.ndarray:
     """The maximum of a concave objective by Newton's method. A step that doesn't gain is halved."""
     point, current = start, objective(start)

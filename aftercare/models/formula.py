@@ -5,22 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.clinical import days_between
-from aftercare.functions.curves import Curve
+from aftercare.functions.curves import Curve, bounded_risk
 from aftercare.operators.medians import column_medians
 from aftercare.settings import RiskFormula, Settings
 from aftercare.tasks import MORTALITY, READMISSION, Task
 
-# Risks stay this far from 0 and 1, so that survival is positive and hazards are finite.
-RISK_MARGIN = 1e-6
-
-
-def bounded_risk(risk: Column) -> Column:
-    return F.least(F.greatest(risk, F.lit(RISK_MARGIN)), F.lit(1 - RISK_MARGIN))
-
 
 @dataclass(frozen=True)
 class FormulaModel:

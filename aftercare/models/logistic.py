@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,10 +19,6 @@ from aftercare.tasks import MIN_ROWS
 class LogisticModel:
     predictor: LinearPredictor
 
-    @classmethod
-    def from_dict(cls, saved: Mapping[str, Any]) -> LogisticModel:
-        return cls(LinearPredictor.from_dict(saved["predictor"]))
-
     def probability(self, table: DataFrame) -> Column:
         return 1 / (1 + F.exp(-self.predictor.value(table)))
 

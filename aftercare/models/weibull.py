@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.models.features import Imputer
-from aftercare.models.fitting import Batch, Derivatives, cached_design, maximise
+from aftercare.models.fitting import Batch, Derivatives, Design, cached_design, maximise
 from aftercare.models.linear import LinearPredictor
 from aftercare.operators.frames import require_columns
 
@@ -23,37 +22,39 @@ class WeibullModel:
     log_scale: LinearPredictor
     shape: float
 
-    @classmethod
-    def from_dict(cls, saved: Mapping[str, Any]) -> WeibullModel:
-        return cls(LinearPredictor.from_dict(saved["log_scale"]), saved["shape"])
-
     def risk(self, table: DataFrame, days: float) -> Column:
         """The chance of the event within ``days``."""
         return -F.expm1(-F.exp(self.shape * (float(np.log(days)) - self.log_scale.value(table))))
 
 
-def fit_weibull(
-    train: DataFrame, imputer: Imputer, time: str, event: str, min_events: int = MIN_EVENTS, penalty: float = 0.0
-) -> WeibullModel | None:
-    """Maximise the likelihood of positive times. Returns None with fewer than ``min_events`` events.
-
-    The fit works on the log cumulative hazard ``k * ln(t) + a + b . x``, in which the likelihood is concave.
-    A ``penalty`` keeps all parameters finite where the features separate the events from the rest.
-    """
+def fit_weibull(train: DataFrame, imputer: Imputer, time: str, event: str) -> WeibullModel | None:
+    """Maximise the likelihood of positive times, without penalty. Returns None for too few events."""
     require_columns(train, [time, event], "the training table")
     with cached_design(train, imputer.values(train), event, time) as design:
-        if design.events < max(min_events, 1):
-            return None
-        # Times are taken relative to their mean, and the search starts from a constant hazard.
-        unit = design.total_time / design.rows
-        start = np.r_[1.0, np.log(design.events / design.rows), np.zeros(len(design.mean))]
-
-        def objective(point: np.ndarray) -> Derivatives:
-            return design.derivatives(lambda batch: _likelihood(batch, point, unit)).penalised(point, penalty)
-
-        shape, level, *slopes = maximise(objective, start)
-        log_scale = LinearPredictor.of(imputer, design, -np.array(slopes) / shape, np.log(unit) - level / shape)
-        return WeibullModel(log_scale, float(shape))
+        return _fit(design, imputer) if design.events >= MIN_EVENTS else None
+
+
+def fit_weibull_baseline(train: DataFrame, log_hazard: str, time: str, event: str) -> WeibullModel:
+    """Fit only shape and scale, to rows with at least one event whose log relative hazard is given."""
+    imputer = Imputer({log_hazard: 0.0})
+    with cached_design(train, imputer.values(train), event, time) as design:
+        return _fit(design, imputer, known_slopes=design.sd)
+
+
+def _fit(design: Design, imputer: Imputer, known_slopes: Sequence[float] = ()) -> WeibullModel:
+    """Work on the log cumulative hazard ``k * ln(t) + a + b . x``, in which the likelihood is concave."""
+    # Times are taken relative to their mean, and the search starts from a constant hazard.
+    unit = design.total_time / design.rows
+    start = np.r_[1.0, np.log(design.events / design.rows), np.zeros(len(design.mean) - len(known_slopes))]
+    free = slice(len(start))
+
+    def objective(point: np.ndarray) -> Derivatives:
+        whole = design.derivatives(lambda batch: _likelihood(batch, np.r_[point, known_slopes], unit))
+        return Derivatives(whole.value, whole.gradient[free], whole.information[free, free])
+
+    shape, level, *slopes = np.r_[maximise(objective, start), known_slopes]
+    log_scale = LinearPredictor.of(imputer, design, -np.array(slopes) / shape, np.log(unit) - level / shape)
+    return WeibullModel(log_scale, float(shape))
 
 
 def _likelihood(batch: Batch, point: np.ndarray, unit: float) -> Derivatives:

@@ -1,6 +1,6 @@
 """Vital signs and lab results: from long event tables to one wide row per stay.
 
-Items are filtered in the scan, only four narrow columns reach the join with the stays, and every summary
+Items are filtered in the scan, only a few narrow columns reach the join with the stays, and every summary
 is an aggregate that combines on the map side, so a stay with millions of readings is never held whole.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from aftercare.functions.parsing import as_keyword, as_number, as_time
@@ -23,50 +23,55 @@ LABS = tuple("creatinine bun sodium potassium wbc hemoglobin platelet lactate al
 
 READING_COLUMNS = ["hadm_id", "signal", "charttime", "value"]
 
-VITAL_STATISTICS = ("mean", "min", "max", "count")
-LAB_STATISTICS = ("mean", "min", "max", "latest", "count")
+# Up to this many item ids are written into the plan. More are matched by a join.
+MAX_INLINED_ITEMS = 1_000
 
-# Up to this many item ids are written into the scan's filter. More are only matched by the join.
-MAX_PUSHED_ITEMS = 1_000
+# Each statistic of a signal, and the aggregate that gives it.
+_STATISTICS = {"mean": "avg", "min": "min", "max": "max", "count": "count"}
 
-_AGGREGATES = {
-    "mean": "avg({value})",
-    "min": "min({value})",
-    "max": "max({value})",
-    "count": "count({value})",
-    "latest": "max_by({value}, IF({value} IS NULL, NULL, recency))",
-}
 
-
-def signal_items(
-    d_items: DataFrame, signals: Sequence[str], item_signals: Mapping[str, str] | None = None
-) -> DataFrame:
-    """``(itemid, signal, in_fahrenheit)`` for the items that measure one of ``signals``.
+class SignalItems:
+    """The items of the dictionary that measure a vital sign or a key lab.
 
     ``item_signals`` maps item ids to signals and takes precedence over the dictionary's abbreviations.
     """
-    named = d_items.withColumn("signal", as_keyword("abbreviation"))
-    if item_signals:
-        rows = [(int(item), signal) for item, signal in item_signals.items()]
-        chosen = local_frame(d_items.sparkSession, rows, "itemid bigint, chosen string")
-        named = named.join(chosen, "itemid", "full").withColumn("signal", F.coalesce("chosen", "signal"))
-    return named.where(F.col("signal").isin(*signals)).selectExpr(
-        "itemid", "signal", "signal = 'temperature' AND unitname <=> '°F' AS in_fahrenheit"
-    )
-
 
-def signal_readings(events: DataFrame, items: DataFrame, limits: Limits | None = None) -> DataFrame:
-    """The events of ``items`` with their ``signal``, a typed ``charttime`` and a numeric ``value``.
+    def __init__(self, d_items: DataFrame, item_signals: Mapping[str, str] | None = None) -> None:
+        named = d_items.withColumn("signal", as_keyword("abbreviation"))
+        if item_signals:
+            rows = [(int(item), signal) for item, signal in item_signals.items()]
+            chosen = local_frame(d_items.sparkSession, rows, "itemid bigint, chosen string")
+            named = named.join(chosen, "itemid", "full").withColumn("signal", F.coalesce("chosen", "signal"))
+        self._table = named.where(F.col("signal").isin(*VITAL_SIGNS, *LABS)).selectExpr(
+            "itemid", "signal", "signal = 'temperature' AND unitname <=> '°F' AS in_fahrenheit"
+        )
+        self._first_items = self._table.where("itemid IS NOT NULL").take(MAX_INLINED_ITEMS + 1)
+
+    def select(self, events: DataFrame, signals: Sequence[str]) -> DataFrame:
+        """The events that measure one of ``signals``, with their ``signal`` and ``in_fahrenheit``."""
+        if len(self._first_items) > MAX_INLINED_ITEMS:
+            return events.join(self._table.where(F.col("signal").isin(*signals)), "itemid")
+        items = [item for item in self._first_items if item.signal in signals]
+        cases = (f"WHEN {_is_one_of(item for item in items if item.signal == name)} THEN '{name}'" for name in signals)
+        return events.where(_is_one_of(items)).selectExpr(
+            "*",
+            f"CASE {' '.join(cases)} END AS signal",
+            f"{_is_one_of(item for item in items if item.in_fahrenheit)} AS in_fahrenheit",
+        )
+
+
+def _is_one_of(items: Iterable[Row]) -> str:
+    ids = ", ".join(f"{item.itemid}L" for item in items)
+    return f"itemid IN ({ids})" if ids else "false"
+
+
+def typed_readings(events: DataFrame, limits: Limits | None = None) -> DataFrame:
+    """Events from :meth:`SignalItems.select` with a typed ``charttime`` and a numeric ``value``.
 
     Temperatures are in Celsius. ``value`` is null where it is unreadable or outside its signal's limits.
     """
-    known = items.take(MAX_PUSHED_ITEMS + 1)
-    if len(known) <= MAX_PUSHED_ITEMS:
-        events = events.where(F.col("itemid").isin([item.itemid for item in known]))
-        items = F.broadcast(local_frame(events.sparkSession, known, items.schema))
-    readings = with_columns_once(
-        events.join(items, "itemid"), charttime=as_time("charttime"), value=as_number("valuenum")
-    ).withColumn("value", F.expr("IF(in_fahrenheit, (value - 32) * 5 / 9, value)"))
+    readings = with_columns_once(events, charttime=as_time("charttime"), value=as_number("valuenum"))
+    readings = readings.withColumn("value", F.expr("IF(in_fahrenheit, (value - 32) * 5 / 9, value)"))
     if not limits:
         return readings
     checks = " ".join(f"WHEN '{signal}' THEN {plausible('value', signal, limits)}" for signal in limits)
@@ -86,58 +91,61 @@ def in_window(hours: int | None) -> Column:
     during_stay = F.expr("charttime >= admittime AND charttime <= dischtime")
     if hours is None:
         return during_stay
-    return during_stay & (F.unix_seconds("charttime") - F.unix_seconds("admittime") < hours * 3600)
+    return during_stay & F.expr(f"unix_seconds(charttime) - unix_seconds(admittime) < {hours * 3600}")
 
 
 def within_stays(readings: DataFrame, stays: DataFrame, hours: int | None) -> DataFrame:
     """The readings that fall in their stay's window. Nothing charted after discharge passes."""
-    spans = stays.select("hadm_id", "admittime", "dischtime", "admityear")
-    return readings.join(spans, "hadm_id").where(in_window(hours))
+    return readings.join(stays.select("hadm_id", "admittime", "dischtime"), "hadm_id").where(in_window(hours))
 
 
-def statistics(values: Mapping[str, str], names: Iterable[str]) -> list[Column]:
-    """Aggregates named ``<signal>_<statistic>``, given each signal's value as SQL."""
+def statistics(values: Mapping[str, str]) -> list[Column]:
+    """Aggregates ``<signal>_mean``, ``_min``, ``_max`` and ``_count``, given each signal's value as SQL."""
     return [
-        F.expr(f"{_AGGREGATES[name].format(value=value)} AS {signal}_{name}")
+        F.expr(f"{aggregate}({value}) AS {signal}_{name}")
         for signal, value in values.items()
-        for name in names
+        for name, aggregate in _STATISTICS.items()
     ]
 
 
-def _values_of(signals: Iterable[str]) -> dict[str, str]:
-    return {signal: f"IF(signal = '{signal}', value, NULL)" for signal in signals}
-
-
 def summarise_vitals(readings: DataFrame) -> DataFrame:
-    """One row per stay with a usable reading: mean, min, max and count of each vital sign."""
+    """One row per stay with a usable reading: its admission year and the statistics of each vital sign."""
+    values = {signal: f"IF(signal = '{signal}', value, NULL)" for signal in VITAL_SIGNS}
     usable = readings.where("value IS NOT NULL")
-    return usable.groupBy("hadm_id", "admityear").agg(*statistics(_values_of(VITAL_SIGNS), VITAL_STATISTICS))
+    return usable.groupBy("hadm_id", F.year("admittime").alias("admityear")).agg(*statistics(values))
 
 
 def summarise_labs(results: DataFrame) -> DataFrame:
-    """One row per stay with a usable result: mean, min, max, latest and count of each lab."""
-    usable = _with_recency(results.where("value IS NOT NULL"))
-    return usable.groupBy("hadm_id").agg(*statistics(_values_of(LABS), LAB_STATISTICS))
+    """One row per stay with a usable result: mean, min, max, latest and count of each lab.
+
+    Each lab is summarised by itself first, so that a result updates five aggregates instead of fifty.
+    """
+    per_lab = _by_lab(results).agg(*statistics({"lab": "value"}), F.expr("max(result).value AS lab_latest"))
+    columns = []
+    for lab in LABS:
+        for name in ("mean", "min", "max", "latest", "count"):
+            otherwise = "0" if name == "count" else "NULL"
+            columns.append(F.expr(f"max(IF(signal = '{lab}', lab_{name}, {otherwise})) AS {lab}_{name}"))
+    return per_lab.groupBy("hadm_id").agg(*columns)
 
 
 def latest_labs(results: DataFrame) -> DataFrame:
     """One row per admission and lab: its latest usable result and the number of usable results."""
-    usable = _with_recency(results.dropna(subset=["hadm_id", "charttime", "value"]))
-    return usable.groupBy("hadm_id", F.col("signal").alias("lab")).agg(
-        F.max_by("labevent_id", "recency").alias("labevent_id"),
-        F.max("charttime").alias("charttime"),
-        F.max_by("value", "recency").alias("latest_value"),
-        F.count("*").alias("result_count"),
+    per_lab = _by_lab(results).agg(F.max("result").alias("latest"), F.count("*").alias("result_count"))
+    return per_lab.selectExpr(
+        "hadm_id",
+        "signal AS lab",
+        "latest.labevent_id",
+        "latest.charttime",
+        "latest.value AS latest_value",
+        "result_count",
     )
 
 
-def _with_recency(results: DataFrame) -> DataFrame:
-    """Order results by sampling time and then by id, in one number.
-
-    A struct would order them too, but would turn the hash aggregation into a sort.
-    """
-    recency = f"CAST(unix_seconds(charttime) AS DECIMAL(12, 0)) * {2**64}BD + labevent_id"
-    return results.withColumn("recency", F.expr(recency))
+def _by_lab(results: DataFrame) -> GroupedData:
+    """The usable results by admission and lab. ``result`` orders them by sampling time and then by id."""
+    usable = results.where("hadm_id IS NOT NULL AND charttime IS NOT NULL AND value IS NOT NULL")
+    return usable.withColumn("result", F.struct("charttime", "labevent_id", "value")).groupBy("hadm_id", "signal")
 
 
 def latest_values(readings: DataFrame, signals: Sequence[str]) -> DataFrame:

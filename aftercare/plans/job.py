@@ -101,10 +101,9 @@ class Job(Tables):
         self._collect_metrics()
         self.record.output_path, self.record.row_count = path, self.record.metrics.pop("documents")
 
-    def save_model(self, name: str, model: Any) -> None:
-        """Store a model that is a dataclass of numbers. None is stored too, so no older model lingers."""
+    def save_model(self, name: str, model: object) -> None:
+        super().save_model(name, model)
         self.record.output_path = self.lake.model_path(name)
-        self.files.write_json(f"{self.record.output_path}/model.json", None if model is None else asdict(model))
 
     def _collect_metrics(self) -> None:
         while self._observations:

@@ -1,47 +1,34 @@
--- Non-null values of each typed column before and after it is read.
--- uses: typed_admissions, typed_patients, typed_chartevents, typed_labevents, silver_diagnoses
-WITH given AS (
-    SELECT 'admissions' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM admissions)
-        ON admittime, dischtime, deathtime, hospital_expire_flag)
-    UNION ALL
-    SELECT 'patients' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM patients)
-        ON anchor_age, anchor_year, dod)
-    UNION ALL
-    SELECT 'chartevents' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM chartevents)
-        ON charttime, valuenum)
-    UNION ALL
-    SELECT 'labevents' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM labevents)
-        ON charttime, valuenum)
-    UNION ALL
-    SELECT 'diagnoses_icd' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM diagnoses_icd)
-        ON seq_num, icd_version)
-), readable AS (
-    SELECT 'admissions' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_admissions)
-        ON admittime, dischtime, deathtime, hospital_expire_flag)
-    UNION ALL
-    SELECT 'patients' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_patients)
-        ON anchor_age, anchor_year, dod)
-    UNION ALL
-    SELECT 'chartevents' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_chartevents)
-        ON charttime, valuenum)
-    UNION ALL
-    SELECT 'labevents' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM typed_labevents)
-        ON charttime, valuenum)
-    UNION ALL
-    SELECT 'diagnoses_icd' AS table_name, row_count, name, value FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM silver_diagnoses)
-        ON seq_num, icd_version)
+-- Every raw value of the typed columns, held against the pattern of its type.
+WITH raw AS (
+    SELECT 'admissions' AS table_name, column_name, text
+    FROM admissions UNPIVOT INCLUDE NULLS (text FOR column_name IN (admittime, dischtime, deathtime, hospital_expire_flag))
+    UNION ALL
+    SELECT 'patients', column_name, text
+    FROM patients UNPIVOT INCLUDE NULLS (text FOR column_name IN (anchor_age, anchor_year, dod))
+    UNION ALL
+    SELECT 'chartevents', column_name, text
+    FROM chartevents UNPIVOT INCLUDE NULLS (text FOR column_name IN (charttime, valuenum))
+    UNION ALL
+    SELECT 'labevents', column_name, text
+    FROM labevents UNPIVOT INCLUDE NULLS (text FOR column_name IN (charttime, valuenum))
+    UNION ALL
+    SELECT 'diagnoses_icd', column_name, text
+    FROM diagnoses_icd UNPIVOT INCLUDE NULLS (text FOR column_name IN (seq_num, icd_version))
+), judged AS (
+    SELECT
+        *,
+        CASE
+            WHEN column_name LIKE '%time' OR column_name = 'dod' THEN try_cast(regexp_extract(text,
+                '^ *(\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?) *$', 1) AS TIMESTAMP) IS NOT NULL
+            WHEN column_name = 'valuenum' THEN isfinite(try_cast(regexp_extract(text,
+                '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE))
+            ELSE try_cast(trunc(try_cast(regexp_extract(text,
+                '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1) AS DOUBLE)) AS INTEGER) IS NOT NULL
+        END AS readable
+    FROM raw
 )
 SELECT
-    table_name, name AS column_name, row_count, row_count - given.value AS null_count,
-    readable.value AS readable_count, given.value - readable.value AS unreadable_count
-FROM given JOIN readable USING (table_name, name, row_count)
+    table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
+    count(*) FILTER (readable) AS readable_count, count(text) - readable_count AS unreadable_count
+FROM judged
+GROUP BY table_name, column_name

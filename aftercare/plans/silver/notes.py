@@ -10,9 +10,9 @@ from aftercare.models.word_vectors import embed_notes, learn_word_vectors
 from aftercare.operators import notes
 from aftercare.plans.job import Job
 from aftercare.plans.tables import Tables
-from aftercare.session import checkpoint
 from aftercare.sources import catalog
 from aftercare.sources.lake import Source
+from aftercare.sources.parquet import materialise
 
 
 def silver_notes_clean(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +53,8 @@ def note_eligibility(spark: SparkSession, source: Source) -> DataFrame:
 
 def _corpus(job: Job) -> DataFrame:
     """The cleaned notes, tokenized only once however often they are read."""
-    return job.stored_or(catalog.SILVER_NOTES, lambda: checkpoint(job.clean_notes))
+    columns = ["hadm_id", "tokens", "token_count"]
+    return job.stored_or(catalog.SILVER_NOTES, lambda: materialise(job.clean_notes.select(columns)))
 
 
 def _write_word_vectors(job: Job, corpus: DataFrame) -> DataFrame:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aftercare.models.documents import from_document, to_document
 from aftercare.operators import admissions, diagnoses, eicu, gold, labels, notes, signals
-from aftercare.session import checkpoint, configure
+from aftercare.session import configure
 from aftercare.sources import catalog
 from aftercare.sources.catalog import Table
 from aftercare.sources.files import Files
 from aftercare.sources.lake import Source, open_lake
-from aftercare.sources.parquet import read_table
+from aftercare.sources.parquet import materialise, read_table
+
+Model = TypeVar("Model")
 
 
 class Tables:
@@ -53,6 +57,13 @@ class Tables:
     def stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         return self.stored(table) if self.is_stored(table) else derive()
 
+    def save_model(self, name: str, model: object) -> None:
+        """Store a model with all that scoring needs. None is stored too, so that no older model lingers."""
+        self.files.write_json(self.lake.model_path(name), to_document(model))
+
+    def load_model(self, name: str, kind: type[Model]) -> Model | None:
+        return from_document(kind, self.files.read_json(self.lake.model_path(name)))
+
     @cached_property
     def derived_stays(self) -> DataFrame:
         """The cohort straight from Bronze, with the columns of both the Silver table and the index."""
@@ -83,16 +94,19 @@ class Tables:
     def labelled_stays(self) -> DataFrame:
         return self.with_labels(self.stays)
 
+    @cached_property
+    def signal_items(self) -> signals.SignalItems:
+        return signals.SignalItems(self.source("d_items"), self.settings.item_signals)
+
     def vital_readings(self, events: DataFrame | None = None) -> DataFrame:
         """The vital signs among ``events``, by default among all bedside readings."""
-        items = signals.signal_items(self.source("d_items"), signals.VITAL_SIGNS, self.settings.item_signals)
         events = self.source("chartevents") if events is None else events
-        return signals.signal_readings(events, items, self.settings.vital_limits)
+        return signals.typed_readings(self.signal_items.select(events, signals.VITAL_SIGNS), self.settings.vital_limits)
 
     def lab_results(self, events: DataFrame | None = None) -> DataFrame:
         """The key labs among ``events``, by default among all lab results."""
-        items = signals.signal_items(self.source("d_items"), signals.LABS, self.settings.item_signals)
-        return signals.signal_readings(self.source("labevents") if events is None else events, items)
+        events = self.source("labevents") if events is None else events
+        return signals.typed_readings(self.signal_items.select(events, signals.LABS))
 
     def vitals_of(self, stays: DataFrame, hours: int | None) -> DataFrame:
         return signals.summarise_vitals(signals.within_stays(self.vital_readings(), stays, hours))
@@ -138,4 +152,4 @@ class Tables:
     @cached_property
     def gold(self) -> DataFrame:
         """Gold for readers that pass over it several times: if it isn't stored, it is computed once."""
-        return self.stored_or(catalog.GOLD, lambda: checkpoint(self.derive_gold()))
+        return self.stored_or(catalog.GOLD, lambda: materialise(self.derive_gold()))

@@ -12,7 +12,7 @@ from aftercare.models.features import Imputer, kind_of
 from aftercare.models.logistic import LogisticModel, fit_logistic, probability_or_null
 from aftercare.operators import gold, labels
 from aftercare.operators.frames import union_all
-from aftercare.operators.metrics import ranking_metrics
+from aftercare.operators.metrics import curve_points, histogram, ranking_metrics
 from aftercare.plans.features.jobs import fit_imputer, train_split
 from aftercare.plans.gold.dataset import stored_gold_with_notes
 from aftercare.plans.job import Job
@@ -20,6 +20,8 @@ from aftercare.session import checkpoint, in_parallel, local_frame
 from aftercare.sources.lake import Source
 from aftercare.tasks import TASKS, Task
 
+READMISSION_MODEL = "readmission_logistic"
+
 # The features that the hospital and the intensive-care network both have.
 SHARED_FEATURES = ["gender", "age", *gold.VITAL_FEATURES]
 
@@ -27,19 +29,30 @@ SHARED_FEATURES = ["gender", "age", *gold.VITAL_FEATURES]
 def readmission_logistic_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Fit and save the class-balanced readmission classifier; each feature's odds ratio per standard deviation."""
     with Job("readmission_logistic_fit", spark, source) as job:
-        model, _ = _fit_readmission(job)
-        rows = []
+        model, rows = _fit_readmission(job), []
         if model is not None:
             rows = [*model.predictor.ratios(), ("intercept", None, None, math.exp(model.predictor.intercept))]
         return local_frame(spark, rows, "feature string, mean double, sd double, odds_ratio double")
 
 
 def readmission_logistic_evaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit the readmission classifier and measure ROC area, average precision and Brier score on each split."""
+    """ROC area, average precision and Brier score of the readmission classifier on each split."""
     with Job("readmission_logistic_evaluation", spark, source) as job:
         return ranking_metrics(_readmission_scores(job), ["split"])
 
 
+def readmission_logistic_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """Every point of the readmission classifier's ROC and precision-recall curves on each split."""
+    with Job("readmission_logistic_curves", spark, source) as job:
+        return curve_points(_readmission_scores(job), ["split"]).drop("threshold_millionths")
+
+
+def readmission_logistic_histogram(spark: SparkSession, source: Source) -> DataFrame:
+    """The readmission classifier's probabilities in 30 bins, per split, for stays with and without the event."""
+    with Job("readmission_logistic_histogram", spark, source) as job:
+        return histogram(_readmission_scores(job), ["split", "event"])
+
+
 def notes_ablation(spark: SparkSession, source: Source) -> DataFrame:
     """What note embeddings add: the same classifier of each outcome with and without them, on val and test."""
     with Job("notes_ablation", spark, source) as job:
@@ -78,16 +91,21 @@ def external_validation(spark: SparkSession, source: Source) -> DataFrame:
         return ranking_metrics(union_all(scores), ["cohort"]).drop("average_precision")
 
 
-def _fit_readmission(job: Job) -> tuple[LogisticModel | None, DataFrame]:
-    stays = labels.with_short_stay_readmission(job.gold.withColumn("duration_days", F.col(gold.LENGTH_OF_STAY)))
-    train = train_split(stays)
+def _with_readmit_label(job: Job) -> DataFrame:
+    return labels.with_short_stay_readmission(job.gold.withColumn("duration_days", F.col(gold.LENGTH_OF_STAY)))
+
+
+def _fit_readmission(job: Job) -> LogisticModel | None:
+    train = train_split(_with_readmit_label(job))
     model = fit_logistic(train, fit_imputer(job, train, without=[gold.LENGTH_OF_STAY]), "readmit_30d")
-    job.save_model("readmission_logistic", model)
-    return model, stays
+    job.save_model(READMISSION_MODEL, model)
+    return model
 
 
 def _readmission_scores(job: Job) -> DataFrame:
-    return _scored(*_fit_readmission(job), "readmit_30d", F.col("split"))
+    """Every stay's probability under the saved classifier, which is fitted first if the lake has none."""
+    model = job.load_model(READMISSION_MODEL, LogisticModel) or _fit_readmission(job)
+    return _scored(model, _with_readmit_label(job), "readmit_30d", F.col("split"))
 
 
 def _scored(model: LogisticModel | None, rows: DataFrame, label: str, *groups: Column) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Cox models of death in hospital and of both outcomes after discharge, fitted on the whole train split."""
+"""Cox models of death in hospital and of both outcomes after discharge, fitted on the whole train split.
+
+The reports on the in-hospital model use the saved one, and fit it first if the lake has none.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +22,7 @@ from aftercare.session import in_parallel, local_frame
 from aftercare.sources.lake import Source
 from aftercare.tasks import TASKS, Task
 
+INHOSPITAL_MODEL = "inhospital_cox"
 BRIER_DAYS = range(1, 31)
 
 _RATIOS = "feature string, mean double, sd double, hazard_ratio double"
@@ -34,9 +38,9 @@ def inhospital_cox_fit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def inhospital_cox_curves(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit the in-hospital Cox model and predict every stay's relative hazard and survival curve."""
+    """Every stay's relative hazard and survival curve under the in-hospital Cox model."""
     with Job("inhospital_cox_curves", spark, source) as job:
-        model = _fit_on_gold(job, _with_survival(job, job.gold))
+        model = _saved_or_fitted(job, _with_survival(job, job.gold))
         if model is None:
             return local_frame(spark, [], _CURVES)
         hazards = job.gold.select("hadm_id", "split", model.partial_hazard(job.gold).alias("partial_hazard"))
@@ -44,12 +48,12 @@ def inhospital_cox_curves(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def inhospital_cox_evaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit the in-hospital Cox model and measure its concordance on each split."""
+    """The concordance of the in-hospital Cox model on each split."""
     with Job("inhospital_cox_evaluation", spark, source) as job:
         stays = _with_survival(job, job.gold)
         held_out = {split: job.gold.where(F.col("split") == split) for split in ("val", "test")}
         job.report(missing_against_each_other=column_differences(**held_out))
-        return _concordance_by_split(_fit_on_gold(job, stays), [stays])
+        return _concordance_by_split(_saved_or_fitted(job, stays), [stays])
 
 
 def inhospital_cox_with_notes(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +74,7 @@ def inhospital_cox_brier(spark: SparkSession, source: Source) -> DataFrame:
     """The in-hospital Cox model's Brier score on each of the first 30 days, weighted for censoring."""
     with Job("inhospital_cox_brier", spark, source) as job:
         stays = _with_survival(job, job.gold)
-        model = _fit_on_gold(job, stays)
+        model = _saved_or_fitted(job, stays)
         if model is None:
             return local_frame(spark, [], _BRIER)
         points = _hazards(model, stays).select("*", F.inline(model.survival_function("risk", BRIER_DAYS)))
@@ -98,9 +102,13 @@ def _with_survival(job: Job, gold: DataFrame) -> DataFrame:
     return gold.join(labels.with_inhospital_survival(outcomes).dropna(subset=["event_observed"]), "hadm_id")
 
 
+def _saved_or_fitted(job: Job, stays: DataFrame) -> CoxModel | None:
+    return job.load_model(INHOSPITAL_MODEL, CoxModel) or _fit_on_gold(job, stays)
+
+
 def _fit_on_gold(job: Job, stays: DataFrame) -> CoxModel | None:
     imputer = fit_imputer(job, train_split(job.gold), without=[LENGTH_OF_STAY])
-    return _fit(job, "inhospital_cox", train_split(stays), imputer)
+    return _fit(job, INHOSPITAL_MODEL, train_split(stays), imputer)
 
 
 def _fit(job: Job, name: str, train: DataFrame, imputer: Imputer) -> CoxModel | None:

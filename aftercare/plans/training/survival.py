@@ -6,11 +6,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aftercare.models.boosted import BoostedWeibull, TreeInputs, fit_boosted_weibull, load_model, save_model
+from aftercare.models.boosted import BoostedWeibull, TreeInputs, fit_boosted_weibull
 from aftercare.models.features import Imputer
 from aftercare.models.weibull import fit_weibull
-from aftercare.operators import scoring
+from aftercare.operators import metrics, scoring
 from aftercare.operators.concordance import concordance
 from aftercare.plans.features.jobs import train_split
 from aftercare.plans.job import Job
@@ -23,6 +24,10 @@ from aftercare.tasks import MORTALITY, READMISSION, TASKS, Task
 REQUEST_FEATURES = "age length_of_stay_days sbp_mean spo2_mean hr_mean creatinine_mean wbc_mean".split()
 
 _PREDICTIONS = f"hadm_id bigint, split string, time_days double, event int, risk double, {scoring.CURVES_SCHEMA}"
+_EVALUATION = (
+    "task string, split string, row_count bigint, positives bigint, c_index double, auc double, "
+    "average_precision double, brier double, integrated_brier double"
+)
 
 
 def readmission_survival_model(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,6 +40,19 @@ def mortality_survival_model(spark: SparkSession, source: Source) -> DataFrame:
     return _train_and_predict(spark, source, MORTALITY)
 
 
+def survival_model_evaluation(spark: SparkSession, source: Source) -> DataFrame:
+    """The saved survival models on each split: concordance, metrics at the horizon and integrated Brier score."""
+    tables, empty = Tables(spark, source), local_frame(spark, [], _EVALUATION)
+    models, groups = saved_models(tables), ["task", "split"]
+    if not models:
+        return empty
+    scores = _scores(tables, models)
+    over_time = metrics.brier_over_time(scoring.survival_points(scores, [model.curve for model in models]), groups)
+    integrated = over_time.groupBy(*groups).agg(F.max_by("integrated_brier", "t").alias("integrated_brier"))
+    ordering = concordance(scores, groups).select(*groups, "c_index")
+    return metrics.ranking_metrics(scores, groups).join(ordering, groups).join(integrated, groups).select(empty.columns)
+
+
 def weibull_survival_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Fit and save a plain Weibull regression of each outcome on the measurements that a request carries."""
     with Job("weibull_survival_fit", spark, source) as job:
@@ -58,42 +76,41 @@ def saved_models(tables: Tables) -> list[BoostedWeibull]:
     """The lake's survival models as loaded from storage. Those that it lacks are trained and saved first."""
 
     def load(task: Task) -> BoostedWeibull | None:
-        return load_model(tables.spark, _model_path(tables, task))
+        return tables.load_model(_model_name(task), BoostedWeibull)
 
-    models = dict(zip(TASKS, in_parallel(tables.spark, load, TASKS), strict=True))
-    missing = [task for task, model in models.items() if model is None]
+    missing = [task for task in TASKS if load(task) is None]
     if missing:
         _train(tables, missing)
-        models.update(zip(missing, in_parallel(tables.spark, load, missing), strict=True))
-    return [model for model in models.values() if model is not None]
+    return [model for model in map(load, TASKS) if model is not None]
 
 
-def _model_path(tables: Tables, task: Task) -> str:
-    return tables.lake.model_path(f"{task.name}_survival")
+def _model_name(task: Task) -> str:
+    return f"{task.name}_survival"
 
 
 def _train(tables: Tables, tasks: Sequence[Task]) -> list[BoostedWeibull | None]:
     """Train and save the models of ``tasks`` side by side, on inputs that are learned once."""
-    train, validation = train_split(tables.gold), tables.gold.where("split = 'val'")
-    inputs = TreeInputs.fit(train)
+    inputs = TreeInputs.fit(train_split(tables.gold))
 
     def fit(task: Task) -> BoostedWeibull | None:
-        model = fit_boosted_weibull(train, validation, inputs, task, tables.settings.boosting, tables.settings.seed)
-        save_model(tables.spark, model, _model_path(tables, task))
+        model = fit_boosted_weibull(tables.gold, inputs, task, tables.settings.boosting, tables.settings.seed)
+        tables.save_model(_model_name(task), model)
         return model
 
     return in_parallel(tables.spark, fit, tasks)
 
 
+def _scores(tables: Tables, models: Sequence[BoostedWeibull]) -> DataFrame:
+    scored, tasks = scoring.with_risks(tables.gold, models), [model.curve.task for model in models]
+    return checkpoint(scoring.per_task(scored, tasks, ["hadm_id", "split"], scoring.outcome_and_risk_of))
+
+
 def _train_and_predict(spark: SparkSession, source: Source, task: Task) -> DataFrame:
     with Job(f"{task.name}_survival_model", spark, source) as job:
-        (model,) = _train(job, [task])
-        job.record.output_path = _model_path(job, task)
-        empty = local_frame(spark, [], _PREDICTIONS)
+        (model,), empty = _train(job, [task]), local_frame(spark, [], _PREDICTIONS)
         if model is None:
             return empty
-        scored = scoring.with_risks(job.gold, [model])
-        scores = checkpoint(scoring.per_task(scored, [task], ["hadm_id", "split"], scoring.outcome_and_risk_of))
+        scores = _scores(job, [model])
         indices = dict(concordance(scores, ["split"]).select("split", "c_index").collect())
-        job.report(features=model.inputs.features, trees=model.trees.getNumTrees, concordance=indices)
+        job.report(features=model.inputs.features, trees=len(model.ensemble.trees), concordance=indices)
         return scoring.with_response(scores, [model.curve], job.settings.risk_cuts).select(empty.columns)

@@ -66,7 +66,10 @@ class RiskFormula:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The boosted trees of the survival models. ``patience`` is in trees without gain on val."""
+    """The boosted trees of the survival models.
+
+    ``patience`` is in trees without gain on val. ``trees_per_pass`` are started with each pass over the data.
+    """
 
     max_depth: int = 4
     learning_rate: float = 0.05
@@ -74,6 +77,7 @@ class Boosting:
     feature_share: float = 0.8
     patience: int = 20
     max_trees: int = 1000
+    trees_per_pass: int = 4
 
 
 @dataclass(frozen=True)

@@ -51,6 +51,11 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def discard_at_exit(self, scratch_folder: str) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        system, location = self._resolve(scratch_folder)
+        system.deleteOnExit(location)
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

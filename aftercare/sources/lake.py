@@ -51,7 +51,7 @@ class Lake:
         return self.path(EXPORTS[table].bronze_location)
 
     def model_path(self, name: str) -> str:
-        return self.path(f"models/{name}")
+        return self.path(f"models/{name}.json")
 
     def source_path(self, table: str) -> str:
         if self.extract_path is None:

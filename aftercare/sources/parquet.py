@@ -41,6 +41,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a wide ``frame`` once into a new table in the shared folder, so that readers can skip columns.
+
+    The table outlives any executor, and is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.parquet(path, mode="errorifexists", compression="snappy")
+    Files(spark).discard_at_exit(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def merge_rows(rows: DataFrame, path: str, key: str, partition_by: str) -> None:
     """Upsert ``rows`` by ``key``, rewriting only the partitions that they enter or leave.
 

@@ -27,6 +27,7 @@ class Task:
 READMISSION = Task("readmission", "readmission_time_days", "readmission_event_30d", "30d", tuple(range(31)))
 MORTALITY = Task("mortality", "mortality_time_days", "mortality_event_12m", "12m", (*range(0, 360, 30), 365))
 TASKS = (READMISSION, MORTALITY)
+TASKS_BY_NAME = {task.name: task for task in TASKS}
 
 SPLITS = ("train", "val", "test")
 
