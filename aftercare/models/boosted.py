@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.curves import Curve, bounded_risk
 from aftercare.models.features import Imputer, choose_features
 from aftercare.models.trees import BINS, Binning, Ensemble, boost
-from aftercare.models.weibull import WeibullModel, fit_weibull
+from aftercare.models.weibull import WeibullModel, fit_weibull_baseline
 from aftercare.operators.admissions import CATEGORY_COLUMNS
 from aftercare.operators.gold import LABEL_COLUMNS
 from aftercare.settings import Boosting
