@@ -47,25 +47,20 @@ class Curve:
 
     def survival_function(self, risk: str) -> Column:
         """``(t, s_t)`` for every grid point, from 1 down to ``1 - risk``."""
-        points = (f"struct({t} AS t, {value} AS s_t)" for t, value in enumerate(self._survival(risk)))
-        return F.expr(f"array({', '.join(points)})")
+        return F.transform(
+            self.grid(),
+            lambda point: F.struct(point.t.alias("t"), F.pow(1 - F.col(risk), point.hazard_share).alias("s_t")),
+        )
 
     def hazard_function(self, risk: str) -> Column:
         """``(t, h_t)`` from the first grid point on: the cumulative hazard added since the previous one."""
-        points = (
-            f"struct({t} AS t, {double(before - after)} * ln(1 - {risk}) AS h_t)"
-            for t, (before, after) in enumerate(pairwise(self.hazard_shares), start=1)
-        )
-        return F.expr(f"array({', '.join(points)})")
+        steps = ", ".join(double(before - after) for before, after in pairwise(self.hazard_shares))
+        return F.expr(f"transform(array({steps}), (step, t) -> struct(t + 1 AS t, step * ln(1 - {risk}) AS h_t))")
 
     def rmst(self, risk: str) -> Column:
         """Restricted mean survival time: the trapezoid area under the curve, in grid steps."""
-        first, *inner, last = self._survival(risk)
-        return F.expr(sum_of([f"({first} + {last}) / 2", *inner]))
-
-    def _survival(self, risk: str) -> list[str]:
         inner = [f"exp({double(share)} * ln(1 - {risk}))" for share in self.hazard_shares[1:-1]]
-        return [double(1), *inner, f"(1 - {risk})"]
+        return F.expr(sum_of([f"(1 - {risk} / 2)", *inner]))
 
 
 def by_task(curves: Sequence[Curve], value: Callable[[Curve], Column]) -> Column:

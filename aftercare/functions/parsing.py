@@ -11,12 +11,19 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aftercare.functions.sql import quoted
+
 _SHORT_DECIMAL = r"^ *+[+-]?\d{1,30}+(?:\.\d*+)? *+\z"
 _NUMBER = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _WHOLE = r"^ *+[+-]?\d++(?:\.\d*+)? *+\z"
 _FRACTION = r"^ *+[+-]?\.\d++ *+\z"
 _TIME = r"^ *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *+\z"
 
+# Matching a time's pattern costs more than the rest of a reading's scan. For the usual 19 characters these
+# positions are enough, since the cast allows at most two digits in each field between them.
+_SECONDS = ", ".join(f"':{second:02d}'" for second in range(60))
+_FULL_TIME = f"{{0}} >= '1' AND instr({{0}}, '-') = 5 AND instr({{0}}, ':') = 14 AND substr({{0}}, 17) IN ({_SECONDS})"
+
 
 def as_number(name: str, number_type: str = "double") -> Column:
     """A finite number, with optional sign, point and exponent."""
@@ -33,10 +40,16 @@ def as_whole(name: str, integer_type: str = "int") -> Column:
     return F.when(text.rlike(_WHOLE), digits.try_cast(integer_type)).when(text.rlike(_FRACTION), 0)
 
 
+def as_id(name: str) -> Column:
+    """A 64-bit id. Ids are machine-written and on every row, so only one like ``12.0`` meets a pattern."""
+    text = F.col(name)
+    return F.when(text.contains("."), as_whole(name, "bigint")).otherwise(text.try_cast("bigint"))
+
+
 def as_time(name: str) -> Column:
     """A timestamp from a real date ``yyyy-MM-dd``, optionally followed by a space or T and ``HH:mm:ss``."""
     text = F.col(name)
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp"))
+    return F.when(F.expr(_FULL_TIME.format(quoted(name))) | text.rlike(_TIME), text.try_cast("timestamp"))
 
 
 def as_label(name: str) -> Column:

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 # The second branch keeps the text after an opening that never closes. Without it, the rest of the note
 # would be searched again for every further opening.
 _PLACEHOLDER = r"(?s)\[\*\*(?:.*?\*\*\]|(.*))"
-_TOKEN = r"[\p{L}\p{N}]++"
 
-# Capitals that the JVM lower-cases differently under a Turkish, Azeri or Lithuanian locale.
-_LOCALE_SENSITIVE_CAPITALS = "IİÌÍĨĮJ"
+# Letters and numbers. Naming a-z first spares most characters the look-up of their Unicode category.
+_TOKEN = r"[a-z\p{L}\p{N}]+"
 
 
 def lower_case(text: Column) -> Column:
-    """Lower case by the Unicode rules, whatever the executors' locale."""
-    for capital in _LOCALE_SENSITIVE_CAPITALS:
-        text = F.replace(text, F.lit(capital), F.lit(capital.lower()))
-    return F.lower(text)
+    """Lower case by the Unicode rules. Plain ``lower`` would follow the executors' locale, Turkish for one."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
 def note_tokens(name: str, stop_words: Sequence[str]) -> Column:

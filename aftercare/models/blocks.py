@@ -26,9 +26,9 @@ MERGE_FAN_IN = 64
 _PACKED = StructType().add("arrays", BinaryType())
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix with one row for each."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array, width: int = -1) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix with one row for each. An empty one needs the ``width``."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
 def add(left: Arrays, right: Arrays) -> Arrays:

@@ -17,6 +17,7 @@ SILVER_COLUMNS = (
 INDEX_COLUMNS = (
     "subject_id hadm_id admittime dischtime index_time age gender duration_days admityear dod split"
 ).split()
+WINDOW_COLUMNS = ["hadm_id", "admittime", "dischtime", "admityear"]
 CATEGORY_COLUMNS = ["admission_type", "insurance", "marital_status", "race", "discharge_location"]
 
 
@@ -64,8 +65,12 @@ def in_cohort(cohort: Cohort) -> Column:
 
 
 def index_stays(admissions: DataFrame, patients: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
-    """The cohort's stays at ``index_time``, the moment of discharge, from which outcomes are counted."""
-    stays = with_patients(admissions, patients).where(in_cohort(cohort))
+    """The cohort's stays with every column of the Silver table and of the index."""
+    return at_discharge(with_patients(admissions, patients).where(in_cohort(cohort)), cohort)
+
+
+def at_discharge(stays: DataFrame, cohort: Cohort) -> DataFrame:
+    """Add ``index_time``, the moment of discharge, from which outcomes are counted, and the stay's ``split``."""
     return stays.withColumns({"index_time": F.col("dischtime"), "split": temporal_split("admityear", cohort)})
 
 

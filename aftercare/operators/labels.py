@@ -36,10 +36,14 @@ INHOSPITAL_COLUMNS = (
 ).split()
 
 
-def with_readmission(stays: DataFrame) -> DataFrame:
-    """Label readmission by the subject's next stay in order of admission, even if the two overlap."""
+def with_readmission(stays: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Label readmission by the subject's next stay in order of admission, even if the two overlap.
+
+    Passing the raw admissions as ``sized_by`` saves deriving ``stays`` twice; see :func:`least_before`.
+    """
     latest_first = [F.desc("admittime"), F.desc("hadm_id")]
-    return _label_readmission(least_before(stays, ["subject_id"], latest_first, "admittime", "next_admittime"))
+    scanned = least_before(stays, ["subject_id"], latest_first, "admittime", "next_admittime", sized_by)
+    return _label_readmission(scanned)
 
 
 def with_readmission_after_discharge(stays: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -52,10 +56,13 @@ def with_readmission_after_discharge(stays: DataFrame, admissions: DataFrame) ->
     timeline = union_all([stays, starts]).withColumn("_moment", F.coalesce("index_time", "_start"))
     # At equal moments the discharge is scanned first, so it doesn't see an admission at that very moment.
     latest_first = [F.desc("_moment"), F.asc_nulls_first("_start")]
-    scanned = least_before(timeline, ["subject_id"], latest_first, "_start", "next_admittime")
+    scanned = least_before(timeline, ["subject_id"], latest_first, "_start", "next_admittime", sized_by=admissions)
     return _label_readmission(scanned.where(F.col("index_time").isNotNull()).drop("_moment", "_start"))
 
 
+READMISSION_RULES = {"next_stay": with_readmission, "after_discharge": with_readmission_after_discharge}
+
+
 def revised_readmissions(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
     """The labels of the ``arrived`` stays, and of the ``known``, labelled stays whose label they change.
 
@@ -64,8 +71,11 @@ def revised_readmissions(arrived: DataFrame, known: DataFrame | None) -> DataFra
     columns = [*READMISSION_COLUMNS, "admittime"]
     if known is None:
         return with_readmission(arrived).select(columns)
-    history = known.join(arrived.select("subject_id").distinct(), "subject_id", "left_semi")
-    history = history.join(arrived, "hadm_id", "left_anti").selectExpr(*TIMELINE_COLUMNS, "struct(next_admittime) AS old")
+    history = (
+        known.join(arrived.select("subject_id").distinct(), "subject_id", "left_semi")
+        .join(arrived, "hadm_id", "left_anti")
+        .selectExpr(*TIMELINE_COLUMNS, "struct(next_admittime) AS old")
+    )
     relabelled = with_readmission(checkpoint(union_all([arrived, history])))
     return relabelled.where("NOT old <=> struct(next_admittime)").select(columns)
 

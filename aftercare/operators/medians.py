@@ -20,7 +20,7 @@ from aftercare.session import local_frame
 # The aggregate that gives the exact median on the result of :func:`with_median_band`.
 MEDIAN = "median(CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END)"
 
-MAX_BAND_VALUES = 250_000
+MAX_BAND_VALUES = 100_000
 MAX_GROUPS = 10_000
 
 _STEPS = 500
@@ -43,7 +43,7 @@ def with_median_band(values: DataFrame, keys: Sequence[str], max_values: int = M
     """
     fractions = ", ".join(double(step / _STEPS) for step in range(_STEPS + 1))
     inside = "IF(value > low AND value < high, value, NULL)"
-    banded = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    banded = _unbanded(values)
     band_schema = banded.select(*keys, "low", "high").schema
     while True:
         sketches = banded.groupBy(*keys, "low", "high").agg(
@@ -61,6 +61,10 @@ def with_median_band(values: DataFrame, keys: Sequence[str], max_values: int = M
             return banded
 
 
+def _unbanded(values: DataFrame) -> DataFrame:
+    return values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+
+
 def _narrow(group: Row) -> tuple[float, float]:
     """A band that still holds both middle values, from the quantiles of the values inside the last one."""
     if not group.inside:
@@ -74,9 +78,12 @@ def _narrow(group: Row) -> tuple[float, float]:
     )
 
 
-def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, float | None]]:
+def column_medians(
+    frame: DataFrame, columns: Sequence[str], max_values: int = MAX_BAND_VALUES
+) -> dict[str, tuple[int, float | None]]:
     """Per column, the number of non-null values and their exact median, which is None without values."""
-    values = with_median_band(long_values(frame, columns), ["feature"])
-    medians = values.groupBy("feature").agg(F.count("value"), F.expr(MEDIAN))
+    values = long_values(frame, columns)
+    banded = _unbanded(values) if frame.count() <= max_values else with_median_band(values, ["feature"], max_values)
+    medians = banded.groupBy("feature").agg(F.count("value"), F.expr(MEDIAN))
     found = {name: (count, median) for name, count, median in medians.collect()}
     return {name: found.get(name, (0, None)) for name in columns}

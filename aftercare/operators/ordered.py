@@ -45,22 +45,31 @@ def running_totals(frame: DataFrame, groups: Sequence[str], order: Order, column
 
 def numbered(frame: DataFrame, groups: Sequence[str], order: Order, output: str) -> DataFrame:
     """Add each row's position in its group, from 1."""
-    counted = _scan(frame.withColumn("_one", F.lit(1)), groups, order, {output: "_one"}, _SUM)
+    scan = _choose_scan(frame, groups)
+    counted = scan(frame.withColumn("_one", F.lit(1)), groups, order, {output: "_one"}, _SUM)
     return counted.withColumn(output, F.zeroifnull(output) + 1).drop("_one")
 
 
-def least_before(frame: DataFrame, groups: Sequence[str], order: Order, column: str, output: str) -> DataFrame:
-    """Add the least non-null ``column`` among the group's earlier rows."""
-    return _scan(frame, groups, order, {output: column}, _MIN)
+def least_before(
+    frame: DataFrame, groups: Sequence[str], order: Order, column: str, output: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Add the least non-null ``column`` among the group's earlier rows.
+
+    ``sized_by`` is a table that is cheaper to read than ``frame`` and whose groups are about as large or larger.
+    """
+    scan = _choose_scan(frame if sized_by is None else sized_by, groups)
+    return scan(frame, groups, order, {output: column}, _MIN)
 
 
-def _scan(
+def _choose_scan(frame: DataFrame, groups: Sequence[str]) -> Callable[..., DataFrame]:
+    """For many groups that are usually small: a plain window, after checking that they are."""
+    crowded = frame.groupBy(*groups).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    return _scan_groups if crowded.isEmpty() else _scan_blocks
+
+
+def _scan_groups(
     frame: DataFrame, groups: Sequence[str], order: Order, outputs: Mapping[str, str], fold: _Fold
 ) -> DataFrame:
-    """Scan many groups that are usually small, after checking that they are."""
-    crowded = frame.groupBy(*groups).count().where(F.col("count") > MAX_WINDOW_ROWS)
-    if not crowded.isEmpty():
-        return _scan_blocks(frame, groups, order, outputs, fold)
     earlier = _earlier_rows(groups, order)
     return frame.withColumns({name: fold.aggregate(column).over(earlier) for name, column in outputs.items()})
 

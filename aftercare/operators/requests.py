@@ -1,13 +1,13 @@
-"""Reading the JSON bodies of scoring requests."""
+"""Reading the JSON bodies of scoring requests, and writing those of the responses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.parsing import as_keyword, as_label, as_number
 from aftercare.operators.frames import with_columns_once
-from aftercare.tasks import TASKS
+from aftercare.tasks import TASKS, Task
 
 # The fields of a request's body, and which of them are text. The others are numbers.
 FIELDS = (
@@ -63,3 +63,21 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The other requests, with their body and the reason."""
     return parsed.where("status <> 'ok'").selectExpr("request_id", "requested_at", "task", "body", "status AS reason")
+
+
+def response_documents(responses: DataFrame) -> DataFrame:
+    """Each response as the JSON that callers get, whose names carry the task's horizon and unit of time.
+
+    A readmission response has ``risk_30d``, ``rmst_30d`` and curves by ``day``; a mortality response has
+    ``risk_12m``, ``rmst_12m`` and curves by ``month``.
+    """
+
+    def document(task: Task) -> Column:
+        fields = {name: F.col(name) for name in responses.columns}
+        for name in ("risk", "rmst"):
+            fields[name] = fields[name].alias(f"{name}_{task.horizon_name}")
+        for name, value in (("survival_function", "s_t"), ("hazard_function", "h_t")):
+            fields[name] = fields[name].cast(f"array<struct<{task.grid_unit}: int, {value}: double>>").alias(name)
+        return F.when(F.col("task") == task.name, F.to_json(F.struct(*fields.values())))
+
+    return responses.select(F.coalesce(*map(document, TASKS)).alias("document"))

@@ -120,7 +120,7 @@ def summarise_labs(results: DataFrame) -> DataFrame:
 
     Each lab is summarised by itself first, so that a result updates five aggregates instead of fifty.
     """
-    per_lab = _by_lab(results).agg(*statistics({"lab": "value"}), F.expr("max(result).value AS lab_latest"))
+    per_lab = _by_lab(results).agg(*statistics({"lab": "value"}), F.expr("max_by(value, recency) AS lab_latest"))
     columns = []
     for lab in LABS:
         for name in ("mean", "min", "max", "latest", "count"):
@@ -131,21 +131,24 @@ def summarise_labs(results: DataFrame) -> DataFrame:
 
 def latest_labs(results: DataFrame) -> DataFrame:
     """One row per admission and lab: its latest usable result and the number of usable results."""
-    per_lab = _by_lab(results).agg(F.max("result").alias("latest"), F.count("*").alias("result_count"))
-    return per_lab.selectExpr(
-        "hadm_id",
-        "signal AS lab",
-        "latest.labevent_id",
-        "latest.charttime",
-        "latest.value AS latest_value",
-        "result_count",
+    per_lab = _by_lab(results).agg(
+        F.max_by("labevent_id", "recency").alias("labevent_id"),
+        F.max("charttime").alias("charttime"),
+        F.max_by("value", "recency").alias("latest_value"),
+        F.count("*").alias("result_count"),
     )
+    return per_lab.withColumnRenamed("signal", "lab")
 
 
 def _by_lab(results: DataFrame) -> GroupedData:
-    """The usable results by admission and lab. ``result`` orders them by sampling time and then by id."""
+    """The usable results by admission and lab.
+
+    ``recency`` orders them by sampling time and then by id. It is one number, because Spark can hash an
+    aggregate over numbers but has to sort the rows for one over a struct.
+    """
     usable = results.where("hadm_id IS NOT NULL AND charttime IS NOT NULL AND value IS NOT NULL")
-    return usable.withColumn("result", F.struct("charttime", "labevent_id", "value")).groupBy("hadm_id", "signal")
+    recency = F.expr(f"unix_seconds(charttime) * {2**64}BD + nvl(labevent_id, 0)")
+    return usable.withColumn("recency", recency).groupBy("hadm_id", "signal")
 
 
 def latest_values(readings: DataFrame, signals: Sequence[str]) -> DataFrame:

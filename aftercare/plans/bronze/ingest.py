@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercare.functions.parsing import as_whole
+from aftercare.functions.parsing import as_id
 from aftercare.operators.frames import union_all
 from aftercare.operators.quality import column_profile
+from aftercare.operators.requests import REQUEST_SCHEMA
 from aftercare.plans.job import Job, describe
 from aftercare.session import in_parallel
 from aftercare.sources import catalog
@@ -51,6 +52,18 @@ def ingest(spark: SparkSession, lake: Lake, exports: Sequence[Export]) -> dict[s
     return errors
 
 
+def ingest_score_requests(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Load scoring requests from lines like ``{"request_id": 1, "requested_at": ..., "task": ..., "body": {...}}``.
+
+    A body is kept as text, whatever it holds, and is only checked when it is scored. A line that is itself
+    broken can't be traced to a request, so it fails the load.
+    """
+    with Job("bronze_score_requests", spark, lake) as job:
+        path = lake.path(catalog.RAW_REQUESTS_LOCATION)
+        deliveries = job.read(path, lambda: spark.read.json(path, REQUEST_SCHEMA, mode="FAILFAST"))
+        return job.write(catalog.BRONZE_REQUESTS, deliveries)
+
+
 def bronze_profile(spark: SparkSession, lake: Lake, exports: Sequence[Export]) -> DataFrame:
     """One row per Bronze table and column with its rows, nulls and characters, to check against the source."""
 
@@ -86,7 +99,7 @@ def cut_samples(spark: SparkSession, lake: Lake, exports: Sequence[Export], targ
         records = SAMPLE_RECORDS_BY_TABLE.get(export.name, SAMPLE_RECORDS)
         files.write_text(path, "".join(f"{line}\n" for line in head_lines(spark, lake.raw_path(export.name), records)))
         sample = read_raw(spark, path)
-        key = as_whole(sample.columns[0], "bigint")
+        key = as_id(sample.columns[0])
         return sample.agg(
             F.lit(export.name).alias("table_name"),
             F.count("*").alias("sample_rows"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aftercare.operators import admissions, dashboard, eicu, scoring, signals
 from aftercare.plans.scoring.scorer import Scorer
@@ -17,10 +18,16 @@ def ward_risk_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return dashboard.risk_rollup(scorer.scored_stays(labelled=True, with_ward=True), ["ward"], scorer.cuts)
 
 
+def monthly_risk_overview(spark: SparkSession, source: Source) -> DataFrame:
+    """The figures of :func:`ward_risk_rollup` for the whole hospital, per month of discharge."""
+    scorer, month = Scorer(Tables(spark, source)), F.trunc("index_time", "month").alias("discharge_month")
+    return dashboard.risk_rollup(scorer.scored_stays(labelled=True), [month], scorer.cuts)
+
+
 def discharge_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """Each ward's discharges of each day by urgency, with both risks, the latest vital signs and a status."""
     tables = Tables(spark, source)
-    readings = signals.within_stays(tables.vital_readings(), tables.index, hours=None)
+    readings = signals.within_stays(tables.vital_readings(), tables.windows, hours=None)
     latest = signals.latest_values(readings, dashboard.WORKLIST_SIGNALS)
     return dashboard.worklist(Scorer(tables).scored_stays(with_ward=True), latest, tables.settings.risk_cuts)
 

@@ -84,5 +84,6 @@ def postdischarge_km_curves(spark: SparkSession, source: Source) -> DataFrame:
         stays, TASKS, ["cohort"], lambda task: scoring.outcome_of(task) | {"horizon": str(task.horizon_days)}
     )
     groups = ["task", "cohort", "horizon"]
-    table = with_every_day(life_table(outcomes, groups, F.expr("int(ceil(time_days))"), "event"), groups, F.col("horizon"))
-    return kaplan_meier(table, groups).select("task", "cohort", "time_days", "at_risk", "events", *_ESTIMATES)
+    table = life_table(outcomes, groups, F.expr("int(ceil(time_days))"), "event")
+    curves = kaplan_meier(with_every_day(table, groups, F.col("horizon")), groups)
+    return curves.select("task", "cohort", "time_days", "at_risk", "events", *_ESTIMATES)

@@ -58,9 +58,8 @@ def align_splits(spark: SparkSession, source: Source, splits: Mapping[str, DataF
         held_out = {name: table for name, table in splits.items() if name != "train"}
         job.report(missing_against_each_other=column_differences(**held_out))
         imputer = fit_imputer(job, splits["train"])
-        return union_all(
-            imputer.align(table.withColumn("split", F.lit(name)), ["hadm_id", "split"]) for name, table in splits.items()
-        )
+        named = (table.withColumn("split", F.lit(name)) for name, table in splits.items())
+        return union_all(imputer.align(table, ["hadm_id", "split"]) for table in named)
 
 
 def training_sample(spark: SparkSession, source: Source) -> DataFrame:

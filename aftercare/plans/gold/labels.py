@@ -19,7 +19,8 @@ def admission_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def readmission_label(spark: SparkSession, source: Source) -> DataFrame:
     """Each discharge's 30-day readmission event and time, from the subject's next stay in the index."""
-    return labels.with_readmission(Tables(spark, source).index).select(labels.READMISSION_COLUMNS)
+    tables = Tables(spark, source)
+    return labels.with_readmission(tables.index, tables.source("admissions")).select(labels.READMISSION_COLUMNS)
 
 
 def readmission_label_asof(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from types import TracebackType
 from typing import Any
 
@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from aftercare.plans.tables import Tables
 from aftercare.sources.catalog import Table
 from aftercare.sources.files import Files
-from aftercare.sources.lake import Lake, Source
+from aftercare.sources.lake import Lake, Source, open_lake
 from aftercare.sources.parquet import read_table, write_table
 
 log = logging.getLogger("aftercare")
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
+RECORD_SCHEMA = (
+    "stage string, status string, row_count bigint, input_paths string, output_path string, run_seconds double"
+)
+
 
 @dataclass
 class RunRecord:
@@ -50,6 +54,19 @@ class RunRecord:
         files.write_json(self.path(lake, self.stage), asdict(self))
 
 
+def failed_stages(files: Files, lake: Lake) -> list[str]:
+    """The stages of the lake's current run that ended with an error."""
+    records = filter(None, map(files.read_json, files.glob(RunRecord.path(lake, "*"))))
+    return [record["stage"] for record in records if record["status"] == FAILED]
+
+
+def run_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The record of every stage of every run in the lake, with its metrics as JSON."""
+    pattern = RunRecord.path(replace(open_lake(spark, source), run_id="*"), "*")
+    records = spark.read.json(pattern, f"{RECORD_SCHEMA}, error string, metrics string")
+    return records.selectExpr("element_at(split(_metadata.file_path, '/'), -2) AS run_id", "*")
+
+
 def describe(error: BaseException) -> str:
     """An error's own message, without the stack trace that Spark attaches to it."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
@@ -94,12 +111,12 @@ class Job(Tables):
         self._collect_metrics()
         return read_table(self.spark, path, frame.schema)
 
-    def write_json_lines(self, location: str, frame: DataFrame) -> None:
-        """Replace the folder at ``location`` by one JSON document per row."""
+    def write_lines(self, location: str, lines: DataFrame) -> None:
+        """Replace the folder at ``location`` by text files of the one column of ``lines``."""
         path = self.lake.path(location)
-        self.counted("documents", frame).write.json(path, mode="overwrite")
+        self.counted("lines", lines).write.mode("overwrite").text(path)
         self._collect_metrics()
-        self.record.output_path, self.record.row_count = path, self.record.metrics.pop("documents")
+        self.record.output_path, self.record.row_count = path, self.record.metrics.pop("lines")
 
     def save_model(self, name: str, model: object) -> None:
         super().save_model(name, model)

@@ -75,7 +75,7 @@ def silver_vitals_metrics(spark: SparkSession, source: Source) -> DataFrame:
     funnel = quality.signal_funnel(
         tables.source("chartevents"),
         tables.vital_readings(),
-        tables.silver_admissions,
+        tables.windows,
         signals.VITAL_SIGNS,
         tables.settings.window_hours,
     )
@@ -91,7 +91,7 @@ def silver_labs_metrics(spark: SparkSession, source: Source) -> DataFrame:
     funnel = quality.signal_funnel(
         tables.source("labevents"),
         tables.lab_results(),
-        tables.silver_admissions,
+        tables.windows,
         signals.LABS,
         tables.settings.window_hours,
     )
@@ -129,22 +129,24 @@ def gold_feature_profile(spark: SparkSession, source: Source) -> DataFrame:
 def feature_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each split's stays that each source of features covers."""
     tables = Tables(spark, source)
+    has_primary = "primary_icd_code IS NOT NULL AS primary_diagnosis"
     sources = [
         tables.vitals.selectExpr("hadm_id", "true AS vitals"),
         tables.labs.selectExpr("hadm_id", "true AS labs"),
-        tables.diagnoses.selectExpr("hadm_id", "true AS diagnoses", "primary_icd_code IS NOT NULL AS primary_diagnosis"),
+        tables.diagnoses.selectExpr("hadm_id", "true AS diagnoses", has_primary),
         tables.clean_notes.selectExpr("hadm_id", "true AS notes"),
     ]
-    return quality.coverage(tables.index, sources)
+    return quality.coverage(tables.windows, sources)
 
 
 def event_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Readmission and mortality rates by split and admission year."""
     tables = Tables(spark, source)
-    return quality.event_rates(tables.with_labels(tables.index))
+    return quality.event_rates(tables.with_labels(tables.index, tables.source("admissions")))
 
 
 def leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The readings, lab results and notes that would leak information from after discharge."""
     tables = Tables(spark, source)
-    return quality.leakage_audit({name: tables.source(name) for name in (*EVENT_TABLES, "discharge_notes")}, tables.index)
+    dated = {name: tables.source(name) for name in (*EVENT_TABLES, "discharge_notes")}
+    return quality.leakage_audit(dated, tables.windows)

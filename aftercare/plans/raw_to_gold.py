@@ -7,12 +7,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aftercare.plans.bronze.ingest import ingest_table, stage_name
 from aftercare.plans.bronze.validation import validate_bronze
 from aftercare.plans.gold.dataset import write_gold
 from aftercare.plans.gold.labels import admission_index
-from aftercare.plans.job import SUCCESS, Job, RunRecord
+from aftercare.plans.job import RECORD_SCHEMA, SUCCESS, Job, RunRecord
 from aftercare.plans.silver.jobs import silver_admissions, silver_diagnoses, silver_labs_24h, silver_vitals_24h
 from aftercare.session import in_parallel, local_frame
 from aftercare.sources import catalog
@@ -23,21 +24,14 @@ log = logging.getLogger(__name__)
 
 HOSPITAL_EXPORTS = catalog.select_exports([catalog.HOSPITAL])
 
-_RECORD_COLUMNS = {
-    "stage": "string",
-    "status": "string",
-    "row_count": "bigint",
-    "input_paths": "string",
-    "output_path": "string",
-    "run_seconds": "double",
-}
-
 
 def _require_valid_bronze(spark: SparkSession, lake: Lake) -> None:
+    """Stop the run unless Bronze matches the exports. A restart then loads the tables that failed again."""
     with Job("bronze_validation", spark, lake) as job:
         report = validate_bronze(spark, lake, HOSPITAL_EXPORTS)
         job.report(**report.summary())
         if report.failed_tables:
+            _mark_outdated(job.files, lake, [stage_name(catalog.EXPORTS[name]) for name in report.failed_tables])
             raise ValueError(f"Bronze doesn't match the exports: {', '.join(report.failed_tables)}")
 
 
@@ -73,8 +67,9 @@ def run_raw_to_gold(spark: SparkSession, lake: Lake, stop_after: str | None = No
         if stop_after in step:
             break
     records = filter(None, (RunRecord.load(files, lake, stage) for stage in STAGES))
-    rows = [[getattr(record, name) for name in _RECORD_COLUMNS] for record in records if record.output_path]
-    return local_frame(spark, rows, ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items()))
+    schema = StructType.fromDDL(RECORD_SCHEMA)
+    rows = [[getattr(record, name) for name in schema.names] for record in records if record.output_path]
+    return local_frame(spark, rows, schema)
 
 
 def _is_finished(files: Files, lake: Lake, stage: str) -> bool:

@@ -29,7 +29,7 @@ def silver_vitals_24h(spark: SparkSession, source: Source) -> DataFrame:
     with Job("silver_vitals_24h", spark, source) as job:
         job.report(input_rows=job.source("chartevents").count())
         readings = job.counted("item_rows", job.vital_readings().select(signals.READING_COLUMNS))
-        timely = signals.within_stays(readings, job.silver_admissions, job.settings.window_hours)
+        timely = signals.within_stays(readings, job.windows, job.settings.window_hours)
         return job.write(catalog.SILVER_VITALS, signals.summarise_vitals(job.counted("window_rows", timely)))
 
 
@@ -38,7 +38,7 @@ def silver_labs_24h(spark: SparkSession, source: Source) -> DataFrame:
     with Job("silver_labs_24h", spark, source) as job:
         job.report(input_rows=job.source("labevents").count())
         results = job.counted("item_rows", job.lab_results().select(*signals.READING_COLUMNS, "labevent_id"))
-        timely = signals.within_stays(results, job.silver_admissions, job.settings.window_hours)
+        timely = signals.within_stays(results, job.windows, job.settings.window_hours)
         table = job.write(catalog.SILVER_LABS, signals.summarise_labs(timely))
         job.report(stays_with_labs=job.record.row_count)
         return table
@@ -63,13 +63,13 @@ def silver_eicu_harmonized(spark: SparkSession, source: Source) -> DataFrame:
 def vitals_whole_stay(spark: SparkSession, source: Source) -> DataFrame:
     """Each stay's vital-sign statistics from admission to discharge."""
     tables = Tables(spark, source)
-    return tables.vitals_of(tables.index, hours=None)
+    return tables.vitals_of(tables.windows, hours=None)
 
 
 def labs_whole_stay(spark: SparkSession, source: Source) -> DataFrame:
     """Each stay's lab statistics from admission to discharge, with the last result of each lab."""
     tables = Tables(spark, source)
-    return tables.labs_of(tables.index, hours=None)
+    return tables.labs_of(tables.windows, hours=None)
 
 
 def diagnosis_features(spark: SparkSession, source: Source) -> DataFrame:

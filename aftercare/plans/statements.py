@@ -16,7 +16,8 @@ class Statements:
     """The statements of this package and of any further ``folders``."""
 
     def __init__(self, *folders: Path) -> None:
-        self._files = {file.stem: file for folder in (Path(__file__).parent, *folders) for file in folder.rglob("*.sql")}
+        roots = (Path(__file__).parent, *folders)
+        self._files = {file.stem: file for root in roots for file in root.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:
         return name in self._files

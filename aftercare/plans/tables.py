@@ -77,22 +77,36 @@ class Tables:
     def index(self) -> DataFrame:
         return self.stored_or(catalog.ADMISSION_INDEX, lambda: self.derived_stays)
 
+    @cached_property
+    def windows(self) -> DataFrame:
+        """Each stay's times and split, to match events with.
+
+        They always come from a table, so that Spark knows their size. It can't estimate that of a join, and
+        would shuffle or even broadcast the events where broadcasting the stays would do.
+        """
+        stays = self.silver_admissions.select(admissions.WINDOW_COLUMNS)
+        sized = stays if self.is_stored(catalog.SILVER_ADMISSIONS) else materialise(stays)
+        return admissions.at_discharge(sized, self.settings.cohort)
+
     @cached_property
     def stays(self) -> DataFrame:
         """The index with each admission's categories, ward and in-hospital death flag."""
-        if not self.is_stored(catalog.ADMISSION_INDEX):
-            return self.derived_stays
-        return self.index.join(admissions.admission_context(self.source("admissions")), "hadm_id", "left")
-
-    def with_labels(self, stays: DataFrame) -> DataFrame:
-        """Add both outcomes to ``stays``, which must hold all index stays of their subjects."""
-        if self.settings.readmission_rule == "after_discharge":
-            return labels.with_mortality(labels.with_readmission_after_discharge(stays, self.source("admissions")))
-        return labels.with_mortality(labels.with_readmission(stays))
+        return self._with_context(self.index)
 
     @cached_property
     def labelled_stays(self) -> DataFrame:
-        return self.with_labels(self.stays)
+        """:attr:`stays` with both outcomes."""
+        return self._with_context(self.with_labels(self.index, self.source("admissions")))
+
+    def _with_context(self, stays: DataFrame) -> DataFrame:
+        if not self.is_stored(catalog.ADMISSION_INDEX):
+            return stays
+        return stays.join(admissions.admission_context(self.source("admissions")), "hadm_id", "left")
+
+    def with_labels(self, stays: DataFrame, raw_admissions: DataFrame) -> DataFrame:
+        """Add both outcomes to the index ``stays`` of some subjects, given all admissions of those subjects."""
+        with_readmission = labels.READMISSION_RULES[self.settings.readmission_rule]
+        return labels.with_mortality(with_readmission(stays, raw_admissions))
 
     @cached_property
     def signal_items(self) -> signals.SignalItems:
@@ -117,12 +131,12 @@ class Tables:
     @cached_property
     def vitals(self) -> DataFrame:
         hours = self.settings.window_hours
-        return self.stored_or(catalog.SILVER_VITALS, lambda: self.vitals_of(self.silver_admissions, hours))
+        return self.stored_or(catalog.SILVER_VITALS, lambda: self.vitals_of(self.windows, hours))
 
     @cached_property
     def labs(self) -> DataFrame:
         hours = self.settings.window_hours
-        return self.stored_or(catalog.SILVER_LABS, lambda: self.labs_of(self.silver_admissions, hours))
+        return self.stored_or(catalog.SILVER_LABS, lambda: self.labs_of(self.windows, hours))
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -145,10 +159,13 @@ class Tables:
     def clean_notes(self) -> DataFrame:
         return self.stored_or(catalog.SILVER_NOTES, lambda: notes.without_empty_notes(self.tokenized_notes))
 
-    def derive_gold(self) -> DataFrame:
-        features = (self.vitals, self.labs, diagnoses.diagnosis_features(self.diagnoses))
+    def gold_from(self, vitals: DataFrame, labs: DataFrame) -> DataFrame:
+        features = (vitals, labs, diagnoses.diagnosis_features(self.diagnoses))
         return gold.as_gold(gold.with_features(self.labelled_stays, *features))
 
+    def derive_gold(self) -> DataFrame:
+        return self.gold_from(self.vitals, self.labs)
+
     @cached_property
     def gold(self) -> DataFrame:
         """Gold for readers that pass over it several times: if it isn't stored, it is computed once."""

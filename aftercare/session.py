@@ -19,21 +19,35 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# What the jobs rely on in any session. All times are UTC. One stay may own a third of all readings, and
-# Spark splits such a join partition ahead of an aggregation on the same key only when forced to.
-REQUIRED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# All times are UTC.
+REQUIRED_CONF = {"spark.sql.session.timeZone": "UTC"}
+
+# What suits these jobs. A session that sets one of these itself keeps its own value.
+DEFAULT_CONF = {
+    # One stay may own a third of all readings. Spark splits such a join partition ahead of an aggregation
+    # on the same key only when forced to.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where each partition of the stays proves this small, it is hashed and the readings are not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # HotSpot never compiles a longer method, and rows with many features easily generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # There is one quantile sketch per item, and too many rows to sort them instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state grows with the stays and requests, so it is kept on disk and a batch stores only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Tuning that is only applied to sessions built here.
-TUNING_CONF = {
+# What can only be set when a session starts.
+STARTUP_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Together these let jobs and micro-batches reuse generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_PARALLEL_JOBS = 8
@@ -41,13 +55,15 @@ MAX_PARALLEL_JOBS = 8
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Master and resources come from ``spark-submit`` or ``conf``."""
-    options = {**TUNING_CONF, **REQUIRED_CONF, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply :data:`REQUIRED_CONF` to a session that was built elsewhere."""
-    for key, value in REQUIRED_CONF.items():
+    """Apply :data:`REQUIRED_CONF`, and the part of :data:`DEFAULT_CONF` that the session leaves open."""
+    unset = {key: value for key, value in DEFAULT_CONF.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | REQUIRED_CONF).items():
         spark.conf.set(key, value)
 
 

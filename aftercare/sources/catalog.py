@@ -70,6 +70,11 @@ class Table:
     partition_by: str | None = None
 
 
+# Scoring requests are exported as JSON lines instead of CSV.
+SCORE_REQUESTS = "score_requests"
+RAW_REQUESTS_LOCATION = "raw_data/scoring/requests.jsonl"
+BRONZE_REQUESTS = Table("bronze/scoring/score_requests")
+
 TYPED_CHARTEVENTS = Table("typed/mimic_iv/chartevents")
 
 SILVER_ADMISSIONS = Table("silver/admissions", partition_by="admityear")
@@ -83,6 +88,7 @@ NOTE_EMBEDDINGS = Table("silver/note_embeddings")
 
 ADMISSION_INDEX = Table("gold/admission_index")
 GOLD = Table("gold/analytical_dataset", partition_by="split")
+GOLD_WHOLE_STAY = Table("gold/analytical_dataset_whole_stay", partition_by="split")
 GOLD_WITH_NOTES = Table("gold/analytical_dataset_with_notes", partition_by="split")
 GOLD_WITH_EXTERNAL = Table("gold/analytical_dataset_with_external", partition_by="split")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aftercare.functions.parsing import as_number, as_time, as_whole
+from aftercare.functions.parsing import as_id, as_number, as_time, as_whole
 from aftercare.sources.files import Files
 
 CSV_OPTIONS = {
@@ -37,7 +37,7 @@ CHARTEVENTS_TYPES = {
 }
 
 _READERS = {
-    "bigint": lambda name: as_whole(name, "bigint"),
+    "bigint": as_id,
     "int": as_whole,
     "float": lambda name: as_number(name, "float"),
     "timestamp": as_time,
@@ -57,7 +57,14 @@ def read_raw(
     Without ``columns`` the names come from the header.
     """
     schema = None if columns is None else text_schema(columns)
-    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, multiLine=multiline)
+    line_end = _header_line_end(spark, path) if multiline else None
+    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, multiLine=multiline, lineSep=line_end)
+
+
+def _header_line_end(spark: SparkSession, path: str) -> str:
+    """How an export ends its records. Left to find CRLF itself, the reader would turn it into LF inside fields."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header is not None and header.value.endswith("\r") else "\n"
 
 
 def read_typed(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:

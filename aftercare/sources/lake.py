@@ -8,10 +8,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftercare.functions.parsing import as_whole
+from aftercare.functions.parsing import as_id
 from aftercare.session import scratch_path
 from aftercare.settings import Settings
-from aftercare.sources.catalog import EXPORTS
+from aftercare.sources.catalog import BRONZE_REQUESTS, EXPORTS, SCORE_REQUESTS
 
 # Columns that hold 64-bit ids, in whichever source table they occur.
 ID_COLUMNS = frozenset(
@@ -19,8 +19,6 @@ ID_COLUMNS = frozenset(
     "patientunitstayid hospitalid vitalperiodicid diagnosisid medicationid".split()
 )
 
-SCORE_REQUESTS = "score_requests"
-
 
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
@@ -46,9 +44,7 @@ class Lake:
         return self.path(EXPORTS[table].raw_location)
 
     def bronze_path(self, table: str) -> str:
-        if table == SCORE_REQUESTS:
-            return self.path(f"bronze/scoring/{SCORE_REQUESTS}")
-        return self.path(EXPORTS[table].bronze_location)
+        return self.path(BRONZE_REQUESTS.location if table == SCORE_REQUESTS else EXPORTS[table].bronze_location)
 
     def model_path(self, name: str) -> str:
         return self.path(f"models/{name}.json")
@@ -76,4 +72,4 @@ def open_lake(spark: SparkSession, source: Source) -> Lake:
 def with_integer_ids(table: DataFrame) -> DataFrame:
     """``table`` with the ids that Bronze keeps as text turned into integers, null if unreadable."""
     text_ids = [name for name, kind in table.dtypes if name in ID_COLUMNS and kind == "string"]
-    return table.withColumns({name: as_whole(name, "bigint") for name in text_ids}) if text_ids else table
+    return table.withColumns({name: as_id(name) for name in text_ids}) if text_ids else table

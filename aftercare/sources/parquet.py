@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftercare.functions.sql import quoted
-from aftercare.session import scratch_path
+from aftercare.session import in_parallel, scratch_path
 from aftercare.sources.files import Files
 
 _SCHEMA = "_schema.json"
@@ -24,7 +24,7 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     if partition_by:
         frame = frame.hint("rebalance", partition_by)
     written = Observation()
-    writer = frame.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
+    writer = frame.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "STATIC")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
     if partition_by:
         Files(frame.sparkSession).write_json(f"{path}/{_SCHEMA}", frame.schema.jsonValue())
@@ -82,6 +82,9 @@ def finish_pending_merge(spark: SparkSession, path: str) -> None:
     if journal is None:
         return
     column, staged = journal["partition_by"], read_table(spark, journal["staging"])
-    for value in journal["partitions"]:
+
+    def publish(value: str) -> None:
         write_table(staged.where(F.col(column) == value).drop(column), f"{path}/{column}={value}")
+
+    in_parallel(spark, publish, journal["partitions"])
     files.write_json(f"{path}/{_JOURNAL}", None)

@@ -35,23 +35,23 @@ def start_bronze_ingest(spark: SparkSession, lake: Lake, feed: Feed) -> Streamin
     """Append landing files of bedside readings to an all-text Bronze table, each file exactly once."""
     readings = feed.read(spark, text_schema(list(CHARTEVENTS_TYPES)))
     writer = readings.writeStream.format("parquet").options(path=live_bronze_path(lake), compression="snappy")
-    return feed.start(spark, lake, "bronze_ingest", writer)
+    return feed.start(lake, "bronze_ingest", writer)
 
 
 def start_vitals(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep the first-day vital signs of the lake's stays current as bedside readings arrive."""
     tables = Tables(spark, lake)
     readings = tables.vital_readings(with_integer_ids(feed.read(spark)))
-    timely = signals.within_stays(readings, tables.silver_admissions, lake.settings.window_hours)
+    timely = signals.within_stays(readings, tables.windows, lake.settings.window_hours)
     writer = signals.summarise_vitals(timely).writeStream.outputMode("update")
-    return feed.start(spark, lake, "vitals_24h", writer.foreachBatch(live_vitals(spark, lake).write))
+    return feed.start(lake, "vitals_24h", writer.foreachBatch(live_vitals(spark, lake).write))
 
 
 def start_latest_labs(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep each admission's latest result of each key lab current. A late, older result is only counted."""
     results = Tables(spark, lake).lab_results(with_integer_ids(feed.read(spark)))
     writer = signals.latest_labs(results).writeStream.outputMode("update")
-    return feed.start(spark, lake, "latest_labs", writer.foreachBatch(live_labs(spark, lake).write))
+    return feed.start(lake, "latest_labs", writer.foreachBatch(live_labs(spark, lake).write))
 
 
 def start_readmission_labels(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
@@ -68,4 +68,4 @@ def start_readmission_labels(spark: SparkSession, lake: Lake, feed: Feed) -> Str
         table.write(labels.revised_readmissions(arrived, table.read_before(batch_id)), batch_id)
 
     writer = with_integer_ids(feed.read(spark)).writeStream.foreachBatch(relabel)
-    return feed.start(spark, lake, "readmission_labels", writer)
+    return feed.start(lake, "readmission_labels", writer)

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from aftercare.session import configure
 from aftercare.sources.csv import READ_OPTIONS
 from aftercare.sources.lake import Lake
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# State grows with the number of stays and requests, so it is kept on disk, and a batch stores only its changes.
-STATE_CONF = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,6 +28,7 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The stream of the folder's rows. Without a ``schema``, the files already there give it."""
+        configure(spark)
         options = READ_OPTIONS if self.file_format == "csv" else {}
         if schema is None:
             schema = spark.read.load(self.path, self.file_format, **options).schema
@@ -44,25 +36,11 @@ class Feed:
             self.path, self.file_format, schema, maxBytesPerTrigger=self.max_bytes_per_batch, **options
         )
 
-    def start(self, spark: SparkSession, lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer``, or resume it from where the job of that ``name`` stopped in this lake."""
         writer = writer.option("checkpointLocation", lake.path(f"live/_progress/{name}"))
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        with _state_defaults(spark):
-            return writer.start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the part of :data:`STATE_CONF` that the session leaves open. A query copies it when it starts."""
-    unset = [key for key in STATE_CONF if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_CONF[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        return writer.start()

@@ -38,7 +38,7 @@ def start_scoring(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery
             parsed.unpersist()
 
     stream = requests.parse_requests(feed.read(spark, requests.REQUEST_SCHEMA))
-    return feed.start(spark, lake, "score_requests", stream.writeStream.foreachBatch(answer))
+    return feed.start(lake, "score_requests", stream.writeStream.foreachBatch(answer))
 
 
 def start_daily_counts(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
@@ -46,4 +46,4 @@ def start_daily_counts(spark: SparkSession, lake: Lake, feed: Feed) -> Streaming
     scorer = Scorer(Tables(spark, lake))
     scored = scorer.score_requests(requests.parse_requests(feed.read(spark, requests.REQUEST_SCHEMA)))
     writer = dashboard.daily_risk_counts(scored, scorer.cuts).writeStream.outputMode("update")
-    return feed.start(spark, lake, "daily_risk_counts", writer.foreachBatch(live_daily_counts(spark, lake).write))
+    return feed.start(lake, "daily_risk_counts", writer.foreachBatch(live_daily_counts(spark, lake).write))

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Task:
-    """An outcome: its label columns, and the days at which its survival curve is reported."""
+    """An outcome: its label columns, and the days of its survival curve's points, one ``grid_unit`` apart."""
 
     name: str
     time_column: str
     event_column: str
     horizon_name: str
+    grid_unit: str
     grid_days: tuple[int, ...]
 
     @property
@@ -24,8 +25,22 @@ class Task:
         return f"{self.name}_risk"
 
 
-READMISSION = Task("readmission", "readmission_time_days", "readmission_event_30d", "30d", tuple(range(31)))
-MORTALITY = Task("mortality", "mortality_time_days", "mortality_event_12m", "12m", (*range(0, 360, 30), 365))
+READMISSION = Task(
+    name="readmission",
+    time_column="readmission_time_days",
+    event_column="readmission_event_30d",
+    horizon_name="30d",
+    grid_unit="day",
+    grid_days=tuple(range(31)),
+)
+MORTALITY = Task(
+    name="mortality",
+    time_column="mortality_time_days",
+    event_column="mortality_event_12m",
+    horizon_name="12m",
+    grid_unit="month",
+    grid_days=(*range(0, 360, 30), 365),
+)
 TASKS = (READMISSION, MORTALITY)
 TASKS_BY_NAME = {task.name: task for task in TASKS}
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB statement over the same files."""
+"""Looking at Spark results, and comparing them with a DuckDB statement over the same files."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of ``columns``, or of all columns, with times in UTC whatever this machine's zone."""
+    table = _plain(frame.selectExpr(*columns) if columns else frame)
+    return [tuple(row.values()) for row in _sorted_rows(table)]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and types, and the same rows in any order. Floats may differ by rounding."""
     actual, expected = _plain(actual), _plain(expected)
@@ -43,7 +49,7 @@ def _plain(table: DataFrame | pa.Table) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[dict[str, Any]]:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return (table.sort_by([(field.name, "ascending") for field in exact_first]) if flat else table).to_pylist()
 
 
 def _close(left: Any, right: Any) -> bool:
