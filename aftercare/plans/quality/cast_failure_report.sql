@@ -1,7 +1,8 @@
 -- Every raw value of the typed columns, held against the pattern of its type.
 WITH raw AS (
     SELECT 'admissions' AS table_name, column_name, text
-    FROM admissions UNPIVOT INCLUDE NULLS (text FOR column_name IN (admittime, dischtime, deathtime, hospital_expire_flag))
+    FROM admissions
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (admittime, dischtime, deathtime, hospital_expire_flag))
     UNION ALL
     SELECT 'patients', column_name, text
     FROM patients UNPIVOT INCLUDE NULLS (text FOR column_name IN (anchor_age, anchor_year, dod))
@@ -26,9 +27,18 @@ WITH raw AS (
                 '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1) AS DOUBLE)) AS INTEGER) IS NOT NULL
         END AS readable
     FROM raw
+), typed_columns AS (
+    SELECT table_name, unnest(names) AS column_name
+    FROM (VALUES
+        ('admissions', ['admittime', 'dischtime', 'deathtime', 'hospital_expire_flag']),
+        ('patients', ['anchor_age', 'anchor_year', 'dod']),
+        ('chartevents', ['charttime', 'valuenum']),
+        ('labevents', ['charttime', 'valuenum']),
+        ('diagnoses_icd', ['seq_num', 'icd_version'])
+    ) AS listed (table_name, names)
 )
 SELECT
-    table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
+    table_name, column_name, count(judged.column_name) AS row_count, row_count - count(text) AS null_count,
     count(*) FILTER (readable) AS readable_count, count(text) - readable_count AS unreadable_count
-FROM judged
+FROM typed_columns LEFT JOIN judged USING (table_name, column_name)
 GROUP BY table_name, column_name

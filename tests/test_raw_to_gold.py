@@ -13,7 +13,11 @@ from aftercare.sources import catalog
 from tests.builders import lake_with, odd_tables, write_export
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
-TABLES = odd_tables()
+# An export can't tell an empty text from a missing one.
+TABLES = {
+    name: [{column: value for column, value in row.items() if value != ""} for row in rows]
+    for name, rows in odd_tables().items()
+}
 
 
 @pytest.fixture

@@ -48,16 +48,19 @@ def assert_cox_fit(fit, train, time, event):
 
 class TestInHospitalCox:
     @pytest.fixture(scope="class")
-    def fit(self, spark, filled_lake):
+    @classmethod
+    def fit(cls, spark, filled_lake):
         return cox.inhospital_cox_fit(spark, filled_lake).toPandas().set_index("feature")
 
     @pytest.fixture(scope="class")
-    def scored(self, stays, fit):
+    @classmethod
+    def scored(cls, stays, fit):
         hazard = np.exp(scaled(stays, fit) @ np.log(fit.hazard_ratio))
         return stays.assign(hazard=hazard).dropna(subset="event_observed")
 
     @pytest.fixture(scope="class")
-    def baseline(self, scored):
+    @classmethod
+    def baseline(cls, scored):
         """Breslow's cumulative hazard as a function of the day."""
         train = scored.query("split == 'train'")
         deaths = train.query("event_observed == 1").time_days
@@ -96,11 +99,13 @@ class TestInHospitalCox:
 
 class TestReadmissionClassifier:
     @pytest.fixture(scope="class")
-    def fit(self, spark, filled_lake):
+    @classmethod
+    def fit(cls, spark, filled_lake):
         return classifiers.readmission_logistic_fit(spark, filled_lake).toPandas().set_index("feature")
 
     @pytest.fixture(scope="class")
-    def scored(self, stays, fit):
+    @classmethod
+    def scored(cls, stays, fit):
         slopes = fit.drop("intercept")
         odds = fit.odds_ratio["intercept"] * np.exp(scaled(stays, slopes) @ np.log(slopes.odds_ratio))
         return stays.assign(risk=odds / (1 + odds))
@@ -178,7 +183,8 @@ def test_the_training_sample_is_a_tenth_of_each_split(spark, filled_lake, stays)
 
 class TestWithNotes:
     @pytest.fixture(scope="class", autouse=True)
-    def store_embeddings(self, spark, filled_lake):
+    @classmethod
+    def store_embeddings(cls, spark, filled_lake):
         gold_dataset_with_notes(spark, filled_lake)
 
     def test_cox_fills_the_columns_that_val_and_test_lack(self, spark, filled_lake, stays):
@@ -200,7 +206,8 @@ class TestWithNotes:
 
 class TestSurvivalModels:
     @pytest.fixture(scope="class")
-    def predictions(self, spark, filled_lake):
+    @classmethod
+    def predictions(cls, spark, filled_lake):
         jobs = (survival.readmission_survival_model, survival.mortality_survival_model)
         tables = (job(spark, filled_lake).toPandas().set_index("hadm_id") for job in jobs)
         return dict(zip(TASKS, tables, strict=True))
