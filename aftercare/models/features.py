@@ -13,7 +13,7 @@ from aftercare.functions.sql import double, quoted
 from aftercare.operators.diagnoses import CHAPTER_PREFIX
 from aftercare.operators.frames import require_columns
 from aftercare.operators.gold import EMBEDDING_PREFIX, LABEL_COLUMNS
-from aftercare.operators.medians import column_medians
+from aftercare.operators.medians import Medians, column_medians
 
 GENDER = "gender"
 
@@ -56,7 +56,7 @@ def _as_double(feature: str, column_types: Mapping[str, str]) -> str:
     return f"nanvl(try_cast({quoted(feature)} AS DOUBLE), double(NULL))"
 
 
-def train_medians(train: DataFrame, features: Sequence[str]) -> dict[str, tuple[int, float | None]]:
+def train_medians(train: DataFrame, features: Sequence[str]) -> Medians:
     """The number of values and the exact median of each feature that is filled with its median."""
     measured = [name for name in features if kind_of(name) in ("gender", "numeric")]
     if not measured:
@@ -74,8 +74,12 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Imputer:
-        medians = {name: median for name, (_, median) in train_medians(train, features).items()}
-        return cls({name: medians.get(name) or 0.0 for name in features})
+        return cls.from_medians(train_medians(train, features), features)
+
+    @classmethod
+    def from_medians(cls, medians: Medians, features: Sequence[str]) -> Imputer:
+        known = {name: median for name, (_, median) in medians.items()}
+        return cls({name: known.get(name) or 0.0 for name in features})
 
     @property
     def features(self) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,9 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.clinical import days_between
 from aftercare.functions.curves import Curve, bounded_risk
-from aftercare.operators.medians import column_medians
+from aftercare.models.features import Imputer
+from aftercare.operators.gold import LENGTH_OF_STAY
+from aftercare.session import checkpoint
 from aftercare.settings import RiskFormula, Settings
 from aftercare.tasks import MORTALITY, READMISSION, Task
 
@@ -49,19 +50,19 @@ def stay_inputs(stays: DataFrame) -> DataFrame:
     return stays.withColumn("stay_days", days_between("admittime", "dischtime"))
 
 
-def request_defaults(stays: DataFrame) -> dict[str, float]:
+def request_defaults(stays: DataFrame) -> Imputer:
     """The train medians that stand in for the age or length of stay that a request doesn't give."""
-    medians = column_medians(stays.where("split = 'train'"), ["age", "duration_days"])
-    return {name: median or 0.0 for name, (_, median) in medians.items()}
+    train = stays.where("split = 'train'").selectExpr("age", f"duration_days AS {LENGTH_OF_STAY}")
+    return Imputer.fit(checkpoint(train), train.columns)
 
 
-def request_inputs(requests: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
+def request_inputs(requests: DataFrame, defaults: Imputer) -> DataFrame:
     """Accepted requests as input of the formula. ``imputed`` tells if a null or negative value was replaced."""
-    age, days = (F.when(F.col(name) >= 0, F.col(name)) for name in ("age", "length_of_stay_days"))
+    age, days = (F.when(F.col(name) >= 0, F.col(name)) for name in ("age", LENGTH_OF_STAY))
     return requests.withColumns(
         {
             "imputed": age.isNull() | days.isNull(),
-            "age": F.coalesce(age, F.lit(defaults["age"])),
-            "stay_days": F.coalesce(days, F.lit(defaults["duration_days"])),
+            "age": F.coalesce(age, F.lit(defaults.fill_values["age"])),
+            "stay_days": F.coalesce(days, F.lit(defaults.fill_values[LENGTH_OF_STAY])),
         }
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ GOLD_COLUMNS = [
     *"split admityear source_dataset".split(),
 ]
 
+# What dashboards and in-hospital models need of an admission beyond Gold.
+CONTEXT_COLUMNS = ["ward", "event_flag_mortality"]
+
 
 def with_features(stays: DataFrame, vitals: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Add Gold's columns from three tables that have one row per stay. Nothing is imputed."""
@@ -40,10 +45,10 @@ def with_features(stays: DataFrame, vitals: DataFrame, labs: DataFrame, diagnose
     return stays
 
 
-def as_gold(stays: DataFrame) -> DataFrame:
-    """Labelled stays with their features, in Gold's layout."""
+def as_gold(stays: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Labelled stays with their features in Gold's layout, followed by any ``further`` columns."""
     named = stays.withColumns({LENGTH_OF_STAY: F.col("duration_days"), "source_dataset": F.lit("mimic")})
-    return named.selectExpr(*GOLD_COLUMNS)
+    return named.selectExpr(*GOLD_COLUMNS, *further)
 
 
 def external_rows(unit_stays: DataFrame, min_age: int) -> DataFrame:

@@ -13,7 +13,6 @@ from aftercare.functions.clinical import days_between
 from aftercare.functions.parsing import as_time
 from aftercare.operators.frames import require_columns, union_all
 from aftercare.operators.ordered import least_before
-from aftercare.session import checkpoint
 from aftercare.tasks import MORTALITY, READMISSION, Task
 
 # Labels after discharge use the mean calendar month; in-hospital labels use a twelfth of 365 days.
@@ -63,21 +62,25 @@ def with_readmission_after_discharge(stays: DataFrame, admissions: DataFrame) ->
 READMISSION_RULES = {"next_stay": with_readmission, "after_discharge": with_readmission_after_discharge}
 
 
-def revised_readmissions(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The labels of the ``arrived`` stays, and of the ``known``, labelled stays whose label they change.
+def stays_to_relabel(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The ``arrived`` stays, and the ``known``, labelled stays of their subjects with their ``old`` label.
 
     A stay that arrives again replaces its earlier version.
     """
-    columns = [*READMISSION_COLUMNS, "admittime"]
     if known is None:
-        return with_readmission(arrived).select(columns)
+        return arrived.withColumn("old", F.lit(None))
     history = (
         known.join(arrived.select("subject_id").distinct(), "subject_id", "left_semi")
         .join(arrived, "hadm_id", "left_anti")
         .selectExpr(*TIMELINE_COLUMNS, "struct(next_admittime) AS old")
     )
-    relabelled = with_readmission(checkpoint(union_all([arrived, history])))
-    return relabelled.where("NOT old <=> struct(next_admittime)").select(columns)
+    return union_all([arrived, history])
+
+
+def changed_readmissions(stays: DataFrame) -> DataFrame:
+    """The labels of :func:`stays_to_relabel` that are new or differ from the old ones."""
+    changed = with_readmission(stays).where("NOT old <=> struct(next_admittime)")
+    return changed.select(*READMISSION_COLUMNS, "admittime")
 
 
 def _label_readmission(stays: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ _SKETCH_ACCURACY = 2 * _STEPS
 _MARGIN = 2
 _BAND_STEPS = 2 * _MARGIN + 3
 
+Medians = dict[str, tuple[int, float | None]]
+
 
 def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, feature, value)`` per row and column, with values as doubles."""
@@ -78,9 +80,7 @@ def _narrow(group: Row) -> tuple[float, float]:
     )
 
 
-def column_medians(
-    frame: DataFrame, columns: Sequence[str], max_values: int = MAX_BAND_VALUES
-) -> dict[str, tuple[int, float | None]]:
+def column_medians(frame: DataFrame, columns: Sequence[str], max_values: int = MAX_BAND_VALUES) -> Medians:
     """Per column, the number of non-null values and their exact median, which is None without values."""
     values = long_values(frame, columns)
     banded = _unbanded(values) if frame.count() <= max_values else with_median_band(values, ["feature"], max_values)

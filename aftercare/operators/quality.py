@@ -22,6 +22,9 @@ QUANTILE_ACCURACY = 2_000
 # 2 ** 15 registers give distinct counts a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
+# Every task leaves a sketch for a single task to merge, so sketches are built by at most this many.
+MAX_SKETCH_TASKS = 20_000
+
 
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column: its position and type, and its rows, nulls and characters. One pass."""
@@ -84,7 +87,8 @@ def item_usage(events: DataFrame, d_items: DataFrame) -> DataFrame:
 def item_quantiles(events: DataFrame) -> DataFrame:
     """One row per item with readable values: their number and their approximate :data:`QUANTILES`."""
     values = with_columns_once(events, number=as_number("valuenum")).where("number IS NOT NULL")
-    sketched = values.groupBy("itemid").agg(
+    by_item = values.coalesce(MAX_SKETCH_TASKS).groupBy("itemid")
+    sketched = by_item.agg(
         F.count("*").alias("value_count"),
         F.percentile_approx("number", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
@@ -95,7 +99,7 @@ def item_quantiles(events: DataFrame) -> DataFrame:
 
 def distinct_estimates(table: DataFrame) -> DataFrame:
     """One row per column: its non-null values, and an estimate of how many differ. One pass."""
-    sketched = table.selectExpr(
+    sketched = table.coalesce(MAX_SKETCH_TASKS).selectExpr(
         *(
             f"struct(count({column}) AS given, hll_sketch_agg({column}, {DISTINCT_SKETCH_BITS}) AS hll) AS {column}"
             for column in map(quoted, table.columns)

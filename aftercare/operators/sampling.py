@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftercare.session import broadcast_if_small
+
 
 def capped_sample(frame: DataFrame, key: str, stratum: str, share: float, cap: int, seed: int) -> DataFrame:
     """Draw each row with probability ``share``, keeping the ``cap`` lowest draws of each stratum.
@@ -17,7 +19,7 @@ def capped_sample(frame: DataFrame, key: str, stratum: str, share: float, cap: i
     # Fewer than ``cap`` draws below this bound are more than 25 standard deviations away.
     bounds = drawn.groupBy(stratum).agg((share * (2 * cap + 1_000) / F.count("*")).alias("_bound"))
     return (
-        drawn.join(bounds, stratum)
+        drawn.join(broadcast_if_small(bounds), stratum)
         .where("_draw <= _bound")
         .withColumn("_place", F.row_number().over(Window.partitionBy(stratum).orderBy("_draw", key)))
         .where(F.col("_place") <= cap)

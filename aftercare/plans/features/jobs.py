@@ -18,6 +18,8 @@ from aftercare.session import checkpoint, local_frame
 from aftercare.sources import catalog
 from aftercare.sources.lake import Source
 
+FILL_VALUES = "fill_values"
+
 
 def train_split(table: DataFrame) -> DataFrame:
     return table.where("split = 'train'")
@@ -36,7 +38,9 @@ def train_medians(spark: SparkSession, source: Source) -> DataFrame:
     """Learn and save the exact train medians that fill missing features; 0 fills a feature without one."""
     with Job("train_medians", spark, source) as job:
         medians = features.train_medians(train_split(job.gold), features.choose_features(job.gold))
-        rows = [(name, count, median, median or 0.0) for name, (count, median) in medians.items()]
+        imputer = Imputer.from_medians(medians, list(medians))
+        job.save_model(FILL_VALUES, imputer)
+        rows = [(name, count, median, imputer.fill_values[name]) for name, (count, median) in medians.items()]
         schema = "feature string, value_count bigint, median_value double, fill_value double"
         return job.write(catalog.TRAIN_MEDIANS, local_frame(spark, rows, schema))
 

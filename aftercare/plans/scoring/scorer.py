@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.curves import Curve
 from aftercare.models import formula
+from aftercare.models.features import Imputer
 from aftercare.operators import requests, scoring
 from aftercare.operators.scoring import RiskModel
+from aftercare.plans.features.jobs import FILL_VALUES
 from aftercare.plans.tables import Tables
 from aftercare.plans.training.survival import saved_models
 from aftercare.sources.lake import Lake, Source, open_lake
@@ -53,7 +55,7 @@ class Scorer:
         tables = self._tables
         if not self._learned:
             return formula.stay_inputs(tables.labelled_stays if labelled else tables.stays)
-        return tables.gold.join(tables.stays.select("hadm_id", "ward"), "hadm_id") if with_ward else tables.gold
+        return tables.gold_in_context if with_ward else tables.gold
 
     def scored_stays(self, labelled: bool = False, with_ward: bool = False) -> DataFrame:
         """One row per stay with a risk column per task."""
@@ -77,5 +79,10 @@ class Scorer:
         return answered.select("request_id", *([] if self._learned else ["imputed"]), *scoring.RESPONSE_COLUMNS)
 
     @cached_property
-    def _request_defaults(self) -> dict[str, float]:
-        return formula.request_defaults(self._tables.index)
+    def _request_defaults(self) -> Imputer:
+        """The saved fill values. They are learned only once, so that a restarted stream answers as before."""
+        defaults = self._tables.load_model(FILL_VALUES, Imputer)
+        if defaults is None:
+            defaults = formula.request_defaults(self._tables.index)
+            self._tables.save_model(FILL_VALUES, defaults)
+        return defaults

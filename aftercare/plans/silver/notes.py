@@ -35,9 +35,9 @@ def note_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     with Job("note_embeddings", spark, source) as job:
         corpus, dimensions = _corpus(job), job.settings.notes.dimensions
         vectors = job.stored_or(catalog.WORD_VECTORS, lambda: _write_word_vectors(job, corpus))
-        if not vectors.where(F.size("vector") != dimensions).isEmpty():
-            raise ValueError(f"The saved word vectors don't all have {dimensions} dimensions")
+        _require_dimensions(vectors, "vector", dimensions)
         table = job.write(catalog.NOTE_EMBEDDINGS, embed_notes(corpus, vectors, dimensions))
+        _require_dimensions(table, "embedding", dimensions)
         job.report(admissions_with_embedding=job.record.row_count, dimensions=dimensions)
         return table
 
@@ -59,3 +59,8 @@ def _corpus(job: Job) -> DataFrame:
 
 def _write_word_vectors(job: Job, corpus: DataFrame) -> DataFrame:
     return job.write(catalog.WORD_VECTORS, learn_word_vectors(corpus, job.settings.notes, job.settings.seed))
+
+
+def _require_dimensions(table: DataFrame, column: str, dimensions: int) -> None:
+    if not table.where(~F.array_size(column).eqNullSafe(dimensions)).isEmpty():
+        raise ValueError(f"Not every saved {column} has {dimensions} dimensions")

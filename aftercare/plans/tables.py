@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import TypeVar
 
@@ -91,17 +91,18 @@ class Tables:
     @cached_property
     def stays(self) -> DataFrame:
         """The index with each admission's categories, ward and in-hospital death flag."""
-        return self._with_context(self.index)
+        return self.with_context(self.index)
 
     @cached_property
     def labelled_stays(self) -> DataFrame:
         """:attr:`stays` with both outcomes."""
-        return self._with_context(self.with_labels(self.index, self.source("admissions")))
+        return self.with_context(self.with_labels(self.index, self.source("admissions")))
 
-    def _with_context(self, stays: DataFrame) -> DataFrame:
-        if not self.is_stored(catalog.ADMISSION_INDEX):
-            return stays
-        return stays.join(admissions.admission_context(self.source("admissions")), "hadm_id", "left")
+    def with_context(self, stays: DataFrame) -> DataFrame:
+        """Look up whichever of an admission's categories, ward and in-hospital death flag ``stays`` lack."""
+        context = admissions.admission_context(self.source("admissions"))
+        lacking = [name for name in context.columns if name not in stays.columns]
+        return stays.join(context.select("hadm_id", *lacking), "hadm_id", "left") if lacking else stays
 
     def with_labels(self, stays: DataFrame, raw_admissions: DataFrame) -> DataFrame:
         """Add both outcomes to the index ``stays`` of some subjects, given all admissions of those subjects."""
@@ -159,14 +160,20 @@ class Tables:
     def clean_notes(self) -> DataFrame:
         return self.stored_or(catalog.SILVER_NOTES, lambda: notes.without_empty_notes(self.tokenized_notes))
 
-    def gold_from(self, vitals: DataFrame, labs: DataFrame) -> DataFrame:
-        features = (vitals, labs, diagnoses.diagnosis_features(self.diagnoses))
-        return gold.as_gold(gold.with_features(self.labelled_stays, *features))
+    def stays_with_features(self, vitals: DataFrame, labs: DataFrame) -> DataFrame:
+        return gold.with_features(self.labelled_stays, vitals, labs, diagnoses.diagnosis_features(self.diagnoses))
 
-    def derive_gold(self) -> DataFrame:
-        return self.gold_from(self.vitals, self.labs)
+    def derive_gold(self, further: Sequence[str] = ()) -> DataFrame:
+        return gold.as_gold(self.stays_with_features(self.vitals, self.labs), further)
 
     @cached_property
     def gold(self) -> DataFrame:
         """Gold for readers that pass over it several times: if it isn't stored, it is computed once."""
-        return self.stored_or(catalog.GOLD, lambda: materialise(self.derive_gold()))
+        return self.stored_or(catalog.GOLD, lambda: self.gold_in_context.drop(*gold.CONTEXT_COLUMNS))
+
+    @cached_property
+    def gold_in_context(self) -> DataFrame:
+        """:attr:`gold` with each stay's ward and in-hospital death flag."""
+        if self.is_stored(catalog.GOLD):
+            return self.with_context(self.stored(catalog.GOLD))
+        return materialise(self.derive_gold(gold.CONTEXT_COLUMNS))

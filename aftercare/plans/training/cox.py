@@ -16,7 +16,7 @@ from aftercare.operators.frames import column_differences, union_all
 from aftercare.operators.gold import LENGTH_OF_STAY
 from aftercare.operators.metrics import weighted_brier_over_time
 from aftercare.plans.features.jobs import fit_imputer, train_split
-from aftercare.plans.gold.dataset import stored_gold_with_notes
+from aftercare.plans.gold.dataset import gold_with_notes
 from aftercare.plans.job import Job
 from aftercare.session import in_parallel, local_frame
 from aftercare.sources.lake import Source
@@ -33,14 +33,14 @@ _BRIER = "split string, t int, brier double, integrated_brier double"
 def inhospital_cox_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Fit and save the Cox model of death in hospital; each feature's hazard ratio per standard deviation."""
     with Job("inhospital_cox_fit", spark, source) as job:
-        model = _fit_on_gold(job, _with_survival(job, job.gold))
+        model = _fit_on_gold(job)
         return local_frame(spark, model.predictor.ratios() if model else [], _RATIOS)
 
 
 def inhospital_cox_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Every stay's relative hazard and survival curve under the in-hospital Cox model."""
     with Job("inhospital_cox_curves", spark, source) as job:
-        model = _saved_or_fitted(job, _with_survival(job, job.gold))
+        model = _saved_or_fitted(job)
         if model is None:
             return local_frame(spark, [], _CURVES)
         hazards = job.gold.select("hadm_id", "split", model.partial_hazard(job.gold).alias("partial_hazard"))
@@ -50,19 +50,17 @@ def inhospital_cox_curves(spark: SparkSession, source: Source) -> DataFrame:
 def inhospital_cox_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """The concordance of the in-hospital Cox model on each split."""
     with Job("inhospital_cox_evaluation", spark, source) as job:
-        stays = _with_survival(job, job.gold)
         held_out = {split: job.gold.where(F.col("split") == split) for split in ("val", "test")}
         job.report(missing_against_each_other=column_differences(**held_out))
-        return _concordance_by_split(_saved_or_fitted(job, stays), [stays])
+        return _concordance_by_split(_saved_or_fitted(job), [job.gold_in_context])
 
 
 def inhospital_cox_with_notes(spark: SparkSession, source: Source) -> DataFrame:
     """Fit the in-hospital Cox model with note embeddings, and measure it on val and test without them."""
     with Job("inhospital_cox_with_notes", spark, source) as job:
-        with_notes = train_split(stored_gold_with_notes(job))
-        train = _with_survival(job, with_notes)
-        held_out = _with_survival(job, job.gold.where("split <> 'train'"))
-        imputer = fit_imputer(job, with_notes, without=[LENGTH_OF_STAY])
+        train = train_split(job.with_context(gold_with_notes(job, lambda: job.gold_in_context)))
+        held_out = job.gold_in_context.where("split <> 'train'")
+        imputer = fit_imputer(job, train, without=[LENGTH_OF_STAY])
         filled = imputer.absent_from(held_out)
         job.report(filled_columns=filled)
         scores = _concordance_by_split(_fit(job, "inhospital_cox_with_notes", train, imputer), [train, held_out])
@@ -73,11 +71,10 @@ def inhospital_cox_with_notes(spark: SparkSession, source: Source) -> DataFrame:
 def inhospital_cox_brier(spark: SparkSession, source: Source) -> DataFrame:
     """The in-hospital Cox model's Brier score on each of the first 30 days, weighted for censoring."""
     with Job("inhospital_cox_brier", spark, source) as job:
-        stays = _with_survival(job, job.gold)
-        model = _saved_or_fitted(job, stays)
+        model = _saved_or_fitted(job)
         if model is None:
             return local_frame(spark, [], _BRIER)
-        points = _hazards(model, stays).select("*", F.inline(model.survival_function("risk", BRIER_DAYS)))
+        points = _hazards(model, job.gold_in_context).select("*", F.inline(model.survival_function("risk", BRIER_DAYS)))
         return weighted_brier_over_time(points.withColumn("days", F.col("t")), ["split"]).drop("days")
 
 
@@ -96,31 +93,31 @@ def postdischarge_cox_fit(spark: SparkSession, source: Source) -> DataFrame:
         return local_frame(spark, rows, f"task string, {_RATIOS}")
 
 
-def _with_survival(job: Job, gold: DataFrame) -> DataFrame:
+def _with_survival(stays: DataFrame) -> DataFrame:
     """The Gold rows whose death in hospital is known, with their in-hospital labels."""
-    outcomes = job.silver_admissions.select("hadm_id", "duration_days", "event_flag_mortality")
-    return gold.join(labels.with_inhospital_survival(outcomes).dropna(subset=["event_observed"]), "hadm_id")
+    labelled = labels.with_inhospital_survival(stays.withColumn("duration_days", F.col(LENGTH_OF_STAY)))
+    return labelled.dropna(subset=["event_observed"])
 
 
-def _saved_or_fitted(job: Job, stays: DataFrame) -> CoxModel | None:
-    return job.load_model(INHOSPITAL_MODEL, CoxModel) or _fit_on_gold(job, stays)
+def _saved_or_fitted(job: Job) -> CoxModel | None:
+    return job.load_model(INHOSPITAL_MODEL, CoxModel) or _fit_on_gold(job)
 
 
-def _fit_on_gold(job: Job, stays: DataFrame) -> CoxModel | None:
+def _fit_on_gold(job: Job) -> CoxModel | None:
     imputer = fit_imputer(job, train_split(job.gold), without=[LENGTH_OF_STAY])
-    return _fit(job, INHOSPITAL_MODEL, train_split(stays), imputer)
+    return _fit(job, INHOSPITAL_MODEL, train_split(job.gold_in_context), imputer)
 
 
 def _fit(job: Job, name: str, train: DataFrame, imputer: Imputer) -> CoxModel | None:
     horizon, penalizer = labels.INHOSPITAL_HORIZON_DAYS, job.settings.cox_penalizer
-    model = fit_cox(train, imputer, "time_days", "event_observed", horizon, penalizer)
+    model = fit_cox(_with_survival(train), imputer, "time_days", "event_observed", horizon, penalizer)
     job.save_model(name, model)
     return model
 
 
 def _hazards(model: CoxModel | None, stays: DataFrame) -> DataFrame:
-    risk = model.partial_hazard(stays) if model else F.lit(1.0)
-    return stays.select("split", "time_days", F.col("event_observed").alias("event"), risk.alias("risk"))
+    risk = (model.partial_hazard(stays) if model else F.lit(1.0)).alias("risk")
+    return _with_survival(stays).select("split", "time_days", F.col("event_observed").alias("event"), risk)
 
 
 def _concordance_by_split(model: CoxModel | None, tables: list[DataFrame]) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,8 +27,10 @@ REQUIRED_CONF = {"spark.sql.session.timeZone": "UTC"}
 # What suits these jobs. A session that sets one of these itself keeps its own value.
 DEFAULT_CONF = {
     # One stay may own a third of all readings. Spark splits such a join partition ahead of an aggregation
-    # on the same key only when forced to.
+    # on the same key only when forced to. One stay's readings also compress so well that they look few.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where each partition of the stays proves this small, it is hashed and the readings are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # HotSpot never compiles a longer method, and rows with many features easily generate one.
@@ -51,6 +55,7 @@ STARTUP_CONF = {
 }
 
 MAX_PARALLEL_JOBS = 8
+MAX_BROADCAST_ROWS = 100_000
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -94,6 +99,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` computed once for the length of a ``with`` statement, so that joins also know its true size."""
+    try:
+        frame.persist().count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow ``summary`` for joining back to its rows: broadcast if it proves small, and otherwise as it is.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the rows before finding out.
+    """
+    rows = summary.take(max_rows + 1)
+    return F.broadcast(local_frame(summary.sparkSession, rows, summary.schema)) if len(rows) <= max_rows else summary
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, such as coefficients. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

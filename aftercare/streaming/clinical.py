@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aftercare.operators import admissions, labels, signals
 from aftercare.plans.tables import Tables
-from aftercare.session import checkpoint
+from aftercare.session import cached
 from aftercare.sources.csv import CHARTEVENTS_TYPES, text_schema
 from aftercare.sources.lake import Lake, with_integer_ids
 from aftercare.streaming.feeds import Feed
@@ -64,8 +64,11 @@ def start_readmission_labels(spark: SparkSession, lake: Lake, feed: Feed) -> Str
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         stays = admissions.index_stays(batch, tables.source("patients"), lake.settings.cohort)
-        arrived = checkpoint(stays.select(labels.TIMELINE_COLUMNS).dropDuplicates(["hadm_id"]))
-        table.write(labels.revised_readmissions(arrived, table.read_before(batch_id)), batch_id)
+        with (
+            cached(stays.select(labels.TIMELINE_COLUMNS).dropDuplicates(["hadm_id"])) as arrived,
+            cached(labels.stays_to_relabel(arrived, table.read_before(batch_id))) as concerned,
+        ):
+            table.write(labels.changed_readmissions(concerned), batch_id)
 
     writer = with_integer_ids(feed.read(spark)).writeStream.foreachBatch(relabel)
     return feed.start(lake, "readmission_labels", writer)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aftercare.operators import dashboard, requests
 from aftercare.plans.scoring.scorer import Scorer
 from aftercare.plans.tables import Tables
+from aftercare.session import cached
 from aftercare.sources.lake import Lake
 from aftercare.streaming.feeds import Feed
 from aftercare.streaming.live_table import LiveTable
@@ -30,12 +31,9 @@ def start_scoring(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery
     scorer = Scorer(Tables(spark, lake))
 
     def answer(parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
-        try:
+        with cached(parsed):
             live_quarantine(spark, lake).write(requests.rejected(parsed), batch_id)
             live_responses(spark, lake).write(scorer.responses(parsed), batch_id)
-        finally:
-            parsed.unpersist()
 
     stream = requests.parse_requests(feed.read(spark, requests.REQUEST_SCHEMA))
     return feed.start(lake, "score_requests", stream.writeStream.foreachBatch(answer))

@@ -12,7 +12,7 @@ from aftercare.plans.gold.dataset import write_gold
 from aftercare.plans.gold.labels import admission_index
 from aftercare.plans.silver import jobs as silver
 from aftercare.plans.silver.notes import silver_notes_clean
-from aftercare.session import CHECKPOINT_SETTING, build_session, in_parallel
+from aftercare.session import CHECKPOINT_SETTING, build_session, configure, in_parallel
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,7 @@ def filled_lake(spark: SparkSession, data_dir: Path, tmp_path_factory: pytest.Te
 
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Set options that the session leaves at their defaults, for one test."""
+    """Set options for one test. Afterwards they are back at the defaults of Spark or of the library."""
     keys = []
 
     def apply(key: str, value: object) -> None:
@@ -67,6 +67,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     yield apply
     for key in keys:
         spark.conf.unset(key)
+    configure(spark)
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ from aftercare.plans.scoring.jobs import what_if_curves
 from aftercare.plans.silver.jobs import labs_whole_stay, vitals_whole_stay
 from aftercare.plans.statements import Statements
 from aftercare.plans.tables import Tables
-from aftercare.session import CHECKPOINT_SETTING, configure, scratch_path, shared_folder
+from aftercare.session import CHECKPOINT_SETTING, broadcast_if_small, configure, scratch_path, shared_folder
 from tests.builders import lake_with, odd_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -99,3 +99,11 @@ def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     configure(session)
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
+
+
+@pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
+def test_a_summary_is_only_broadcast_if_it_is_small(spark, many_tasks, plan_of, max_rows, broadcast):
+    rows = spark.range(100).selectExpr("id % 10 AS key")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), max_rows), "key")
+    assert ("Broadcast" in plan_of(joined)) == broadcast
+    assert joined.where("count = 10").count() == 100
