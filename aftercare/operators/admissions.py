@@ -19,25 +19,21 @@ INDEX_COLUMNS = (
 ).split()
 WINDOW_COLUMNS = ["hadm_id", "admittime", "dischtime", "admityear"]
 CATEGORY_COLUMNS = ["admission_type", "insurance", "marital_status", "race", "discharge_location"]
+CONTEXT_COLUMNS = [*CATEGORY_COLUMNS, "ward", "event_flag_mortality"]
 
 
 def typed_admissions(admissions: DataFrame) -> DataFrame:
-    """Every admission with typed times, canonical categories, its ward and its in-hospital death flag."""
+    """Every admission with typed times and its context."""
     timed = with_columns_once(admissions, admittime=as_time("admittime"), dischtime=as_time("dischtime"))
-    return timed.withColumns({"deathtime": as_time("deathtime"), **_context(admissions)})
+    return with_typed_context(timed).withColumn("deathtime", as_time("deathtime"))
 
 
-def admission_context(admissions: DataFrame) -> DataFrame:
-    """The columns that :func:`index_stays` has beyond the stored index, by ``hadm_id``."""
-    context = _context(admissions)
-    return admissions.withColumns(context).select("hadm_id", *context)
-
-
-def _context(admissions: DataFrame) -> dict[str, Column]:
+def with_typed_context(admissions: DataFrame) -> DataFrame:
+    """Raw admissions with :data:`CONTEXT_COLUMNS`: canonical categories, the ward and the in-hospital death flag."""
     # Not every hospital's export names the discharging ward.
     ward = label_or_unknown("ward") if "ward" in admissions.columns else F.lit("UNKNOWN")
     categories = {name: as_label(name) for name in CATEGORY_COLUMNS}
-    return {**categories, "ward": ward, "event_flag_mortality": as_whole("hospital_expire_flag")}
+    return admissions.withColumns(categories | {"ward": ward, "event_flag_mortality": as_whole("hospital_expire_flag")})
 
 
 def with_patients(admissions: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:

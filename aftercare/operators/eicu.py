@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.clinical import label_or_unknown
 from aftercare.functions.parsing import as_keyword, as_number, as_whole
-from aftercare.operators.signals import VITAL_SIGNS, plausible, statistics
+from aftercare.operators.signals import VITAL_SIGNS, VITAL_STATISTICS, plausible, statistics
 from aftercare.settings import Limits
 
 STAY = "stay_id_eicu"
@@ -53,8 +53,12 @@ def with_vitals(stays: DataFrame, monitor: DataFrame, limits: Limits, hours: int
         F.col("patientunitstayid").alias(STAY),
         *(F.when(in_window, as_number(column)).alias(signal) for signal, column in MONITOR_COLUMNS.items()),
     )
-    kept = {signal: plausible(signal, signal, limits) for signal in VITAL_SIGNS}
-    summary = values.groupBy(STAY).agg(*statistics(kept), F.count("*").alias("vital_rows"))
+    aggregates = [
+        column
+        for signal in VITAL_SIGNS
+        for column in statistics(signal, VITAL_STATISTICS, value=plausible(signal, signal, limits))
+    ]
+    summary = values.groupBy(STAY).agg(*aggregates, F.count("*").alias("vital_rows"))
     return stays.join(summary, STAY, "left").fillna(0, [*_VITAL_COUNTS, "vital_rows"])
 
 

@@ -35,7 +35,7 @@ GOLD_COLUMNS = [
 ]
 
 # What dashboards and in-hospital models need of an admission beyond Gold.
-CONTEXT_COLUMNS = ["ward", "event_flag_mortality"]
+SIDE_COLUMNS = ["ward", "event_flag_mortality"]
 
 
 def with_features(stays: DataFrame, vitals: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:

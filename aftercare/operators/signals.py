@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftercare.functions.parsing import as_keyword, as_number, as_time
@@ -27,7 +27,15 @@ READING_COLUMNS = ["hadm_id", "signal", "charttime", "value"]
 MAX_INLINED_ITEMS = 1_000
 
 # Each statistic of a signal, and the aggregate that gives it.
-_STATISTICS = {"mean": "avg", "min": "min", "max": "max", "count": "count"}
+_AGGREGATES = {
+    "mean": "avg({})",
+    "min": "min({})",
+    "max": "max({})",
+    "latest": "max_by({}, recency)",
+    "count": "count({})",
+}
+VITAL_STATISTICS = ("mean", "min", "max", "count")
+LAB_STATISTICS = ("mean", "min", "max", "latest", "count")
 
 
 class SignalItems:
@@ -99,56 +107,46 @@ def within_stays(readings: DataFrame, stays: DataFrame, hours: int | None) -> Da
     return readings.join(stays.select("hadm_id", "admittime", "dischtime"), "hadm_id").where(in_window(hours))
 
 
-def statistics(values: Mapping[str, str]) -> list[Column]:
-    """Aggregates ``<signal>_mean``, ``_min``, ``_max`` and ``_count``, given each signal's value as SQL."""
-    return [
-        F.expr(f"{aggregate}({value}) AS {signal}_{name}")
-        for signal, value in values.items()
-        for name, aggregate in _STATISTICS.items()
-    ]
+def statistics(signal: str, names: Sequence[str], value: str = "value", where: str | None = None) -> list[Column]:
+    """The aggregates ``<signal>_<name>`` of ``value`` over the rows ``where`` a condition holds, both in SQL."""
+    only = f"FILTER (WHERE {where})" if where else ""
+    return [F.expr(f"{_AGGREGATES[name].format(value)} {only} AS {signal}_{name}") for name in names]
+
+
+def _side_by_side(signals: Sequence[str], names: Sequence[str]) -> list[Column]:
+    return [column for signal in signals for column in statistics(signal, names, where=f"signal = '{signal}'")]
 
 
 def summarise_vitals(readings: DataFrame) -> DataFrame:
     """One row per stay with a usable reading: its admission year and the statistics of each vital sign."""
-    values = {signal: f"IF(signal = '{signal}', value, NULL)" for signal in VITAL_SIGNS}
-    usable = readings.where("value IS NOT NULL")
-    return usable.groupBy("hadm_id", F.year("admittime").alias("admityear")).agg(*statistics(values))
+    by_stay = readings.where("value IS NOT NULL").groupBy("hadm_id")
+    return by_stay.agg(F.year(F.min("admittime")).alias("admityear"), *_side_by_side(VITAL_SIGNS, VITAL_STATISTICS))
 
 
 def summarise_labs(results: DataFrame) -> DataFrame:
-    """One row per stay with a usable result: mean, min, max, latest and count of each lab.
-
-    Each lab is summarised by itself first, so that a result updates five aggregates instead of fifty.
-    """
-    per_lab = _by_lab(results).agg(*statistics({"lab": "value"}), F.expr("max_by(value, recency) AS lab_latest"))
-    columns = []
-    for lab in LABS:
-        for name in ("mean", "min", "max", "latest", "count"):
-            otherwise = "0" if name == "count" else "NULL"
-            columns.append(F.expr(f"max(IF(signal = '{lab}', lab_{name}, {otherwise})) AS {lab}_{name}"))
-    return per_lab.groupBy("hadm_id").agg(*columns)
+    """One row per stay with a usable result: mean, min, max, latest and count of each lab."""
+    return _usable_results(results).groupBy("hadm_id").agg(*_side_by_side(LABS, LAB_STATISTICS))
 
 
 def latest_labs(results: DataFrame) -> DataFrame:
     """One row per admission and lab: its latest usable result and the number of usable results."""
-    per_lab = _by_lab(results).agg(
+    by_lab = _usable_results(results).groupBy("hadm_id", F.col("signal").alias("lab"))
+    return by_lab.agg(
         F.max_by("labevent_id", "recency").alias("labevent_id"),
         F.max("charttime").alias("charttime"),
         F.max_by("value", "recency").alias("latest_value"),
         F.count("*").alias("result_count"),
     )
-    return per_lab.withColumnRenamed("signal", "lab")
 
 
-def _by_lab(results: DataFrame) -> GroupedData:
-    """The usable results by admission and lab.
+def _usable_results(results: DataFrame) -> DataFrame:
+    """The results that have an admission, a time and a value.
 
     ``recency`` orders them by sampling time and then by id. It is one number, because Spark can hash an
     aggregate over numbers but has to sort the rows for one over a struct.
     """
     usable = results.where("hadm_id IS NOT NULL AND charttime IS NOT NULL AND value IS NOT NULL")
-    recency = F.expr(f"unix_seconds(charttime) * {2**64}BD + nvl(labevent_id, 0)")
-    return usable.withColumn("recency", recency).groupBy("hadm_id", "signal")
+    return usable.withColumn("recency", F.expr(f"unix_seconds(charttime) * {2**64}BD + nvl(labevent_id, 0)"))
 
 
 def latest_values(readings: DataFrame, signals: Sequence[str]) -> DataFrame:

@@ -107,7 +107,8 @@ class Job(Tables):
     def write(self, table: Table, frame: DataFrame) -> DataFrame:
         """Replace ``table`` and return it as stored."""
         path = self.lake.path(table.location)
-        self.record.output_path, self.record.row_count = path, write_table(frame, path, table.partition_by)
+        rows = frame.hint("rebalance", table.partition_by) if table.rebalanced else frame
+        self.record.output_path, self.record.row_count = path, write_table(rows, path, table.partition_by)
         self._collect_metrics()
         return read_table(self.spark, path, frame.schema)
 

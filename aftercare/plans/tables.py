@@ -100,9 +100,12 @@ class Tables:
 
     def with_context(self, stays: DataFrame) -> DataFrame:
         """Look up whichever of an admission's categories, ward and in-hospital death flag ``stays`` lack."""
-        context = admissions.admission_context(self.source("admissions"))
-        lacking = [name for name in context.columns if name not in stays.columns]
-        return stays.join(context.select("hadm_id", *lacking), "hadm_id", "left") if lacking else stays
+        present = stays.columns
+        lacking = [name for name in admissions.CONTEXT_COLUMNS if name not in present]
+        if not lacking:
+            return stays
+        context = admissions.with_typed_context(self.source("admissions"))
+        return stays.join(context.select("hadm_id", *lacking), "hadm_id", "left")
 
     def with_labels(self, stays: DataFrame, raw_admissions: DataFrame) -> DataFrame:
         """Add both outcomes to the index ``stays`` of some subjects, given all admissions of those subjects."""
@@ -169,11 +172,11 @@ class Tables:
     @cached_property
     def gold(self) -> DataFrame:
         """Gold for readers that pass over it several times: if it isn't stored, it is computed once."""
-        return self.stored_or(catalog.GOLD, lambda: self.gold_in_context.drop(*gold.CONTEXT_COLUMNS))
+        return self.stored_or(catalog.GOLD, lambda: self.gold_in_context.drop(*gold.SIDE_COLUMNS))
 
     @cached_property
     def gold_in_context(self) -> DataFrame:
         """:attr:`gold` with each stay's ward and in-hospital death flag."""
         if self.is_stored(catalog.GOLD):
             return self.with_context(self.stored(catalog.GOLD))
-        return materialise(self.derive_gold(gold.CONTEXT_COLUMNS))
+        return materialise(self.derive_gold(gold.SIDE_COLUMNS))

@@ -64,10 +64,15 @@ def select_exports(
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table that a job writes."""
+    """A Parquet table that a job writes.
+
+    One with many partitions is ``rebalanced`` first: a small partition then gets one file instead of one per
+    task, and a large one is still written by many tasks. For a few partitions that isn't worth the shuffle.
+    """
 
     location: str
     partition_by: str | None = None
+    rebalanced: bool = False
 
 
 # Scoring requests are exported as JSON lines instead of CSV.
@@ -77,11 +82,11 @@ BRONZE_REQUESTS = Table("bronze/scoring/score_requests")
 
 TYPED_CHARTEVENTS = Table("typed/mimic_iv/chartevents")
 
-SILVER_ADMISSIONS = Table("silver/admissions", partition_by="admityear")
-SILVER_VITALS = Table("silver/chartevents_agg", partition_by="admityear")
+SILVER_ADMISSIONS = Table("silver/admissions", partition_by="admityear", rebalanced=True)
+SILVER_VITALS = Table("silver/chartevents_agg", partition_by="admityear", rebalanced=True)
 SILVER_LABS = Table("silver/labs_agg")
 SILVER_DIAGNOSES = Table("silver/diagnoses")
-SILVER_EICU = Table("silver/eicu_harmonized", partition_by="hospitalid")
+SILVER_EICU = Table("silver/eicu_harmonized", partition_by="hospitalid", rebalanced=True)
 SILVER_NOTES = Table("silver/notes_clean")
 WORD_VECTORS = Table("silver/word_vectors")
 NOTE_EMBEDDINGS = Table("silver/note_embeddings")

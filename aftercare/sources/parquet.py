@@ -17,12 +17,9 @@ _JOURNAL = "_pending_merge.json"
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Replace the table at ``path`` and return the number of rows written.
 
-    Rows of a partitioned table are rebalanced first: a small partition gets one file instead of one per
-    task, and a large one is still written by many tasks. Such a table also gets a note of its schema,
-    since folder names don't tell the partition column's type and an empty one has no files at all.
+    A partitioned table also gets a note of its schema, since folder names don't tell the partition column's
+    type and an empty one has no files at all.
     """
-    if partition_by:
-        frame = frame.hint("rebalance", partition_by)
     written = Observation()
     writer = frame.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "STATIC")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
