@@ -1,6 +1,6 @@
 """The command line: ``aftercare <command> <base path> ...``.
 
-The exit status is 0 on success, 1 if the filters select no table, and 2 if a table or stage failed.
+The exit status is 0 on success, 1 if the filters select no table, and 2 if a table failed while others went on.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.clinical import label_or_unknown, temporal_split
 from aftercare.functions.parsing import as_label, as_time, as_whole
 from aftercare.operators.frames import with_columns_once
+from aftercare.operators.lookup import Lookup
 from aftercare.settings import Cohort
 
 SILVER_COLUMNS = (
@@ -17,7 +18,6 @@ SILVER_COLUMNS = (
 INDEX_COLUMNS = (
     "subject_id hadm_id admittime dischtime index_time age gender duration_days admityear dod split"
 ).split()
-WINDOW_COLUMNS = ["hadm_id", "admittime", "dischtime", "admityear"]
 CATEGORY_COLUMNS = ["admission_type", "insurance", "marital_status", "race", "discharge_location"]
 CONTEXT_COLUMNS = [*CATEGORY_COLUMNS, "ward", "event_flag_mortality"]
 
@@ -52,7 +52,8 @@ def with_patients(admissions: DataFrame, patients: DataFrame, how: str = "inner"
         "duration_days": F.datediff("dischtime", "admittime"),
         "age": F.expr("try_cast(bigint(anchor_age) + year(admittime) - anchor_year AS INT)"),
     }
-    return typed_admissions(admissions).join(people, "subject_id", how).withColumns(derived)
+    lookup = Lookup(people, "subject_id", sized_by=patients)
+    return lookup.join(typed_admissions(admissions), "hadm_id", how, keys_from=admissions).withColumns(derived)
 
 
 def in_cohort(cohort: Cohort) -> Column:
@@ -70,6 +71,11 @@ def at_discharge(stays: DataFrame, cohort: Cohort) -> DataFrame:
     return stays.withColumns({"index_time": F.col("dischtime"), "split": temporal_split("admityear", cohort)})
 
 
+def stay_windows(stays: DataFrame, sized_by: DataFrame | None = None) -> Lookup:
+    """The times and split of index ``stays``, to match events with."""
+    return Lookup(stays.select("hadm_id", "admittime", "dischtime", "index_time", "split"), "hadm_id", sized_by)
+
+
 def stay_statistics(kept: Column) -> list[Column]:
     """Aggregates over the rows where ``kept`` holds: in-hospital mortality and length of stay."""
     days = F.when(kept, F.col("duration_days"))

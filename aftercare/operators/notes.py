@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.parsing import as_time
 from aftercare.functions.text import note_tokens
 from aftercare.operators.frames import with_columns_once
+from aftercare.operators.lookup import Lookup
 from aftercare.operators.ordered import running_totals
 
 # The notes that each leakage policy keeps. Only the first two suit a model that is used at discharge.
@@ -40,13 +41,13 @@ def token_distribution(tokenized: DataFrame) -> DataFrame:
     )
 
 
-def eligible_notes(notes: DataFrame, stays: DataFrame, policies: Sequence[str]) -> DataFrame:
+def eligible_notes(notes: DataFrame, stays: Lookup, policies: Sequence[str], raw_notes: DataFrame) -> DataFrame:
     """One row per policy and note of a stay that it keeps, with the stay's ``index_time`` and ``split``.
 
-    ``notes`` have a typed ``charttime``. An undated note can't be shown to precede discharge, so like a
-    later one it is ``retrospective_only``.
+    ``notes`` come from ``raw_notes`` and have a typed ``charttime``. An undated note can't be shown to precede
+    discharge, so like a later one it is ``retrospective_only``.
     """
-    matched = notes.join(stays.select("hadm_id", "index_time", "split"), "hadm_id").withColumn(
+    matched = stays.join(notes, "note_id", keys_from=raw_notes).withColumn(
         "retrospective_only", F.expr("charttime IS NULL OR charttime > index_time")
     )
     keeping = F.array(*(F.when(F.expr(POLICIES[policy]), policy) for policy in policies))

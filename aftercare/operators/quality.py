@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.parsing import as_number, as_time
 from aftercare.functions.sql import quoted
 from aftercare.operators.frames import union_all, with_columns_once
+from aftercare.operators.lookup import Lookup
 from aftercare.operators.medians import MEDIAN, long_values, with_median_band
 from aftercare.operators.signals import in_window
 from aftercare.session import local_frame
@@ -120,11 +121,11 @@ def distinct_estimates(table: DataFrame) -> DataFrame:
 
 
 def signal_funnel(
-    events: DataFrame, readings: DataFrame, stays: DataFrame, signals: Sequence[str], hours: int | None
+    events: DataFrame, readings: DataFrame, stays: Lookup, signals: Sequence[str], hours: int | None
 ) -> DataFrame:
     """One row per signal: the ``events`` left after each filter, the stays covered and the value range."""
     flagged = (
-        readings.join(stays.select("hadm_id", "admittime", "dischtime"), "hadm_id", "left")
+        stays.join(readings, "charttime", "left", keys_from=events)
         .withColumn("in_window", in_window(hours))
         .withColumn("kept", F.expr("IF(in_window, value, NULL)"))
     )
@@ -155,7 +156,7 @@ def signal_funnel(
         "complete_stays",
         "stays_with_any",
         events.selectExpr("count(*)").scalar().alias("input_rows"),
-        stays.selectExpr("count(*)").scalar().alias("stay_count"),
+        stays.table.selectExpr("count(*)").scalar().alias("stay_count"),
     ).withColumn("missing_rate", F.expr("try_divide(stay_count - stays_with_signal, stay_count)"))
 
 
@@ -234,7 +235,7 @@ def event_rates(labelled_stays: DataFrame) -> DataFrame:
     )
 
 
-def leakage_audit(tables: Mapping[str, DataFrame], stays: DataFrame) -> DataFrame:
+def leakage_audit(tables: Mapping[str, DataFrame], stays: Lookup) -> DataFrame:
     """Per table and split: the rows of a stay that were charted, or only stored, after its discharge."""
     times = [as_time(name).alias(name) for name in ("charttime", "storetime")]
     events = union_all(
@@ -242,7 +243,7 @@ def leakage_audit(tables: Mapping[str, DataFrame], stays: DataFrame) -> DataFram
     )
     future, stored_late = "charttime > index_time", "charttime <= index_time AND storetime > index_time"
     return (
-        events.join(stays.select("hadm_id", "index_time", "split"), "hadm_id")
+        stays.join(events, "charttime")
         .groupBy("table_name", "split")
         .agg(
             F.count("*").alias("row_count"),

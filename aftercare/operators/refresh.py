@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.parsing import as_time
 from aftercare.operators.frames import union_all
+from aftercare.operators.lookup import Lookup
 from aftercare.tasks import TASKS
 
 # The column that tells when a row of each table, or a patient's death, became known.
@@ -45,7 +46,8 @@ def admissions_to_revise(admissions: DataFrame, arrivals: Arrivals) -> DataFrame
     new_stays = arrivals.stays.distinct().withColumn("has_new_rows", F.lit(True))
     marked = admissions.join(new_stays, "hadm_id", "left").fillna(False, ["has_new_rows"])
     subjects = marked.where("has_new_rows").select("subject_id").union(arrivals.subjects).distinct()
-    return marked.join(subjects, "subject_id", "left_semi")
+    lookup = Lookup(subjects, "subject_id", sized_by=admissions.select("subject_id").union(arrivals.subjects))
+    return lookup.join(marked, "hadm_id", "left_semi", keys_from=admissions)
 
 
 def changed_rows(revised: DataFrame, stored: DataFrame) -> DataFrame:

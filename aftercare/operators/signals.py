@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.parsing import as_keyword, as_number, as_time
 from aftercare.functions.sql import double
 from aftercare.operators.frames import with_columns_once
+from aftercare.operators.lookup import Lookup
 from aftercare.session import local_frame
 from aftercare.settings import Limits
 
@@ -102,9 +103,9 @@ def in_window(hours: int | None) -> Column:
     return during_stay & F.expr(f"unix_seconds(charttime) - unix_seconds(admittime) < {hours * 3600}")
 
 
-def within_stays(readings: DataFrame, stays: DataFrame, hours: int | None) -> DataFrame:
-    """The readings that fall in their stay's window. Nothing charted after discharge passes."""
-    return readings.join(stays.select("hadm_id", "admittime", "dischtime"), "hadm_id").where(in_window(hours))
+def within_stays(readings: DataFrame, stays: Lookup, hours: int | None, events: DataFrame) -> DataFrame:
+    """Those ``readings`` of raw ``events`` that fall in their stay's window. Nothing after discharge passes."""
+    return stays.join(readings, "charttime", keys_from=events).where(in_window(hours))
 
 
 def statistics(signal: str, names: Sequence[str], value: str = "value", where: str | None = None) -> list[Column]:

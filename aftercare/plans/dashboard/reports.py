@@ -27,8 +27,7 @@ def monthly_risk_overview(spark: SparkSession, source: Source) -> DataFrame:
 def discharge_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """Each ward's discharges of each day by urgency, with both risks, the latest vital signs and a status."""
     tables = Tables(spark, source)
-    readings = signals.within_stays(tables.vital_readings(), tables.windows, hours=None)
-    latest = signals.latest_values(readings, dashboard.WORKLIST_SIGNALS)
+    latest = signals.latest_values(tables.vitals_within(tables.windows, hours=None), dashboard.WORKLIST_SIGNALS)
     return dashboard.worklist(Scorer(tables).scored_stays(with_ward=True), latest, tables.settings.risk_cuts)
 
 

@@ -27,18 +27,20 @@ def silver_admissions(spark: SparkSession, source: Source) -> DataFrame:
 def silver_vitals_24h(spark: SparkSession, source: Source) -> DataFrame:
     """Write each stay's statistics of plausible vital signs in its first 24 hours."""
     with Job("silver_vitals_24h", spark, source) as job:
-        job.report(input_rows=job.source("chartevents").count())
+        events = job.source("chartevents")
+        job.report(input_rows=events.count())
         readings = job.counted("item_rows", job.vital_readings().select(signals.READING_COLUMNS))
-        timely = signals.within_stays(readings, job.windows, job.settings.window_hours)
+        timely = signals.within_stays(readings, job.windows, job.settings.window_hours, events)
         return job.write(catalog.SILVER_VITALS, signals.summarise_vitals(job.counted("window_rows", timely)))
 
 
 def silver_labs_24h(spark: SparkSession, source: Source) -> DataFrame:
     """Write each stay's statistics and latest result of ten key labs in its first 24 hours."""
     with Job("silver_labs_24h", spark, source) as job:
-        job.report(input_rows=job.source("labevents").count())
+        events = job.source("labevents")
+        job.report(input_rows=events.count())
         results = job.counted("item_rows", job.lab_results().select(*signals.READING_COLUMNS, "labevent_id"))
-        timely = signals.within_stays(results, job.windows, job.settings.window_hours)
+        timely = signals.within_stays(results, job.windows, job.settings.window_hours, events)
         table = job.write(catalog.SILVER_LABS, signals.summarise_labs(timely))
         job.report(stays_with_labs=job.record.row_count)
         return table

@@ -45,8 +45,9 @@ def note_embeddings(spark: SparkSession, source: Source) -> DataFrame:
 def note_eligibility(spark: SparkSession, source: Source) -> DataFrame:
     """The notes that a model may use under each leakage policy."""
     tables = Tables(spark, source)
-    dated = tables.source("discharge_notes").select("note_id", "hadm_id", as_time("charttime").alias("charttime"))
-    return notes.eligible_notes(dated, tables.windows, list(notes.POLICIES)).select(
+    raw = tables.source("discharge_notes")
+    dated = raw.select("note_id", "hadm_id", as_time("charttime").alias("charttime"))
+    return notes.eligible_notes(dated, tables.windows, list(notes.POLICIES), raw).select(
         "policy", "note_id", "hadm_id", "charttime", "index_time", "retrospective_only"
     )
 

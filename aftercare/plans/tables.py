@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.models.documents import from_document, to_document
 from aftercare.operators import admissions, diagnoses, eicu, gold, labels, notes, signals
+from aftercare.operators.lookup import Lookup
 from aftercare.session import configure
 from aftercare.sources import catalog
 from aftercare.sources.catalog import Table
@@ -78,15 +79,11 @@ class Tables:
         return self.stored_or(catalog.ADMISSION_INDEX, lambda: self.derived_stays)
 
     @cached_property
-    def windows(self) -> DataFrame:
-        """Each stay's times and split, to match events with.
-
-        They always come from a table, so that Spark knows their size. It can't estimate that of a join, and
-        would shuffle or even broadcast the events where broadcasting the stays would do.
-        """
-        stays = self.silver_admissions.select(admissions.WINDOW_COLUMNS)
-        sized = stays if self.is_stored(catalog.SILVER_ADMISSIONS) else materialise(stays)
-        return admissions.at_discharge(sized, self.settings.cohort)
+    def windows(self) -> Lookup:
+        """Each stay's times and split, to match events with."""
+        stays = admissions.at_discharge(self.silver_admissions, self.settings.cohort)
+        sized_by = self.stored_or(catalog.SILVER_ADMISSIONS, lambda: self.source("admissions"))
+        return admissions.stay_windows(stays, sized_by)
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -126,11 +123,14 @@ class Tables:
         events = self.source("labevents") if events is None else events
         return signals.typed_readings(self.signal_items.select(events, signals.LABS))
 
-    def vitals_of(self, stays: DataFrame, hours: int | None) -> DataFrame:
-        return signals.summarise_vitals(signals.within_stays(self.vital_readings(), stays, hours))
+    def vitals_within(self, stays: Lookup, hours: int | None) -> DataFrame:
+        return signals.within_stays(self.vital_readings(), stays, hours, self.source("chartevents"))
+
+    def vitals_of(self, stays: Lookup, hours: int | None) -> DataFrame:
+        return signals.summarise_vitals(self.vitals_within(stays, hours))
 
-    def labs_of(self, stays: DataFrame, hours: int | None) -> DataFrame:
-        return signals.summarise_labs(signals.within_stays(self.lab_results(), stays, hours))
+    def labs_of(self, stays: Lookup, hours: int | None) -> DataFrame:
+        return signals.summarise_labs(signals.within_stays(self.lab_results(), stays, hours, self.source("labevents")))
 
     @cached_property
     def vitals(self) -> DataFrame:

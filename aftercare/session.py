@@ -26,11 +26,8 @@ REQUIRED_CONF = {"spark.sql.session.timeZone": "UTC"}
 
 # What suits these jobs. A session that sets one of these itself keeps its own value.
 DEFAULT_CONF = {
-    # One stay may own a third of all readings. Spark splits such a join partition ahead of an aggregation
-    # on the same key only when forced to. One stay's readings also compress so well that they look few.
+    # Spark splits a skewed join partition ahead of an aggregation on the same key only when forced to.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where each partition of the stays proves this small, it is hashed and the readings are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # HotSpot never compiles a longer method, and rows with many features easily generate one.

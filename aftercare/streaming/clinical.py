@@ -40,9 +40,10 @@ def start_bronze_ingest(spark: SparkSession, lake: Lake, feed: Feed) -> Streamin
 
 def start_vitals(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep the first-day vital signs of the lake's stays current as bedside readings arrive."""
-    tables = Tables(spark, lake)
-    readings = tables.vital_readings(with_integer_ids(feed.read(spark)))
-    timely = signals.within_stays(readings, tables.windows, lake.settings.window_hours)
+    tables, events = Tables(spark, lake), feed.read(spark)
+    readings = tables.vital_readings(with_integer_ids(events))
+    recent = with_integer_ids(feed.recent(spark, events.schema))
+    timely = signals.within_stays(readings, tables.windows, lake.settings.window_hours, recent)
     writer = signals.summarise_vitals(timely).writeStream.outputMode("update")
     return feed.start(lake, "vitals_24h", writer.foreachBatch(live_vitals(spark, lake).write))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +16,7 @@ from aftercare.sources.lake import Lake
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which complete ``parquet`` or ``csv`` files are moved, and how fast it is consumed.
+    """A folder into which complete ``parquet``, ``csv`` or ``json`` files are moved, and how fast it is consumed.
 
     A batch takes at most ``max_bytes_per_batch``, which also bounds the rows that one key can bring to a task.
     Without ``poll_seconds`` the query ends once it has caught up, which suits a scheduler.
@@ -29,13 +30,17 @@ class Feed:
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The stream of the folder's rows. Without a ``schema``, the files already there give it."""
         configure(spark)
-        options = READ_OPTIONS if self.file_format == "csv" else {}
         if schema is None:
-            schema = spark.read.load(self.path, self.file_format, **options).schema
+            schema = spark.read.load(self.path, self.file_format, **self._options).schema
         return spark.readStream.load(
-            self.path, self.file_format, schema, maxBytesPerTrigger=self.max_bytes_per_batch, **options
+            self.path, self.file_format, schema, maxBytesPerTrigger=self.max_bytes_per_batch, **self._options
         )
 
+    def recent(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of the last day's files as a table, which tell what keys are busy."""
+        since = f"{datetime.now(UTC) - timedelta(days=1):%Y-%m-%dT%H:%M:%S}"
+        return spark.read.load(self.path, self.file_format, schema, modifiedAfter=since, **self._options)
+
     def start(self, lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer``, or resume it from where the job of that ``name`` stopped in this lake."""
         writer = writer.option("checkpointLocation", lake.path(f"live/_progress/{name}"))
@@ -44,3 +49,7 @@ class Feed:
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         return writer.start()
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return READ_OPTIONS if self.file_format == "csv" else {}

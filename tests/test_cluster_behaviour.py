@@ -12,11 +12,8 @@ from aftercare.models.blocks import Blocks
 from aftercare.plans.evaluation.reports import horizon_metrics
 from aftercare.plans.scoring.jobs import what_if_curves
 from aftercare.plans.silver.jobs import labs_whole_stay, vitals_whole_stay
-from aftercare.plans.statements import Statements
 from aftercare.plans.tables import Tables
 from aftercare.session import CHECKPOINT_SETTING, broadcast_if_small, configure, scratch_path, shared_folder
-from tests.builders import lake_with, odd_tables
-from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -58,18 +55,6 @@ def test_ranking_never_brings_scores_to_a_single_task(spark, filled_lake, plan_o
     assert "SinglePartition" not in plan_of(horizon_metrics(spark, filled_lake))
 
 
-def test_the_readings_of_a_hot_stay_are_split_over_tasks(spark, tmp_path, many_tasks, set_conf, plan_of):
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    lake = lake_with(tmp_path, **odd_tables())
-    in_several_files = spark.createDataFrame(lake.read_source(spark, "chartevents").toArrow()).repartition(4)
-    in_several_files.write.parquet(lake.source_path("chartevents"), mode="overwrite")
-    vitals = vitals_whole_stay(spark, lake)
-    assert_same_rows(vitals, run_sql(Statements().sql("vitals_whole_stay"), lake.extract_path))
-    assert "skew=true" in plan_of(vitals)
-
-
 def test_training_rows_outlive_the_loss_of_their_cache(spark):
     with Blocks(spark.range(100, numPartitions=3), lambda batch: [batch["id"].to_numpy()]) as blocks:
         blocks.update(lambda block: [2 * block[0]])

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aftercare.operators import ordered
+from aftercare.operators import lookup, ordered
+from aftercare.operators.lookup import Lookup
 from aftercare.operators.medians import column_medians, long_values, with_median_band
 from aftercare.operators.sampling import capped_sample
 from tests.comparison import assert_same_rows, rows_of
@@ -47,6 +48,22 @@ def test_numbering_and_running_minimum(rows, monkeypatch, window_rows):
     assert_same_rows(least, rows.withColumn("least", F.min("amount").over(earlier_rows())))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_spreads_a_frequent_key_without_changing_the_join(spark, rows, how):
+    table = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS detail").union(spark.sql("SELECT NULL, 1"))
+    joined = Lookup(table, "key").join(rows, "place", how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    rows_per_task = joined.where("key = 50").withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(rows_of(rows_per_task, "count")) < (600,)
+
+
+@pytest.mark.parametrize(("keys", "broadcast"), [(10, True), (11, False)])
+def test_a_lookup_is_only_broadcast_up_to_its_bound(spark, monkeypatch, capsys, keys, broadcast):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 10)
+    Lookup(spark.range(keys), "id").join(spark.range(1_000), "id").explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == broadcast
+
+
 def test_medians_stay_exact_when_narrowed_over_several_passes(spark):
     random, count = np.random.default_rng(1), 20_000
     columns = pd.DataFrame(

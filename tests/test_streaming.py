@@ -65,7 +65,7 @@ def test_bronze_gets_every_row_once(spark, lake):
     assert_same_rows(spark.read.parquet(clinical.live_bronze_path(lake)), as_text)
 
 
-def test_vitals_end_as_the_batch_job_has_them(spark, lake):
+def test_vitals_end_as_the_batch_job_has_them(spark, lake, many_tasks):
     deliver(spark, lake, "chartevents", clinical.start_vitals, "csv")
     assert_same_rows(clinical.live_vitals(spark, lake).read(), stated(lake, "silver_vitals_24h"))
 
