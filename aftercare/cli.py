@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from aftercare.plans.bronze import ingest
 from aftercare.plans.bronze.validation import ALL_PASSED, NOTHING_SELECTED, SOME_FAILED, validate_bronze
-from aftercare.plans.gold.dataset import refresh_gold
+from aftercare.plans.gold.incremental import refresh_gold
 from aftercare.plans.job import failed_stages
 from aftercare.plans.raw_to_gold import STAGES as RUN_STAGES
 from aftercare.plans.raw_to_gold import run_raw_to_gold

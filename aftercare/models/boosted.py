@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercare.functions.curves import Curve, bounded_risk
-from aftercare.models.features import Imputer, choose_features
+from aftercare.functions.sql import double
+from aftercare.models.features import Imputer, choose_features, kind_of
 from aftercare.models.trees import BINS, Binning, Ensemble, boost
 from aftercare.models.weibull import WeibullModel, fit_weibull_baseline
 from aftercare.operators.admissions import CATEGORY_COLUMNS
@@ -19,8 +20,8 @@ from aftercare.tasks import MIN_ROWS, TASKS_BY_NAME, Task
 
 CATEGORY_FEATURES = [*CATEGORY_COLUMNS, "primary_diagnosis_group"]
 
-# A bin's edge is off by at most this share of the rows.
-_EDGE_ERROR = 0.001
+# A bin's edge is off by at most one row in this many.
+_EDGE_ACCURACY = 1_000
 
 _SCORE = "_tree_score"
 
@@ -39,10 +40,8 @@ class TreeInputs:
     @classmethod
     def fit(cls, train: DataFrame) -> TreeInputs:
         imputer, levels = Imputer.fit(train, choose_features(train, LABEL_COLUMNS)), _frequent_levels(train)
-        shares = [step / BINS for step in range(BINS - 1)]
-        quantiles = imputer.transform(train, []).approxQuantile(imputer.features, shares, _EDGE_ERROR)
-        edges = [sorted(set(values)) for values in quantiles] + [list(range(len(names))) for names in levels.values()]
-        return cls(imputer, levels, Binning(edges, [True] * len(quantiles) + [False] * len(levels)))
+        numbers, codes = _quantile_edges(train, imputer), [list(range(len(names))) for names in levels.values()]
+        return cls(imputer, levels, Binning(numbers + codes, [True] * len(numbers) + [False] * len(codes)))
 
     @property
     def features(self) -> list[str]:
@@ -59,6 +58,16 @@ class TreeInputs:
         return F.concat(F.expr(f"array({', '.join(self.imputer.values(table))})"), F.array(*codes))
 
 
+def _quantile_edges(train: DataFrame, imputer: Imputer) -> list[list[float]]:
+    """Per numeric feature, the edges of bins with about equally many rows. A flag has just the edge 0."""
+    shares = ", ".join(double(step / BINS) for step in range(BINS - 1))
+    sketches = (
+        "array(0D)" if kind_of(name) == "flag" else f"percentile_approx({value}, array({shares}), {_EDGE_ACCURACY})"
+        for name, value in zip(imputer.features, imputer.values(train), strict=True)
+    )
+    return [sorted(set(quantiles or ())) for quantiles in train.agg(*map(F.expr, sketches)).first()]
+
+
 def _frequent_levels(train: DataFrame) -> dict[str, list[str]]:
     counts = train.unpivot([], CATEGORY_FEATURES, "feature", "level").dropna().groupBy("feature", "level").count()
     # Spark applies a limit on the rank in every task before it brings a feature's levels together.

@@ -53,10 +53,10 @@ def ingest(spark: SparkSession, lake: Lake, exports: Sequence[Export]) -> dict[s
 
 
 def ingest_score_requests(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Load scoring requests from lines like ``{"request_id": 1, "requested_at": ..., "task": ..., "body": {...}}``.
+    """Load the scoring requests from JSON lines.
 
-    A body is kept as text, whatever it holds, and is only checked when it is scored. A line that is itself
-    broken can't be traced to a request, so it fails the load.
+    A line has a ``request_id``, ``requested_at``, ``task`` and ``body``. The body is kept as text and only
+    checked when it is scored. A line that is itself broken can't be traced to a request, so it fails the load.
     """
     with Job("bronze_score_requests", spark, lake) as job:
         path = lake.path(catalog.RAW_REQUESTS_LOCATION)

@@ -169,6 +169,10 @@ class Tables:
     def derive_gold(self, further: Sequence[str] = ()) -> DataFrame:
         return gold.as_gold(self.stays_with_features(self.vitals, self.labs), further)
 
+    @cached_property
+    def gold_for_one_pass(self) -> DataFrame:
+        return self.stored_or(catalog.GOLD, self.derive_gold)
+
     @cached_property
     def gold(self) -> DataFrame:
         """Gold for readers that pass over it several times: if it isn't stored, it is computed once."""

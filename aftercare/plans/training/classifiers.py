@@ -17,7 +17,6 @@ from aftercare.plans.features.jobs import fit_imputer, train_split
 from aftercare.plans.gold.dataset import gold_with_notes
 from aftercare.plans.job import Job
 from aftercare.session import checkpoint, in_parallel, local_frame
-from aftercare.sources import catalog
 from aftercare.sources.lake import Source
 from aftercare.tasks import TASKS, Task
 
@@ -57,7 +56,7 @@ def readmission_logistic_histogram(spark: SparkSession, source: Source) -> DataF
 def notes_ablation(spark: SparkSession, source: Source) -> DataFrame:
     """What note embeddings add: the same classifier of each outcome with and without them, on val and test."""
     with Job("notes_ablation", spark, source) as job:
-        stays = gold_with_notes(job, lambda: job.stored_or(catalog.GOLD, job.derive_gold))
+        stays = gold_with_notes(job, lambda: job.gold_for_one_pass)
         train, held_out = train_split(stays), stays.where("split IN ('val', 'test')")
         everything = fit_imputer(job, train)
         structured = everything.restricted_to(name for name in everything.features if kind_of(name) != "embedding")

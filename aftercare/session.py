@@ -1,4 +1,4 @@
-"""Session set-up, the shared scratch folder, and running independent Spark jobs side by side."""
+"""Session set-up, keeping intermediate results, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
@@ -34,7 +34,6 @@ DEFAULT_CONF = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # There is one quantile sketch per item, and too many rows to sort them instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the stays and requests, so it is kept on disk and a batch stores only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,10 +41,11 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# What can only be set when a session starts.
+# For sessions built here: what can only be set at the start, or would change what other code in a session writes.
 STARTUP_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Together these let jobs and micro-batches reuse generated code instead of compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -31,7 +31,10 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder, with a partition column in the place and of the type it was written with."""
     if schema is None:
-        noted = Files(spark).read_json(f"{path}/{_SCHEMA}")
+        files = Files(spark)
+        if files.read_json(f"{path}/{_JOURNAL}") is not None:
+            raise RuntimeError(f"A merge into {path} was stopped midway; run it again before reading the table")
+        noted = files.read_json(f"{path}/{_SCHEMA}")
         if noted is None:
             return spark.read.parquet(path)
         schema = StructType.fromJson(noted)

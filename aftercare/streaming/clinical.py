@@ -39,7 +39,10 @@ def start_bronze_ingest(spark: SparkSession, lake: Lake, feed: Feed) -> Streamin
 
 
 def start_vitals(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
-    """Keep the first-day vital signs of the lake's stays current as bedside readings arrive."""
+    """Keep the first-day vital signs of the lake's stays current as bedside readings arrive.
+
+    The stays are those that the lake holds when the job starts. Readings of any other stay are passed over.
+    """
     tables, events = Tables(spark, lake), feed.read(spark)
     readings = tables.vital_readings(with_integer_ids(events))
     recent = with_integer_ids(feed.recent(spark, events.schema))

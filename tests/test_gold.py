@@ -8,7 +8,8 @@ import pytest
 
 from aftercare.operators.gold import check_one_row_per_stay
 from aftercare.plans import job
-from aftercare.plans.gold.dataset import gold_split_export, refresh_gold, write_gold
+from aftercare.plans.gold.dataset import gold_split_export, write_gold
+from aftercare.plans.gold.incremental import refresh_gold
 from aftercare.plans.statements import Statements
 from aftercare.session import local_frame
 from aftercare.sources import catalog, parquet
@@ -68,6 +69,8 @@ def test_a_merge_that_is_stopped_midway_is_completed_later(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         patch.setattr(parquet, "write_table", lose_partition)
         parquet.merge_rows(local_frame(spark, [(3, "a", 1), (4, "c", 1)], schema), path, "id", "part")
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        parquet.read_table(spark, path)
     parquet.finish_pending_merge(spark, path)
     assert rows_of(parquet.read_table(spark, path)) == [(1, "a", 0), (2, "a", 0), (3, "a", 1), (4, "c", 1)]
 
