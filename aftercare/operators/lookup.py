@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from aftercare.session import local_frame
 
-# About 150 MB in memory for the few narrow columns of a stay or a patient.
-MAX_BROADCAST_KEYS = 2_000_000
+# About 75 MB in memory for the few narrow columns of a stay or a patient.
+MAX_BROADCAST_KEYS = 1_000_000
 
 # A frequent key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -60,6 +60,10 @@ class Lookup:
         copies = self.table.join(cuts, key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return spread.drop("_pieces").join(copies.drop("_pieces"), [key, "_piece"], how).drop("_piece")
 
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Drop the ``rows`` without a match if that takes no shuffle, ahead of costly work and a :meth:`join`."""
+        return rows.join(F.broadcast(self.table), self.key, "left_semi") if self._is_small else rows
+
     @cached_property
     def _is_small(self) -> bool:
         if self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

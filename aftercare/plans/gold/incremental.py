@@ -17,18 +17,22 @@ from aftercare.sources.parquet import finish_pending_merge, materialise, merge_r
 
 
 def refresh_gold(spark: SparkSession, lake: Lake, since: datetime) -> DataFrame:
-    """Merge the discharges, results and deaths that became known from ``since`` on into the stored Gold.
+    """:func:`merge_arrivals` with the discharges, results and deaths that became known from ``since`` on."""
+    return merge_arrivals(spark, lake, refresh.arrivals_since(Tables(spark, lake).source, since))
 
-    Bronze must already hold them. Labels are derived again for the subjects concerned, and features only for
-    the stays with new rows. Returns all of Gold with each stay's ``change``: ``inserted``, ``relabelled`` or
-    ``same_events``. Repeating a merge, or running it again after it was stopped, is safe.
+
+def merge_arrivals(spark: SparkSession, lake: Lake, arrivals: refresh.Arrivals) -> DataFrame:
+    """Revise the stored Gold table for new rows, which Bronze must already hold.
+
+    Labels are derived again for the subjects concerned, and features only for the stays with new rows.
+    Returns all of Gold with each stay's ``change``: ``inserted``, ``relabelled`` or ``same_events``.
+    Repeating a merge, or running it again after it was stopped, is safe.
     """
     with Job("gold_incremental_refresh", spark, lake) as job:
         path = lake.path(catalog.GOLD.location)
         finish_pending_merge(spark, path)
         stored = job.stored(catalog.GOLD)
-        revised = _revised_rows(job, stored, refresh.arrivals_since(job.source, since))
-        changes = materialise(refresh.changed_rows(revised, stored))
+        changes = materialise(refresh.changed_rows(_revised_rows(job, stored, arrivals), stored))
         merge_rows(changes.drop("change"), path, "hadm_id", catalog.GOLD.partition_by)
 
         counts = dict(changes.groupBy("change").count().collect())
@@ -54,8 +58,8 @@ def _revised_rows(tables: Tables, stored: DataFrame, arrivals: refresh.Arrivals)
     codes = windows.join(tables.source("diagnoses_icd"), "icd_code", "left_semi")
     recomputed = gold.with_features(
         outdated,
-        tables.vitals_of(windows, settings.window_hours),
-        tables.labs_of(windows, settings.window_hours),
+        tables.vitals_of(windows, settings.window_hours, windows.thin_out(tables.source("chartevents"))),
+        tables.labs_of(windows, settings.window_hours, windows.thin_out(tables.source("labevents"))),
         diagnoses.diagnosis_features(diagnoses.clean_diagnoses(codes)),
     )
     return gold.as_gold(union_all([stays.where(up_to_date), recomputed]))

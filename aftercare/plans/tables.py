@@ -123,14 +123,15 @@ class Tables:
         events = self.source("labevents") if events is None else events
         return signals.typed_readings(self.signal_items.select(events, signals.LABS))
 
-    def vitals_within(self, stays: Lookup, hours: int | None) -> DataFrame:
-        return signals.within_stays(self.vital_readings(), stays, hours, self.source("chartevents"))
+    def vitals_within(self, stays: Lookup, hours: int | None, events: DataFrame | None = None) -> DataFrame:
+        return signals.within_stays(self.vital_readings(events), stays, hours, self.source("chartevents"))
 
-    def vitals_of(self, stays: Lookup, hours: int | None) -> DataFrame:
-        return signals.summarise_vitals(self.vitals_within(stays, hours))
+    def vitals_of(self, stays: Lookup, hours: int | None, events: DataFrame | None = None) -> DataFrame:
+        return signals.summarise_vitals(self.vitals_within(stays, hours, events))
 
-    def labs_of(self, stays: Lookup, hours: int | None) -> DataFrame:
-        return signals.summarise_labs(signals.within_stays(self.lab_results(), stays, hours, self.source("labevents")))
+    def labs_of(self, stays: Lookup, hours: int | None, events: DataFrame | None = None) -> DataFrame:
+        timely = signals.within_stays(self.lab_results(events), stays, hours, self.source("labevents"))
+        return signals.summarise_labs(timely)
 
     @cached_property
     def vitals(self) -> DataFrame:

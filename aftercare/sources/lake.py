@@ -71,5 +71,5 @@ def open_lake(spark: SparkSession, source: Source) -> Lake:
 
 def with_integer_ids(table: DataFrame) -> DataFrame:
     """``table`` with the ids that Bronze keeps as text turned into integers, null if unreadable."""
-    text_ids = [name for name, kind in table.dtypes if name in ID_COLUMNS and kind == "string"]
+    text_ids = [name for name, kind in table.dtypes if name.lower() in ID_COLUMNS and kind == "string"]
     return table.withColumns({name: as_id(name) for name in text_ids}) if text_ids else table
