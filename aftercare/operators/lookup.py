@@ -12,10 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from aftercare.session import local_frame
+from aftercare.session import local_frame, shuffle_partitions
 
-# About 75 MB in memory for the few narrow columns of a stay or a patient.
-MAX_BROADCAST_KEYS = 1_000_000
+# The most keys that are broadcast or hashed by one task: about 75 MB for the few columns of a stay or a patient.
+MAX_KEYS_IN_MEMORY = 1_000_000
 
 # A frequent key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -46,11 +46,11 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
         spark, key = rows.sparkSession, self.key
-        all_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        all_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
         keys = (rows if keys_from is None else keys_from).select(key)
         frequent = _frequent_keys(keys if how == "left" else keys.dropna(), keys.count(), all_pieces)
         if not frequent:
-            return rows.join(self.table, key, how)
+            return rows.join(self._hashed_if_possible(self.table), key, how)
 
         cuts = F.broadcast(local_frame(spark, frequent, f"{keys.schema.toDDL()}, _pieces int"))
         pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
@@ -58,17 +58,26 @@ class Lookup:
         piece = F.pmod(F.hash(F.spark_partition_id(), spread_by), pieces)
         spread = rows.join(cuts, key, "left").withColumn("_piece", piece)
         copies = self.table.join(cuts, key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return spread.drop("_pieces").join(copies.drop("_pieces"), [key, "_piece"], how).drop("_piece")
+        joined = spread.drop("_pieces").join(self._hashed_if_possible(copies.drop("_pieces")), [key, "_piece"], how)
+        return joined.drop("_piece")
 
     def thin_out(self, rows: DataFrame) -> DataFrame:
         """Drop the ``rows`` without a match if that takes no shuffle, ahead of costly work and a :meth:`join`."""
         return rows.join(F.broadcast(self.table), self.key, "left_semi") if self._is_small else rows
 
-    @cached_property
+    def _hashed_if_possible(self, table: DataFrame) -> DataFrame:
+        """Where a task can hold its share of the keys in memory, the far more numerous rows need no sorting."""
+        fits = self._key_count <= MAX_KEYS_IN_MEMORY * shuffle_partitions(table.sparkSession)
+        return table.hint("shuffle_hash") if fits else table
+
+    @property
     def _is_small(self) -> bool:
-        if self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            return False
-        return (self.table if self.sized_by is None else self.sized_by).count() <= MAX_BROADCAST_KEYS
+        may_broadcast = not self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return may_broadcast and self._key_count <= MAX_KEYS_IN_MEMORY
+
+    @cached_property
+    def _key_count(self) -> int:
+        return (self.table if self.sized_by is None else self.sized_by).count()
 
 
 def _frequent_keys(keys: DataFrame, total: int, all_pieces: int) -> list[Row]:

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aftercare.session import checkpoint
+from aftercare.session import checkpoint, shuffle_partitions
 
-# Groups up to this size go through a plain window, which saves the range partitioning.
+# Groups up to this size always go through a plain window, which saves the range partitioning.
 MAX_WINDOW_ROWS = 5_000
 
 _BLOCK = "_block"
@@ -45,8 +45,7 @@ def running_totals(frame: DataFrame, groups: Sequence[str], order: Order, column
 
 def numbered(frame: DataFrame, groups: Sequence[str], order: Order, output: str) -> DataFrame:
     """Add each row's position in its group, from 1."""
-    scan = _choose_scan(frame, groups)
-    counted = scan(frame.withColumn("_one", F.lit(1)), groups, order, {output: "_one"}, _SUM)
+    counted = _scan(frame.withColumn("_one", F.lit(1)), groups, order, {output: "_one"}, _SUM, sized_by=frame)
     return counted.withColumn(output, F.zeroifnull(output) + 1).drop("_one")
 
 
@@ -57,14 +56,24 @@ def least_before(
 
     ``sized_by`` is a table that is cheaper to read than ``frame`` and whose groups are about as large or larger.
     """
-    scan = _choose_scan(frame if sized_by is None else sized_by, groups)
-    return scan(frame, groups, order, {output: column}, _MIN)
+    return _scan(frame, groups, order, {output: column}, _MIN, frame if sized_by is None else sized_by)
 
 
-def _choose_scan(frame: DataFrame, groups: Sequence[str]) -> Callable[..., DataFrame]:
-    """For many groups that are usually small: a plain window, after checking that they are."""
-    crowded = frame.groupBy(*groups).count().where(F.col("count") > MAX_WINDOW_ROWS)
-    return _scan_groups if crowded.isEmpty() else _scan_blocks
+def _scan(
+    frame: DataFrame, groups: Sequence[str], order: Order, outputs: Mapping[str, str], fold: _Fold, sized_by: DataFrame
+) -> DataFrame:
+    """For many groups that are mostly small: only the largest go through blocks, and the rest through a window.
+
+    With as many large groups set apart as there are shuffle partitions, no other exceeds an average partition.
+    """
+    group = F.xxhash64(*groups)
+    crowded = sized_by.groupBy(group.alias("group")).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    largest = crowded.orderBy(F.desc("count")).take(shuffle_partitions(frame.sparkSession))
+    if not largest:
+        return _scan_groups(frame, groups, order, outputs, fold)
+    is_large = group.isin([row.group for row in largest])
+    in_blocks = _scan_blocks(frame.where(is_large), groups, order, outputs, fold)
+    return _scan_groups(frame.where(~is_large), groups, order, outputs, fold).unionByName(in_blocks)
 
 
 def _scan_groups(

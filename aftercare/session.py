@@ -28,12 +28,10 @@ REQUIRED_CONF = {"spark.sql.session.timeZone": "UTC"}
 DEFAULT_CONF = {
     # Spark splits a skewed join partition ahead of an aggregation on the same key only when forced to.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where each partition of the stays proves this small, it is hashed and the readings are not sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # HotSpot never compiles a longer method, and rows with many features easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # There is one quantile sketch per item, and too many rows to sort them instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Streaming state grows with the stays and requests, so it is kept on disk and a batch stores only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,6 +67,10 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

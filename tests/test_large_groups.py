@@ -59,7 +59,7 @@ def test_a_lookup_spreads_a_frequent_key_without_changing_the_join(spark, rows,
 
 @pytest.mark.parametrize(("keys", "broadcast"), [(10, True), (11, False)])
 def test_a_lookup_is_only_broadcast_up_to_its_bound(spark, monkeypatch, capsys, keys, broadcast):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(lookup, "MAX_KEYS_IN_MEMORY", 10)
     Lookup(spark.range(keys), "id").join(spark.range(1_000), "id").explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == broadcast
 
