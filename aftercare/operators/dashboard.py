@@ -6,19 +6,18 @@ Scored stays have a ``ward``, a ``readmission_risk`` and a ``mortality_risk``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.clinical import risk_level
 from aftercare.operators.ordered import numbered
-from aftercare.settings import RiskCuts
+from aftercare.settings import DischargeOptions, RiskCuts
 
 STATUSES = ("Stable", "Checking", "Intervention")
 WORKLIST_SIGNALS = ("sbp", "spo2", "hr", "temperature")
 
-_DEMAND_COLUMNS = {"HOME": "proposed_home", "HOME HEALTH CARE": "proposed_home_health", "SNF": "proposed_snf"}
-
 
 def _greater_risk() -> Column:
     return F.greatest("readmission_risk", "mortality_risk")
@@ -61,11 +60,12 @@ def worklist(scored_stays: DataFrame, latest_vitals: DataFrame, cuts: RiskCuts)
     )
 
 
-def option_demand(stays: DataFrame) -> DataFrame:
+def option_demand(stays: DataFrame, options: DischargeOptions) -> DataFrame:
     """Per ward and month: stays by their ``proposed_option``, and those for which it isn't the actual plan."""
+    proposed = F.col("proposed_option")
     return stays.groupBy("ward", F.trunc("index_time", "month").alias("discharge_month")).agg(
         F.count("*").alias("stay_count"),
-        *(F.count_if(F.col("proposed_option") == option).alias(name) for option, name in _DEMAND_COLUMNS.items()),
+        *(F.count_if(proposed == location).alias(f"proposed_{name}") for name, location in asdict(options).items()),
         F.expr("count_if(NOT proposed_option <=> discharge_location) AS changed_count"),
     )
 

@@ -13,9 +13,6 @@ from aftercare.functions.curves import Curve, by_task
 from aftercare.settings import RiskCuts
 from aftercare.tasks import Task
 
-# The options that discharge planning compares, from the least to the most intensive care.
-DISCHARGE_OPTIONS = ("HOME", "HOME HEALTH CARE", "SNF")
-
 RESPONSE_COLUMNS = "task horizon risk risk_percent risk_level survival_function hazard_function rmst".split()
 CURVES_SCHEMA = (
     "survival_function array<struct<t: int, s_t: double>>, "
@@ -97,7 +94,7 @@ def score_requests(requests: DataFrame, models: Sequence[RiskModel]) -> DataFram
     )
 
 
-def what_if(stays: DataFrame, models: Sequence[RiskModel], options: Sequence[str] = DISCHARGE_OPTIONS) -> DataFrame:
+def what_if(stays: DataFrame, models: Sequence[RiskModel], options: Sequence[str]) -> DataFrame:
     """One row per stay, task and discharge option: its risk and RMST against those of the actual plan.
 
     Only ``discharge_location`` is replaced. The differences show how the model reacts, not a causal effect.
@@ -125,9 +122,7 @@ def what_if(stays: DataFrame, models: Sequence[RiskModel], options: Sequence[str
     )
 
 
-def with_proposed_option(
-    stays: DataFrame, model: RiskModel, options: Sequence[str] = DISCHARGE_OPTIONS
-) -> DataFrame:
+def with_proposed_option(stays: DataFrame, model: RiskModel, options: Sequence[str]) -> DataFrame:
     """Add ``proposed_option``, the one with the lowest risk. Ties go to the one listed first."""
     rows = stays.withColumn("_actual", F.col("discharge_location"))
     risks = [f"_risk_{place}" for place in range(len(options))]

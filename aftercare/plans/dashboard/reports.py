@@ -34,8 +34,8 @@ def discharge_worklist(spark: SparkSession, source: Source) -> DataFrame:
 def discharge_option_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Per ward and month, the stays for which each discharge option has the lowest readmission risk."""
     scorer = Scorer(Tables(spark, source))
-    proposals = scoring.with_proposed_option(scorer.inputs(with_ward=True), scorer.model(READMISSION))
-    return dashboard.option_demand(proposals)
+    stays, model = scorer.inputs(with_ward=True), scorer.model(READMISSION)
+    return dashboard.option_demand(scoring.with_proposed_option(stays, model, scorer.options.locations), scorer.options)
 
 
 def inpatient_census(spark: SparkSession, source: Source) -> DataFrame:

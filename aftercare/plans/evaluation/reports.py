@@ -77,9 +77,9 @@ def inhospital_km_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 def postdischarge_km_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Kaplan-Meier survival on every day after discharge for both outcomes, overall and by discharge option."""
-    location = F.col("discharge_location")
-    option = F.when(location.isin(*scoring.DISCHARGE_OPTIONS), location).otherwise("OTHER")
-    stays = Tables(spark, source).labelled_stays.withColumn("cohort", F.explode(F.array(F.lit("ALL"), option)))
+    tables, location = Tables(spark, source), F.col("discharge_location")
+    option = F.when(location.isin(tables.settings.discharge_options.locations), location).otherwise("OTHER")
+    stays = tables.labelled_stays.withColumn("cohort", F.explode(F.array(F.lit("ALL"), option)))
     outcomes = scoring.per_task(
         stays, TASKS, ["cohort"], lambda task: scoring.outcome_of(task) | {"horizon": str(task.horizon_days)}
     )

@@ -33,6 +33,7 @@ class Scorer:
         self._tables = tables
         self._learned = tables.settings.risk_model == "learned"
         self.cuts = tables.settings.risk_cuts
+        self.options = tables.settings.discharge_options
         self.models: Sequence[RiskModel] = (
             saved_models(tables) if self._learned else formula.formula_models(tables.settings)
         )
@@ -66,6 +67,10 @@ class Scorer:
         keep = ["hadm_id", "split", "admityear"]
         return scoring.per_task(self.scored_stays(labelled=True), self.tasks, keep, scoring.outcome_and_risk_of)
 
+    def what_if(self) -> DataFrame:
+        """One row per stay, task and discharge option, against the stay's actual plan."""
+        return scoring.what_if(self.inputs(), self.models, self.options.locations)
+
     def score_requests(self, parsed: DataFrame) -> DataFrame:
         """The accepted ones among ``parsed`` requests, a table or a stream, each with its ``risk``."""
         accepted = requests.accepted(parsed)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields, is_dataclass, replace
+from dataclasses import astuple, dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
 Limits = Mapping[str, Sequence[float]]
@@ -53,6 +53,22 @@ class RiskCuts:
     high: float = 0.35
 
 
+@dataclass(frozen=True)
+class DischargeOptions:
+    """The options that discharge planning compares, from the least to the most intensive care.
+
+    Each is the trimmed, upper-case ``discharge_location`` that the hospital records for it.
+    """
+
+    home: str = "HOME"
+    home_health: str = "HOME HEALTH CARE"
+    snf: str = "SNF"
+
+    @property
+    def locations(self) -> list[str]:
+        return list(astuple(self))
+
+
 @dataclass(frozen=True)
 class RiskFormula:
     """Log odds of an outcome from age, length of stay and discharge location."""
@@ -98,6 +114,7 @@ class Settings:
     notes: Notes = Notes()
     risk_model: str = "formula"
     risk_cuts: RiskCuts = RiskCuts()
+    discharge_options: DischargeOptions = DischargeOptions()
     readmission_formula: RiskFormula = RiskFormula(-3.8, 0.005, 1.2)
     mortality_formula: RiskFormula = RiskFormula(-6.7, 0.05, 1.1)
     boosting: Boosting = Boosting()

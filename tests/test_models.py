@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -23,13 +22,14 @@ from aftercare.models.weibull import fit_weibull
 from aftercare.operators import scoring
 from aftercare.operators.gold import LABEL_COLUMNS
 from aftercare.session import local_frame
-from aftercare.settings import Boosting
+from aftercare.settings import Boosting, DischargeOptions
 from aftercare.tasks import READMISSION
 from tests import brute_force
 from tests.comparison import rows_of
 
 FEATURES = ["age", "hr_mean", "icd10_chap_09"]
 IMPUTER = Imputer(dict.fromkeys([*FEATURES, "constant"], 0.0))
+OPTIONS = DischargeOptions().locations
 TRUE_SHAPE = 1.4
 
 
@@ -44,7 +44,7 @@ def simulated() -> pd.DataFrame:
             "hr_mean": random.normal(80, 15, count),
             "icd10_chap_09": random.integers(0, 2, count),
             "constant": 0.1,
-            "discharge_location": random.choice(scoring.DISCHARGE_OPTIONS, count),
+            "discharge_location": random.choice(OPTIONS, count),
         }
     )
     stays["true_score"] = (stays.age - 55) / 25 + abs(stays.hr_mean - 80) / 15 - (stays.discharge_location == "SNF")
@@ -161,7 +161,7 @@ def test_boosting_comes_close_to_the_true_hazard_on_unseen_stays(boosted, stays)
 
 
 def test_what_if_finds_the_protective_option(boosted, gold):
-    comparison = scoring.what_if(gold.where("discharge_location = 'HOME'"), [boosted]).toPandas()
+    comparison = scoring.what_if(gold.where("discharge_location = 'HOME'"), [boosted], OPTIONS).toPandas()
     by_option = comparison.set_index("discharge_option")
     assert by_option.loc["HOME"].is_current.all()
     assert not by_option.loc["HOME", ["risk_change", "rmst_change"]].to_numpy().any()
@@ -180,7 +180,7 @@ def test_a_saved_model_scores_unseen_and_missing_values(spark, boosted):
 def test_trees_depend_neither_on_test_stays_nor_on_partitions_or_checkpoints(gold, tree_inputs, boosted, monkeypatch):
     monkeypatch.setattr(trees, "MAX_UNSTORED_TREES", 4)
     without_test = gold.where("split <> 'test'").coalesce(1)
-    again = fit_boosted_weibull(without_test, tree_inputs, READMISSION, replace(Boosting(), max_trees=16))
+    again = fit_boosted_weibull(without_test, tree_inputs, READMISSION, Boosting(max_trees=16))
     for tree, original in zip(again.ensemble.trees, boosted.ensemble.trees[:16], strict=True):
         assert tree.levels == original.levels
         assert tree.values == pytest.approx(original.values)

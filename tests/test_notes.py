@@ -14,7 +14,7 @@ from aftercare.models.word_vectors import embed_notes, learn_word_vectors
 from aftercare.plans.gold.dataset import gold_dataset, gold_dataset_with_notes
 from aftercare.plans.silver import notes
 from aftercare.plans.tables import Tables
-from aftercare.session import local_frame
+from aftercare.session import in_parallel, local_frame
 from aftercare.settings import Notes
 from tests.builders import admission, lake_with, note, odd_tables, patient
 from tests.comparison import assert_same_rows, rows_of
@@ -133,8 +133,8 @@ def test_notes_after_discharge_or_outside_train_teach_gold_nothing(spark, tmp_pa
     ]
     plain = lake_with(tmp_path / "plain", Settings(notes=SMALL), **stays, discharge_notes=timely)
     mixed = lake_with(tmp_path / "mixed", Settings(notes=SMALL), **stays, discharge_notes=timely + further)
-    embedding = dict(rows_of(gold_dataset_with_notes(spark, plain), "hadm_id", "embedding"))[2150]
-    with_notes = gold_dataset_with_notes(spark, mixed)
+    baseline, with_notes = in_parallel(spark, lambda lake: gold_dataset_with_notes(spark, lake), [plain, mixed])
+    embedding = dict(rows_of(baseline, "hadm_id", "embedding"))[2150]
     assert rows_of(with_notes, "hadm_id", "note_count", "embedding") == [
         (2150, 1, embedding),
         (2151, 0, None),

@@ -16,6 +16,7 @@ from aftercare.plans.registry import STAGES
 from aftercare.plans.scoring import jobs as scoring
 from aftercare.plans.statements import Statements
 from aftercare.plans.training import classifiers, cox, survival
+from aftercare.session import in_parallel
 from aftercare.settings import Notes
 from aftercare.tasks import TASKS
 from tests import brute_force
@@ -209,7 +210,7 @@ class TestSurvivalModels:
     @classmethod
     def predictions(cls, spark, filled_lake):
         jobs = (survival.readmission_survival_model, survival.mortality_survival_model)
-        tables = (job(spark, filled_lake).toPandas().set_index("hadm_id") for job in jobs)
+        tables = in_parallel(spark, lambda job: job(spark, filled_lake).toPandas().set_index("hadm_id"), jobs)
         return dict(zip(TASKS, tables, strict=True))
 
     def test_held_out_accuracy(self, predictions):
