@@ -20,6 +20,17 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return generated.withColumns({name: F.col(f"_once.{name}") for name in columns}).drop("_once")
 
 
+def on_all_cores(frame: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a few small files out by their unique ``key``, ahead of work that costs far more than that.
+
+    Such files may hold a single row group, which only one task can read. A larger table is left as it is.
+    Where ``frame`` is derived, ``scan`` is the stored table that its rows come from.
+    """
+    cores, scan = frame.sparkSession.sparkContext.defaultParallelism, frame if scan is None else scan
+    few_tasks = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return frame.repartition(cores, key) if few_tasks else frame
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

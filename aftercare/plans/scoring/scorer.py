@@ -12,6 +12,7 @@ from aftercare.functions.curves import Curve
 from aftercare.models import formula
 from aftercare.models.features import Imputer
 from aftercare.operators import requests, scoring
+from aftercare.operators.frames import on_all_cores
 from aftercare.operators.scoring import RiskModel
 from aftercare.plans.features.jobs import FILL_VALUES
 from aftercare.plans.tables import Tables
@@ -67,9 +68,14 @@ class Scorer:
         keep = ["hadm_id", "split", "admityear"]
         return scoring.per_task(self.scored_stays(labelled=True), self.tasks, keep, scoring.outcome_and_risk_of)
 
+    def risks_for_curves(self) -> DataFrame:
+        """One row per stay and task with its ``risk``."""
+        scored = scoring.with_risks(self._inputs_for_curves(), self.models)
+        return scoring.per_task(scored, self.tasks, ["hadm_id"], scoring.risk_of)
+
     def what_if(self) -> DataFrame:
         """One row per stay, task and discharge option, against the stay's actual plan."""
-        return scoring.what_if(self.inputs(), self.models, self.options.locations)
+        return scoring.what_if(self._inputs_for_curves(), self.models, self.options.locations)
 
     def score_requests(self, parsed: DataFrame) -> DataFrame:
         """The accepted ones among ``parsed`` requests, a table or a stream, each with its ``risk``."""
@@ -83,6 +89,10 @@ class Scorer:
         answered = scoring.with_response(self.score_requests(parsed), self.curves, self.cuts)
         return answered.select("request_id", *([] if self._learned else ["imputed"]), *scoring.RESPONSE_COLUMNS)
 
+    def _inputs_for_curves(self) -> DataFrame:
+        scan = self._tables.gold if self._learned else self._tables.source("admissions")
+        return on_all_cores(self.inputs(), "hadm_id", scan)
+
     @cached_property
     def _request_defaults(self) -> Imputer:
         """The saved fill values. They are learned only once, so that a restarted stream answers as before."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.models.documents import from_document, to_document
 from aftercare.operators import admissions, diagnoses, eicu, gold, labels, notes, signals
+from aftercare.operators.frames import on_all_cores
 from aftercare.operators.lookup import Lookup
 from aftercare.session import configure
 from aftercare.sources import catalog
@@ -158,7 +159,8 @@ class Tables:
 
     @cached_property
     def tokenized_notes(self) -> DataFrame:
-        return notes.tokenize_notes(self.source("discharge_notes"), self.settings.notes.stop_words)
+        raw = on_all_cores(self.source("discharge_notes"), "note_id")
+        return notes.tokenize_notes(raw, self.settings.notes.stop_words)
 
     @cached_property
     def clean_notes(self) -> DataFrame:

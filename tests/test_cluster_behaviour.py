@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from aftercare.models.blocks import Blocks
+from aftercare.operators.frames import on_all_cores
 from aftercare.plans.evaluation.reports import horizon_metrics
 from aftercare.plans.scoring.jobs import what_if_curves
 from aftercare.plans.silver.jobs import labs_whole_stay, vitals_whole_stay
@@ -92,3 +93,12 @@ def test_a_summary_is_only_broadcast_if_it_is_small(spark, many_tasks, plan_of,
     joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), max_rows), "key")
     assert ("Broadcast" in plan_of(joined)) == broadcast
     assert joined.where("count = 10").count() == 100
+
+
+def test_only_a_table_that_cannot_fill_the_cores_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1_000, numPartitions=1).write.parquet(str(tmp_path / "one"))
+    spark.range(1_000, numPartitions=cores).write.parquet(str(tmp_path / "many"))
+    one_file, many_files = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "many"))
+    assert on_all_cores(one_file, "id").rdd.getNumPartitions() == cores
+    assert on_all_cores(many_files, "id") is many_files
