@@ -19,6 +19,8 @@ from pyspark.sql.types import BinaryType, StructType
 from aftercare.session import checkpoint
 
 Arrays = Sequence[np.ndarray]
+Step = Callable[[Arrays], Arrays]
+Merge = Callable[[Arrays, Arrays], Arrays]
 
 # Summaries are merged in a tree, at most this many at a time.
 MERGE_FAN_IN = 64
@@ -53,33 +55,36 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         self._frame.unpersist()
 
-    def total(
-        self, summarise: Callable[[Arrays], Arrays], merge: Callable[[Arrays, Arrays], Arrays] = add
-    ) -> Arrays | None:
-        """Summarise every block and merge the summaries, in one pass. None if there are no rows."""
-
-        def merged(summaries: Iterator[Arrays]) -> Iterator[Arrays]:
-            # A trial step may overflow. The caller sees that in the result and takes a shorter one.
-            with np.errstate(all="ignore"):
-                first = next(summaries, None)
-                if first is not None:
-                    yield reduce(merge, summaries, first)
-
-        partials = self._frame.mapInArrow(lambda blocks: _pack(merged(map(summarise, _unpack(blocks)))), _PACKED)
-        remaining = self._partitions
-        while remaining > MERGE_FAN_IN:
+    def total(self, summarise: Step, merge: Merge = add, conclude: Step | None = None) -> Arrays | None:
+        """Summarise every block and merge the summaries, in one pass. None if there are no rows.
+
+        With ``conclude``, the task that merges last applies it to the total, and only its result is returned.
+        """
+        frame, remaining, prepare = self._frame, self._partitions, summarise
+        while remaining > (MERGE_FAN_IN if conclude is None else 1):
             remaining = math.ceil(remaining / MERGE_FAN_IN)
-            partials = partials.repartition(remaining).mapInArrow(lambda sums: _pack(merged(_unpack(sums))), _PACKED)
-        summaries = [pickle.loads(row.arrays) for row in partials.collect()]
-        return reduce(merge, summaries) if summaries else None
+            frame, prepare = _one_per_task(frame, prepare, merge).repartition(remaining), list
+        rows = _one_per_task(frame, prepare, merge, conclude or list).collect()
+        return reduce(merge, (pickle.loads(row.arrays) for row in rows)) if rows else None
 
-    def update(self, change: Callable[[Arrays], Arrays]) -> None:
+    def update(self, change: Step) -> None:
         """Replace every block by its changed version. The checkpoint keeps the lineage from growing."""
         changed = checkpoint(self._frame.mapInArrow(lambda blocks: _pack(map(change, _unpack(blocks))), _PACKED))
         self._frame.unpersist()
         self._frame = changed.persist()
 
 
+def _one_per_task(frame: DataFrame, prepare: Step, merge: Merge, finish: Step = list) -> DataFrame:
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A trial step may overflow. The caller sees that in the result and takes a shorter one.
+        with np.errstate(all="ignore"):
+            summaries = map(prepare, _unpack(batches))
+            first = next(summaries, None)
+            return _pack([] if first is None else [finish(reduce(merge, summaries, first))])
+
+    return frame.mapInArrow(merged, _PACKED)
+
+
 def _pack(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"arrays": [pickle.dumps(list(block))]}) for block in blocks)
 

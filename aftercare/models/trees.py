@@ -101,6 +101,9 @@ class _Sapling(NamedTuple):
     features: np.ndarray
     multiplier: np.uint64
 
+    def with_level(self, splits: Sequence[Sequence[int]], values: Sequence[float]) -> _Sapling:
+        return self._replace(tree=Tree([*self.tree.levels, splits], values))
+
 
 def boost(rows: DataFrame, binning: Binning, horizon_days: int, settings: Boosting, seed: int) -> Ensemble:
     """Add trees until ``settings.patience`` in a row bring no gain on the held-out rows, and keep the best.
@@ -120,13 +123,16 @@ def boost(rows: DataFrame, binning: Binning, horizon_days: int, settings: Boosti
                 stored = len(losses)
             saplings += [_plant(len(binning.edges), settings, random) for _ in range(settings.trees_per_pass)]
             measured, unmeasured = trees[stored : len(losses)], trees[len(losses) :]
-            likelihoods, *histograms = blocks.total(partial(_pass, measured, unmeasured, saplings, baseline, settings))
+            likelihoods, *levels = blocks.total(
+                partial(_pass, measured, unmeasured, saplings, baseline, settings),
+                conclude=partial(_choose_levels, saplings, binning, settings.learning_rate),
+            )
 
             for event_scores, hazards in likelihoods:
                 if not _should_stop(losses, settings):
                     losses.append(_loss(events[_HELD_OUT], event_scores[_HELD_OUT], hazards[_HELD_OUT]))
                     baseline = _baseline(events, hazards)
-            grown = [_grow(*pair, binning, settings.learning_rate) for pair in zip(saplings, histograms, strict=True)]
+            grown = [sapling.with_level(*level) for sapling, level in zip(saplings, levels, strict=True)]
             trees += [sapling.tree for sapling in grown if len(sapling.tree.levels) == settings.max_depth]
             saplings = [sapling for sapling in grown if len(sapling.tree.levels) < settings.max_depth]
     return Ensemble(binning, trees[: np.argmin(losses) + 1 if events[_HELD_OUT].any() else settings.patience])
@@ -142,7 +148,14 @@ def _plant(feature_count: int, settings: Boosting, random: np.random.Generator)
     return _Sapling(Tree(), np.sort(features), random.integers(2**64, dtype=np.uint64) | np.uint64(1))
 
 
-def _grow(sapling: _Sapling, histogram: np.ndarray, binning: Binning, learning_rate: float) -> _Sapling:
+def _choose_levels(saplings: Sequence[_Sapling], binning: Binning, learning_rate: float, total: Arrays) -> list:
+    """The total of a pass, with each sapling's histogram replaced by its next splits and leaf values."""
+    likelihoods, *histograms = total
+    pairs = zip(saplings, histograms, strict=True)
+    return [likelihoods, *(_next_level(sapling, histogram, binning, learning_rate) for sapling, histogram in pairs)]
+
+
+def _next_level(sapling: _Sapling, histogram: np.ndarray, binning: Binning, learning_rate: float) -> tuple[list, list]:
     """Split each leaf where that gains most: above a bin of an ordered feature, or one category off the rest."""
     ordered = np.array(binning.ordered)[sapling.features]
     splits, values = [], []
@@ -160,7 +173,7 @@ def _grow(sapling: _Sapling, histogram: np.ndarray, binning: Binning, learning_r
         else:
             splits.append(_NO_SPLIT)
             values += [whole_residual / (whole_weight + LEAF_PENALTY), 0.0]
-    return sapling._replace(tree=Tree([*sapling.tree.levels, splits], (learning_rate * np.array(values)).tolist()))
+    return splits, (learning_rate * np.array(values)).tolist()
 
 
 def _from_here_on(values: np.ndarray) -> np.ndarray:
