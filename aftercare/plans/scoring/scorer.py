@@ -28,7 +28,10 @@ def with_learned_models(spark: SparkSession, source: Source) -> Lake:
 
 
 class Scorer:
-    """Scores a lake's stays and requests with the models that ``settings.risk_model`` selects."""
+    """Scores a lake's stays and requests with the models that ``settings.risk_model`` selects.
+
+    Unless ``require_all`` is false, it is an error if a task has too few train rows to learn a model from.
+    """
 
     def __init__(self, tables: Tables, require_all: bool = True) -> None:
         self._tables = tables

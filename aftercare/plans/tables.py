@@ -174,6 +174,7 @@ class Tables:
 
     @cached_property
     def gold_for_one_pass(self) -> DataFrame:
+        """Gold as stored, or else derived within the reader's plan."""
         return self.stored_or(catalog.GOLD, self.derive_gold)
 
     @cached_property

@@ -7,6 +7,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from aftercare.session import scratch_path
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -19,9 +21,9 @@ class Files:
     """The file systems of one session."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._spark = spark
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
@@ -45,16 +47,13 @@ class Files:
         )
         return sorted(file for file in found if not file.path.rpartition("/")[2].startswith(("_", ".")))
 
-    def rename(self, source: str, target: str) -> None:
-        system, location = self._resolve(target)
-        system.mkdirs(location.getParent())
-        if not system.rename(self._path(source), location):
-            raise OSError(f"Could not rename {source} to {target}")
-
-    def discard_at_exit(self, scratch_folder: str) -> None:
-        """Have a scratch folder that this application made removed when the application ends."""
-        system, location = self._resolve(scratch_folder)
+    def new_temporary_folder(self) -> str:
+        """Make a folder in the shared scratch folder that is removed again when the application ends."""
+        folder = scratch_path(self._spark, "temporary")
+        system, location = self._resolve(folder)
+        system.mkdirs(location)
         system.deleteOnExit(location)
+        return folder
 
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)

@@ -47,9 +47,8 @@ def materialise(frame: DataFrame) -> DataFrame:
     The table outlives any executor, and is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
+    path = f"{Files(spark).new_temporary_folder()}/table"
     frame.write.parquet(path, mode="errorifexists", compression="snappy")
-    Files(spark).discard_at_exit(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
