@@ -17,20 +17,23 @@ from aftercare.llm.corpus import text_as_bytes
 from aftercare.llm.ragged import Texts, Words
 
 VIEWS = ("content", "metadata")
-FEATURES_SCHEMA = "terms array<int>, layout array<double>, tags array<int>"
+FEATURES_SCHEMA = "terms array<int>, strengths array<float>, layout array<double>, tags array<int>"
 
-TERM_BITS = 20
+TERM_BITS = 21
 N_TAGS = 4096
 
 # The fields that say where a document comes from.
 _TAG_COLUMNS = ("source", "lang")
-_STEM_BYTES, _ENDING_BYTES = 5, 2
+_STEM_BYTES, _ENDING_BYTES = (4, 5, 6, 7, 8), 2
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:?'\"", "!#$%&()*+-/<=>@[\\]^_`{|}~")
 
 # A term is used if the G statistic of its association with the label reaches this, as 1 in 1,000 does by chance.
 _MIN_ASSOCIATION = 10.8
 _MAX_TERMS = 2000
 
+# Added to the number of words in every share, so that one word of a few doesn't count for too much.
+_SHORT_TEXT_WORDS = 50
+
 
 def view_inputs() -> Column:
     """A struct of all that :meth:`Features.of_documents` reads."""
@@ -41,12 +44,14 @@ def view_inputs() -> Column:
 class Features(NamedTuple):
     """Both views of some documents.
 
-    The content is a set of hashed ``terms``: words, their stems and their endings. The metadata knows no words: it is
-    the hashed source and language in ``tags``, and the size, shape and kinds of characters of the page in ``layout``.
+    The content is hashed ``terms``, which are words, their stems and their endings, with ``strengths`` that grow with
+    their share of the text. The metadata knows no particular word: it is the hashed source and language in ``tags``,
+    and the size, shape and kinds of characters of the page in ``layout``.
     """
 
     term_rows: np.ndarray
     terms: np.ndarray
+    strengths: np.ndarray
     layout: np.ndarray
     tags: np.ndarray
 
@@ -55,57 +60,57 @@ class Features(NamedTuple):
         pages = batch["text"].to_pylist()
         texts = Texts.of(pages).lower()
         words = texts.words()
-        cells, n_distinct = _term_cells(texts, words)
+        hashes, n_words = ragged.slice_hashes(texts.data, words.starts, words.ends), np.diff(words.offsets)
+        rows, terms, counts = _count_terms(texts, words, hashes)
+        strengths = np.log1p(100 * counts / (n_words[rows] + _SHORT_TEXT_WORDS), dtype=np.float32)
         tags = batch["tags"].flatten().to_numpy().reshape(len(pages), -1)
-        layout = _layout(pages, np.diff(words.offsets), n_distinct)
-        return cls(cells >> TERM_BITS, cells & (1 << TERM_BITS) - 1, layout, tags)
+        return cls(rows, terms, strengths, _layout(pages, hashes, words.offsets), tags)
 
     @classmethod
     def from_arrow(cls, features: pa.StructArray) -> Features:
-        terms, *dense = features.flatten()
-        return cls(*ragged.list_items(terms), *(one.flatten().to_numpy().reshape(len(one), -1) for one in dense))
+        terms, strengths, *dense = features.flatten()
+        matrices = (one.flatten().to_numpy().reshape(len(one), -1) for one in dense)
+        return cls(*ragged.list_items(terms), strengths.flatten().to_numpy(), *matrices)
 
     def to_arrow(self) -> pa.StructArray:
         rows = np.arange(len(self.layout) + 1)
-        terms = ragged.list_array(self.terms.astype(np.int32), np.searchsorted(self.term_rows, rows))
+        sparse = (ragged.list_array(one, np.searchsorted(self.term_rows, rows)) for one in (self.terms, self.strengths))
         dense = (ragged.list_array(matrix.ravel(), rows * matrix.shape[1]) for matrix in (self.layout, self.tags))
-        return pa.StructArray.from_arrays([terms, *dense], ["terms", "layout", "tags"])
+        return pa.StructArray.from_arrays([*sparse, *dense], self._fields[1:])
 
-    def term_counts(self) -> np.ndarray:
-        return np.diff(np.searchsorted(self.term_rows, np.arange(len(self.layout) + 1)))
+    def only(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the place in ``terms`` and the strength of each occurrence of those."""
+        place = np.zeros(1 << TERM_BITS, np.int16)
+        place[terms] = 1 + np.arange(len(terms))
+        used = np.flatnonzero(place[self.terms])
+        return self.term_rows[used], place[self.terms[used]].astype(np.int64) - 1, self.strengths[used]
 
 
-def _term_cells(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``row << TERM_BITS | term`` in ascending order, and each row's number of distinct words."""
+def _count_terms(texts: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct terms, and how often it has them."""
     blocks, sizes = ragged.eight_bytes(texts.data), words.ends - words.starts
     rows = ragged.owners(np.diff(words.offsets)) << TERM_BITS
 
-    def affixes(starts: np.ndarray, size: int) -> np.ndarray:
-        return ragged.combine(blocks[starts] & np.uint64(256**size - 1), size)
-
-    def distinct(cells: np.ndarray) -> np.ndarray:
-        cells.sort()
-        return cells[ragged.run_starts(cells)]
-
-    def cells_of(hashes: np.ndarray, having: np.ndarray | slice) -> np.ndarray:
-        return rows[having] | (hashes >> np.uint64(64 - TERM_BITS)).view(np.int64)
+    def affixes(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        having = np.flatnonzero(sizes >= size)
+        return rows[having], ragged.combine(blocks[starts[having]] & np.uint64(256**size - 1), size)
 
-    whole = distinct(cells_of(ragged.slice_hashes(texts.data, words.starts, words.ends), slice(None)))
-    has_stem, has_ending = sizes >= _STEM_BYTES, sizes > _ENDING_BYTES
-    stems = cells_of(affixes(words.starts[has_stem], _STEM_BYTES), has_stem)
-    endings = cells_of(affixes(words.ends[has_ending] - _ENDING_BYTES, _ENDING_BYTES), has_ending)
-    n_distinct = np.bincount(whole >> TERM_BITS, minlength=len(texts.starts))
-    return distinct(np.concatenate([whole, stems, endings])), n_distinct
+    kinds = [(rows, hashes), affixes(words.ends - _ENDING_BYTES, _ENDING_BYTES)]
+    kinds += [affixes(words.starts, size) for size in _STEM_BYTES]
+    cells = np.concatenate([row | (hashed >> np.uint64(64 - TERM_BITS)).view(np.int64) for row, hashed in kinds])
+    cells, counts = np.unique(cells, return_counts=True)
+    return cells >> TERM_BITS, (cells % (1 << TERM_BITS)).astype(np.int32), counts
 
 
-def _layout(pages: Sequence[bytes], n_words: np.ndarray, n_distinct: np.ndarray) -> np.ndarray:
+def _layout(pages: Sequence[bytes], word_hashes: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
     def occurrences(characters: str) -> np.ndarray:
         return sizes - [len(page.translate(None, characters.encode())) for page in pages]
 
-    sizes = np.fromiter(map(len, pages), np.int64)
-    shares = (occurrences(characters) / (sizes + 1) for characters in _CHARACTER_CLASSES)
-    amounts = [sizes, occurrences("\n"), sizes / (n_words + 1), n_words / (n_distinct + 1)]
-    return np.column_stack([*map(np.log1p, amounts), *shares])
+    sizes, n_words = np.fromiter(map(len, pages), np.int64), np.diff(word_offsets)
+    stutters = ~ragged.run_starts(word_hashes) & ~ragged.run_starts(ragged.owners(n_words))
+    shares = [occurrences(characters) / (sizes + 1) for characters in _CHARACTER_CLASSES]
+    shares.append(ragged.run_sums(stutters, word_offsets) / (n_words + _SHORT_TEXT_WORDS))
+    return np.column_stack([*map(np.log1p, (sizes, occurrences("\n"), sizes / (n_words + 1))), *shares])
 
 
 @dataclass(frozen=True)
@@ -117,35 +122,27 @@ class ContentClassifier:
 
     terms: np.ndarray
     weights: np.ndarray
-    length_weight: float
     intercept: float
 
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray) -> ContentClassifier:
         """``labels`` are 0 or 1, or -1 for rows that are to be left out."""
         term_labels = labels[features.term_rows]
-        counts = np.stack([np.bincount(features.terms[term_labels == one], minlength=1 << TERM_BITS) for one in (0, 1)])
-        class_shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-        terms = np.flatnonzero(counts.sum(axis=0) > 1)
-        counts = counts[:, terms]
+        terms = np.flatnonzero(np.bincount(features.terms[term_labels >= 0]) > 1)
+        by_class = [features.terms[term_labels == label] for label in (0, 1)]
+        counts = np.stack([np.bincount(own, minlength=1 << TERM_BITS)[terms] for own in by_class])
+        class_shares = np.array([[len(own)] for own in by_class]) / sum(map(len, by_class))
         association = 2 * (counts * np.log(np.maximum(counts, 1) / (class_shares * counts.sum(axis=0)))).sum(axis=0)
         smoothed = np.log(counts / class_shares + 1)
         best = np.argsort(-association, kind="stable")[: min(_MAX_TERMS, (association >= _MIN_ASSOCIATION).sum())]
         terms, ratios = terms[best], (smoothed[1] - smoothed[0])[best]
 
-        column_of = np.full(1 << TERM_BITS, -1, np.int32)
-        column_of[terms] = np.arange(len(terms))
-        columns = column_of[features.terms]
-        used = (columns >= 0) & (term_labels >= 0)
-        design = Design(np.log1p(features.term_counts())[:, None], features.term_rows[used], columns[used], ratios)
-        intercept, (length_weight,), weights = design.fit(labels)
-        return cls(terms, weights, length_weight, intercept)
+        intercept, _, weights = Design(np.empty((len(labels), 0)), *features.only(terms), ratios).fit(labels)
+        return cls(terms, weights, intercept)
 
     def score(self, features: Features) -> np.ndarray:
-        by_term = np.zeros(1 << TERM_BITS, np.float32)
-        by_term[self.terms] = self.weights
-        evidence = np.bincount(features.term_rows, by_term[features.terms], len(features.layout))
-        return evidence + self.length_weight * np.log1p(features.term_counts()) + self.intercept
+        rows, columns, strengths = features.only(self.terms)
+        return np.bincount(rows, self.weights[columns] * strengths, len(features.layout)) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -159,14 +156,15 @@ class MetadataClassifier:
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray) -> MetadataClassifier:
         rows = np.repeat(np.arange(len(labels)), features.tags.shape[1])
-        return cls(*Design(features.layout, rows, features.tags.ravel(), np.full(N_TAGS, 0.3)).fit(labels))
+        design = Design(features.layout, rows, features.tags.ravel(), np.ones(len(rows)), np.full(N_TAGS, 0.3))
+        return cls(*design.fit(labels))
 
     def score(self, features: Features) -> np.ndarray:
         return features.layout @ self.layout_weights + self.tag_weights[features.tags].sum(axis=1) + self.intercept
 
 
 class Design(NamedTuple):
-    """Inputs of a logistic regression: a ``dense`` matrix, and sparse 0/1 ``columns`` for some ``rows``.
+    """Inputs of a logistic regression: a ``dense`` matrix, and a sparse one with ``values`` at ``rows``, ``columns``.
 
     Weights are penalised as if dense columns were standardised and sparse ones multiplied by their ``scales``.
     """
@@ -174,6 +172,7 @@ class Design(NamedTuple):
     dense: np.ndarray
     rows: np.ndarray = np.empty(0, np.int64)
     columns: np.ndarray = np.empty(0, np.int64)
+    values: np.ndarray = np.empty(0)
     scales: np.ndarray = np.empty(0)
 
     def fit(self, labels: np.ndarray, penalty: float = 0.3) -> tuple[float, np.ndarray, np.ndarray]:
@@ -183,10 +182,10 @@ class Design(NamedTuple):
         width, counted = dense.shape[1], labels >= 0
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            sparse = (weights[width:] * self.scales)[self.columns]
+            sparse = (weights[width:] * self.scales)[self.columns] * self.values
             scores = dense @ weights[:width] + np.bincount(self.rows, sparse, len(labels))
             errors = (sigmoid(scores) - labels) * counted
-            by_column = np.bincount(self.columns, errors[self.rows], len(self.scales)) * self.scales
+            by_column = np.bincount(self.columns, errors[self.rows] * self.values, len(self.scales)) * self.scales
             loss = (np.logaddexp(0, scores) - labels * scores) @ counted + penalty / 2 * weights @ weights
             return loss, np.concatenate([errors @ dense, by_column]) + penalty * weights
 
