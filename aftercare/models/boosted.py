@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.curves import Curve, bounded_risk
 from aftercare.functions.sql import double
 from aftercare.models.features import Imputer, choose_features, kind_of
-from aftercare.models.trees import BINS, Binning, Ensemble, boost
+from aftercare.models.trees import Binning, Ensemble, boost
 from aftercare.models.weibull import WeibullModel, fit_weibull_baseline
 from aftercare.operators.admissions import CATEGORY_COLUMNS
 from aftercare.operators.gold import LABEL_COLUMNS
@@ -20,17 +20,23 @@ from aftercare.tasks import MIN_ROWS, TASKS_BY_NAME, Task
 
 CATEGORY_FEATURES = [*CATEGORY_COLUMNS, "primary_diagnosis_group"]
 
+# The bins of a numeric feature.
+BINS = 32
+
 # A bin's edge is off by at most one row in this many.
 _EDGE_ACCURACY = 1_000
 
-_SCORE = "_tree_score"
+# Boosting makes hundreds of passes, and a task with fewer rows than this would cost more to start than to run.
+_MIN_ROWS_PER_TASK = 50_000
+
+SCORE = "_tree_score"
 
 
 @dataclass(frozen=True)
 class TreeInputs:
     """What turns a row into the trees' input, all learned from train: fill values, category levels and bins.
 
-    Each category's most frequent values have a bin of their own. Rarer, unseen and null ones share the first.
+    Every value that a category has in train has a bin of its own. Unseen and null ones share the first.
     """
 
     imputer: Imputer
@@ -39,7 +45,7 @@ class TreeInputs:
 
     @classmethod
     def fit(cls, train: DataFrame) -> TreeInputs:
-        imputer, levels = Imputer.fit(train, choose_features(train, LABEL_COLUMNS)), _frequent_levels(train)
+        imputer, levels = Imputer.fit(train, choose_features(train, LABEL_COLUMNS)), _levels(train)
         numbers, codes = _quantile_edges(train, imputer), [list(range(len(names))) for names in levels.values()]
         return cls(imputer, levels, Binning(numbers + codes, [True] * len(numbers) + [False] * len(codes)))
 
@@ -68,12 +74,9 @@ def _quantile_edges(train: DataFrame, imputer: Imputer) -> list[list[float]]:
     return [sorted(set(quantiles or ())) for quantiles in train.agg(*map(F.expr, sketches)).first()]
 
 
-def _frequent_levels(train: DataFrame) -> dict[str, list[str]]:
-    counts = train.unpivot([], CATEGORY_FEATURES, "feature", "level").dropna().groupBy("feature", "level").count()
-    # Spark applies a limit on the rank in every task before it brings a feature's levels together.
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
-    kept = counts.withColumn("place", place).where(F.col("place") < BINS).collect()
-    return {name: sorted(row.level for row in kept if row.feature == name) for name in CATEGORY_FEATURES}
+def _levels(train: DataFrame) -> dict[str, list[str]]:
+    found = train.unpivot([], CATEGORY_FEATURES, "feature", "level").dropna().distinct().collect()
+    return {name: sorted(row.level for row in found if row.feature == name) for name in CATEGORY_FEATURES}
 
 
 @dataclass(frozen=True)
@@ -88,9 +91,12 @@ class BoostedWeibull:
         return Curve(TASKS_BY_NAME[self.task_name], self.weibull.shape)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = rows.withColumn(_SCORE, self.ensemble.score(self.inputs.vector(rows)))
-        risk = self.weibull.risk(scored, self.curve.task.horizon_days)
-        return scored.withColumn(output, bounded_risk(risk)).drop(_SCORE)
+        return self.with_score_and_risk(rows, output).drop(SCORE)
+
+    def with_score_and_risk(self, rows: DataFrame, output: str) -> DataFrame:
+        """``rows`` with the trees' :data:`SCORE`, and the risk that follows from it."""
+        scored = rows.withColumn(SCORE, self.ensemble.score(self.inputs.vector(rows)))
+        return scored.withColumn(output, bounded_risk(self.weibull.risk(scored, self.curve.task.horizon_days)))
 
 
 def fit_boosted_weibull(
@@ -111,8 +117,9 @@ def fit_boosted_weibull(
         F.col(task.event_column).alias("event"),
         (F.col("split") == "val").alias("held_out"),
     )
-    ensemble = boost(examples, inputs.binning, task.horizon_days, boosting, seed)
-    scored = train.withColumn(_SCORE, ensemble.score(inputs.vector(train)))
+    tasks = 1 + rows // _MIN_ROWS_PER_TASK
+    ensemble = boost(examples.coalesce(tasks), inputs.binning, task.horizon_days, boosting, seed)
+    scored = train.withColumn(SCORE, ensemble.score(inputs.vector(train)))
     # The score is a log hazard already. A slope fitted on the trees' own rows would amplify their overfit.
-    weibull = fit_weibull_baseline(scored, _SCORE, task.time_column, task.event_column)
+    weibull = fit_weibull_baseline(scored, SCORE, task.time_column, task.event_column)
     return BoostedWeibull(task.name, inputs, ensemble, weibull)

@@ -3,9 +3,8 @@
 Spark ML's trees know nothing of censoring, and stop at the first tree without gain. Here tasks add up
 histograms of gradients over their binned rows, and the splits are read off the merged histograms.
 
-Passes over the data are what boosting costs, so trees share them: each pass starts a few new trees and adds
-a level to all unfinished ones. A tree's upper splits thus don't see the last few trees, which matters little
-at a small learning rate. Its leaf values are fitted last, against all that have finished by then.
+Trees are grown strictly one after the other, on the residuals of all earlier ones. Each takes one pass over the
+rows per level, and one more that updates the baseline hazard and measures the held-out loss.
 """
 
 from __future__ import annotations
@@ -23,10 +22,8 @@ from pyspark.sql import functions as F
 from aftercare.models.blocks import Arrays, Blocks, as_matrix
 from aftercare.settings import Boosting
 
-BINS = 32
-
 # The scores that the cached rows hold are brought up to date whenever they lack this many trees.
-MAX_UNSTORED_TREES = 64
+MAX_UNSTORED_TREES = 16
 
 # Both in expected events: the ridge penalty on a leaf's value, and the least that a leaf must hold.
 LEAF_PENALTY = 1.0
@@ -46,7 +43,8 @@ class Binning:
     def bins(self, vectors: pa.Array) -> np.ndarray:
         """The bin of every value, with one row per feature."""
         values = zip(self.edges, as_matrix(vectors).T, strict=True)
-        return np.array([np.searchsorted(edges, feature) for edges, feature in values], dtype=np.uint8)
+        narrowest = np.min_scalar_type(max(map(len, self.edges)))
+        return np.array([np.searchsorted(edges, feature) for edges, feature in values], dtype=narrowest)
 
 
 @dataclass(frozen=True)
@@ -101,9 +99,6 @@ class _Sapling(NamedTuple):
     features: np.ndarray
     multiplier: np.uint64
 
-    def with_level(self, splits: Sequence[Sequence[int]], values: Sequence[float]) -> _Sapling:
-        return self._replace(tree=Tree([*self.tree.levels, splits], values))
-
 
 def boost(rows: DataFrame, binning: Binning, horizon_days: int, settings: Boosting, seed: int) -> Ensemble:
     """Add trees until ``settings.patience`` in a row bring no gain on the held-out rows, and keep the best.
@@ -113,67 +108,53 @@ def boost(rows: DataFrame, binning: Binning, horizon_days: int, settings: Boosti
     """
     days, random = horizon_days + 1, np.random.default_rng(seed)
     columns = ["x", f"int(held_out) * {days} + day AS slot", "event", f"xxhash64(key, {seed}) AS draw"]
+    widths = [len(edges) + 1 for edges in binning.edges]
     with Blocks(rows.selectExpr(*columns), partial(_as_rows, binning)) as blocks:
-        events, stays = blocks.total(partial(_count_by_day, days))
-        trees, saplings, losses, stored = [], [], [], 0
-        baseline = _baseline(events, stays)
-        while not _should_stop(losses, settings):
-            if len(losses) - stored >= MAX_UNSTORED_TREES:
-                blocks.update(partial(_with_trees, trees[stored : len(losses)]))
-                stored = len(losses)
-            saplings += [_plant(len(binning.edges), settings, random) for _ in range(settings.trees_per_pass)]
-            measured, unmeasured = trees[stored : len(losses)], trees[len(losses) :]
-            likelihoods, *levels = blocks.total(
-                partial(_pass, measured, unmeasured, saplings, baseline, settings),
-                conclude=partial(_choose_levels, saplings, binning, settings.learning_rate),
-            )
-
-            for event_scores, hazards in likelihoods:
-                if not _should_stop(losses, settings):
-                    losses.append(_loss(events[_HELD_OUT], event_scores[_HELD_OUT], hazards[_HELD_OUT]))
-                    baseline = _baseline(events, hazards)
-            grown = [sapling.with_level(*level) for sapling, level in zip(saplings, levels, strict=True)]
-            trees += [sapling.tree for sapling in grown if len(sapling.tree.levels) == settings.max_depth]
-            saplings = [sapling for sapling in grown if len(sapling.tree.levels) < settings.max_depth]
+        trees, unstored, losses = [], [], []
+        events, _, hazards = blocks.total(partial(_sums_by_day, unstored, days))
+        while not losses or len(losses) - 1 - np.argmin(losses) < settings.patience:
+            if len(unstored) >= MAX_UNSTORED_TREES:
+                blocks.update(partial(_with_trees, unstored))
+                unstored = []
+            sapling, baseline = _plant(len(widths), settings, random), _baseline(events, hazards)
+            for _ in range(settings.max_depth):
+                splits, values = blocks.total(
+                    partial(_histograms, unstored, sapling, widths, baseline, settings.row_share),
+                    conclude=partial(_next_level, sapling, binning.ordered, settings.learning_rate),
+                )
+                sapling = sapling._replace(tree=Tree([*sapling.tree.levels, splits], values))
+            trees, unstored = [*trees, sapling.tree], [*unstored, sapling.tree]
+            _, event_scores, hazards = blocks.total(partial(_sums_by_day, unstored, days))
+            losses.append(_loss(events[_HELD_OUT], event_scores[_HELD_OUT], hazards[_HELD_OUT]))
     return Ensemble(binning, trees[: np.argmin(losses) + 1 if events[_HELD_OUT].any() else settings.patience])
 
 
-def _should_stop(losses: Sequence[float], settings: Boosting) -> bool:
-    since_best = len(losses) - 1 - np.argmin(losses) if losses else 0
-    return since_best >= settings.patience or len(losses) >= settings.max_trees
-
-
 def _plant(feature_count: int, settings: Boosting, random: np.random.Generator) -> _Sapling:
     features = random.choice(feature_count, max(round(settings.feature_share * feature_count), 1), replace=False)
     return _Sapling(Tree(), np.sort(features), random.integers(2**64, dtype=np.uint64) | np.uint64(1))
 
 
-def _choose_levels(saplings: Sequence[_Sapling], binning: Binning, learning_rate: float, total: Arrays) -> list:
-    """The total of a pass, with each sapling's histogram replaced by its next splits and leaf values."""
-    likelihoods, *histograms = total
-    pairs = zip(saplings, histograms, strict=True)
-    return [likelihoods, *(_next_level(sapling, histogram, binning, learning_rate) for sapling, histogram in pairs)]
-
-
-def _next_level(sapling: _Sapling, histogram: np.ndarray, binning: Binning, learning_rate: float) -> tuple[list, list]:
+def _next_level(sapling: _Sapling, ordered: Sequence[bool], rate: float, histograms: Arrays) -> tuple[list, list]:
     """Split each leaf where that gains most: above a bin of an ordered feature, or one category off the rest."""
-    ordered = np.array(binning.ordered)[sapling.features]
+    candidates, to_the_right = [], []
+    for feature, histogram in zip(sapling.features.tolist(), histograms, strict=True):
+        width = histogram.shape[-1]
+        candidates += [(feature, first, width - 1 if ordered[feature] else first) for first in range(width)]
+        to_the_right.append(_from_here_on(histogram) if ordered[feature] else histogram)
     splits, values = [], []
-    for leaf in histogram:
-        total = leaf.sum(axis=-1, keepdims=True)
-        right = np.where(ordered[:, None], _from_here_on(leaf), leaf)
-        residual, weight = np.stack([total - right, right], axis=1)
+    for total, right in zip(histograms[0].sum(axis=-1), np.concatenate(to_the_right, axis=-1), strict=True):
+        residual, weight = np.stack([total[:, None] - right, right], axis=1)
         quality = np.where(weight.min(axis=0) >= MIN_LEAF_WEIGHT, (residual**2 / (weight + LEAF_PENALTY)).sum(0), 0)
         # Single precision lets equally good splits tie, in whichever order the tasks' sums were added.
-        place, first = np.unravel_index(quality.astype(np.float32).argmax(), quality.shape)
-        whole_residual, whole_weight = total[:, 0, 0]
-        if quality[place, first] > whole_residual**2 / (whole_weight + LEAF_PENALTY):
-            splits.append((int(sapling.features[place]), int(first), BINS - 1 if ordered[place] else int(first)))
-            values += list(residual[:, place, first] / (weight[:, place, first] + LEAF_PENALTY))
+        best = quality.astype(np.float32).argmax()
+        whole_residual, whole_weight = total
+        if quality[best] > whole_residual**2 / (whole_weight + LEAF_PENALTY):
+            splits.append(candidates[best])
+            values += list(residual[:, best] / (weight[:, best] + LEAF_PENALTY))
         else:
             splits.append(_NO_SPLIT)
             values += [whole_residual / (whole_weight + LEAF_PENALTY), 0.0]
-    return splits, (learning_rate * np.array(values)).tolist()
+    return splits, (rate * np.array(values)).tolist()
 
 
 def _from_here_on(values: np.ndarray) -> np.ndarray:
@@ -206,36 +187,24 @@ def _with_trees(trees: Sequence[Tree], block: Arrays) -> _Rows:
     return rows._replace(score=rows.score + _predict(trees, rows.bins))
 
 
-def _sum_by_day(rows: _Rows, days: int, *values: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(rows.slot, value, 2 * days).reshape(2, days) for value in values])
+def _sums_by_day(unstored: Sequence[Tree], days: int, block: Arrays) -> Arrays:
+    """Events, their scores, and relative hazards, each by train or held out and by day."""
+    rows = _with_trees(unstored, block)
+    values = rows.event, rows.event * rows.score, np.exp(rows.score)
+    return [np.bincount(rows.slot, value, 2 * days).reshape(2, days) for value in values]
 
 
-def _count_by_day(days: int, block: Arrays) -> np.ndarray:
-    rows = _Rows(*block)
-    return _sum_by_day(rows, days, rows.event, np.ones(len(rows.event)))
-
-
-def _pass(
-    measured: Sequence[Tree],
-    unmeasured: Sequence[Tree],
-    saplings: Sequence[_Sapling],
-    baseline: np.ndarray,
-    settings: Boosting,
-    block: Arrays,
+def _histograms(
+    unstored: Sequence[Tree], sapling: _Sapling, widths: list[int], baseline: np.ndarray, share: float, block: Arrays
 ) -> Arrays:
-    """A block's share of the likelihood after each unmeasured tree, and of the histogram of each sapling."""
-    rows, days, likelihoods = _with_trees(measured, block), len(baseline), []
-    for tree in unmeasured:
-        rows = _with_trees([tree], rows)
-        likelihoods.append(_sum_by_day(rows, days, rows.event * rows.score, np.exp(rows.score)))
-    return [np.array(likelihoods), *(_histogram(rows, sapling, baseline, settings.row_share) for sapling in saplings)]
+    """Per feature: observed minus expected events, and expected events, by leaf and bin, of the rows drawn."""
+    rows = _with_trees(unstored, block)
+    drawn = np.flatnonzero((rows.slot < len(baseline)) & (rows.draw * sapling.multiplier < share * 2.0**64))
+    bins, expected = rows.bins.take(drawn, axis=1), baseline[rows.slot[drawn]] * np.exp(rows.score[drawn])
+    residual, leaf, leaves = rows.event[drawn] - expected, sapling.tree.leaves(bins), len(sapling.tree.values)
 
+    def histogram(feature: int) -> np.ndarray:
+        cells, size = leaf * widths[feature] + bins[feature], leaves * widths[feature]
+        return np.stack([np.bincount(cells, value, size).reshape(leaves, -1) for value in (residual, expected)], axis=1)
 
-def _histogram(rows: _Rows, sapling: _Sapling, baseline: np.ndarray, row_share: float) -> np.ndarray:
-    """Per leaf: observed minus expected events, and expected events, by feature and bin, of the rows drawn."""
-    drawn = np.flatnonzero((rows.slot < len(baseline)) & (rows.draw * sapling.multiplier < row_share * 2.0**64))
-    bins, expected = rows.bins.take(drawn, axis=1), baseline[rows.slot[drawn]] * np.exp(rows.score[drawn])
-    residual, leaves = rows.event[drawn] - expected, len(sapling.tree.values)
-    cells = sapling.tree.leaves(bins) * BINS + bins[sapling.features]
-    sums = [[np.bincount(cell, values, leaves * BINS) for cell in cells] for values in (residual, expected)]
-    return np.reshape(sums, (2, -1, leaves, BINS)).transpose(2, 0, 1, 3)
+    return list(map(histogram, sapling.features))

@@ -36,7 +36,6 @@ class Notes:
     general_stop_words: Sequence[str] = GENERAL_STOP_WORDS
     medical_stop_words: Sequence[str] = MEDICAL_STOP_WORDS
     policy: str = "at_discharge"
-    vector_method: str = "cooccurrence"
     dimensions: int = 128
     min_occurrences: int = 5
 
@@ -82,18 +81,13 @@ class RiskFormula:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The boosted trees of the survival models.
-
-    ``patience`` is in trees without gain on val. ``trees_per_pass`` are started with each pass over the data.
-    """
+    """The boosted trees of the survival models. Training ends after ``patience`` trees without gain on val."""
 
     max_depth: int = 4
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
     patience: int = 20
-    max_trees: int = 1000
-    trees_per_pass: int = 4
 
 
 @dataclass(frozen=True)
@@ -127,7 +121,6 @@ class Settings:
         _check_choice("readmission_rule", self.readmission_rule, ("next_stay", "after_discharge"))
         _check_choice("risk_model", self.risk_model, ("formula", "learned"))
         _check_choice("notes.policy", self.notes.policy, ("none", "at_discharge", "retrospective"))
-        _check_choice("notes.vector_method", self.notes.vector_method, ("cooccurrence", "word2vec"))
 
     @classmethod
     def from_dict(cls, overrides: Mapping[str, Any]) -> Settings:

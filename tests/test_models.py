@@ -157,7 +157,7 @@ def test_boosting_comes_close_to_the_true_hazard_on_unseen_stays(boosted, stays)
     assert brute_force.c_index(test.time, test.event, test.risk) > best_possible - 0.02
     assert test.risk.mean() == pytest.approx(test.event.mean(), abs=0.04)
     assert boosted.curve.shape == pytest.approx(TRUE_SHAPE, abs=0.15)
-    assert 20 < len(boosted.ensemble.trees) < Boosting().max_trees
+    assert len(boosted.ensemble.trees) > 20
 
 
 def test_what_if_finds_the_protective_option(boosted, gold):
@@ -179,8 +179,41 @@ def test_a_saved_model_scores_unseen_and_missing_values(spark, boosted):
 
 def test_trees_depend_neither_on_test_stays_nor_on_partitions_or_checkpoints(gold, tree_inputs, boosted, monkeypatch):
     monkeypatch.setattr(trees, "MAX_UNSTORED_TREES", 4)
-    without_test = gold.where("split <> 'test'").coalesce(1)
-    again = fit_boosted_weibull(without_test, tree_inputs, READMISSION, Boosting(max_trees=16))
+    # Without val stays, exactly as many trees are kept as the patience allows.
+    train = gold.where("split = 'train'").repartition(3)
+    monkeypatch.setattr("aftercare.models.boosted._MIN_ROWS_PER_TASK", 1)
+    again = fit_boosted_weibull(train, tree_inputs, READMISSION, Boosting(patience=16))
     for tree, original in zip(again.ensemble.trees, boosted.ensemble.trees[:16], strict=True):
         assert tree.levels == original.levels
         assert tree.values == pytest.approx(original.values)
+
+
+def test_each_tree_is_fitted_to_what_all_earlier_ones_leave(gold, tree_inputs):
+    train, settings = gold.where("split = 'train'"), Boosting(max_depth=2, row_share=1.0, patience=4)
+    ensemble = fit_boosted_weibull(train, tree_inputs, READMISSION, settings).ensemble
+    rows = train.select(tree_inputs.vector(train), F.ceil(READMISSION.time_column), READMISSION.event_column).toArrow()
+    bins, day, event = ensemble.binning.bins(rows[0].combine_chunks()), rows[1].to_numpy(), rows[2].to_numpy()
+    hazard = np.ones(len(rows))
+    for tree in ensemble.trees:
+        expected = hazard * sum((day >= one) * event[day == one].sum() / hazard[day >= one].sum() for one in set(day))
+        residual, weight = (np.bincount(tree.leaves(bins), value, 4) for value in (event - expected, expected))
+        assert tree.values == pytest.approx(settings.learning_rate * residual / (weight + trees.LEAF_PENALTY))
+        hazard *= np.exp(tree.predict(bins))
+
+
+def test_the_rarest_of_many_category_values_can_be_learned(gold):
+    is_rare = F.expr("hadm_id % 200 = 0")
+    changed = gold.withColumns(
+        {
+            "split": F.lit("train"),
+            "insurance": F.when(is_rare, "RARE").otherwise(F.expr("concat('PLAN ', hadm_id % 39)")),
+            "race": F.expr("concat('GROUP ', hadm_id % 301)"),
+            READMISSION.event_column: F.when(is_rare, 1).otherwise(F.expr("int(pmod(hash(hadm_id), 3) = 0)")),
+            READMISSION.time_column: F.lit(30.0),
+        }
+    )
+    inputs = TreeInputs.fit(changed)
+    assert (len(inputs.levels["insurance"]), len(inputs.levels["race"])) == (40, 301)
+    model = fit_boosted_weibull(changed, inputs, READMISSION, Boosting(max_depth=1, feature_share=1.0, patience=2))
+    risks = dict(model.score(changed, "risk").groupBy("insurance").avg("risk").collect())
+    assert risks.pop("RARE") > 1.05 * max(risks.values())

@@ -71,8 +71,7 @@ def test_vectors_do_not_depend_on_how_notes_are_partitioned(spark, many_tasks):
     assert vectors == rows_of(learn_word_vectors(texts.repartition(7), SMALL))
 
 
-@pytest.mark.parametrize("method", ["cooccurrence", "word2vec"])
-def test_tokens_used_alike_lie_closer(spark, filled_lake, method):
+def test_tokens_used_alike_lie_closer(spark, filled_lake):
     cleaned = Tables(spark, filled_lake).clean_notes
     counts, preceding = Counter(), defaultdict(Counter)
     for (tokens,) in rows_of(cleaned, "tokens"):
@@ -80,7 +79,7 @@ def test_tokens_used_alike_lie_closer(spark, filled_lake, method):
         for before, token in pairwise(tokens):
             preceding[token][before] += 1
 
-    vectors = learn_word_vectors(cleaned, Notes(vector_method=method)).toPandas().set_index("token")
+    vectors = learn_word_vectors(cleaned).toPandas().set_index("token")
     assert dict(vectors.occurrences) == {token: count for token, count in counts.items() if count >= 5}
     frequent = [token for token, _ in counts.most_common(200) if preceding[token]]
     matrix = np.stack(vectors.vector[frequent])
