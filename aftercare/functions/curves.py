@@ -21,8 +21,8 @@ RISK_MARGIN = 1e-6
 
 
 def bounded_risk(risk: Column) -> Column:
-    """``risk`` kept just inside 0 and 1, so that survival is positive and hazards are finite."""
-    return F.least(F.greatest(risk, F.lit(RISK_MARGIN)), F.lit(1 - RISK_MARGIN))
+    """``risk`` kept just inside 0 and 1, so that survival is positive and hazards are finite. Null stays null."""
+    return F.when(risk.isNotNull(), F.least(F.greatest(risk, F.lit(RISK_MARGIN)), F.lit(1 - RISK_MARGIN)))
 
 
 @dataclass(frozen=True)

@@ -38,13 +38,14 @@ def diagnosis_features(diagnoses: DataFrame) -> DataFrame:
     Of several primary codes the lowest wins, and of its rows one with a chapter.
     """
     primary = F.struct("primary_icd_code", F.isnull("icd_chapter").alias("unmapped"), "icd_chapter")
+    # The least of some structs takes a sort, so only the primary codes go through that aggregation.
+    firsts = diagnoses.where("primary_icd_code IS NOT NULL").groupBy("hadm_id").agg(F.min(primary).alias("first"))
     per_admission = diagnoses.groupBy("hadm_id").agg(
-        F.min(F.when(F.col("primary_icd_code").isNotNull(), primary)).alias("first"),
         # All flags cross the shuffle as the bits of one integer.
         F.expr("coalesce(bit_or(shiftleft(1, icd_chapter - 1)), 0) AS chapters"),
         F.count_distinct("icd_code").alias("codes"),
     )
-    return per_admission.selectExpr(
+    return per_admission.join(firsts, "hadm_id", "left").selectExpr(
         "hadm_id",
         "first.primary_icd_code",
         "lpad(string(first.icd_chapter), 2, '0') AS primary_diagnosis_group",

@@ -54,7 +54,7 @@ def ranking_metrics(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 def curve_points(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Every point of the ROC and precision-recall curves of the groups that have ranking metrics."""
     defined = f"events_total + others_total >= {MIN_ROWS} AND events_total > 0 AND others_total > 0"
-    points = _thresholds(scores, groups).where(defined)
+    points = _thresholds(scores.where("risk IS NOT NULL"), groups).where(defined)
     return points.selectExpr(
         *groups,
         "risk AS threshold",
@@ -107,9 +107,10 @@ def histogram(scores: DataFrame, groups: Sequence[str], bins: int = 30) -> DataF
     """Counts in ``bins`` equal parts of each group's range of risks, empty bins included.
 
     Risks are taken to six decimals and binned as integers, so a risk on an edge always goes to the bin above.
+    Null risks, which stand for a missing model, are left out.
     """
     groups = list(groups)
-    levels = checkpoint(scores.groupBy(*groups, F.expr(f"{_MILLIONTHS} AS level")).count())
+    levels = checkpoint(scores.where("risk IS NOT NULL").groupBy(*groups, F.expr(f"{_MILLIONTHS} AS level")).count())
     ranges = levels.groupBy(*groups).agg(F.min("level").alias("low"), F.expr("max(level) - min(level) AS span"))
     number = f"int(least({bins}L * (level - low) DIV greatest(span, 1) + 1, {bins})) AS bin"
     filled = levels.join(ranges, groups).selectExpr(*groups, "low", "span", number, "count")

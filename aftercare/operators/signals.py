@@ -152,6 +152,8 @@ def _usable_results(results: DataFrame) -> DataFrame:
 
 def latest_values(readings: DataFrame, signals: Sequence[str]) -> DataFrame:
     """One row per stay with the last usable value of each signal; ties go to the greatest value."""
-    usable = readings.where("value IS NOT NULL")
-    latest = "(max(struct(charttime, value)) FILTER (WHERE signal = '{0}')).value AS {0}"
-    return usable.groupBy("hadm_id").agg(*(F.expr(latest.format(signal)) for signal in signals))
+    # As for lab results, time and tie-breaker are one number. ``asinh`` keeps the order of any doubles within ±711.
+    size = "bigint(sign(value) * least(asinh(abs(value)), 711) * 1e16)"
+    recency = F.expr(f"unix_seconds(charttime) * {2**64}BD + {size}")
+    by_stay = readings.where("value IS NOT NULL").withColumn("recency", recency).groupBy("hadm_id")
+    return by_stay.agg(*_side_by_side(signals, ["latest"])).toDF("hadm_id", *signals)

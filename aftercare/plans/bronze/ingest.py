@@ -21,6 +21,8 @@ from aftercare.sources.lake import Lake
 
 PREVIEW_ROWS = 5
 
+_RAW_BYTES_PER_WRITER = 256 << 20
+
 # Records per development sample. Few bedside readings are vital signs of one stay, so that table gets more.
 SAMPLE_RECORDS = 99
 SAMPLE_RECORDS_BY_TABLE = {"chartevents": 10_000}
@@ -35,7 +37,15 @@ def ingest_table(spark: SparkSession, lake: Lake, export: Export) -> DataFrame:
     with Job(stage_name(export), spark, lake) as job:
         path = lake.raw_path(export.name)
         raw = job.read(path, lambda: read_raw(spark, path, export.multiline))
-        return job.write(Table(export.bronze_location), raw)
+        return job.write(Table(export.bronze_location), _dealt_out(raw, path) if export.multiline else raw)
+
+
+def _dealt_out(raw: DataFrame, path: str) -> DataFrame:
+    """One task parses a whole file whose fields span lines, but many can encode and write its rows."""
+    spark = raw.sparkSession
+    files = Files(spark).data_files(path)
+    writers = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // _RAW_BYTES_PER_WRITER)
+    return raw.repartition(writers) if len(files) < writers else raw
 
 
 def ingest(spark: SparkSession, lake: Lake, exports: Sequence[Export]) -> dict[str, str]:
