@@ -112,7 +112,7 @@ def _run(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> int:
-    """Merge new discharges, late results and new deaths from Bronze into the stored Gold table."""
+    """Merge new discharges, late results and new deaths from Bronze into the stored Silver and Gold tables."""
     refresh_gold(spark, lake, options.since)
     return ALL_PASSED
 
@@ -179,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", action="store_true", help="also store each result as results/<job>")
     run.epilog = _job_list()
 
-    add("refresh", _refresh).add_argument("--since", type=datetime.fromisoformat, required=True, help="a UTC time")
+    since_help = "take the rows dated from this UTC time on as new, instead of those in new files"
+    add("refresh", _refresh).add_argument("--since", type=datetime.fromisoformat, help=since_help)
 
     stream = add("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)

@@ -1,7 +1,8 @@
-"""Bringing the stored Gold table up to date without building it again."""
+"""Bringing the stored Gold table, and the stored tables it was built from, up to date without building them again."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,54 +13,100 @@ from aftercare.operators.frames import union_all
 from aftercare.plans.job import Job
 from aftercare.plans.tables import Tables
 from aftercare.sources import catalog
-from aftercare.sources.lake import Lake
+from aftercare.sources.catalog import Table
+from aftercare.sources.lake import Lake, with_integer_ids
 from aftercare.sources.parquet import finish_pending_merge, materialise, merge_rows, read_table
+from aftercare.sources.versions import Version, added_since
 
+# The tables below Gold that have one row per stay.
+_LAYERS = (catalog.SILVER_ADMISSIONS, catalog.ADMISSION_INDEX, catalog.SILVER_VITALS, catalog.SILVER_LABS)
 
-def refresh_gold(spark: SparkSession, lake: Lake, since: datetime) -> DataFrame:
-    """:func:`merge_arrivals` with the discharges, results and deaths that became known from ``since`` on."""
-    return merge_arrivals(spark, lake, refresh.arrivals_since(Tables(spark, lake).source, since))
 
+def refresh_gold(spark: SparkSession, lake: Lake, since: datetime | None = None) -> DataFrame:
+    """Revise the stored Gold table for what is new in Bronze, rewriting only the years that hold a changed stay.
 
-def merge_arrivals(spark: SparkSession, lake: Lake, arrivals: refresh.Arrivals) -> DataFrame:
-    """Revise the stored Gold table for new rows, which Bronze must already hold.
+    New is what lies in the files that have arrived since Gold was last written; a table that was loaded anew is
+    new as a whole. With ``since`` (UTC) it is instead the discharges, results and deaths dated from then on, or not
+    at all. Labels are derived again for the subjects concerned, and features only for the stays with new rows.
+    Silver and the index are revised too, if they were as current as Gold.
 
-    Labels are derived again for the subjects concerned, and features only for the stays with new rows.
     Returns all of Gold with each stay's ``change``: ``inserted``, ``relabelled`` or ``same_events``.
-    Repeating a merge, or running it again after it was stopped, is safe.
+    Repeating a refresh, or running it again after it was stopped, is safe.
     """
     with Job("gold_incremental_refresh", spark, lake) as job:
-        path = lake.path(catalog.GOLD.location)
-        finish_pending_merge(spark, path)
-        stored = job.stored(catalog.GOLD)
-        changes = materialise(refresh.changed_rows(_revised_rows(job, stored, arrivals), stored))
-        merge_rows(changes.drop("change"), path, "hadm_id", catalog.GOLD.partition_by)
+        for table in (*_LAYERS, catalog.GOLD):
+            finish_pending_merge(spark, lake.path(table.location))
+        built_from, path = job.versions_behind(catalog.GOLD), lake.path(catalog.GOLD.location)
+        if built_from is None:
+            raise ValueError(f"{path} holds no Gold table built with these settings; run gold_dataset instead")
+        arrivals = refresh.arrivals_since(job.source, since) if since else _arrivals_in_new_files(job, built_from)
+        revision = _Revision(job, arrivals)
+
+        for layer in _LAYERS:
+            versions = job.versions_behind(layer)
+            if versions is not None and versions.items() <= built_from.items():
+                revision.merge_into(layer)
+        changes = materialise(refresh.changed_rows(revision.gold_rows(), job.stored(catalog.GOLD)))
+        merge_rows(changes.drop("change"), path, "hadm_id", catalog.GOLD.partition_by, revision.gone)
+        job.note_origin(catalog.GOLD)
 
         counts = dict(changes.groupBy("change").count().collect())
         job.record.output_path, job.record.row_count = path, sum(counts.values())
-        job.report(changes=counts)
+        job.report(changes=counts, revised_stays=revision.stays.count(), removed_stays=revision.gone.count())
         merged = gold.packed(read_table(spark, path))
         return merged.join(changes.select("hadm_id", "change"), "hadm_id", "left").selectExpr(
             *merged.columns, "nvl(change, 'same_events') AS change"
         )
 
 
-def _revised_rows(tables: Tables, stored: DataFrame, arrivals: refresh.Arrivals) -> DataFrame:
-    """The current Gold rows of every subject that ``arrivals`` concern."""
-    settings = tables.settings
-    concerned = materialise(refresh.admissions_to_revise(tables.source("admissions"), arrivals))
-    stays = admissions.index_stays(concerned, tables.source("patients"), settings.cohort)
-    old_features = stored.selectExpr("hadm_id", *gold.CLINICAL_FEATURES, "true AS is_stored")
-    stays = materialise(tables.with_labels(stays, concerned).join(old_features, "hadm_id", "left"))
-
-    up_to_date = F.expr("is_stored IS NOT NULL AND NOT has_new_rows")
-    outdated = stays.where(~up_to_date).drop(*gold.CLINICAL_FEATURES)
-    windows = admissions.stay_windows(outdated)
-    codes = windows.join(tables.source("diagnoses_icd"), "icd_code", "left_semi")
-    recomputed = gold.with_features(
-        outdated,
-        tables.vitals_of(windows, settings.window_hours, windows.thin_out(tables.source("chartevents"))),
-        tables.labs_of(windows, settings.window_hours, windows.thin_out(tables.source("labevents"))),
-        diagnoses.diagnosis_features(diagnoses.clean_diagnoses(codes)),
-    )
-    return gold.as_gold(union_all([stays.where(up_to_date), recomputed]))
+def _arrivals_in_new_files(tables: Tables, built_from: Mapping[str, Version]) -> refresh.Arrivals:
+    def ids(name: str, column: str) -> DataFrame:
+        added, every = added_since(built_from[name], tables.source_files(name)), tables.source("admissions")
+        if added == []:
+            return every.select(column).limit(0)
+        if added is None or name == "d_items":
+            return every.select(column)
+        return with_integer_ids(tables.spark.read.parquet(*(file.path for file in added))).select(column)
+
+    of_subjects = ("admissions", "patients")
+    stays = union_all(ids(name, "hadm_id") for name in built_from if name not in of_subjects)
+    return refresh.Arrivals(stays, union_all(ids(name, "subject_id") for name in of_subjects))
+
+
+class _Revision:
+    """The current ``stays`` of every subject that some arrivals concern, and the stored stays that are ``gone``."""
+
+    def __init__(self, tables: Tables, arrivals: refresh.Arrivals) -> None:
+        settings, stored, raw = tables.settings, tables.stored(catalog.GOLD), tables.source("admissions")
+        concerned = materialise(refresh.admissions_to_revise(raw, arrivals))
+        stays = admissions.index_stays(concerned, tables.source("patients"), settings.cohort)
+        same_stay = ["hadm_id", "admittime", "dischtime"]
+        old_features = stored.selectExpr(*same_stay, *gold.CLINICAL_FEATURES, "true AS is_stored")
+        self.stays = materialise(tables.with_labels(stays, concerned).join(old_features, same_stay, "left"))
+        remaining = union_all([raw.join(concerned, "hadm_id", "left_anti")[["hadm_id"]], self.stays[["hadm_id"]]])
+        self.gone = materialise(stored.select("hadm_id").join(remaining, "hadm_id", "left_anti"))
+
+        up_to_date = F.expr("is_stored IS NOT NULL AND NOT has_new_rows")
+        self._tables, self._up_to_date = tables, self.stays.where(up_to_date)
+        self._outdated = self.stays.where(~up_to_date).drop(*gold.CLINICAL_FEATURES)
+        self._windows = windows = admissions.stay_windows(self._outdated)
+        readings, results = (windows.thin_out(tables.source(name)) for name in ("chartevents", "labevents"))
+        self._features = {
+            catalog.SILVER_VITALS: materialise(tables.vitals_of(windows, settings.window_hours, readings)),
+            catalog.SILVER_LABS: materialise(tables.labs_of(windows, settings.window_hours, results)),
+        }
+
+    def gold_rows(self) -> DataFrame:
+        codes = self._windows.join(self._tables.source("diagnoses_icd"), "icd_code", "left_semi")
+        coded = diagnoses.diagnosis_features(diagnoses.clean_diagnoses(codes))
+        recomputed = gold.with_features(self._outdated, *self._features.values(), coded)
+        return gold.as_gold(union_all([self._up_to_date, recomputed]))
+
+    def merge_into(self, layer: Table) -> None:
+        stored, gone = self._tables.stored(layer), self.gone
+        rows = self._features.get(layer, self.stays).select(stored.columns)
+        if layer in self._features:
+            gone = gone.union(self._outdated.select("hadm_id").join(rows, "hadm_id", "left_anti"))
+        changed = rows.subtract(stored.join(rows, "hadm_id", "left_semi").select(stored.columns))
+        merge_rows(changed, self._tables.lake.path(layer.location), "hadm_id", layer.partition_by, gone)
+        self._tables.note_origin(layer)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from types import TracebackType
 from typing import Any
@@ -104,11 +105,12 @@ class Job(Tables):
     def counted(self, metric: str, frame: DataFrame) -> DataFrame:
         return self.measured(frame, F.count("*").alias(metric))
 
-    def write(self, table: Table, frame: DataFrame) -> DataFrame:
-        """Replace ``table`` and return it as stored."""
+    def write(self, table: Table, frame: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace ``table`` and return it as stored. It is published only if the ``check`` raises nothing."""
         path = self.lake.path(table.location)
-        rows = frame.hint("rebalance", table.partition_by) if table.rebalanced else frame
-        self.record.output_path, self.record.row_count = path, write_table(rows, path, table.partition_by)
+        rows = frame.hint("rebalance", *table.partition_by) if table.rebalanced else frame
+        self.record.output_path, self.record.row_count = path, write_table(rows, path, table.partition_by, check)
+        self.note_origin(table)
         self._collect_metrics()
         return read_table(self.spark, path, frame.schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import TypeVar
@@ -15,17 +16,26 @@ from aftercare.operators.lookup import Lookup
 from aftercare.session import configure
 from aftercare.sources import catalog
 from aftercare.sources.catalog import Table
-from aftercare.sources.files import Files
+from aftercare.sources.files import DataFile, Files
 from aftercare.sources.lake import Source, open_lake
 from aftercare.sources.parquet import materialise, read_table
+from aftercare.sources.versions import Version, version_of
+
+log = logging.getLogger(__name__)
 
 Model = TypeVar("Model")
 
+_ORIGIN = "_origin.json"
+
+# The settings that decide what any model learns.
+_MODEL_SETTINGS = (*catalog.GOLD_WITH_NOTES.settings, "boosting", "cox_penalizer")
+
 
 class Tables:
     """A table that a job has written is read from storage. Any other is derived within the reader's plan.
 
-    So every job and report runs on its own from Bronze, and gets cheaper as the layers fill.
+    So every job and report runs on its own from Bronze, and gets cheaper as the layers fill. A stored table is
+    passed over once its sources or settings have changed, and a saved model once its settings have.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
@@ -35,6 +45,8 @@ class Tables:
         self.settings = self.lake.settings
         self.files = Files(spark)
         self._inputs: dict[str, DataFrame] = {}
+        self._source_files: dict[str, list[DataFile]] = {}
+        self._keeps_cohort = False
 
     @property
     def input_paths(self) -> list[str]:
@@ -47,10 +59,37 @@ class Tables:
         return self._inputs[path]
 
     def source(self, name: str) -> DataFrame:
+        # Listed first, so that a file which arrives in between is later taken for new, and not for read.
+        self.source_files(name)
         return self.read(self.lake.source_path(name), lambda: self.lake.read_source(self.spark, name))
 
+    def source_files(self, name: str) -> list[DataFile]:
+        if name not in self._source_files:
+            self._source_files[name] = self.lake.source_files(self.spark, name)
+        return self._source_files[name]
+
+    def note_origin(self, table: Table) -> None:
+        """Record that ``table`` now reflects the sources and settings of this job."""
+        if table.sources or table.settings:
+            origin = {"settings": self.settings.fingerprint(table.settings), "sources": self._versions(table)}
+            self.files.write_json(self.lake.path(f"{table.location}/{_ORIGIN}"), origin)
+
+    def versions_behind(self, table: Table) -> dict[str, Version] | None:
+        """The versions of the sources that the stored ``table`` reflects, if it was made with these settings."""
+        origin = self.files.read_json(self.lake.path(f"{table.location}/{_ORIGIN}"))
+        return origin["sources"] if origin and origin["settings"] == self.settings.fingerprint(table.settings) else None
+
+    def _versions(self, table: Table) -> dict[str, Version]:
+        return {name: version_of(self.source_files(name)) for name in table.sources}
+
     def is_stored(self, table: Table) -> bool:
-        return self.files.is_complete(self.lake.path(table.location))
+        """Whether ``table`` is stored whole, and as the present sources and settings would give it."""
+        if not self.files.is_complete(self.lake.path(table.location)):
+            return False
+        is_current = self.versions_behind(table) == self._versions(table)
+        if not is_current:
+            log.warning("%s is out of date and is derived again; write or refresh it to save that work", table.location)
+        return is_current
 
     def stored(self, table: Table) -> DataFrame:
         path = self.lake.path(table.location)
@@ -61,15 +100,26 @@ class Tables:
 
     def save_model(self, name: str, model: object) -> None:
         """Store a model with all that scoring needs. None is stored too, so that no older model lingers."""
-        self.files.write_json(self.lake.model_path(name), to_document(model))
+        document = model and to_document(model) | {"learned_with": self.settings.fingerprint(_MODEL_SETTINGS)}
+        self.files.write_json(self.lake.model_path(name), document)
 
     def load_model(self, name: str, kind: type[Model]) -> Model | None:
-        return from_document(kind, self.files.read_json(self.lake.model_path(name)))
+        """A saved model, if it was learned with these settings. New data alone never retires one."""
+        document = self.files.read_json(self.lake.model_path(name))
+        if document and document.pop("learned_with", None) != self.settings.fingerprint(_MODEL_SETTINGS):
+            log.warning("The saved model %s was learned with other settings and is not used", name)
+            return None
+        return from_document(kind, document)
+
+    def keep_cohort(self) -> None:
+        """Compute the cohort only once if it has to be derived, for a job that uses it several times."""
+        self._keeps_cohort = True
 
     @cached_property
     def derived_stays(self) -> DataFrame:
         """The cohort straight from Bronze, with the columns of both the Silver table and the index."""
-        return admissions.index_stays(self.source("admissions"), self.source("patients"), self.settings.cohort)
+        stays = admissions.index_stays(self.source("admissions"), self.source("patients"), self.settings.cohort)
+        return materialise(stays) if self._keeps_cohort else stays
 
     @cached_property
     def silver_admissions(self) -> DataFrame:
@@ -83,8 +133,11 @@ class Tables:
     def windows(self) -> Lookup:
         """Each stay's times and split, to match events with."""
         stays = admissions.at_discharge(self.silver_admissions, self.settings.cohort)
-        sized_by = self.stored_or(catalog.SILVER_ADMISSIONS, lambda: self.source("admissions"))
-        return admissions.stay_windows(stays, sized_by)
+        return admissions.stay_windows(stays, self._to_count(catalog.SILVER_ADMISSIONS))
+
+    def _to_count(self, stays: Table) -> DataFrame:
+        """A table that is cheap to scan and has all of the ``stays``."""
+        return self.stored_or(stays, lambda: self.derived_stays if self._keeps_cohort else self.source("admissions"))
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -94,6 +147,9 @@ class Tables:
     @cached_property
     def labelled_stays(self) -> DataFrame:
         """:attr:`stays` with both outcomes."""
+        if self.settings.readmission_rule == "next_stay":
+            sized_by = self._to_count(catalog.ADMISSION_INDEX)
+            return self.with_context(labels.with_mortality(labels.with_readmission(self.index, sized_by)))
         return self.with_context(self.with_labels(self.index, self.source("admissions")))
 
     def with_context(self, stays: DataFrame) -> DataFrame:
@@ -170,8 +226,14 @@ class Tables:
         return gold.with_features(self.labelled_stays, vitals, labs, diagnoses.diagnosis_features(self.diagnoses))
 
     def derive_gold(self, further: Sequence[str] = ()) -> DataFrame:
+        self.keep_cohort()
         return gold.as_gold(self.stays_with_features(self.vitals, self.labs), further)
 
+    def derive_whole_stay_gold(self) -> DataFrame:
+        self.keep_cohort()
+        vitals, labs = self.vitals_of(self.windows, hours=None), self.labs_of(self.windows, hours=None)
+        return gold.as_gold(self.stays_with_features(vitals, labs))
+
     @cached_property
     def gold_for_one_pass(self) -> DataFrame:
         """Gold as stored, or else derived within the reader's plan."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, field, fields, is_dataclass, replace
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
 Limits = Mapping[str, Sequence[float]]
@@ -127,6 +128,11 @@ class Settings:
         """The defaults with ``overrides`` applied, such as ``{"cohort": {"min_age": 21}}``."""
         return _override(cls(), overrides)
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """The named settings as text, to tell later whether a table or a model was made with the same."""
+        values = asdict(self)
+        return json.dumps({name: values[name] for name in names}, sort_keys=True)
+
 
 def _override(section: Any, overrides: Mapping[str, Any]) -> Any:
     unknown = sorted(set(overrides) - {known.name for known in fields(section)})

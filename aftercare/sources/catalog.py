@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
+from operator import attrgetter
 
 HOSPITAL = "mimic_iv"
 ICU_NETWORK = "eicu"
@@ -68,11 +70,21 @@ class Table:
 
     One with many partitions is ``rebalanced`` first: a small partition then gets one file instead of one per
     task, and a large one is still written by many tasks. For a few partitions that isn't worth the shuffle.
+
+    A table that other jobs read names the ``sources`` and ``settings`` that it depends on. Once any of them has
+    changed, what is stored is no longer used.
     """
 
     location: str
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     rebalanced: bool = False
+    sources: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
+
+    def built_on(self, *tables: Table) -> Table:
+        """This table, depending also on all that ``tables`` depend on."""
+        sources, settings = ({*chain(*map(attrgetter(kind), (self, *tables)))} for kind in ("sources", "settings"))
+        return replace(self, sources=tuple(sorted(sources)), settings=tuple(sorted(settings)))
 
 
 # Scoring requests are exported as JSON lines instead of CSV.
@@ -82,20 +94,33 @@ BRONZE_REQUESTS = Table("bronze/scoring/score_requests")
 
 TYPED_CHARTEVENTS = Table("typed/mimic_iv/chartevents")
 
-SILVER_ADMISSIONS = Table("silver/admissions", partition_by="admityear", rebalanced=True)
-SILVER_VITALS = Table("silver/chartevents_agg", partition_by="admityear", rebalanced=True)
-SILVER_LABS = Table("silver/labs_agg")
-SILVER_DIAGNOSES = Table("silver/diagnoses")
-SILVER_EICU = Table("silver/eicu_harmonized", partition_by="hospitalid", rebalanced=True)
-SILVER_NOTES = Table("silver/notes_clean")
-WORD_VECTORS = Table("silver/word_vectors")
+SILVER_ADMISSIONS = Table(
+    "silver/admissions", ("admityear",), rebalanced=True, sources=("admissions", "patients"), settings=("cohort",)
+)
+SILVER_VITALS = Table(
+    "silver/chartevents_agg",
+    ("admityear",),
+    rebalanced=True,
+    sources=("chartevents", "d_items"),
+    settings=("window_hours", "item_signals", "vital_limits"),
+).built_on(SILVER_ADMISSIONS)
+SILVER_LABS = Table(
+    "silver/labs_agg", sources=("labevents", "d_items"), settings=("window_hours", "item_signals")
+).built_on(SILVER_ADMISSIONS)
+SILVER_DIAGNOSES = Table("silver/diagnoses", sources=("diagnoses_icd",))
+SILVER_EICU = Table("silver/eicu_harmonized", ("hospitalid",), rebalanced=True)
+SILVER_NOTES = Table("silver/notes_clean", sources=("discharge_notes",), settings=("notes",))
+WORD_VECTORS = Table("silver/word_vectors", settings=("notes", "seed"))
 NOTE_EMBEDDINGS = Table("silver/note_embeddings")
 
-ADMISSION_INDEX = Table("gold/admission_index")
-GOLD = Table("gold/analytical_dataset", partition_by="split")
-GOLD_WHOLE_STAY = Table("gold/analytical_dataset_whole_stay", partition_by="split")
-GOLD_WITH_NOTES = Table("gold/analytical_dataset_with_notes", partition_by="split")
-GOLD_WITH_EXTERNAL = Table("gold/analytical_dataset_with_external", partition_by="split")
+ADMISSION_INDEX = Table("gold/admission_index").built_on(SILVER_ADMISSIONS)
+# Each split is divided by year, so that a refresh can rewrite just the years that it changes.
+GOLD = Table("gold/analytical_dataset", ("split", "admityear"), settings=("readmission_rule",)).built_on(
+    SILVER_VITALS, SILVER_LABS, SILVER_DIAGNOSES
+)
+GOLD_WHOLE_STAY = Table("gold/analytical_dataset_whole_stay", ("split",)).built_on(GOLD)
+GOLD_WITH_NOTES = Table("gold/analytical_dataset_with_notes", ("split",)).built_on(GOLD, SILVER_NOTES, WORD_VECTORS)
+GOLD_WITH_EXTERNAL = Table("gold/analytical_dataset_with_external", ("split",))
 
 TRAIN_MEDIANS = Table("models/train_medians")
 TRAIN_WORD_VECTORS = Table("models/train_word_vectors")

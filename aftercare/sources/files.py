@@ -15,6 +15,7 @@ SUCCESS_MARKER = "_SUCCESS"
 class DataFile(NamedTuple):
     path: str
     size: int
+    modified: int
 
 
 class Files:
@@ -41,7 +42,7 @@ class Files:
         """The file at ``path``, or the files that Spark would read in that folder, in name order."""
         system, location = self._resolve(path)
         found = (
-            DataFile(status.getPath().toString(), status.getLen())
+            DataFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
             for status in system.listStatus(location)
             if status.isFile()
         )

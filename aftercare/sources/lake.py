@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from aftercare.functions.parsing import as_id
 from aftercare.session import scratch_path
 from aftercare.settings import Settings
 from aftercare.sources.catalog import BRONZE_REQUESTS, EXPORTS, SCORE_REQUESTS
+from aftercare.sources.files import DataFile, Files
 
 # Columns that hold 64-bit ids, in whichever source table they occur.
 ID_COLUMNS = frozenset(
@@ -54,9 +56,27 @@ class Lake:
             return self.bronze_path(table)
         return f"{self.extract_path.rstrip('/')}/{table}.parquet"
 
+    def streamed_path(self, table: str) -> str:
+        """Where a stream appends to a source table. A file sink owns its folder, so it can't share the batch load's."""
+        return self.path(f"bronze/live/{table}")
+
     def read_source(self, spark: SparkSession, table: str) -> DataFrame:
-        """A source table with its ids as integers and every other column as stored."""
-        return with_integer_ids(spark.read.parquet(self.source_path(table)))
+        """A source table's loaded and streamed rows, with its ids as integers and every other column as stored."""
+        loaded, streamed = with_integer_ids(spark.read.parquet(self.source_path(table))), self._streamed(spark, table)
+        return loaded if streamed is None else loaded.unionByName(with_integer_ids(streamed), allowMissingColumns=True)
+
+    def source_files(self, spark: SparkSession, table: str) -> list[DataFile]:
+        """The files behind :meth:`read_source`; none if the table is absent."""
+        files, path, streamed = Files(spark), self.source_path(table), self._streamed(spark, table)
+        found = files.data_files(path) if files.exists(path) else []
+        if streamed is not None:
+            committed = set(map(basename, streamed.inputFiles()))
+            found += [file for file in files.data_files(self.streamed_path(table)) if basename(file.path) in committed]
+        return found
+
+    def _streamed(self, spark: SparkSession, table: str) -> DataFrame | None:
+        path = self.streamed_path(table)
+        return spark.read.parquet(path) if Files(spark).glob(f"{path}/_spark_metadata/[0-9]*") else None
 
 
 Source = Lake | str

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftercare.functions.sql import quoted
 from aftercare.session import in_parallel, scratch_path
-from aftercare.sources.files import Files
+from aftercare.sources.files import SUCCESS_MARKER, Files
 
 _SCHEMA = "_schema.json"
 _JOURNAL = "_pending_merge.json"
+_REJECTION = "_rejected.json"
 
 
-def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> int:
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
+) -> int:
     """Replace the table at ``path`` and return the number of rows written.
 
-    A partitioned table also gets a note of its schema, since folder names don't tell the partition column's
-    type and an empty one has no files at all.
+    A partitioned table also gets a note of its schema, since folder names don't tell the partition columns'
+    types and an empty one has no files at all. With a ``check``, the table is marked complete only once that has
+    passed on the stored rows, and one that fails can't be read.
     """
-    written = Observation()
+    written, files = Observation(), Files(frame.sparkSession)
     writer = frame.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "STATIC")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", check is None)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
     if partition_by:
-        Files(frame.sparkSession).write_json(f"{path}/{_SCHEMA}", frame.schema.jsonValue())
+        files.write_json(f"{path}/{_SCHEMA}", frame.schema.jsonValue())
+    if check is not None:
+        try:
+            check(read_table(frame.sparkSession, path, frame.schema))
+        except ValueError as error:
+            files.write_json(f"{path}/{_REJECTION}", str(error))
+            raise
+        files.write_text(f"{path}/{SUCCESS_MARKER}", "")
     return written.get["rows"]
 
 
@@ -34,6 +50,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         files = Files(spark)
         if files.read_json(f"{path}/{_JOURNAL}") is not None:
             raise RuntimeError(f"A merge into {path} was stopped midway; run it again before reading the table")
+        if (reason := files.read_json(f"{path}/{_REJECTION}")) is not None:
+            raise RuntimeError(f"{path} failed its check: {reason}")
         noted = files.read_json(f"{path}/{_SCHEMA}")
         if noted is None:
             return spark.read.parquet(path)
@@ -52,8 +70,10 @@ def materialise(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def merge_rows(rows: DataFrame, path: str, key: str, partition_by: str) -> None:
-    """Upsert ``rows`` by ``key``, rewriting only the partitions that they enter or leave.
+def merge_rows(
+    rows: DataFrame, path: str, key: str, partition_by: Sequence[str], removed: DataFrame | None = None
+) -> None:
+    """Upsert ``rows`` by ``key`` and drop the ``removed`` keys, rewriting only the partitions that this changes.
 
     The new partitions are staged in the shared folder and noted in a journal before the table is touched,
     so :func:`finish_pending_merge` can complete a merge that was stopped at any point.
@@ -61,15 +81,15 @@ def merge_rows(rows: DataFrame, path: str, key: str, partition_by: str) -> None:
     spark = rows.sparkSession
     finish_pending_merge(spark, path)
     stored = read_table(spark, path)
-    replaced = stored.join(rows, key, "left_semi")
-    touched = rows.select(partition_by).union(replaced.select(partition_by)).distinct()
-    partitions = [row[partition_by] for row in touched.collect()]
+    keys = rows.select(key) if removed is None else rows.select(key).union(removed.select(key))
+    touched = rows.unionByName(stored.join(keys, key, "left_semi")).select(*partition_by).distinct()
+    partitions = [dict(zip(partition_by, row, strict=True)) for row in touched.collect()]
     if not partitions:
         return
-    kept = stored.where(F.col(partition_by).isin(partitions)).join(rows, key, "left_anti")
+    kept = stored.where(reduce(or_, map(_in_partition, partitions))).join(keys, key, "left_anti")
     staging = scratch_path(spark, "merge")
     write_table(rows.unionByName(kept), staging, partition_by)
-    journal = {"staging": staging, "partition_by": partition_by, "partitions": partitions}
+    journal = {"staging": staging, "partitions": partitions}
     Files(spark).write_json(f"{path}/{_JOURNAL}", journal)
     finish_pending_merge(spark, path)
 
@@ -80,10 +100,15 @@ def finish_pending_merge(spark: SparkSession, path: str) -> None:
     journal = files.read_json(f"{path}/{_JOURNAL}")
     if journal is None:
         return
-    column, staged = journal["partition_by"], read_table(spark, journal["staging"])
+    staged = read_table(spark, journal["staging"])
 
-    def publish(value: str) -> None:
-        write_table(staged.where(F.col(column) == value).drop(column), f"{path}/{column}={value}")
+    def publish(partition: Mapping[str, object]) -> None:
+        folder = "/".join([path, *(f"{column}={value}" for column, value in partition.items())])
+        write_table(staged.where(_in_partition(partition)).drop(*partition), folder)
 
     in_parallel(spark, publish, journal["partitions"])
     files.write_json(f"{path}/{_JOURNAL}", None)
+
+
+def _in_partition(partition: Mapping[str, object]) -> Column:
+    return reduce(and_, (F.col(column) == value for column, value in partition.items()), F.lit(True))

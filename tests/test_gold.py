@@ -59,16 +59,16 @@ def test_a_refresh_revises_earlier_stays_and_leaves_other_splits_alone(spark, tm
 
 def test_a_merge_that_is_stopped_midway_is_completed_later(spark, tmp_path, monkeypatch):
     path, schema = str(tmp_path / "table"), "id int, part string, value int"
-    parquet.write_table(local_frame(spark, [(1, "a", 0), (2, "a", 0), (3, "b", 0)], schema), path, "part")
+    parquet.write_table(local_frame(spark, [(1, "a", 0), (2, "a", 0), (3, "b", 0)], schema), path, ["part"])
     write_table = parquet.write_table
 
-    def lose_partition(frame, target, partition_by=None):
+    def lose_partition(frame, target, partition_by=()):
         lost = frame.withColumn("value", frame.id / 0) if target.endswith("part=a") else frame
         return write_table(lost, target, partition_by)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         patch.setattr(parquet, "write_table", lose_partition)
-        parquet.merge_rows(local_frame(spark, [(3, "a", 1), (4, "c", 1)], schema), path, "id", "part")
+        parquet.merge_rows(local_frame(spark, [(3, "a", 1), (4, "c", 1)], schema), path, "id", ["part"])
     with pytest.raises(RuntimeError, match="stopped midway"):
         parquet.read_table(spark, path)
     parquet.finish_pending_merge(spark, path)
@@ -76,10 +76,10 @@ def test_a_merge_that_is_stopped_midway_is_completed_later(spark, tmp_path, monk
 
 
 def test_a_split_that_fails_to_export_does_not_stop_the_others(spark, tmp_path, monkeypatch):
-    def refuse_val(frame, path, partition_by):
+    def refuse_val(frame, path, *layout):
         if path.endswith("exports/val"):
             raise OSError("No space left")
-        return parquet.write_table(frame, path, partition_by)
+        return parquet.write_table(frame, path, *layout)
 
     monkeypatch.setattr(job, "write_table", refuse_val)
     lake = lake_with(tmp_path, **EARLIER)
