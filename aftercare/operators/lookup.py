@@ -80,6 +80,11 @@ class Lookup:
         return (self.table if self.sized_by is None else self.sized_by).count()
 
 
+def rows_for(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table``, one per ``key``, that a batch has ``keys`` for. A few keys spare it any shuffle."""
+    return Lookup(keys.select(key).distinct(), key).join(table, key, "left_semi")
+
+
 def _frequent_keys(keys: DataFrame, total: int, all_pieces: int) -> list[Row]:
     """The keys that fill more than one of ``all_pieces`` equal parts of ``total`` rows, and how many they fill."""
     if total == 0:

@@ -124,6 +124,18 @@ def summarise_vitals(readings: DataFrame) -> DataFrame:
     return by_stay.agg(F.year(F.min("admittime")).alias("admityear"), *_side_by_side(VITAL_SIGNS, VITAL_STATISTICS))
 
 
+def combine_vitals(summaries: DataFrame) -> DataFrame:
+    """One row per stay from several rows of :func:`summarise_vitals` over different readings."""
+    combined = {
+        "mean": "try_divide(sum({0}_mean * {0}_count), sum({0}_count))",
+        "min": "min({0}_min)",
+        "max": "max({0}_max)",
+        "count": "sum({0}_count)",
+    }
+    columns = (f"{combined[name].format(sign)} AS {sign}_{name}" for sign in VITAL_SIGNS for name in VITAL_STATISTICS)
+    return summaries.groupBy("hadm_id").agg(F.min("admityear").alias("admityear"), *map(F.expr, columns))
+
+
 def summarise_labs(results: DataFrame) -> DataFrame:
     """One row per stay with a usable result: mean, min, max, latest and count of each lab."""
     return _usable_results(results).groupBy("hadm_id").agg(*_side_by_side(LABS, LAB_STATISTICS))

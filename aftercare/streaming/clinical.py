@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercare.operators import admissions, labels, signals
+from aftercare.operators.frames import union_all
+from aftercare.operators.lookup import Lookup, rows_for
 from aftercare.plans.tables import Tables
 from aftercare.session import cached
 from aftercare.sources.csv import CHARTEVENTS_TYPES, text_schema
 from aftercare.sources.lake import Lake, with_integer_ids
+from aftercare.sources.versions import version_of
 from aftercare.streaming.feeds import Feed
 from aftercare.streaming.live_table import LiveTable
 
 
 def live_bronze_path(lake: Lake) -> str:
-    """Where streamed readings go. A file sink owns its folder, so it can't share that of the batch load."""
-    return lake.path("bronze/live/chartevents")
+    """Where streamed readings go. Batch jobs read them together with the loaded ones."""
+    return lake.streamed_path("chartevents")
 
 
 def live_vitals(spark: SparkSession, lake: Lake) -> LiveTable:
     return LiveTable(spark, lake.path("live/vitals_24h"), ["hadm_id"])
 
 
+def waiting_readings(spark: SparkSession, lake: Lake) -> LiveTable:
+    """The vital signs that can't be counted yet, because their stay is open or unknown."""
+    return LiveTable(spark, lake.path("live/waiting_readings"))
+
+
 def live_labs(spark: SparkSession, lake: Lake) -> LiveTable:
     return LiveTable(spark, lake.path("live/latest_labs"), ["hadm_id", "lab"])
 
@@ -41,14 +50,48 @@ def start_bronze_ingest(spark: SparkSession, lake: Lake, feed: Feed) -> Streamin
 def start_vitals(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep the first-day vital signs of the lake's stays current as bedside readings arrive.
 
-    The stays are those that the lake holds when the job starts. Readings of any other stay are passed over.
+    A reading of a stay that is still open, or not loaded yet, waits. It is counted by the first batch or restart
+    after the finished stay has reached the lake.
     """
-    tables, events = Tables(spark, lake), feed.read(spark)
-    readings = tables.vital_readings(with_integer_ids(events))
-    recent = with_integer_ids(feed.recent(spark, events.schema))
-    timely = signals.within_stays(readings, tables.windows, lake.settings.window_hours, recent)
-    writer = signals.summarise_vitals(timely).writeStream.outputMode("update")
-    return feed.start(lake, "vitals_24h", writer.foreachBatch(live_vitals(spark, lake).write))
+    waiting, stays_note = waiting_readings(spark, lake), lake.path("live/vitals_24h/_stays.json")
+
+    def versions_of_stays(tables: Tables) -> list:
+        return [version_of(tables.source_files(name)) for name in ("admissions", "patients")]
+
+    def advance(tables: Tables, events: DataFrame | None, step: int) -> None:
+        _count_readings(tables, events, step)
+        tables.files.write_json(stays_note, versions_of_stays(tables))
+
+    def count_batch(events: DataFrame, batch_id: int) -> None:
+        if 2 * batch_id > waiting.last_batch():
+            advance(Tables(spark, lake), events, 2 * batch_id)
+
+    # Batches take the even steps, which leaves an odd one after each for a restart that finds new stays.
+    at_start, last_step = Tables(spark, lake), waiting.last_batch()
+    if last_step >= 0 and at_start.files.read_json(stays_note) != versions_of_stays(at_start):
+        advance(at_start, None, last_step | 1)
+    return feed.start(lake, "vitals_24h", with_integer_ids(feed.read(spark)).writeStream.foreachBatch(count_batch))
+
+
+def _count_readings(tables: Tables, events: DataFrame | None, step: int) -> None:
+    """Add new and waiting readings to their stays' statistics. Writing those that still wait completes the step."""
+    table, waiting = live_vitals(tables.spark, tables.lake), waiting_readings(tables.spark, tables.lake)
+    new = None if events is None else tables.vital_readings(events).select(signals.READING_COLUMNS).dropna()
+    in_window = signals.in_window(tables.settings.window_hours)
+    with (
+        cached(union_all(part for part in (new, waiting.read_before(step)) if part is not None)) as readings,
+        cached(rows_for(readings, tables.source("admissions"), "hadm_id")) as raw,
+    ):
+        stays = admissions.with_patients(raw, rows_for(raw, tables.source("patients"), "subject_id"))
+        stays = stays.select("hadm_id", "admittime", "dischtime", "age", "duration_days")
+        placed = Lookup(stays, "hadm_id", sized_by=raw).join(readings, "charttime", "left")
+        counted = placed.where(admissions.in_cohort(tables.settings.cohort) & in_window)
+        with cached(signals.summarise_vitals(counted)) as added:
+            before = table.read_before(step)
+            parts = [added] if before is None else [added, rows_for(added, before, "hadm_id")]
+            table.write(signals.combine_vitals(union_all(parts)), step)
+        undecided = placed.where("dischtime IS NULL").withColumn("dischtime", F.col("charttime"))
+        waiting.replace(undecided.where(F.isnull("admittime") | in_window).select(signals.READING_COLUMNS), step)
 
 
 def start_latest_labs(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
@@ -64,10 +107,11 @@ def start_readmission_labels(spark: SparkSession, lake: Lake, feed: Feed) -> Str
     The label table is the only state. Each batch labels its subjects' stays again, and writes the new stays
     and the earlier ones whose next admission has changed.
     """
-    tables, table = Tables(spark, lake), live_labels(spark, lake)
+    table = live_labels(spark, lake)
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
-        stays = admissions.index_stays(batch, tables.source("patients"), lake.settings.cohort)
+        patients = rows_for(batch, lake.read_source(spark, "patients"), "subject_id")
+        stays = admissions.index_stays(batch, patients, lake.settings.cohort)
         with (
             cached(stays.select(labels.TIMELINE_COLUMNS).dropDuplicates(["hadm_id"])) as arrived,
             cached(labels.stays_to_relabel(arrived, table.read_before(batch_id))) as concerned,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,11 +35,6 @@ class Feed:
             self.path, self.file_format, schema, maxBytesPerTrigger=self.max_bytes_per_batch, **self._options
         )
 
-    def recent(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of the last day's files as a table, which tell what keys are busy."""
-        since = f"{datetime.now(UTC) - timedelta(days=1):%Y-%m-%dT%H:%M:%S}"
-        return spark.read.load(self.path, self.file_format, schema, modifiedAfter=since, **self._options)
-
     def start(self, lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer``, or resume it from where the job of that ``name`` stopped in this lake."""
         writer = writer.option("checkpointLocation", lake.path(f"live/_progress/{name}"))

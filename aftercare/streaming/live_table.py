@@ -1,4 +1,4 @@
-"""Parquet tables that a stream upserts into or appends to, one folder per batch."""
+"""Parquet tables that a stream upserts into, in a bounded number of folders."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aftercare.sources.files import SUCCESS_MARKER, Files
+from aftercare.sources.files import Files
 from aftercare.sources.parquet import write_table
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
@@ -16,12 +16,12 @@ _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table whose rows are replaced by ``keys``; without keys they are only appended.
+    """A table whose rows are replaced by ``keys``.
 
-    A batch writes just its own rows, to a folder named after it. That makes a write as cheap as the batch is
-    small, lets a replayed batch replace itself, and hides a write that was cut short. Readers take each
-    key's row from the latest batch. Every ``snapshot_every`` batches an upserted table is also written whole,
-    so they never merge more than that many. Folders before the latest snapshot are no longer read.
+    A batch writes just its own rows, to a folder that is then marked with its number. That makes a write as cheap
+    as the batch is small, lets a replayed batch replace itself, and hides a write that was cut short. Readers take
+    each key's row from the latest batch. Every ``snapshot_every`` batches the table is also written whole, so they
+    never merge more than that many. Folders that two snapshots have superseded are used again.
     """
 
     spark: SparkSession
@@ -31,9 +31,18 @@ class LiveTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key. Fits ``foreachBatch``."""
-        write_table(rows, self._folder(_CHANGES, batch_id))
-        if self.keys and (batch_id + 1) % self.snapshot_every == 0 and batch_id not in self._batches(_SNAPSHOTS):
-            write_table(self.read(), self._folder(_SNAPSHOTS, batch_id))
+        self._store(rows, _CHANGES, batch_id, n_slots=2 * self.snapshot_every + 2)
+        snapshots = self._slots(_SNAPSHOTS)
+        if batch_id in snapshots or batch_id - max(snapshots, default=-1) >= self.snapshot_every:
+            self.replace(self._merged(batch_id, batch_id + 1), batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the whole table as it is after a batch."""
+        self._store(rows, _SNAPSHOTS, batch_id, n_slots=3)
+
+    def last_batch(self) -> int:
+        """The number of the last complete batch, or -1."""
+        return max([-1, *self._slots(_CHANGES), *self._slots(_SNAPSHOTS)])
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
@@ -44,23 +53,32 @@ class LiveTable:
 
     def read_before(self, batch_id: float) -> DataFrame | None:
         """The table as it was before a batch, even if that batch has been tried already. None at the start."""
-        snapshot = max((batch for batch in self._batches(_SNAPSHOTS) if batch < batch_id), default=-1)
-        base = self.spark.read.parquet(self._folder(_SNAPSHOTS, snapshot)) if snapshot >= 0 else None
-        folders = [self._folder(_CHANGES, batch) for batch in self._batches(_CHANGES) if snapshot < batch < batch_id]
-        if not folders:
+        return self._merged(batch_id, batch_id)
+
+    def _merged(self, snapshot_before: float, changes_before: float) -> DataFrame | None:
+        snapshots, reader = self._slots(_SNAPSHOTS), self.spark.read
+        snapshot = max((batch for batch in snapshots if batch < snapshot_before), default=-1)
+        base = reader.parquet(self._folder(_SNAPSHOTS, snapshots[snapshot])) if snapshot >= 0 else None
+        slots = [slot for batch, slot in sorted(self._slots(_CHANGES).items()) if snapshot < batch < changes_before]
+        if not slots:
             return base
-        changes = self.spark.read.option("basePath", f"{self.path}/{_CHANGES}").parquet(*folders)
-        if not self.keys:
-            return changes.drop("batch")
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        latest = changes.withColumn("batch", F.row_number().over(newest_first)).where("batch = 1").drop("batch")
-        if base is None:
-            return latest
-        return latest.unionByName(base.join(changes, list(self.keys), "left_anti"))
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}/batch={batch_id}"
-
-    def _batches(self, kind: str) -> list[int]:
-        markers = Files(self.spark).glob(f"{self.path}/{kind}/batch=*/{SUCCESS_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        folders = (self._folder(_CHANGES, slot) for slot in slots)
+        changes = reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*folders)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.array_position(F.lit(slots), F.col("slot")).desc())
+        latest = changes.withColumn("slot", F.row_number().over(newest_first)).where("slot = 1").drop("slot")
+        return latest if base is None else latest.unionByName(base.join(changes, list(self.keys), "left_anti"))
+
+    def _store(self, rows: DataFrame, kind: str, batch_id: int, n_slots: int) -> None:
+        taken = self._slots(kind)
+        batch_in = {slot: batch for batch, slot in taken.items()}
+        folder = self._folder(kind, taken.get(batch_id, min(range(n_slots), key=lambda slot: batch_in.get(slot, -1))))
+        write_table(rows, folder)
+        Files(self.spark).write_text(f"{folder}/_batch_{batch_id}", "")
+
+    def _folder(self, kind: str, slot: int | str) -> str:
+        return f"{self.path}/{kind}/slot={slot}"
+
+    def _slots(self, kind: str) -> dict[int, int]:
+        """The slot of each complete batch."""
+        markers = (marker.split("/")[-2:] for marker in Files(self.spark).glob(f"{self._folder(kind, '*')}/_batch_*"))
+        return {int(batch.removeprefix("_batch_")): int(slot.removeprefix("slot=")) for slot, batch in markers}

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercare.operators import dashboard, requests
+from aftercare.operators.frames import union_all
 from aftercare.plans.scoring.scorer import Scorer
 from aftercare.plans.tables import Tables
-from aftercare.session import cached
 from aftercare.sources.lake import Lake
 from aftercare.streaming.feeds import Feed
 from aftercare.streaming.live_table import LiveTable
 
+# One row per request: its answer, or its body and the reason for having none.
+_OUTCOMES = "live/request_outcomes"
 
-def live_responses(spark: SparkSession, lake: Lake) -> LiveTable:
-    return LiveTable(spark, lake.path("live/responses"))
 
+def live_responses(spark: SparkSession, lake: Lake) -> DataFrame:
+    return spark.read.parquet(lake.path(_OUTCOMES)).where("reason IS NULL").drop("requested_at", "body", "reason")
 
-def live_quarantine(spark: SparkSession, lake: Lake) -> LiveTable:
-    return LiveTable(spark, lake.path("live/quarantine"))
+
+def live_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
+    rejected = spark.read.parquet(lake.path(_OUTCOMES)).where("reason IS NOT NULL")
+    return rejected.select("request_id", "requested_at", "task", "body", "reason")
 
 
 def live_daily_counts(spark: SparkSession, lake: Lake) -> LiveTable:
@@ -29,14 +33,9 @@ def live_daily_counts(spark: SparkSession, lake: Lake) -> LiveTable:
 def start_scoring(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Answer each request once as it arrives, and quarantine each one that can't be scored."""
     scorer = Scorer(Tables(spark, lake))
-
-    def answer(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            live_quarantine(spark, lake).write(requests.rejected(parsed), batch_id)
-            live_responses(spark, lake).write(scorer.responses(parsed), batch_id)
-
-    stream = requests.parse_requests(feed.read(spark, requests.REQUEST_SCHEMA))
-    return feed.start(lake, "score_requests", stream.writeStream.foreachBatch(answer))
+    parsed = requests.parse_requests(feed.read(spark, requests.REQUEST_SCHEMA))
+    writer = union_all([scorer.responses(parsed), requests.rejected(parsed)]).writeStream.format("parquet")
+    return feed.start(lake, "score_requests", writer.options(path=lake.path(_OUTCOMES), compression="snappy"))
 
 
 def start_daily_counts(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from aftercare.operators import signals
 from aftercare.operators.labels import READMISSION_COLUMNS
+from aftercare.plans.silver.jobs import silver_vitals_24h
 from aftercare.plans.statements import Statements
 from aftercare.plans.tables import Tables
 from aftercare.session import local_frame
 from aftercare.streaming import clinical, requests
 from aftercare.streaming.feeds import Feed
 from aftercare.streaming.live_table import LiveTable
-from tests.builders import COLUMNS, lake_with, odd_tables, source_table
+from tests.builders import COLUMNS, HR, admission, lake_with, odd_tables, patient, reading, source_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 TABLES = odd_tables()
@@ -58,11 +59,13 @@ def stated(lake, name):
     return run_sql(Statements().sql(name), lake.extract_path)
 
 
-def test_bronze_gets_every_row_once(spark, lake):
-    deliver(spark, lake, "chartevents", clinical.start_bronze_ingest, "csv")
+def test_bronze_gets_every_row_once_and_passes_it_on_to_silver(spark, lake):
     source = lake.read_source(spark, "chartevents")
+    counts_before = rows_of(silver_vitals_24h(spark, lake), "hadm_id", "2 * hr_count")
+    deliver(spark, lake, "chartevents", clinical.start_bronze_ingest, "csv")
     as_text = source.select(*(F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in source.columns))
     assert_same_rows(spark.read.parquet(clinical.live_bronze_path(lake)), as_text)
+    assert rows_of(Tables(spark, lake).vitals, "hadm_id", "hr_count") == counts_before
 
 
 def test_vitals_end_as_the_batch_job_has_them(spark, lake, many_tasks):
@@ -70,6 +73,26 @@ def test_vitals_end_as_the_batch_job_has_them(spark, lake, many_tasks):
     assert_same_rows(clinical.live_vitals(spark, lake).read(), stated(lake, "silver_vitals_24h"))
 
 
+def test_readings_wait_for_their_stay_to_finish(spark, tmp_path):
+    lake = lake_with(tmp_path, patients=[patient(1)], admissions=[admission(1, 1, "2150-01-01", None)])
+    (landing := tmp_path / "landing").mkdir()
+
+    def run():
+        clinical.start_vitals(spark, lake, Feed(str(landing))).awaitTermination()
+        return rows_of(clinical.live_vitals(spark, lake).read(), "hadm_id", "hr_mean", "hr_count")
+
+    early = [reading(1, HR, "2150-01-01", "60"), reading(1, HR, "2150-01-03", "99"), reading(2, HR, "2150-02-01", "70")]
+    land(landing / "0.parquet", "chartevents", early)
+    assert run() == []
+    assert rows_of(clinical.waiting_readings(spark, lake).read(), "value") == [(60,), (70,)]
+
+    finished = [admission(1, 1, "2150-01-01", "2150-01-05"), admission(2, 1, "2150-02-01", "2150-02-05")]
+    land(Path(lake.source_path("admissions")), "admissions", finished)
+    assert run() == [(1, 60, 1), (2, 70, 1)]
+    land(landing / "1.parquet", "chartevents", [reading(1, HR, "2150-01-01", "80")])
+    assert run() == [(1, 70, 2), (2, 70, 1)]
+
+
 def test_a_late_older_lab_result_is_counted_but_not_shown(spark, lake):
     deliver(spark, lake, "labevents", clinical.start_latest_labs)
     assert_same_rows(clinical.live_labs(spark, lake).read(), signals.latest_labs(Tables(spark, lake).lab_results()))
@@ -83,9 +106,9 @@ def test_late_stays_revise_earlier_labels(spark, lake):
 
 def test_each_request_is_answered_or_quarantined_once(spark, lake):
     deliver(spark, lake, "score_requests", requests.start_scoring)
-    assert_same_rows(requests.live_responses(spark, lake).read(), stated(lake, "score_requests_batch"))
+    assert_same_rows(requests.live_responses(spark, lake), stated(lake, "score_requests_batch"))
     rejected = stated(lake, "score_requests_parse").to_pandas().query("status != 'ok'")
-    quarantined = rows_of(requests.live_quarantine(spark, lake).read(), "request_id", "reason")
+    quarantined = rows_of(requests.live_quarantine(spark, lake), "request_id", "reason")
     assert quarantined == sorted(zip(rejected.request_id, rejected.status, strict=True))
 
 
@@ -107,6 +130,14 @@ def test_a_live_table_across_snapshots_replays_and_unfinished_writes(spark, tmp_
         table.write(local_frame(spark, rows.items(), "id int, value int"), batch)
         before, state = state, state | rows
         assert dict(rows_of(table.read())) == state
-    (tmp_path / "changes/batch=4/_SUCCESS").unlink()
+    (tmp_path / "changes/slot=4/_batch_4").unlink()
     assert dict(rows_of(table.read())) == before
     assert dict(rows_of(table.read_before(1))) == {0: 0, 1: 0}
+
+
+def test_a_live_table_reuses_its_folders(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), ["id"], snapshot_every=2)
+    for batch in range(9):
+        table.write(local_frame(spark, [(batch % 4, batch)], "id int, value int"), batch)
+    assert dict(rows_of(table.read())) == {0: 8, 1: 5, 2: 6, 3: 7}
+    assert len(list(tmp_path.glob("*/*"))) == 6 + 3
