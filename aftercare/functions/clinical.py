@@ -46,6 +46,6 @@ def label_or_unknown(name: str) -> Column:
 
 
 def risk_level(risk: Column, cuts: RiskCuts, names: tuple[str, str, str] = ("low", "medium", "high")) -> Column:
-    """The name of the level that a risk falls in."""
+    """The name of the level that a risk falls in, or null for a null risk."""
     low, medium, high = names
-    return F.when(risk < cuts.medium, low).when(risk < cuts.high, medium).otherwise(high)
+    return F.when(risk < cuts.medium, low).when(risk < cuts.high, medium).when(risk >= cuts.high, high)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,19 @@ def index_stays(admissions: DataFrame, patients: DataFrame, cohort: Cohort = Coh
     return at_discharge(with_patients(admissions, patients).where(in_cohort(cohort)), cohort)
 
 
+def open_stays(admissions: DataFrame, patients: DataFrame, moment: datetime, cohort: Cohort = Cohort()) -> DataFrame:
+    """The stays of living adults that are open at ``moment`` (UTC), however short, as if they ended then.
+
+    What is only known at discharge is left out.
+    """
+    now = F.lit(moment.isoformat()).cast("timestamp")
+    has_left = (F.col("dischtime") <= now) | (F.col("dod") < now.cast("date"))
+    is_open = (F.col("age") >= cohort.min_age) & (F.col("admittime") <= now) & ~has_left.eqNullSafe(True)
+    stays = with_patients(admissions, patients).where(is_open)
+    ended = stays.withColumns({"dischtime": now, "duration_days": F.datediff(now, "admittime")})
+    return at_discharge(ended, cohort).drop("discharge_location", "event_flag_mortality", "deathtime", "dod")
+
+
 def at_discharge(stays: DataFrame, cohort: Cohort) -> DataFrame:
     """Add ``index_time``, the moment of discharge, from which outcomes are counted, and the stay's ``split``."""
     return stays.withColumns({"index_time": F.col("dischtime"), "split": temporal_split("admityear", cohort)})

@@ -60,6 +60,14 @@ def worklist(scored_stays: DataFrame, latest_vitals: DataFrame, cuts: RiskCuts)
     )
 
 
+def inpatient_worklist(scored_stays: DataFrame, cuts: RiskCuts) -> DataFrame:
+    """Add each stay's ``priority`` in its ward, by its greater risk, and its ``status``. Both need risks."""
+    stays = scored_stays.withColumn("urgency", _greater_risk())
+    ranked = numbered(stays, groups=["ward"], order=[F.desc("urgency"), "hadm_id"], output="priority")
+    priority = F.when(F.isnotnull("urgency"), F.col("priority").cast("int"))
+    return ranked.withColumns({"priority": priority, "status": risk_level(F.col("urgency"), cuts, STATUSES)})
+
+
 def option_demand(stays: DataFrame, options: DischargeOptions) -> DataFrame:
     """Per ward and month: stays by their ``proposed_option``, and those for which it isn't the actual plan."""
     proposed = F.col("proposed_option")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftercare.functions.sql import quoted
+
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later filters or joins refer to.
@@ -44,6 +46,12 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str = "the ta
         raise ValueError(f"Required columns are missing from {table}: {', '.join(missing)}")
 
 
+def without_empty_columns(frame: DataFrame) -> DataFrame:
+    """The columns of ``frame`` that have any value."""
+    counts = frame.selectExpr(*(f"count({quoted(name)})" for name in frame.columns)).first()
+    return frame.drop(*(name for name, count in zip(frame.columns, counts, strict=True) if not count))
+
+
 def column_differences(**frames: DataFrame) -> dict[str, list[str]]:
     """For each named frame, the columns that it lacks and another of them has."""
     everything = {name for frame in frames.values() for name in frame.columns}

@@ -103,6 +103,43 @@ def confusion(scores: DataFrame, groups: Sequence[str], thresholds: Mapping[str,
     )
 
 
+def flagged_groups(scores: DataFrame, groups: Sequence[str], thresholds: Mapping[str, float]) -> DataFrame:
+    """For each named threshold, as ``risk_group``: the rows flagged from it, with sensitivity and specificity."""
+    cuts = [f"struct('{name}' AS risk_group, risk >= {double(cut)} AS flag)" for name, cut in thresholds.items()]
+    measures = {
+        "row_count": "count_if(flag)",
+        "events": "count_if(flag AND event = 1)",
+        "min_risk": "min(risk) FILTER (WHERE flag)",
+        "max_risk": "max(risk) FILTER (WHERE flag)",
+        "mean_risk": "avg(risk) FILTER (WHERE flag)",
+        "observed_rate": "avg(event) FILTER (WHERE flag)",
+        "sensitivity": "avg(int(flag)) FILTER (WHERE event = 1)",
+        "specificity": "avg(int(NOT flag)) FILTER (WHERE event = 0)",
+    }
+    flags = scores.selectExpr(*groups, "risk", "event", f"inline(array({', '.join(cuts)}))")
+    return flags.groupBy(*groups, "risk_group").agg(*(F.expr(value).alias(name) for name, value in measures.items()))
+
+
+def survival_by_level(curves: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Observed against mean predicted survival on each day, per ``risk_level`` and for ``all`` levels together.
+
+    ``curves`` has one row per stay, censored at the horizon only, with a ``survival_function`` on a daily grid.
+    """
+    points = curves.selectExpr(*groups, "risk_level", "time_days", "event", "inline(survival_function) AS (day, s_t)")
+    sums = points.groupBy(*groups, "risk_level", "day").agg(
+        F.count("*").alias("stays"),
+        F.expr("count_if(event = 1 AND time_days <= day) AS events"),
+        F.sum("s_t").alias("survivors"),
+    )
+    with_all = sums.withColumn("risk_level", F.expr("explode(array(risk_level, 'all'))"))
+    return with_all.groupBy(*groups, "risk_level", "day").agg(
+        F.expr("sum(stays) AS stay_count"),
+        F.expr("sum(events) AS events_by_day"),
+        F.expr("1 - sum(events) / sum(stays) AS observed_survival"),
+        F.expr("sum(survivors) / sum(stays) AS predicted_survival"),
+    )
+
+
 def histogram(scores: DataFrame, groups: Sequence[str], bins: int = 30) -> DataFrame:
     """Counts in ``bins`` equal parts of each group's range of risks, empty bins included.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,19 +67,31 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("status <> 'ok'").selectExpr("request_id", "requested_at", "task", "body", "status AS reason")
 
 
-def response_documents(responses: DataFrame) -> DataFrame:
+def response_documents(responses: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
     """Each response as the JSON that callers get, whose names carry the task's horizon and unit of time.
 
     A readmission response has ``risk_30d``, ``rmst_30d`` and curves by ``day``; a mortality response has
-    ``risk_12m``, ``rmst_12m`` and curves by ``month``.
+    ``risk_12m``, ``rmst_12m`` and curves by ``month``, unless ``tasks`` give it another grid.
     """
+    return responses.select(_document(responses.columns, tasks).alias("document"))
+
+
+def what_if_documents(answers: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
+    """One JSON per request, whose ``options`` are its answers in the form of :func:`response_documents`."""
+    request = ["request_id", "task"]
+    option = _document([name for name in answers.columns if name not in request], tasks)
+    grouped = answers.groupBy(*request).agg(F.array_join(F.sort_array(F.collect_list(option)), ",").alias("options"))
+    template = '{"request_id":%d,"task":"%s","options":[%s]}'
+    return grouped.select(F.format_string(template, *request, "options").alias("document"))
+
 
+def _document(columns: Sequence[str], tasks: Sequence[Task]) -> Column:
     def document(task: Task) -> Column:
-        fields = {name: F.col(name) for name in responses.columns}
+        fields = {name: F.col(name) for name in columns}
         for name in ("risk", "rmst"):
             fields[name] = fields[name].alias(f"{name}_{task.horizon_name}")
         for name, value in (("survival_function", "s_t"), ("hazard_function", "h_t")):
             fields[name] = fields[name].cast(f"array<struct<{task.grid_unit}: int, {value}: double>>").alias(name)
         return F.when(F.col("task") == task.name, F.to_json(F.struct(*fields.values())))
 
-    return responses.select(F.coalesce(*map(document, TASKS)).alias("document"))
+    return F.coalesce(*map(document, tasks), F.lit(None).cast("string"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,20 @@ class RiskModel(Protocol):
         """``rows`` with one more column, a risk strictly between 0 and 1."""
 
 
+@dataclass(frozen=True)
+class OnDailyGrid:
+    """A model whose curves have a point on every day."""
+
+    model: RiskModel
+
+    @property
+    def curve(self) -> Curve:
+        return Curve(self.model.curve.task.on_daily_grid(), self.model.curve.shape)
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        return self.model.score(rows, output)
+
+
 def with_risks(rows: DataFrame, models: Sequence[RiskModel], prefix: str = "") -> DataFrame:
     """Add one column ``<prefix><task>_risk`` per model."""
     for model in models:
@@ -110,16 +125,31 @@ def what_if(stays: DataFrame, models: Sequence[RiskModel], options: Sequence[str
         names = [(prefix, measure) for prefix in ("", "current_") for measure in ("risk", "rmst")]
         return {prefix + measure: f"{prefix}{task.name}_{measure}" for prefix, measure in names}
 
-    alternatives = (
-        predict(stays, "current_")
-        .withColumn("discharge_option", F.explode(F.lit(list(options))))
+    alternatives = predict(_under_each(predict(stays, "current_"), options), "")
+    keep = ["hadm_id", "discharge_option", "is_current"]
+    return _with_changes(per_task(alternatives, list(curves), keep, predictions_of))
+
+
+def request_what_if(
+    requests: DataFrame, models: Sequence[RiskModel], options: Sequence[str], cuts: RiskCuts
+) -> DataFrame:
+    """One row per accepted request and discharge option: the full answer, against that to the request as it is."""
+    curves = [model.curve for model in models]
+    current = score_requests(requests, models).withColumnRenamed("risk", "current_risk")
+    current = current.withColumn("current_rmst", by_task(curves, lambda curve: curve.rmst("current_risk")))
+    return _with_changes(with_response(score_requests(_under_each(current, options), models), curves, cuts))
+
+
+def _under_each(rows: DataFrame, options: Sequence[str]) -> DataFrame:
+    return (
+        rows.withColumn("discharge_option", F.explode(F.lit(list(options))))
         .withColumn("is_current", F.expr("discharge_location <=> discharge_option"))
         .withColumn("discharge_location", F.col("discharge_option"))
     )
-    keep = ["hadm_id", "discharge_option", "is_current"]
-    return per_task(predict(alternatives, ""), list(curves), keep, predictions_of).selectExpr(
-        "*", "risk - current_risk AS risk_change", "rmst - current_rmst AS rmst_change"
-    )
+
+
+def _with_changes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "risk - current_risk AS risk_change", "rmst - current_rmst AS rmst_change")
 
 
 def with_proposed_option(stays: DataFrame, model: RiskModel, options: Sequence[str]) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercare.operators import admissions, dashboard, eicu, scoring, signals
-from aftercare.plans.scoring.scorer import Scorer
+from aftercare.operators import admissions, dashboard, eicu, gold, scoring
+from aftercare.plans.scoring.scorer import Scorer, with_learned_models
 from aftercare.plans.tables import Tables
 from aftercare.sources.lake import Source
-from aftercare.tasks import READMISSION
+from aftercare.sources.parquet import materialise
+from aftercare.tasks import READMISSION, TASKS
 
 
 def ward_risk_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,10 +30,38 @@ def monthly_risk_overview(spark: SparkSession, source: Source) -> DataFrame:
 def discharge_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """Each ward's discharges of each day by urgency, with both risks, the latest vital signs and a status."""
     tables = Tables(spark, source)
-    latest = signals.latest_values(tables.vitals_within(tables.windows, hours=None), dashboard.WORKLIST_SIGNALS)
+    latest = tables.latest_vitals(tables.windows, dashboard.WORKLIST_SIGNALS)
     return dashboard.worklist(Scorer(tables).scored_stays(with_ward=True), latest, tables.settings.risk_cuts)
 
 
+def current_inpatient_worklist(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ward's current patients by urgency, scored by the saved survival models as if they were discharged now.
+
+    Now is ``settings.worklist_moment``, and nothing charted later is used. Diagnoses and the discharge location
+    aren't known yet and count as missing. Without both models there are no risks, priorities or statuses.
+    """
+    tables = Tables(spark, with_learned_models(spark, source))
+    settings, models = tables.settings, Scorer(tables, require_all=False).models
+    moment = datetime.fromisoformat(settings.worklist_moment) if settings.worklist_moment else datetime.now(UTC)
+    stays = admissions.open_stays(tables.source("admissions"), tables.source("patients"), moment, settings.cohort)
+    stays = materialise(stays.withColumns({"as_of": F.col("index_time"), gold.LENGTH_OF_STAY: F.col("duration_days")}))
+
+    windows = admissions.stay_windows(stays)
+    for features in (
+        tables.vitals_of(windows, settings.window_hours).select("hadm_id", *gold.VITAL_FEATURES),
+        tables.labs_of(windows, settings.window_hours).select("hadm_id", *gold.LAB_FEATURES),
+        tables.latest_vitals(windows, dashboard.WORKLIST_SIGNALS),
+    ):
+        stays = stays.join(features, "hadm_id", "left")
+    risks = [task.risk_column for task in TASKS]
+    unscored = stays.withColumns(dict.fromkeys(risks, F.lit(None).cast("double")))
+    scored = materialise(scoring.with_risks(stays, models) if len(models) == len(TASKS) else unscored)
+    return dashboard.inpatient_worklist(scored, settings.risk_cuts).select(
+        *("hadm_id", "subject_id", "as_of", "ward", "priority", *risks, "status", *dashboard.WORKLIST_SIGNALS),
+        *("age", gold.LENGTH_OF_STAY, *gold.VITAL_FEATURES, *gold.LAB_FEATURES),
+    )
+
+
 def discharge_option_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Per ward and month, the stays for which each discharge option has the lowest readmission risk."""
     scorer = Scorer(Tables(spark, source))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.parsing import as_label, as_number, as_time, as_whole
 from aftercare.models.features import GENDER, choose_features
-from aftercare.operators import admissions, eicu, notes, quality, signals
+from aftercare.operators import admissions, eicu, integrity, notes, quality, signals
 from aftercare.operators.frames import union_all
 from aftercare.plans.job import Job
 from aftercare.plans.tables import Tables
 from aftercare.sources import catalog
 from aftercare.sources.lake import Source
+from aftercare.sources.parquet import materialise
 
 # The text columns that Silver gives a type, and how it reads each.
 TYPED_COLUMNS = {
@@ -150,3 +151,11 @@ def leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     dated = {name: tables.source(name) for name in (*EVENT_TABLES, "discharge_notes")}
     return quality.leakage_audit(dated, tables.windows)
+
+
+def source_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Check every join key of the source tables, and write the rows that point to nothing or to another's stay."""
+    with Job("source_integrity_audit", spark, source) as job:
+        keys = materialise(integrity.audit_keys(job.source))
+        job.write(catalog.BROKEN_LINKS, integrity.offending_rows(job.source, keys))
+        return integrity.link_summary(keys)

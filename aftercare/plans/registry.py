@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.plans.bronze import ingest
 from aftercare.plans.dashboard import reports as dashboard
+from aftercare.plans.evaluation import learned
 from aftercare.plans.evaluation import reports as evaluation
 from aftercare.plans.features import jobs as features
 from aftercare.plans.gold import dataset, labels
@@ -16,7 +17,7 @@ from aftercare.plans.quality import reports as quality
 from aftercare.plans.scoring import jobs as scoring
 from aftercare.plans.silver import jobs as silver
 from aftercare.plans.silver import notes
-from aftercare.plans.training import classifiers, cox, survival
+from aftercare.plans.training import classifiers, cox, selection, survival
 from aftercare.sources.lake import Lake
 
 Plan = Callable[[SparkSession, Lake], DataFrame]
@@ -53,6 +54,7 @@ STAGES: dict[str, list[Plan]] = {
         dataset.gold_split_export,
     ],
     "Data quality": [
+        quality.source_integrity_audit,
         quality.cast_failure_report,
         quality.chart_item_usage,
         quality.signal_quantiles_approx,
@@ -88,10 +90,15 @@ STAGES: dict[str, list[Plan]] = {
         classifiers.readmission_logistic_histogram,
         classifiers.notes_ablation,
         classifiers.external_validation,
+        classifiers.yearly_model_backtest,
         survival.weibull_survival_fit,
         survival.readmission_survival_model,
         survival.mortality_survival_model,
         survival.survival_model_evaluation,
+        selection.survival_model_selection,
+        learned.survival_model_calibration,
+        learned.daily_survival_by_risk_level,
+        learned.risk_explanations,
     ],
     "Scoring": [
         scoring.discharge_risk_scores,
@@ -102,6 +109,7 @@ STAGES: dict[str, list[Plan]] = {
         scoring.score_requests_parse,
         scoring.score_requests_batch,
         scoring.learned_request_scoring,
+        scoring.request_what_if,
     ],
     "Evaluation": [
         evaluation.concordance_index,
@@ -119,6 +127,7 @@ STAGES: dict[str, list[Plan]] = {
         dashboard.ward_risk_rollup,
         dashboard.monthly_risk_overview,
         dashboard.discharge_worklist,
+        dashboard.current_inpatient_worklist,
         dashboard.discharge_option_demand,
         dashboard.inpatient_census,
         dashboard.drug_demand,

@@ -41,6 +41,8 @@ class Scorer:
         self.models: Sequence[RiskModel] = (
             saved_models(tables) if self._learned else formula.formula_models(tables.settings)
         )
+        if tables.settings.mortality_grid == "daily":
+            self.models = list(map(scoring.OnDailyGrid, self.models))
         if require_all and len(self.models) < len(TASKS):
             raise ValueError("The train split is too small, or has too few events, to learn a model of each task")
 
@@ -53,7 +55,7 @@ class Scorer:
         return [curve.task for curve in self.curves]
 
     def model(self, task: Task) -> RiskModel:
-        return self.models[self.tasks.index(task)]
+        return next(model for model in self.models if model.curve.task.name == task.name)
 
     def inputs(self, labelled: bool = False, with_ward: bool = False) -> DataFrame:
         """The stays with what the models need. Labels and wards are only joined in where they are asked for."""

@@ -170,10 +170,15 @@ class Tables:
     def signal_items(self) -> signals.SignalItems:
         return signals.SignalItems(self.source("d_items"), self.settings.item_signals)
 
-    def vital_readings(self, events: DataFrame | None = None) -> DataFrame:
-        """The vital signs among ``events``, by default among all bedside readings."""
+    def vital_readings(self, events: DataFrame | None = None, signs: Sequence[str] = signals.VITAL_SIGNS) -> DataFrame:
+        """The vital ``signs`` among ``events``, by default among all bedside readings."""
         events = self.source("chartevents") if events is None else events
-        return signals.typed_readings(self.signal_items.select(events, signals.VITAL_SIGNS), self.settings.vital_limits)
+        return signals.typed_readings(self.signal_items.select(events, signs), self.settings.vital_limits)
+
+    def latest_vitals(self, stays: Lookup, signs: Sequence[str]) -> DataFrame:
+        """The last value of each of the vital ``signs`` during each stay."""
+        readings = signals.within_stays(self.vital_readings(signs=signs), stays, None, self.source("chartevents"))
+        return signals.latest_values(readings, signs)
 
     def lab_results(self, events: DataFrame | None = None) -> DataFrame:
         """The key labs among ``events``, by default among all lab results."""

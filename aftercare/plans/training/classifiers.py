@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercare.models.features import Imputer, kind_of
+from aftercare.models.features import Imputer, choose_features, kind_of
 from aftercare.models.logistic import LogisticModel, fit_logistic, probability_or_null
 from aftercare.operators import gold, labels
 from aftercare.operators.frames import union_all
@@ -18,7 +18,7 @@ from aftercare.plans.gold.dataset import gold_with_notes
 from aftercare.plans.job import Job
 from aftercare.session import checkpoint, in_parallel, local_frame
 from aftercare.sources.lake import Source
-from aftercare.tasks import TASKS, Task
+from aftercare.tasks import MIN_ROWS, TASKS, Task
 
 READMISSION_MODEL = "readmission_logistic"
 
@@ -91,6 +91,29 @@ def external_validation(spark: SparkSession, source: Source) -> DataFrame:
         return ranking_metrics(union_all(scores), ["cohort"]).drop("average_precision")
 
 
+def yearly_model_backtest(spark: SparkSession, source: Source) -> DataFrame:
+    """Replay yearly retraining: test on each year's discharges a classifier fitted on the outcomes settled by then."""
+    with Job("yearly_model_backtest", spark, source) as job:
+        stays, features = job.gold, choose_features(job.gold, gold.LABEL_COLUMNS)
+        discharge_year = F.year("index_time").alias("discharge_year")
+
+        def scores(choice: tuple[Task, int]) -> DataFrame:
+            task, year = choice
+            train = stays.where(f"year(index_time + INTERVAL {task.horizon_days} DAYS) < {year}")
+            rows, events = train.agg(F.count("*"), F.count_if(F.col(task.event_column) == 1)).first()
+            can_learn = rows >= MIN_ROWS and 0 < events < rows
+            model = fit_logistic(train, Imputer.fit(train, features), task.event_column) if can_learn else None
+            about = (f"'{task.name}' AS task", f"{rows}L AS train_rows", f"{events}L AS train_events")
+            tested = stays.where(discharge_year == year)
+            return _scored(model, tested, task.event_column, discharge_year, *map(F.expr, about))
+
+        # Without any stay, one year that has none still gives the result its columns.
+        years = [year for (year,) in stays.select(discharge_year).distinct().collect()] or [0]
+        all_scores = union_all(in_parallel(spark, scores, product(TASKS, years)))
+        groups = ["task", "discharge_year", "train_rows", "train_events"]
+        return ranking_metrics(all_scores, groups).drop("average_precision")
+
+
 def _with_readmit_label(job: Job) -> DataFrame:
     return labels.with_short_stay_readmission(job.gold.withColumn("duration_days", F.col(gold.LENGTH_OF_STAY)))
 

@@ -12,7 +12,7 @@ from aftercare.models.cox import CoxModel, fit_cox
 from aftercare.models.features import Imputer
 from aftercare.operators import labels
 from aftercare.operators.concordance import concordance
-from aftercare.operators.frames import column_differences, union_all
+from aftercare.operators.frames import column_differences, union_all, without_empty_columns
 from aftercare.operators.gold import LENGTH_OF_STAY
 from aftercare.operators.metrics import weighted_brier_over_time
 from aftercare.plans.features.jobs import fit_imputer, train_split
@@ -48,9 +48,12 @@ def inhospital_cox_curves(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def inhospital_cox_evaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """The concordance of the in-hospital Cox model on each split."""
+    """The concordance of the in-hospital Cox model on each split.
+
+    The run record names the columns that have values in only one of val and test.
+    """
     with Job("inhospital_cox_evaluation", spark, source) as job:
-        held_out = {split: job.gold.where(F.col("split") == split) for split in ("val", "test")}
+        held_out = {split: without_empty_columns(job.gold.where(F.col("split") == split)) for split in ("val", "test")}
         job.report(missing_against_each_other=column_differences(**held_out))
         return _concordance_by_split(_saved_or_fitted(job), [job.gold_in_context])
 

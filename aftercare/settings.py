@@ -99,6 +99,8 @@ class Settings:
     ``item_signals`` names the signal of item ids that the dictionary lacks or abbreviates differently.
     ``readmission_rule`` is ``next_stay`` or ``after_discharge``; see :mod:`aftercare.operators.labels`.
     ``risk_model`` decides what scoring, dashboards and evaluation use: ``formula`` or ``learned``.
+    ``mortality_grid`` is ``monthly`` or ``daily``: the points of scored mortality curves, and the unit of their RMST.
+    ``worklist_moment`` is the UTC time at which the list of current inpatients is drawn up; None means now.
     """
 
     cohort: Cohort = Cohort()
@@ -108,6 +110,8 @@ class Settings:
     readmission_rule: str = "next_stay"
     notes: Notes = Notes()
     risk_model: str = "formula"
+    mortality_grid: str = "monthly"
+    worklist_moment: str | None = "2159-03-05 12:00:00"
     risk_cuts: RiskCuts = RiskCuts()
     discharge_options: DischargeOptions = DischargeOptions()
     readmission_formula: RiskFormula = RiskFormula(-3.8, 0.005, 1.2)
@@ -121,6 +125,7 @@ class Settings:
     def __post_init__(self) -> None:
         _check_choice("readmission_rule", self.readmission_rule, ("next_stay", "after_discharge"))
         _check_choice("risk_model", self.risk_model, ("formula", "learned"))
+        _check_choice("mortality_grid", self.mortality_grid, ("monthly", "daily"))
         _check_choice("notes.policy", self.notes.policy, ("none", "at_discharge", "retrospective"))
 
     @classmethod

@@ -126,7 +126,9 @@ TRAIN_MEDIANS = Table("models/train_medians")
 TRAIN_WORD_VECTORS = Table("models/train_word_vectors")
 
 RISK_SCORES = Table("scores/discharge_risk")
+DAILY_CURVES = Table("scores/daily_curves")
 WHAT_IF = Table("scores/what_if")
 QUARANTINE = Table("scores/quarantine")
 
+BROKEN_LINKS = Table("reports/broken_links")
 FEATURE_PROFILE = Table("reports/gold_feature_profile")

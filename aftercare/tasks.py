@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,9 @@ class Task:
     def risk_column(self) -> str:
         return f"{self.name}_risk"
 
+    def on_daily_grid(self) -> Task:
+        return replace(self, grid_unit="day", grid_days=tuple(range(self.horizon_days + 1)))
+
 
 READMISSION = Task(
     name="readmission",

@@ -12,7 +12,7 @@ from aftercare.models.blocks import Blocks
 from aftercare.operators.frames import on_all_cores
 from aftercare.plans.evaluation.reports import horizon_metrics
 from aftercare.plans.scoring.jobs import what_if_curves
-from aftercare.plans.silver.jobs import labs_whole_stay, vitals_whole_stay
+from aftercare.plans.silver.jobs import diagnosis_features, labs_whole_stay, vitals_whole_stay
 from aftercare.plans.tables import Tables
 from aftercare.session import CHECKPOINT_SETTING, broadcast_if_small, configure, scratch_path, shared_folder
 
@@ -48,6 +48,22 @@ def test_lab_results_are_not_sorted(spark, filled_lake, plan_of):
     assert "Sort" not in plan_of(labs_whole_stay(spark, filled_lake))
 
 
+def test_the_latest_vital_signs_are_found_without_a_sort(spark, filled_lake, plan_of):
+    tables = Tables(spark, filled_lake)
+    assert "Sort" not in plan_of(tables.latest_vitals(tables.windows, ["hr", "temperature"]))
+
+
+def test_only_primary_diagnoses_are_sorted(spark, filled_lake, plan_of):
+    below_sort = plan_of(diagnosis_features(spark, filled_lake)).partition("SortAggregate")[2]
+    (scan,) = re.findall("FileScan.*", below_sort)
+    assert "IsNotNull(primary_icd_code)" in scan
+
+
+def test_gold_derives_its_cohort_once(spark, filled_lake, plan_of):
+    plan = plan_of(Tables(spark, filled_lake.extract_path).derive_gold())
+    assert "chartevents.parquet" in plan and "admissions.parquet" not in plan and "patients.parquet" not in plan
+
+
 def test_what_if_needs_neither_a_product_nor_python(spark, filled_lake, plan_of):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(what_if_curves(spark, filled_lake)))
 

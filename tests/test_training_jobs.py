@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -9,18 +11,20 @@ import pandas as pd
 import pytest
 
 from aftercare import Settings
-from aftercare.plans.dashboard.reports import ward_risk_rollup
+from aftercare.plans.dashboard.reports import current_inpatient_worklist, ward_risk_rollup
+from aftercare.plans.evaluation import learned
 from aftercare.plans.features.jobs import training_sample
 from aftercare.plans.gold.dataset import gold_dataset_with_notes, write_gold
 from aftercare.plans.registry import STAGES
 from aftercare.plans.scoring import jobs as scoring
 from aftercare.plans.statements import Statements
-from aftercare.plans.training import classifiers, cox, survival
-from aftercare.session import in_parallel
-from aftercare.settings import Notes
+from aftercare.plans.tables import Tables
+from aftercare.plans.training import classifiers, cox, selection, survival
+from aftercare.session import in_parallel, local_frame
+from aftercare.settings import Boosting, Notes
 from aftercare.tasks import TASKS
 from tests import brute_force
-from tests.builders import admission, lake_with, patient, request
+from tests.builders import HR, admission, lake_with, patient, reading, request
 from tests.comparison import rows_of, run_sql
 
 
@@ -175,6 +179,33 @@ def test_external_validation(spark, filled_lake, stays):
     assert dict(result.row_count.drop(["test", "test_external"])) == dict(per_hospital)
 
 
+def test_the_backtest_learns_only_from_outcomes_settled_before_each_year(spark, tmp_path):
+    # Each of these people is readmitted in the January of 2150 if old, and in the January of 2151 if young.
+    people = [patient(n, anchor_age=str(30 + n)) for n in range(24)]
+    stays = [admission(n, n, f"215{n % 2}-01-01", f"215{n % 2}-01-03") for n in range(24)]
+    returning = [n for n in range(24) if (n >= 12) == (n % 2 == 0)]
+    stays += [admission(100 + n, n, f"215{n % 2}-01-10", "2153-01-01") for n in returning]
+    stays += [admission(200, 0, "2150-11-30", "2150-12-01 23:59:59"), admission(201, 2, "2150-11-30", "2150-12-02")]
+    result = classifiers.yearly_model_backtest(spark, lake_with(tmp_path, patients=people, admissions=stays))
+    assert rows_of(result.drop("brier")) == [
+        ("mortality", 2150, 0, 0, 14, 0, None),
+        ("mortality", 2151, 0, 0, 12, 0, None),
+        ("mortality", 2153, 26, 0, 12, 0, None),
+        ("readmission", 2150, 0, 0, 14, 6, None),
+        ("readmission", 2151, 13, 6, 12, 6, 0.0),
+        ("readmission", 2153, 26, 12, 12, 0, None),
+    ]
+
+
+def test_the_feature_set_with_the_best_val_concordance_is_selected(spark, filled_lake):
+    quick = replace(filled_lake, settings=Settings(boosting=Boosting(max_depth=2, learning_rate=0.5, patience=2)))
+    scores = selection.survival_model_selection(spark, quick).toPandas()
+    assert dict(zip(scores.feature_set, scores.feature_count)) == {"first_day": 49, "whole_stay": 49, "with_notes": 177}
+    for _, rows in scores.query("split == 'val'").groupby("task"):
+        on_val = {name: brute_force.c_index(v.time_days, v.event, v.risk) for name, v in rows.groupby("feature_set")}
+        assert set(rows.feature_set[rows.selected]) == {max(on_val, key=on_val.get)}
+
+
 def test_the_training_sample_is_a_tenth_of_each_split(spark, filled_lake, stays):
     sample = training_sample(spark, filled_lake).toPandas().set_index("hadm_id")
     assert (sample == stays.loc[sample.index, sample.columns]).all(axis=None)
@@ -236,6 +267,10 @@ class TestSurvivalModels:
             for split, rows in table.groupby("split"):
                 expected = brute_force.ranking_metrics(rows.event, rows.risk)
                 expected["c_index"] = brute_force.c_index(rows.time_days, rows.event, rows.risk)
+                curves = np.array([[point["s_t"] for point in curve] for curve in rows.survival_function])
+                event_free = np.greater.outer(rows.time_days.where(rows.event == 1, np.inf).to_numpy(), task.grid_days)
+                brier = ((curves - event_free) ** 2).mean(axis=0)
+                expected["integrated_brier"] = np.trapezoid(brier, task.grid_days) / task.horizon_days
                 assert dict(result.loc[(task.name, split), list(expected)]) == pytest.approx(expected)
 
     def test_what_if_starts_from_the_saved_models_prediction(self, spark, filled_lake, predictions):
@@ -252,6 +287,98 @@ class TestSurvivalModels:
         responses = scoring.learned_request_scoring(spark, filled_lake).where("risk > 0 AND risk < 1")
         assert rows_of(responses, "request_id", "task") == sorted(zip(accepted.request_id, accepted.task, strict=True))
 
+    @pytest.fixture
+    def lake_with_models(self, filled_lake, predictions, tmp_path_factory):
+        """Makes a lake over other tables that has the trained models."""
+
+        def make(**tables):
+            lake = lake_with(tmp_path_factory.mktemp("scored"), **tables)
+            shutil.copytree(filled_lake.path("models"), lake.path("models"))
+            return lake
+
+        return make
+
+    def test_a_request_gets_the_risk_of_a_stay_with_its_features(self, spark, filled_lake, lake_with_models):
+        medians = stated(filled_lake, "train_medians").set_index("feature").fill_value
+        body = {"age": 88, "duration_days": "21", "icd_chapter_09": 1, "discharge_location": " snf ", "hr_mean": "high"}
+        bodies = [body, body | {"patient_id": "someone else"}, body | {"discharge_location": "HOME"}]
+        lake = lake_with_models(score_requests=[request(n, "mortality", one) for n, one in enumerate(bodies)])
+        features = dict(medians) | {"age": 88.0, "length_of_stay_days": 21.0, "icd10_chap_09": 1.0}
+        schema = ", ".join([*(f"{name} double" for name in features), "discharge_location string"])
+        options = lake.settings.discharge_options.locations
+        stays = local_frame(spark, [(*features.values(), option) for option in options], schema)
+        _, model = survival.saved_models(Tables(spark, lake))
+        risks = dict(rows_of(model.score(stays, "risk"), "discharge_location", "risk"))
+
+        answers = rows_of(scoring.learned_request_scoring(spark, lake), "request_id", "risk")
+        assert answers == [(0, risks["SNF"]), (1, risks["SNF"]), (2, risks["HOME"])]
+        compared = scoring.request_what_if(spark, lake).where("request_id = 0")
+        assert rows_of(compared, "discharge_option", "is_current", "risk", "risk_change") == [
+            (option, option == "SNF", risk, risk - risks["SNF"]) for option, risk in risks.items()
+        ]
+        lines = rows_of(spark.read.text(lake.path(scoring.WHAT_IF_RESPONSES_LOCATION)))
+        written = [json.loads(line)["options"] for (line,) in lines]
+        assert [{one["discharge_option"]: one["risk_12m"] for one in answer} for answer in written] == [risks] * 3
+
+    def test_inpatients_are_scored_from_what_is_known_at_the_moment(self, spark, lake_with_models):
+        people = [patient(1), patient(2, anchor_age="85"), patient(3), patient(4, dod="2159-03-04")]
+        others = [
+            admission(2, 2, "2159-02-01", None),
+            admission(3, 3, "2159-03-01", "2159-03-05 12:00:00"),
+            admission(4, 4, "2159-03-01", None),
+        ]
+        readings = [reading(1, HR, "2159-03-05 09:00:00", "70"), reading(1, HR, "2159-03-05 12:00:00", "90")]
+        then = lake_with_models(
+            patients=people, admissions=[admission(1, 1, "2159-03-05", None), *others], chartevents=readings
+        )
+        later = lake_with_models(
+            patients=[patient(1, dod="2159-03-09"), *people[1:]],
+            admissions=[admission(1, 1, "2159-03-05", "2159-03-09", discharge_location="DIED"), *others],
+            chartevents=[*readings, reading(1, HR, "2159-03-05 12:00:01", "200")],
+            diagnoses_icd=[{"subject_id": 1, "hadm_id": 1, "seq_num": "1", "icd_code": "C50", "icd_version": "10"}],
+        )
+        worklist = current_inpatient_worklist(spark, then)
+        shown = rows_of(worklist, "priority", "hadm_id", "length_of_stay_days", "hr", "hr_mean")
+        assert shown == [(1, 2, 32, None, None), (2, 1, 0, 90, 80)]
+        assert rows_of(current_inpatient_worklist(spark, later)) == rows_of(worklist)
+
+    def test_calibration_and_thresholds(self, spark, filled_lake, predictions):
+        result = learned.survival_model_calibration(spark, filled_lake).where("split = 'test'").toPandas()
+        for task, table in predictions.items():
+            groups = result[result.task == task.name].set_index("risk_group")
+            rows = table.query("split == 'test'").sort_values(["risk", "hadm_id"])
+            lowest, flagged = rows[: -(-len(rows) // 10)], rows.risk >= 0.15
+            assert len(groups) == 12
+            assert list(groups.loc["decile_1", ["row_count", "mean_risk", "observed_rate"]]) == pytest.approx(
+                [len(lowest), lowest.risk.mean(), lowest.event.mean()]
+            )
+            assert list(groups.loc["medium_or_high", ["row_count", "sensitivity", "specificity"]]) == pytest.approx(
+                [flagged.sum(), flagged[rows.event == 1].mean(), 1 - flagged[rows.event == 0].mean()]
+            )
+
+    def test_daily_curves_pass_through_the_points_of_the_usual_grid(self, spark, filled_lake, predictions):
+        result = learned.daily_survival_by_risk_level(spark, filled_lake).where("split = 'val'").toPandas()
+        for task, table in predictions.items():
+            for level, rows in (("all", table), ("low", table[table.risk < 0.15])):
+                rows = rows.query("split == 'val'")
+                days = result[(result.task == task.name) & (result.risk_level == level)].set_index("day")
+                assert sorted(days.index) == list(range(task.horizon_days + 1))
+                days = days.loc[list(task.grid_days)]
+                predicted = np.mean([[point["s_t"] for point in curve] for curve in rows.survival_function], axis=0)
+                np.testing.assert_allclose(days.predicted_survival, predicted)
+                assert list(days.events_by_day) == [rows.event[rows.time_days <= day].sum() for day in task.grid_days]
+
+    def test_contributions_add_up_to_the_score_behind_the_risk(self, spark, filled_lake, predictions):
+        result = learned.risk_explanations(spark, filled_lake).toPandas().set_index("hadm_id")
+        for task, table in predictions.items():
+            rows = result[result.task == task.name].sort_values("score")
+            names = [entry["feature"] for entry in rows.contributions.iloc[0]]
+            assert names == sorted(set(names)) and len(names) == 49
+            totals = [sum(entry["contribution"] for entry in entries) for entries in rows.contributions]
+            np.testing.assert_allclose(rows.base_score + totals, rows.score, atol=1e-9)
+            np.testing.assert_allclose(rows.risk, table.risk[rows.index])
+            assert rows.risk.is_monotonic_increasing
+
     def test_dashboards_can_use_the_learned_models(self, spark, filled_lake, predictions):
         wards = ward_risk_rollup(spark, replace(filled_lake, settings=Settings(risk_model="learned"))).toPandas()
         for task, table in predictions.items():
@@ -271,8 +398,25 @@ def tiny_lake(spark, tmp_path_factory):
     return lake
 
 
-@pytest.mark.parametrize("job", [*STAGES["Models"], scoring.learned_what_if, scoring.learned_request_scoring])
+@pytest.mark.parametrize(
+    "job", [*STAGES["Models"], scoring.learned_what_if, scoring.learned_request_scoring, scoring.request_what_if]
+)
 def test_without_train_stays_a_job_has_no_rows_or_only_counts(spark, tiny_lake, job):
     result = job(spark, tiny_lake)
     estimates = [name for name, kind in result.dtypes if kind == "double"]
     assert {value for row in rows_of(result, *estimates) for value in row} <= {None}
+
+
+def test_without_models_inpatients_are_listed_unscored(spark, tiny_lake):
+    lake = replace(tiny_lake, settings=replace(tiny_lake.settings, worklist_moment="2157-01-03"))
+    columns = "hadm_id", "length_of_stay_days", "priority", "readmission_risk", "mortality_risk", "status"
+    assert rows_of(current_inpatient_worklist(spark, lake), *columns) == [(7, 2, None, None, None, None)]
+
+
+def test_without_a_classifier_there_are_no_curves_and_no_histogram(spark, tmp_path):
+    stays = [admission(n, n % 12, f"2159-01-{n // 12}1", f"2159-01-{n // 12}5") for n in range(24)]
+    lake = lake_with(tmp_path, patients=list(map(patient, range(12))), admissions=stays)
+    write_gold(spark, lake)
+    assert rows_of(classifiers.readmission_logistic_evaluation(spark, lake), "row_count", "positives") == [(24, 12)]
+    assert rows_of(classifiers.readmission_logistic_curves(spark, lake)) == []
+    assert rows_of(classifiers.readmission_logistic_histogram(spark, lake)) == []
