@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,5 +64,5 @@ def spread_small_input(docs: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(paths) < cores:
         return docs
-    size = sum(file.size for path in paths for file in Files(spark).data_files(path))
+    size = sum(file.size for path in paths for file in Files(spark).data_files(unquote(path)))
     return docs.repartition(cores, "doc_id") if size <= cores * _SMALL_BYTES_PER_CORE else docs

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aftercare.llm.corpus import KEY, NON_SPACE, document_key, packed, spread_small_input, unpacked
 from aftercare.llm.staging import salted_join, store
+from aftercare.operators.frames import with_columns_once
 
 # Lines are halved by their length rounded down to a multiple of this, which an insertion seldom changes.
 _LENGTH_STEP = 16
@@ -59,7 +60,7 @@ def _judge(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
     kept = firsts.join(_near_duplicates(_suspects(firsts, docs), max_edits), "id", "left_anti")
     by_document = kept.select("place.*").groupBy(*KEY).agg(F.collect_list("number").alias("kept"))
 
-    rows = docs.select(packed(docs), *document_key()).join(by_document, KEY, "left")
+    rows = docs.select(packed(docs), *document_key()).join(by_document.hint("merge"), KEY, "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     not_blank = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(NON_SPACE), number)))
     rows = rows.withColumn("removed_lines", F.array_except(not_blank, F.coalesce("kept", F.array())))
@@ -116,7 +117,8 @@ def _suspects(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     halves = firsts.select("id", F.explode("halves").alias("variant"))
     wanted = firsts.join(_shared(halves), "id", "left_semi").select("place.*", "id", "place")
     wanted = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("id", "place")).alias("wanted"))
-    texts = docs.select(*document_key(), F.split("text", "\n").alias("lines")).join(wanted, KEY)
+    texts = docs.select(*document_key(), "text").join(wanted.hint("merge"), KEY)
+    texts = with_columns_once(texts, lines=F.split("text", "\n"))
     found = F.transform("wanted", lambda one: one.withField("line", F.get("lines", one.place.number)))
     return store(texts.select(F.inline(found)).distinct())
 
