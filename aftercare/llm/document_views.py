@@ -29,7 +29,7 @@ _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:?'\"", "!#$%&(
 
 # A term is used if the G statistic of its association with the label reaches this, as 1 in 1,000 does by chance.
 _MIN_ASSOCIATION = 10.8
-_MAX_TERMS = 2000
+_MAX_TERMS = 1000
 
 # Added to the number of words in every share, so that one word of a few doesn't count for too much.
 _SHORT_TEXT_WORDS = 50
@@ -49,7 +49,7 @@ class Features(NamedTuple):
     and the size, shape and kinds of characters of the page in ``layout``.
     """
 
-    term_rows: np.ndarray
+    term_offsets: np.ndarray
     terms: np.ndarray
     strengths: np.ndarray
     layout: np.ndarray
@@ -64,17 +64,19 @@ class Features(NamedTuple):
         rows, terms, counts = _count_terms(texts, words, hashes)
         strengths = np.log1p(100 * counts / (n_words[rows] + _SHORT_TEXT_WORDS), dtype=np.float32)
         tags = batch["tags"].flatten().to_numpy().reshape(len(pages), -1)
-        return cls(rows, terms, strengths, _layout(pages, hashes, words.offsets), tags)
+        offsets = np.searchsorted(rows, np.arange(len(pages) + 1))
+        return cls(offsets, terms, strengths, _layout(pages, hashes, words.offsets), tags)
 
     @classmethod
     def from_arrow(cls, features: pa.StructArray) -> Features:
         terms, strengths, *dense = features.flatten()
         matrices = (one.flatten().to_numpy().reshape(len(one), -1) for one in dense)
-        return cls(*ragged.list_items(terms), strengths.flatten().to_numpy(), *matrices)
+        offsets = ragged.offsets_of(terms.value_lengths().to_numpy())
+        return cls(offsets, terms.flatten().to_numpy(), strengths.flatten().to_numpy(), *matrices)
 
     def to_arrow(self) -> pa.StructArray:
         rows = np.arange(len(self.layout) + 1)
-        sparse = (ragged.list_array(one, np.searchsorted(self.term_rows, rows)) for one in (self.terms, self.strengths))
+        sparse = (ragged.list_array(one, self.term_offsets) for one in (self.terms, self.strengths))
         dense = (ragged.list_array(matrix.ravel(), rows * matrix.shape[1]) for matrix in (self.layout, self.tags))
         return pa.StructArray.from_arrays([*sparse, *dense], self._fields[1:])
 
@@ -83,7 +85,8 @@ class Features(NamedTuple):
         place = np.zeros(1 << TERM_BITS, np.int16)
         place[terms] = 1 + np.arange(len(terms))
         used = np.flatnonzero(place[self.terms])
-        return self.term_rows[used], place[self.terms[used]].astype(np.int64) - 1, self.strengths[used]
+        rows = ragged.owners(np.diff(np.searchsorted(used, self.term_offsets)))
+        return rows, place[self.terms[used]].astype(np.int64) - 1, self.strengths[used]
 
 
 def _count_terms(texts: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,11 +130,11 @@ class ContentClassifier:
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray) -> ContentClassifier:
         """``labels`` are 0 or 1, or -1 for rows that are to be left out."""
-        term_labels = labels[features.term_rows]
-        terms = np.flatnonzero(np.bincount(features.terms[term_labels >= 0]) > 1)
-        by_class = [features.terms[term_labels == label] for label in (0, 1)]
-        counts = np.stack([np.bincount(own, minlength=1 << TERM_BITS)[terms] for own in by_class])
-        class_shares = np.array([[len(own)] for own in by_class]) / sum(map(len, by_class))
+        counts = np.zeros((2, 1 << TERM_BITS), np.int32)
+        for label, own in enumerate(counts):
+            np.add.at(own, features.terms[np.repeat(labels == label, np.diff(features.term_offsets))], np.int32(1))
+        class_shares, terms = counts.sum(axis=1, keepdims=True) / counts.sum(), np.flatnonzero(np.add(*counts) > 1)
+        counts = counts[:, terms]
         association = 2 * (counts * np.log(np.maximum(counts, 1) / (class_shares * counts.sum(axis=0)))).sum(axis=0)
         smoothed = np.log(counts / class_shares + 1)
         best = np.argsort(-association, kind="stable")[: min(_MAX_TERMS, (association >= _MIN_ASSOCIATION).sum())]

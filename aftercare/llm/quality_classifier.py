@@ -43,7 +43,7 @@ class CoTraining:
     """How the classifiers are trained and applied."""
 
     # The most labelled documents that are fitted on, chosen by a hash of their text.
-    max_labelled: int = 6000
+    max_labelled: int = 4000
     exchanges: int = 2
     # The most documents that one view labels for the other, per exchange, target and class.
     max_pseudo_labels: int = 100
@@ -151,7 +151,7 @@ def _with_features(chosen: DataFrame, examples: DataFrame) -> pa.Table:
     copies = examples.join(F.broadcast(chosen.select("draw")), "draw", "left_semi")
     texts = copies.groupBy("draw").agg(F.min("inputs").alias("inputs")).join(F.broadcast(chosen), "draw")
     features = _per_document(Features.to_arrow, FEATURES_SCHEMA, F.col("inputs"))
-    return texts.withColumn("features", features).drop("inputs").toArrow().sort_by("draw")
+    return texts.orderBy("draw").withColumn("features", features).drop("inputs").toArrow()
 
 
 def _fit(sample: pa.Table, settings: CoTraining) -> Models:
