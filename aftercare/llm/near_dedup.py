@@ -6,7 +6,8 @@
    confirmed on the full sets.
 4. Two members may be similar although neither is to the centre. So where a bucket's members aren't yet known to be
    connected, those outside its largest group become centres in turn. This happens in tiles of bounded size, which
-   return only the links that connect something new. No bucket is capped or skipped.
+   return only the links that connect something new. A bucket too large for one tile is first rid of the members that
+   have too many shingles of their own to be similar to any other. No bucket is capped or skipped.
 5. The confirmed links give the connected components.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from aftercare.llm.corpus import packed, spread_small_input, text_as_bytes, unpa
 from aftercare.llm.shingles import ShingleSets, probe_orders
 from aftercare.llm.staging import salted_join, store
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 # Rows without an id get one from here upwards.
 FIRST_STAND_IN_ID = 2**62
 
@@ -46,7 +50,7 @@ class Similarity:
     # About this many shingles of centres meet as many of other members in one tile.
     tile_shingles: int = 100_000
 
-    def holds(self, overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    def holds(self, overlap: Counts, size: Counts, other_size: Counts) -> Counts:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
@@ -94,10 +98,10 @@ def _components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
 
     spokes = _stars(sets)
     involved = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-    texts = store(texts.drop("doc_id").join(involved, "node", "left_semi").distinct())
+    texts = store(texts.drop("doc_id").join(involved.hint("merge"), "node", "left_semi").distinct())
     links = store(_confirmed(spokes.select("node", "centre").distinct(), texts, similarity))
-    further = _further_links(spokes, links, texts, similarity)
-    return signed, connected_components(store(links.union(further).union(copies.select("node", "centre"))))
+    further = store(_further_links(spokes, links, texts, similarity))
+    return signed, connected_components(links.union(further).union(store(copies.select("node", "centre"))))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -142,6 +146,32 @@ def _further_links(spokes: DataFrame, links: DataFrame, texts: DataFrame, simila
     """Links that connect all similar members of a bucket which ``links`` may have left apart."""
     lowest = links.groupBy("node").agg(F.min("centre").alias("group"))
     members = spokes.drop("centre").join(lowest, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    unsettled = _unsettled(members, similarity)
+    if not (crowded := unsettled.where(F.col("columns") > 1).select("bucket", "columns", "n_rows")).isEmpty():
+        members = store(salted_join(members, crowded, "bucket", "node", "left"))
+        in_crowd = F.isnotnull("columns")
+        loners = _loners(texts.join(members.where(in_crowd), "node", "left_semi"), similarity)
+        members = members.where(~in_crowd).unionByName(members.where(in_crowd).join(loners, "node", "left_anti"))
+        members = store(members.drop("columns"))
+        unsettled = _unsettled(members, similarity)
+
+    def tile(row: Column, column: Column, is_centre: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_centre).alias("is_centre"))
+
+    own_row, own_column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own_column, False))
+    as_centre = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own_row, column, True))
+    tiles = F.when(F.col("group") == F.col("largest"), as_member).otherwise(F.concat(as_member, as_centre))
+    placed = salted_join(members, unsettled, "bucket", "node").select("bucket", "node", "group", F.inline(tiles))
+
+    def link_tile(table: pa.Table) -> pa.Table:
+        return _link_tile(table.sort_by("node"), similarity)
+
+    return placed.join(texts, "node").groupBy("bucket", "row", "column").applyInArrow(link_tile, _LINK_SCHEMA)
+
+
+def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets that hold several groups: the ``largest`` one, and the ``rows`` and ``columns`` of their tiles."""
     groups = members.groupBy("bucket", "group").agg(
         F.sum("n_shingles").alias("shingles"),
         F.count("*").alias("n_rows"),
@@ -155,21 +185,28 @@ def _further_links(spokes: DataFrame, links: DataFrame, texts: DataFrame, simila
         F.struct(F.bit_xor("a"), F.bit_xor("b")).alias("membership"),
     )
     # Similar documents meet in many bands, and one of the buckets with the same members is enough.
-    unsettled = store(buckets.where(F.col("rows") > 0).dropDuplicates(["membership"]).drop("membership"))
+    return store(buckets.where(F.col("rows") > 0).dropDuplicates(["membership"]).drop("membership"))
 
-    def tile(row: Column, column: Column, is_centre: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_centre).alias("is_centre"))
 
-    own_row, own_column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
-    as_member = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own_column, False))
-    as_centre = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own_row, column, True))
-    tiles = F.when(F.col("group") == F.col("largest"), as_member).otherwise(F.concat(as_member, as_centre))
-    placed = salted_join(members, unsettled, "bucket", "node").select("bucket", "node", "group", F.inline(tiles))
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that would fall short even of a text with every shingle that they share with any of ``texts``.
 
-    def link_tile(table: pa.Table) -> pa.Table:
-        return _link_tile(table.sort_by("node"), similarity)
+    That is true of most documents that meet in a bucket only because of a common passage.
+    """
 
-    return placed.join(texts, "node").groupBy("bucket", "row", "column").applyInArrow(link_tile, _LINK_SCHEMA)
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ragged.chunks(batches):
+            sets = ShingleSets.of(batch["text"].to_pylist(), similarity.shingle_words)
+            rows = batch.drop_columns("text").append_column("size", sets.sizes).take(ragged.owners(sets.sizes))
+            yield rows.append_column("shingle", sets.hashes.view(np.int64))
+
+    counted = texts.select("node", "text", F.count("*").over(Window.partitionBy("node")).alias("n_texts"))
+    owner = ["node", "n_texts", "size"]
+    by_shingle = counted.mapInArrow(shingles, "node long, n_texts long, size long, shingle long").groupBy("shingle")
+    own = by_shingle.agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in owner)).where("n = 1")
+    shared = F.col("size") - F.col("count")
+    falls_short = ~similarity.holds(shared, F.col("size"), shared)
+    return own.where("n_texts = 1").groupBy(*owner).count().where(falls_short).select("node")
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

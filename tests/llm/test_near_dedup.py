@@ -49,6 +49,12 @@ def test_families_whose_similarities_straddle_the_limit(spark, many_tasks):
     assert bag(result) == expected(rows, 2)
 
 
+def test_pairs_are_found_among_many_that_share_only_a_passage(spark, many_tasks):
+    texts = [" ".join(words(100, 0) + words(5 + 3 * (n // 2 % 15), 1 + n // 2) + [str(n)]) for n in range(150)]
+    rows = list(zip(random.Random(1).sample(range(1000), len(texts)), texts))
+    assert bag(group_near_duplicates(documents(spark, rows), Similarity(tile_shingles=1000))) == expected(rows, 5)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
