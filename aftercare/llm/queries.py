@@ -1,11 +1,13 @@
 """Each operator applied to a folder of corpus tables with its production settings, as one row per document.
 
 The folder holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Texts and files are reported as
-digests, so that two runs or two engines are easy to compare.
+digests, so that two runs or two engines are easy to compare. Where SQL can state a result, it lies beside this file.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(query: str) -> str:
+    """DuckDB SQL for the result of the query of that name."""
+    return Path(__file__).with_name(f"{query}.sql").read_text(encoding="utf-8")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that each document loses for being within one edit of an earlier line."""
     cleaned = find_duplicate_lines(read_corpus_table(spark, folder))
