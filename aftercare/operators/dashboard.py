@@ -18,6 +18,8 @@ from aftercare.settings import DischargeOptions, RiskCuts
 STATUSES = ("Stable", "Checking", "Intervention")
 WORKLIST_SIGNALS = ("sbp", "spo2", "hr", "temperature")
 
+_DAYS_PER_PART = 100
+
 
 def _greater_risk() -> Column:
     return F.greatest("readmission_risk", "mortality_risk")
@@ -80,12 +82,15 @@ def option_demand(stays: DataFrame, options: DischargeOptions) -> DataFrame:
 
 def census(typed_admissions: DataFrame) -> DataFrame:
     """Per ward and day: the stays and patients present, and the day's admissions, discharges and deaths."""
-    days = (
-        typed_admissions.where("dischtime >= admittime")
-        .withColumns({"first_day": F.to_date("admittime"), "last_day": F.to_date("dischtime")})
-        .withColumn("day", F.expr("explode(sequence(unix_date(first_day), unix_date(last_day)))"))
-        .withColumn("census_date", F.date_from_unix_date("day"))
+    stays = typed_admissions.where("dischtime >= admittime").selectExpr(
+        "ward", "subject_id", "event_flag_mortality", "date(admittime) AS first_day", "date(dischtime) AS last_day"
     )
+    # A mistyped year makes a stay of millions of days. Its further parts go to other tasks.
+    starts = f"sequence(unix_date(first_day), unix_date(last_day), {_DAYS_PER_PART})"
+    further = stays.selectExpr("*", f"explode({starts}) AS start").where("start > unix_date(first_day)")
+    parts = stays.withColumn("start", F.unix_date("first_day")).union(further.repartition("subject_id", "start"))
+    day = F.expr(f"explode(sequence(start, least(start + {_DAYS_PER_PART - 1}, unix_date(last_day))))")
+    days = parts.withColumn("day", day).withColumn("census_date", F.date_from_unix_date("day"))
     return days.groupBy("ward", "census_date").agg(
         F.count("*").alias("stay_count"),
         F.count_distinct("subject_id").alias("patient_count"),

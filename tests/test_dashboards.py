@@ -23,6 +23,12 @@ def test_the_census_counts_overlapping_stays_of_one_person_once(spark, tmp_path)
     ]
 
 
+def test_the_census_has_every_day_of_a_very_long_stay_once(spark, tmp_path):
+    lake = lake_with(tmp_path, admissions=[admission(1, 1, "2150-01-01", "2250-01-01")])
+    census, days = reports.inpatient_census(spark, lake), (date(2250, 1, 1) - date(2150, 1, 1)).days + 1
+    assert rows_of(census, "count(*)", "sum(stay_count)", "sum(admitted)", "sum(discharged)") == [(days, days, 1, 1)]
+
+
 def test_the_worklist_puts_the_greatest_risk_first_and_shows_the_last_reading(spark, tmp_path):
     starts = {1: "2150-01-30", 2: "2150-01-01", 3: "2150-01-30"}
     readings = [("2150-01-02", "150"), ("2150-01-30", "70"), ("2150-01-30", "80"), ("2150-02-01", "90")]
