@@ -47,7 +47,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, first_probe: int
 
     spans = stretches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = f"doc_id long, n_words long, n_removed long, removed_spans {ragged.SPANS_SCHEMA}, text binary"
-    cut = keyed.join(spans, KEY, "left").drop(*KEY).mapInArrow(_cut_spans, schema)
+    # Spans compress so well that Spark would broadcast many times its limit of them.
+    cut = keyed.join(spans.hint("merge"), KEY, "left").drop(*KEY).mapInArrow(_cut_spans, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
