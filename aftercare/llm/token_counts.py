@@ -68,6 +68,10 @@ class MergeTable:
                 raise ValueError(f"BPE models with {option} are not supported")
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        # Merging all occurrences of a pair at once is right only if no merge enables an earlier one.
+        made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
+        if any(made_at.get(part, -1) >= rank for rank, merge in enumerate(merges) for part in merge):
+            raise ValueError("The merges aren't in the order in which training finds them")
         rank_of = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(merges)}
         pairs, ranks = zip(*sorted(rank_of.items()), (np.iinfo(np.int64).max, _NO_MERGE))
         last_character = max(ord(token[0]) for token in vocabulary if len(token.removesuffix(suffix)) == 1)
