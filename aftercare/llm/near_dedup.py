@@ -147,9 +147,9 @@ def _further_links(spokes: DataFrame, links: DataFrame, texts: DataFrame, simila
     lowest = links.groupBy("node").agg(F.min("centre").alias("group"))
     members = spokes.drop("centre").join(lowest, "node", "left").withColumn("group", F.coalesce("group", "node"))
     unsettled = _unsettled(members, similarity)
-    if not (crowded := unsettled.where(F.col("columns") > 1).select("bucket", "columns", "n_rows")).isEmpty():
-        members = store(salted_join(members, crowded, "bucket", "node", "left"))
-        in_crowd = F.isnotnull("columns")
+    in_crowd = F.col("columns") > 1
+    if not unsettled.where(in_crowd).isEmpty():
+        members = store(salted_join(members, unsettled.select("bucket", "columns", "n_rows"), "bucket", "node"))
         loners = _loners(texts.join(members.where(in_crowd), "node", "left_semi"), similarity)
         members = members.where(~in_crowd).unionByName(members.where(in_crowd).join(loners, "node", "left_anti"))
         members = store(members.drop("columns"))
