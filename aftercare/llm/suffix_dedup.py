@@ -71,7 +71,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, bucket_bytes: int
 
     spans = union_all(findings).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = f"doc_id long, n_bytes long, n_removed long, removed_spans {ragged.SPANS_SCHEMA}, kept binary"
-    return keyed.join(spans, KEY, "left").drop(*KEY).mapInArrow(_cut_spans, schema)
+    return keyed.join(spans.hint("merge"), KEY, "left").drop(*KEY).mapInArrow(_cut_spans, schema)
 
 
 class _Anchors(NamedTuple):
