@@ -27,8 +27,8 @@ _TAG_COLUMNS = ("source", "lang")
 _STEM_BYTES, _ENDING_BYTES = (4, 5, 6, 7, 8), 2
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:?'\"", "!#$%&()*+-/<=>@[\\]^_`{|}~")
 
-# A term is used if the G statistic of its association with the label reaches this, as 1 in 1,000 does by chance.
-_MIN_ASSOCIATION = 10.8
+# A term is used if the G statistic of its association with the label reaches this, as 1 in 100 does by chance.
+_MIN_ASSOCIATION = 6.6
 _MAX_TERMS = 1000
 
 # Added to the number of words in every share, so that one word of a few doesn't count for too much.
