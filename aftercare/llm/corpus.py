@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercare.functions.sql import quoted
@@ -18,6 +18,7 @@ KEY = ["key", "key_check"]
 KEY_SCHEMA = "key long, key_check int"
 
 _SMALL_BYTES_PER_CORE = 32 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def document_key() -> list[Column]:
@@ -58,6 +59,12 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes at a time, unless the session says otherwise. A task holds several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def spread_small_input(docs: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. Any other input is left as it is."""
     spark, paths = docs.sparkSession, docs.inputFiles()

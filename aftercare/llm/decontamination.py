@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftercare.llm import ragged
-from aftercare.llm.corpus import packed, spread_small_input, text_as_bytes, unpacked
+from aftercare.llm.corpus import packed, spread_small_input, text_as_bytes, unpacked, use_small_batches
 from aftercare.llm.ragged import Texts, Words
 from aftercare.llm.staging import store
 from aftercare.operators.ordered import running_totals
@@ -163,6 +163,7 @@ class SuffixAutomaton:
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """Each document as a struct ``row``, beside a struct ``found`` of what all parts of the benchmark hit in it."""
+    use_small_batches(docs.sparkSession)
     nothing = F.lit(None).cast(f"struct<{_MATCHES_SCHEMA}>")
     frame = spread_small_input(docs).select(packed(docs), nothing.alias("found"))
     for number, items in enumerate(_parts(benchmark, rule.automaton_bytes)):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aftercare.llm import ragged
 from aftercare.llm.components import connected_components
-from aftercare.llm.corpus import packed, spread_small_input, text_as_bytes, unpacked
+from aftercare.llm.corpus import packed, spread_small_input, text_as_bytes, unpacked, use_small_batches
 from aftercare.llm.shingles import ShingleSets, probe_orders
 from aftercare.llm.staging import salted_join, store
 
@@ -85,6 +85,7 @@ def _node() -> Column:
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    use_small_batches(docs.sparkSession)
     texts = spread_small_input(docs).select(F.col("doc_id").cast("long"), _node(), text_as_bytes())
     schema = "doc_id long, node long, n_shingles long, fingerprint struct<a: long, b: long>, buckets array<long>"
     signed = store(texts.mapInArrow(partial(_sign, similarity=similarity), schema))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.llm import ragged
-from aftercare.llm.corpus import NON_SPACE, packed, spread_small_input, unpacked
+from aftercare.llm.corpus import NON_SPACE, packed, spread_small_input, unpacked, use_small_batches
 from aftercare.llm.document_views import (
     FEATURES_SCHEMA,
     VIEWS,
@@ -104,6 +104,7 @@ def filter_by_classifier(docs: DataFrame, labels: DataFrame, settings: CoTrainin
 
 def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> Models:
     """The model of each target whose labels show both classes."""
+    use_small_batches(docs.sparkSession)
     with_words = spread_small_input(docs).where(F.col("text").rlike(NON_SPACE))
     examples = with_words.select("doc_id", F.xxhash64("text").alias("draw"), view_inputs().alias("inputs"))
     classes = (F.when(F.col(target).isin(0, 1), F.col(target).cast("int")).alias(target) for target in TARGETS)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.llm.corpus import spread_small_input, text_as_bytes, text_or_empty
+from aftercare.llm.corpus import spread_small_input, text_as_bytes, text_or_empty, use_small_batches
 from aftercare.llm.pieces import PIECE_CHUNK_BYTES, PieceCache, Pieces, load_tokenizer, read_definition
 from aftercare.llm.ragged import chunks, offsets_of, run_starts, run_sums
 
@@ -31,6 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     or end token, and one token for each special string in a text. A null text counts as empty. Rows are counted on
     their own and without a shuffle, so repeated rows stay, other nulls don't matter, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     document = json.loads(read_definition(tokenizer_path))
     merges = MergeTable.of(document["model"])
     without_model = json.dumps(document | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []})

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aftercare.llm.corpus import text_as_bytes, total_bytes
+from aftercare.llm.corpus import text_as_bytes, total_bytes, use_small_batches
 from aftercare.llm.pieces import PIECE_CHUNK_BYTES, PieceCache, Pieces, load_tokenizer, read_definition
 from aftercare.llm.ragged import chunks, list_array, offsets_of, ranges, run_sums
 from aftercare.llm.staging import join_summary
@@ -61,6 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_path)
     token_bytes = _token_bytes(definition)
+    use_small_batches(spark)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_pieces, written = PieceCache(_PieceEncoder(definition, token_bytes)), 0
