@@ -22,6 +22,8 @@ from aftercare.operators.frames import with_columns_once
 # Lines are halved by their length rounded down to a multiple of this, which an insertion seldom changes.
 _LENGTH_STEP = 16
 
+_LONG_LINE = 4096
+
 # Marks a gap. No line can contain it.
 _GAP = "\n"
 
@@ -135,6 +137,9 @@ def _near_duplicates(suspects: DataFrame, max_edits: int) -> DataFrame:
     # The gap takes the place of a character, or is one place more than the line has characters.
     whole = seeds.withColumn("places", F.explode(F.array(F.length("deleted"), F.length("deleted") + 1)))
     whole = whole.withColumns({"variant": F.col("places").cast("long"), "at": F.lit(0)})
+    # Every key hashes all the rest of its part, so a very long line is first cut in steps.
+    for _ in range(3):
+        whole = _refined(whole, F.greatest(F.ceil(F.col("places") / 16).cast("int"), F.lit(_LONG_LINE)))
     blocks = _shared(_refined(whole, F.ceil(2 * F.sqrt("places")).cast("int")))
     variants = _refined(blocks, F.lit(1)).select("variant", "id", "place", "at")
 
