@@ -128,7 +128,9 @@ class _Search:
         after, before = (in_suffix, in_context) if forwards else (in_context + self.lead, in_suffix - self.lead)
         rows, at = ragged.list_items(anchors)
         rows, at = rows[in_suffix[rows] > 0], at[in_suffix[rows] > 0]
-        yield output(rows, start=at - before[rows], end=at + after[rows])
+        starts, ends = at - before[rows], at + after[rows]
+        apart = ragged.run_starts(rows) | (starts > np.roll(ends, 1))
+        yield output(rows[apart], start=starts[apart], end=ends[np.roll(apart, -1)])
 
         if with_boundaries:
             reach = bucket.shared_with_boundaries()

@@ -58,5 +58,10 @@ def test_a_passage_in_every_document_between_texts_that_seldom_agree(spark, many
     assert bag(remove_repeated_bytes(documents(spark, rows), bucket_bytes=3000)) == expected(rows, 200)
 
 
+def test_a_very_long_run_of_one_letter(spark):
+    result = remove_repeated_bytes(documents(spark, [(1, f"<{'a' * 1_000_000}|{'a' * 199}+{'a' * 300}>")]))
+    assert bag(result.select("removed_spans")) == bag([[[(1, 1_000_001), (1_000_202, 1_000_502)]]])
+
+
 def test_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
