@@ -178,10 +178,14 @@ def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in "ab"),
     )
+
+    def n_tiles(shingles: Column) -> Column:
+        return F.least(F.ceil(shingles / similarity.tile_shingles), F.sum("n_rows"))
+
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("shingles", "group")).group.alias("largest"),
-        F.ceil(F.sum("shingles") / similarity.tile_shingles).alias("columns"),
-        F.ceil((F.sum("shingles") - F.max("shingles")) / similarity.tile_shingles).alias("rows"),
+        n_tiles(F.sum("shingles")).alias("columns"),
+        n_tiles(F.sum("shingles") - F.max("shingles")).alias("rows"),
         F.sum("n_rows").alias("n_rows"),
         F.struct(F.bit_xor("a"), F.bit_xor("b")).alias("membership"),
     )
