@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from aftercare.functions.clinical import days_between
 from aftercare.functions.parsing import as_time
 from aftercare.operators.frames import require_columns, union_all
-from aftercare.operators.lookup import Lookup
 from aftercare.operators.ordered import least_before
 from aftercare.tasks import MORTALITY, READMISSION, Task
 
@@ -70,12 +69,7 @@ def stays_to_relabel(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
     """
     if known is None:
         return arrived.withColumn("old", F.lit(None))
-    subjects = Lookup(arrived.select("subject_id").distinct(), "subject_id", sized_by=arrived)
-    history = (
-        subjects.join(known, "hadm_id", "left_semi")
-        .join(arrived, "hadm_id", "left_anti")
-        .selectExpr(*TIMELINE_COLUMNS, "struct(next_admittime) AS old")
-    )
+    history = known.join(arrived, "hadm_id", "left_anti").selectExpr(*TIMELINE_COLUMNS, "struct(next_admittime) AS old")
     return union_all([arrived, history])
 
 

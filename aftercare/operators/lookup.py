@@ -6,6 +6,7 @@ much. It also can't tell the size of a derived table. So sizes are measured here
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -80,9 +81,10 @@ class Lookup:
         return (self.table if self.sized_by is None else self.sized_by).count()
 
 
-def rows_for(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table``, one per ``key``, that a batch has ``keys`` for. A few keys spare it any shuffle."""
-    return Lookup(keys.select(key).distinct(), key).join(table, key, "left_semi")
+def having_keys_of(batch: DataFrame, key: str, spread_by: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Picks from a table the rows whose ``key`` is in ``batch``. A few keys spare that table any shuffle."""
+    keys = Lookup(batch.select(key).distinct(), key)
+    return lambda table: keys.join(table, spread_by or key, "left_semi")
 
 
 def _frequent_keys(keys: DataFrame, total: int, all_pieces: int) -> list[Row]:

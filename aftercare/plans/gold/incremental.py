@@ -12,6 +12,7 @@ from aftercare.operators import admissions, diagnoses, gold, refresh
 from aftercare.operators.frames import union_all
 from aftercare.plans.job import Job
 from aftercare.plans.tables import Tables
+from aftercare.session import in_parallel
 from aftercare.sources import catalog
 from aftercare.sources.catalog import Table
 from aftercare.sources.lake import Lake, with_integer_ids
@@ -84,17 +85,17 @@ class _Revision:
         old_features = stored.selectExpr(*same_stay, *gold.CLINICAL_FEATURES, "true AS is_stored")
         self.stays = materialise(tables.with_labels(stays, concerned).join(old_features, same_stay, "left"))
         remaining = union_all([raw.join(concerned, "hadm_id", "left_anti")[["hadm_id"]], self.stays[["hadm_id"]]])
-        self.gone = materialise(stored.select("hadm_id").join(remaining, "hadm_id", "left_anti"))
+        gone = stored.select("hadm_id").join(remaining, "hadm_id", "left_anti")
 
         up_to_date = F.expr("is_stored IS NOT NULL AND NOT has_new_rows")
         self._tables, self._up_to_date = tables, self.stays.where(up_to_date)
         self._outdated = self.stays.where(~up_to_date).drop(*gold.CLINICAL_FEATURES)
         self._windows = windows = admissions.stay_windows(self._outdated)
         readings, results = (windows.thin_out(tables.source(name)) for name in ("chartevents", "labevents"))
-        self._features = {
-            catalog.SILVER_VITALS: materialise(tables.vitals_of(windows, settings.window_hours, readings)),
-            catalog.SILVER_LABS: materialise(tables.labs_of(windows, settings.window_hours, results)),
-        }
+        vitals = tables.vitals_of(windows, settings.window_hours, readings)
+        labs = tables.labs_of(windows, settings.window_hours, results)
+        self.gone, vitals, labs = in_parallel(tables.spark, materialise, [gone, vitals, labs])
+        self._features = {catalog.SILVER_VITALS: vitals, catalog.SILVER_LABS: labs}
 
     def gold_rows(self) -> DataFrame:
         codes = self._windows.join(self._tables.source("diagnoses_icd"), "icd_code", "left_semi")

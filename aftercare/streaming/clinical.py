@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aftercare.operators import admissions, labels, signals
 from aftercare.operators.frames import union_all
-from aftercare.operators.lookup import Lookup, rows_for
+from aftercare.operators.lookup import Lookup, having_keys_of
 from aftercare.plans.tables import Tables
 from aftercare.session import cached
 from aftercare.sources.csv import CHARTEVENTS_TYPES, text_schema
@@ -78,20 +78,17 @@ def _count_readings(tables: Tables, events: DataFrame | None, step: int) -> None
     table, waiting = live_vitals(tables.spark, tables.lake), waiting_readings(tables.spark, tables.lake)
     new = None if events is None else tables.vital_readings(events).select(signals.READING_COLUMNS).dropna()
     in_window = signals.in_window(tables.settings.window_hours)
-    with (
-        cached(union_all(part for part in (new, waiting.read_before(step)) if part is not None)) as readings,
-        cached(rows_for(readings, tables.source("admissions"), "hadm_id")) as raw,
-    ):
-        stays = admissions.with_patients(raw, rows_for(raw, tables.source("patients"), "subject_id"))
-        stays = stays.select("hadm_id", "admittime", "dischtime", "age", "duration_days")
-        placed = Lookup(stays, "hadm_id", sized_by=raw).join(readings, "charttime", "left")
-        counted = placed.where(admissions.in_cohort(tables.settings.cohort) & in_window)
-        with cached(signals.summarise_vitals(counted)) as added:
-            before = table.read_before(step)
-            parts = [added] if before is None else [added, rows_for(added, before, "hadm_id")]
-            table.write(signals.combine_vitals(union_all(parts)), step)
-        undecided = placed.where("dischtime IS NULL").withColumn("dischtime", F.col("charttime"))
-        waiting.replace(undecided.where(F.isnull("admittime") | in_window).select(signals.READING_COLUMNS), step)
+    with cached(union_all(part for part in (new, waiting.read_before(step)) if part is not None)) as readings:
+        of_these_stays = having_keys_of(readings, "hadm_id")
+        raw = of_these_stays(tables.source("admissions"))
+        stays = admissions.with_patients(raw, having_keys_of(raw, "subject_id")(tables.source("patients")))
+        with cached(stays.select("hadm_id", "admittime", "dischtime", "age", "duration_days")) as stays:
+            placed = Lookup(stays, "hadm_id").join(readings, "charttime", "left")
+            added = signals.summarise_vitals(placed.where(admissions.in_cohort(tables.settings.cohort) & in_window))
+            before = table.read_before(step, of_these_stays)
+            table.write(added if before is None else signals.combine_vitals(added.unionByName(before)), step)
+            undecided = placed.where("dischtime IS NULL").withColumn("dischtime", F.col("charttime"))
+            waiting.replace(undecided.where(F.isnull("admittime") | in_window).select(signals.READING_COLUMNS), step)
 
 
 def start_latest_labs(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
@@ -110,11 +107,12 @@ def start_readmission_labels(spark: SparkSession, lake: Lake, feed: Feed) -> Str
     table = live_labels(spark, lake)
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
-        patients = rows_for(batch, lake.read_source(spark, "patients"), "subject_id")
+        of_these_subjects = having_keys_of(batch, "subject_id", spread_by="hadm_id")
+        patients = having_keys_of(batch, "subject_id")(lake.read_source(spark, "patients"))
         stays = admissions.index_stays(batch, patients, lake.settings.cohort)
         with (
             cached(stays.select(labels.TIMELINE_COLUMNS).dropDuplicates(["hadm_id"])) as arrived,
-            cached(labels.stays_to_relabel(arrived, table.read_before(batch_id))) as concerned,
+            cached(labels.stays_to_relabel(arrived, table.read_before(batch_id, of_these_subjects))) as concerned,
         ):
             table.write(labels.changed_readmissions(concerned), batch_id)
 

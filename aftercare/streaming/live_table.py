@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +13,8 @@ from aftercare.sources.parquet import write_table
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -34,7 +36,7 @@ class LiveTable:
         self._store(rows, _CHANGES, batch_id, n_slots=2 * self.snapshot_every + 2)
         snapshots = self._slots(_SNAPSHOTS)
         if batch_id in snapshots or batch_id - max(snapshots, default=-1) >= self.snapshot_every:
-            self.replace(self._merged(batch_id, batch_id + 1), batch_id)
+            self.replace(self._merged(batch_id, batch_id + 1, lambda all_rows: all_rows), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Store the whole table as it is after a batch."""
@@ -51,19 +53,22 @@ class LiveTable:
             raise FileNotFoundError(f"No batch has been written to {self.path}")
         return table
 
-    def read_before(self, batch_id: float) -> DataFrame | None:
-        """The table as it was before a batch, even if that batch has been tried already. None at the start."""
-        return self._merged(batch_id, batch_id)
+    def read_before(self, batch_id: float, only: Selection = lambda rows: rows) -> DataFrame | None:
+        """The table as it was before a batch, even if that batch has been tried already. None at the start.
+
+        ``only`` picks the rows of some keys ahead of the merge, so that the others are never shuffled.
+        """
+        return self._merged(batch_id, batch_id, only)
 
-    def _merged(self, snapshot_before: float, changes_before: float) -> DataFrame | None:
+    def _merged(self, snapshot_before: float, changes_before: float, only: Selection) -> DataFrame | None:
         snapshots, reader = self._slots(_SNAPSHOTS), self.spark.read
         snapshot = max((batch for batch in snapshots if batch < snapshot_before), default=-1)
-        base = reader.parquet(self._folder(_SNAPSHOTS, snapshots[snapshot])) if snapshot >= 0 else None
+        base = only(reader.parquet(self._folder(_SNAPSHOTS, snapshots[snapshot]))) if snapshot >= 0 else None
         slots = [slot for batch, slot in sorted(self._slots(_CHANGES).items()) if snapshot < batch < changes_before]
         if not slots:
             return base
         folders = (self._folder(_CHANGES, slot) for slot in slots)
-        changes = reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*folders)
+        changes = only(reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*folders))
         newest_first = Window.partitionBy(*self.keys).orderBy(F.array_position(F.lit(slots), F.col("slot")).desc())
         latest = changes.withColumn("slot", F.row_number().over(newest_first)).where("slot = 1").drop("slot")
         return latest if base is None else latest.unionByName(base.join(changes, list(self.keys), "left_anti"))
