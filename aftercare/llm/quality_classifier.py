@@ -8,6 +8,7 @@ combined. Fitting is done on a sample whose size :class:`CoTraining` bounds; eve
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -30,6 +31,7 @@ from aftercare.llm.document_views import (
     view_inputs,
 )
 from aftercare.llm.staging import store
+from aftercare.models.documents import from_document, to_document
 from aftercare.operators.frames import union_all
 
 # What is predicted, and the probability that every document gets while the labels don't show both classes.
@@ -59,7 +61,8 @@ class CoTraining:
 class TwoViewModel:
     """The classifiers of both views for one target, the Platt scaling of each, and how they combine."""
 
-    classifiers: tuple[ContentClassifier, MetadataClassifier]
+    content: ContentClassifier
+    metadata: MetadataClassifier
     offsets: np.ndarray
     slopes: np.ndarray
     intercept: float
@@ -73,11 +76,12 @@ class TwoViewModel:
         scalings = [Design(view[:, None]).fit(held_out) for view in scores.T]
         offsets, slopes = np.array([(offset, slope) for offset, (slope,), _ in scalings]).T
         intercept, view_weights, _ = Design(offsets + slopes * scores).fit(held_out)
-        return cls(classifiers, offsets, slopes, intercept, view_weights)
+        return cls(*classifiers, offsets, slopes, intercept, view_weights)
 
     def probabilities(self, features: Features) -> np.ndarray:
         """Three rows: the combined probability, and that of each view."""
-        views = self.offsets + self.slopes * np.column_stack([one.score(features) for one in self.classifiers])
+        scores = np.column_stack([self.content.score(features), self.metadata.score(features)])
+        views = self.offsets + self.slopes * scores
         return sigmoid(np.vstack([self.intercept + views @ self.view_weights, views.T]))
 
 
@@ -118,7 +122,7 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
         scored = examples.select("draw", _scores(models, F.col("inputs"))).select("draw", "scores.*")
         unlabelled = store(scored.distinct().join(taken, "draw", "left_anti"))
         pseudo_labels = store(_pseudo_labels(unlabelled, models, settings))
-        sample = pa.concat_tables([sample, _with_features(pseudo_labels, examples)], promote_options="default")
+        sample = union_all([sample, _with_features(pseudo_labels, examples)])
         models, taken = _fit(sample, settings), taken.union(pseudo_labels.select("draw"))
     return models
 
@@ -147,15 +151,27 @@ def _pseudo_labels(unlabelled: DataFrame, models: Models, settings: CoTraining)
     return taught.groupBy("draw").agg(*(F.max(name).alias(name) for name in taught.columns[1:]))
 
 
-def _with_features(chosen: DataFrame, examples: DataFrame) -> pa.Table:
+def _with_features(chosen: DataFrame, examples: DataFrame) -> DataFrame:
     """A bounded number of ``chosen`` texts with their features, one row for each however many copies it has."""
     copies = examples.join(F.broadcast(chosen.select("draw")), "draw", "left_semi")
     texts = copies.groupBy("draw").agg(F.min("inputs").alias("inputs")).join(F.broadcast(chosen), "draw")
     features = _per_document(Features.to_arrow, FEATURES_SCHEMA, F.col("inputs"))
-    return texts.orderBy("draw").withColumn("features", features).drop("inputs").toArrow()
+    return store(texts.withColumn("features", features).drop("inputs"))
 
 
-def _fit(sample: pa.Table, settings: CoTraining) -> Models:
+def _fit(sample: DataFrame, settings: CoTraining) -> Models:
+    """Fit on the bounded ``sample`` in a task, so that only the weights are collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            for target, model in _fit_targets(pa.Table.from_batches(received), settings).items():
+                yield pa.record_batch({"target": [target], "model": [pickle.dumps(to_document(model))]})
+
+    fitted = sample.coalesce(1).sortWithinPartitions("draw").mapInArrow(fit, "target string, model binary")
+    return {target: from_document(TwoViewModel, pickle.loads(model)) for target, model in fitted.collect()}
+
+
+def _fit_targets(sample: pa.Table, settings: CoTraining) -> Models:
     def labels_in(name: str) -> np.ndarray:
         column = sample[name] if name in sample.column_names else pa.nulls(len(sample), pa.int32())
         return column.fill_null(-1).to_numpy().astype(np.int8)
