@@ -27,7 +27,7 @@ _TAG_COLUMNS = ("source", "lang")
 _STEM_BYTES, _ENDING_BYTES = (4, 5, 6, 7, 8), 2
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:?'\"", "!#$%&()*+-/<=>@[\\]^_`{|}~")
 
-# A term is used if the G statistic of its association with the label reaches this, as 1 in 100 does by chance.
+# A term of several texts is used if the G statistic of its association with the label reaches this.
 _MIN_ASSOCIATION = 6.6
 _MAX_TERMS = 1000
 
@@ -120,7 +120,8 @@ def _layout(pages: Sequence[bytes], word_hashes: np.ndarray, word_offsets: np.nd
 class ContentClassifier:
     """Logistic regression on the terms that go with the label, each scaled by its naive Bayes log ratio.
 
-    The scaling (Wang and Manning, 2012) lets a term that is rare but telling count after a few examples.
+    The scaling (Wang and Manning, 2012) lets a term that is rare but telling count after a few examples. A text counts
+    for a term by the term's strength in it, or else the many chance words of a few long texts would drown the rest.
     """
 
     terms: np.ndarray
@@ -130,12 +131,16 @@ class ContentClassifier:
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray) -> ContentClassifier:
         """``labels`` are 0 or 1, or -1 for rows that are to be left out."""
-        counts = np.zeros((2, 1 << TERM_BITS), np.int32)
+        n_texts, counts = np.zeros(1 << TERM_BITS, np.int32), np.zeros((2, 1 << TERM_BITS), np.float32)
         for label, own in enumerate(counts):
-            np.add.at(own, features.terms[np.repeat(labels == label, np.diff(features.term_offsets))], np.int32(1))
-        class_shares, terms = counts.sum(axis=1, keepdims=True) / counts.sum(), np.flatnonzero(np.add(*counts) > 1)
-        counts = counts[:, terms]
-        association = 2 * (counts * np.log(np.maximum(counts, 1) / (class_shares * counts.sum(axis=0)))).sum(axis=0)
+            of_class = np.repeat(labels == label, np.diff(features.term_offsets))
+            found = features.terms[of_class]
+            np.add.at(n_texts, found, np.int32(1))
+            np.add.at(own, found, features.strengths[of_class])
+        totals, terms = counts.sum(axis=1, keepdims=True, dtype=float), np.flatnonzero(n_texts > 1)
+        class_shares, counts = totals / totals.sum(), counts[:, terms] * (n_texts.sum() / totals.sum())
+        surprise = np.log(np.where(counts > 0, counts / (class_shares * counts.sum(axis=0)), 1))
+        association = 2 * (counts * surprise).sum(axis=0)
         smoothed = np.log(counts / class_shares + 1)
         best = np.argsort(-association, kind="stable")[: min(_MAX_TERMS, (association >= _MIN_ASSOCIATION).sum())]
         terms, ratios = terms[best], (smoothed[1] - smoothed[0])[best]

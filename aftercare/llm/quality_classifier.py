@@ -2,8 +2,9 @@
 
 One classifier reads a document's words, another only its metadata. Both start from the labelled documents. In each
 exchange they score the whole corpus on Spark, and unlabelled documents that one of them is sure of become training
-rows of the other. Each view is calibrated on labelled rows that neither has seen, and the calibrated views are
-combined. Fitting is done on a sample whose size :class:`CoTraining` bounds; everything else covers all documents.
+rows of the other. Each view is calibrated on out-of-fold scores, so that every label both trains and calibrates, and
+the calibrated views are combined. Fitting is done on a sample whose size :class:`CoTraining` bounds; everything else
+covers all documents.
 """
 
 from __future__ import annotations
@@ -51,11 +52,16 @@ class CoTraining:
     max_pseudo_labels: int = 100
     # The calibrated probability from which a view is sure.
     confidence: float = 0.95
-    # One in this many labelled documents of each class is held out for calibration.
-    calibration_stride: int = 4
+    # The labelled documents of each class are dealt into this many folds. The final models are calibrated on all of
+    # them, and those that only pick pseudo-labels on the first.
+    folds: int = 4
     min_quality: float = 0.5
     max_toxicity: float = 0.5
 
+    def __post_init__(self) -> None:
+        if self.folds < 2 or self.exchanges < 0:
+            raise ValueError("Co-training needs at least two folds, and a number of exchanges that isn't negative")
+
 
 @dataclass(frozen=True)
 class TwoViewModel:
@@ -69,14 +75,26 @@ class TwoViewModel:
     view_weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: Features, labels: list[np.ndarray], held_out: np.ndarray) -> TwoViewModel:
-        """``labels`` has one array for each view. In those and in ``held_out``, -1 leaves a row out."""
-        classifiers = ContentClassifier.fit(features, labels[0]), MetadataClassifier.fit(features, labels[1])
-        scores = np.column_stack([classifier.score(features) for classifier in classifiers])
-        scalings = [Design(view[:, None]).fit(held_out) for view in scores.T]
+    def fit(cls, features: Features, truth: np.ndarray, taught: list[np.ndarray], folds: np.ndarray) -> TwoViewModel:
+        """Learn the labels in ``truth`` and the pseudo-labels ``taught`` to each view, where -1 stands for none.
+
+        Each of the ``folds`` is scored by classifiers fitted without it, and -1 is no fold. The only example of a
+        class is never withheld.
+        """
+        is_only_example = np.bincount(truth + 1)[truth + 1] == 1
+
+        def fit_views(withheld: np.ndarray) -> tuple[ContentClassifier, MetadataClassifier]:
+            content, metadata = (np.maximum(np.where(withheld & ~is_only_example, -1, truth), own) for own in taught)
+            return ContentClassifier.fit(features, content), MetadataClassifier.fit(features, metadata)
+
+        scores, in_a_fold = np.zeros((len(truth), len(VIEWS))), folds >= 0
+        for rows in (folds == fold for fold in np.unique(folds[in_a_fold])):
+            scores[rows] = np.column_stack([classifier.score(features)[rows] for classifier in fit_views(rows)])
+        scores, outcomes = scores[in_a_fold], truth[in_a_fold]
+        scalings = [Design(view[:, None]).fit(outcomes) for view in scores.T]
         offsets, slopes = np.array([(offset, slope) for offset, (slope,), _ in scalings]).T
-        intercept, view_weights, _ = Design(offsets + slopes * scores).fit(held_out)
-        return cls(*classifiers, offsets, slopes, intercept, view_weights)
+        intercept, view_weights, _ = Design(offsets + slopes * scores).fit(outcomes)
+        return cls(*fit_views(np.zeros(len(truth), bool)), offsets, slopes, intercept, view_weights)
 
     def probabilities(self, features: Features) -> np.ndarray:
         """Three rows: the combined probability, and that of each view."""
@@ -117,14 +135,16 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
     known = store(known.dropna(how="all", subset=list(TARGETS)))
 
     sample = _with_features(known.orderBy("draw").limit(settings.max_labelled), examples)
-    models, taken = _fit(sample, settings), known.select("draw")
-    for _ in range(settings.exchanges if models else 0):
+    taken = known.select("draw")
+    for _ in range(settings.exchanges):
+        if not (models := _fit(sample, settings.folds, scored_folds=1)):
+            return models
         scored = examples.select("draw", _scores(models, F.col("inputs"))).select("draw", "scores.*")
         unlabelled = store(scored.distinct().join(taken, "draw", "left_anti"))
         pseudo_labels = store(_pseudo_labels(unlabelled, models, settings))
         sample = union_all([sample, _with_features(pseudo_labels, examples)])
-        models, taken = _fit(sample, settings), taken.union(pseudo_labels.select("draw"))
-    return models
+        taken = taken.union(pseudo_labels.select("draw"))
+    return _fit(sample, settings.folds, scored_folds=settings.folds)
 
 
 def _judged(docs: DataFrame, carried: Column, models: Models, settings: CoTraining) -> DataFrame:
@@ -159,19 +179,19 @@ def _with_features(chosen: DataFrame, examples: DataFrame) -> DataFrame:
     return store(texts.withColumn("features", features).drop("inputs"))
 
 
-def _fit(sample: DataFrame, settings: CoTraining) -> Models:
+def _fit(sample: DataFrame, n_folds: int, scored_folds: int) -> Models:
     """Fit on the bounded ``sample`` in a task, so that only the weights are collected."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
-            for target, model in _fit_targets(pa.Table.from_batches(received), settings).items():
+            for target, model in _fit_targets(pa.Table.from_batches(received), n_folds, scored_folds).items():
                 yield pa.record_batch({"target": [target], "model": [pickle.dumps(to_document(model))]})
 
     fitted = sample.coalesce(1).sortWithinPartitions("draw").mapInArrow(fit, "target string, model binary")
     return {target: from_document(TwoViewModel, pickle.loads(model)) for target, model in fitted.collect()}
 
 
-def _fit_targets(sample: pa.Table, settings: CoTraining) -> Models:
+def _fit_targets(sample: pa.Table, n_folds: int, scored_folds: int) -> Models:
     def labels_in(name: str) -> np.ndarray:
         column = sample[name] if name in sample.column_names else pa.nulls(len(sample), pa.int32())
         return column.fill_null(-1).to_numpy().astype(np.int8)
@@ -181,15 +201,11 @@ def _fit_targets(sample: pa.Table, settings: CoTraining) -> Models:
         return {}
     features, models = Features.from_arrow(sample["features"].combine_chunks()), {}
     for target in learnable:
-        truth = labels_in(target)
-        training, held_out = truth.copy(), np.full_like(truth, -1)
+        truth, folds = labels_in(target), np.full(len(sample), -1)
         for rows in (np.flatnonzero(truth == label) for label in (0, 1)):
-            aside = rows[:: settings.calibration_stride]
-            held_out[aside] = truth[aside]
-            if len(rows) > 1:
-                training[aside] = -1
-        labels = [np.maximum(training, labels_in(f"{target}_{view}")) for view in VIEWS]
-        models[target] = TwoViewModel.fit(features, labels, held_out)
+            folds[rows] = np.arange(len(rows)) % n_folds
+        taught = [labels_in(f"{target}_{view}") for view in VIEWS]
+        models[target] = TwoViewModel.fit(features, truth, taught, np.where(folds < scored_folds, folds, -1))
     return models
 
 

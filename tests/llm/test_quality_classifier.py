@@ -26,6 +26,26 @@ def test_held_out_accuracy(spark, data_dir):
     assert ((scored.toxic_score - scored.toxic) ** 2).mean() < 0.02
 
 
+def test_held_out_accuracy_from_a_few_hundred_labels(spark, data_dir):
+    docs, known = (read_corpus_table(spark, f"{data_dir}/sf0.1", name) for name in ("documents", "labels"))
+    held_out = known.join(docs.where(F.xxhash64("text") % 10 != 0), "doc_id", "left_semi")
+    scored = classify_quality(docs, known.subtract(held_out)).join(held_out, "doc_id").toPandas()
+    assert scored.kept[(scored.quality == 1) & (scored.toxic == 0)].mean() > 0.98
+    assert scored.kept[scored.quality == 0].mean() < 0.04
+    assert scored.kept[scored.toxic == 1].mean() < 0.1
+
+
+def test_one_example_of_each_class_gives_finite_scores(spark):
+    docs = documents(spark, [(i, prose(60, i)) for i in range(6)])
+    scored = classify_quality(docs, labels(spark, [(0, 1, 0), (1, 0, 1)]), CoTraining(exchanges=0)).collect()
+    assert len(scored) == 6 and all(0 < row.quality_score < 1 and 0 < row.toxic_score < 1 for row in scored)
+
+
+def test_a_single_fold_is_refused():
+    with pytest.raises(ValueError, match="two folds"):
+        CoTraining(folds=1)
+
+
 @pytest.mark.parametrize(("exchanges", "is_learned"), [(0, False), (2, True)])
 def test_the_metadata_view_teaches_the_content_view_a_word_without_labels(spark, exchanges, is_learned):
     # Made-up advertising. Its second kind has no labels, and shares only a source with the first.
