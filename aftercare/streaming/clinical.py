@@ -51,15 +51,19 @@ def start_vitals(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep the first-day vital signs of the lake's stays current as bedside readings arrive.
 
     A reading of a stay that is still open, or not loaded yet, waits. It is counted by the first batch or restart
-    after the finished stay has reached the lake.
+    after the finished stay has reached the lake. While the stays don't change, a batch only adds to the readings
+    that wait, and doesn't look at the earlier ones.
     """
     waiting, stays_note = waiting_readings(spark, lake), lake.path("live/vitals_24h/_stays.json")
 
     def versions_of_stays(tables: Tables) -> list:
         return [version_of(tables.source_files(name)) for name in ("admissions", "patients")]
 
+    def stays_changed(tables: Tables) -> bool:
+        return tables.files.read_json(stays_note) != versions_of_stays(tables)
+
     def advance(tables: Tables, events: DataFrame | None, step: int) -> None:
-        _count_readings(tables, events, step)
+        _count_readings(tables, events, step, retry_waiting=stays_changed(tables))
         tables.files.write_json(stays_note, versions_of_stays(tables))
 
     def count_batch(events: DataFrame, batch_id: int) -> None:
@@ -68,17 +72,21 @@ def start_vitals(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
 
     # Batches take the even steps, which leaves an odd one after each for a restart that finds new stays.
     at_start, last_step = Tables(spark, lake), waiting.last_batch()
-    if last_step >= 0 and at_start.files.read_json(stays_note) != versions_of_stays(at_start):
+    if last_step >= 0 and stays_changed(at_start):
         advance(at_start, None, last_step | 1)
     return feed.start(lake, "vitals_24h", with_integer_ids(feed.read(spark)).writeStream.foreachBatch(count_batch))
 
 
-def _count_readings(tables: Tables, events: DataFrame | None, step: int) -> None:
-    """Add new and waiting readings to their stays' statistics. Writing those that still wait completes the step."""
+def _count_readings(tables: Tables, events: DataFrame | None, step: int, retry_waiting: bool) -> None:
+    """Add new readings to their stays' statistics, and with ``retry_waiting`` also those that had to wait.
+
+    Writing the readings that can't be counted yet completes the step.
+    """
     table, waiting = live_vitals(tables.spark, tables.lake), waiting_readings(tables.spark, tables.lake)
     new = None if events is None else tables.vital_readings(events).select(signals.READING_COLUMNS).dropna()
+    earlier, set_aside = (waiting.read_before(step), waiting.replace) if retry_waiting else (None, waiting.write)
     in_window = signals.in_window(tables.settings.window_hours)
-    with cached(union_all(part for part in (new, waiting.read_before(step)) if part is not None)) as readings:
+    with cached(union_all(part for part in (new, earlier) if part is not None)) as readings:
         of_these_stays = having_keys_of(readings, "hadm_id")
         raw = of_these_stays(tables.source("admissions"))
         stays = admissions.with_patients(raw, having_keys_of(raw, "subject_id")(tables.source("patients")))
@@ -88,7 +96,7 @@ def _count_readings(tables: Tables, events: DataFrame | None, step: int) -> None
             before = table.read_before(step, of_these_stays)
             table.write(added if before is None else signals.combine_vitals(added.unionByName(before)), step)
             undecided = placed.where("dischtime IS NULL").withColumn("dischtime", F.col("charttime"))
-            waiting.replace(undecided.where(F.isnull("admittime") | in_window).select(signals.READING_COLUMNS), step)
+            set_aside(undecided.where(F.isnull("admittime") | in_window).select(signals.READING_COLUMNS), step)
 
 
 def start_latest_labs(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:

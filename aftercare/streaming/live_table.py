@@ -18,7 +18,7 @@ Selection = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table whose rows are replaced by ``keys``.
+    """A table whose rows are replaced by ``keys``. Without keys, a batch only adds rows.
 
     A batch writes just its own rows, to a folder that is then marked with its number. That makes a write as cheap
     as the batch is small, lets a replayed batch replace itself, and hides a write that was cut short. Readers take
@@ -69,6 +69,8 @@ class LiveTable:
             return base
         folders = (self._folder(_CHANGES, slot) for slot in slots)
         changes = only(reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*folders))
+        if not self.keys:
+            return changes.drop("slot") if base is None else changes.drop("slot").unionByName(base)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.array_position(F.lit(slots), F.col("slot")).desc())
         latest = changes.withColumn("slot", F.row_number().over(newest_first)).where("slot = 1").drop("slot")
         return latest if base is None else latest.unionByName(base.join(changes, list(self.keys), "left_anti"))

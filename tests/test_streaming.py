@@ -93,6 +93,22 @@ def test_readings_wait_for_their_stay_to_finish(spark, tmp_path):
     assert run() == [(1, 70, 2), (2, 70, 1)]
 
 
+def test_waiting_readings_are_not_written_again_while_the_stays_are_unchanged(spark, tmp_path):
+    lake = lake_with(tmp_path, patients=[patient(1)], admissions=[admission(1, 1, "2150-01-01", None)])
+    (landing := tmp_path / "landing").mkdir()
+    waiting = clinical.waiting_readings(spark, lake)
+    for delivery, value in enumerate(("60", "90", "90")):
+        land(landing / f"{delivery}.parquet", "chartevents", [reading(1, HR, "2150-01-01", value)])
+        clinical.start_vitals(spark, lake, Feed(str(landing))).awaitTermination()
+    ever_written = spark.read.option("recursiveFileLookup", True).parquet(waiting.path)
+    assert rows_of(ever_written, "value") == rows_of(waiting.read(), "value") == [(60,), (90,), (90,)]
+
+    land(Path(lake.source_path("admissions")), "admissions", [admission(1, 1, "2150-01-01", "2150-01-05")])
+    clinical.start_vitals(spark, lake, Feed(str(landing))).awaitTermination()
+    assert rows_of(clinical.live_vitals(spark, lake).read(), "hr_mean", "hr_count") == [(80, 3)]
+    assert waiting.read().isEmpty()
+
+
 def test_a_late_older_lab_result_is_counted_but_not_shown(spark, lake):
     deliver(spark, lake, "labevents", clinical.start_latest_labs)
     assert_same_rows(clinical.live_labs(spark, lake).read(), signals.latest_labs(Tables(spark, lake).lab_results()))
@@ -135,6 +151,13 @@ def test_a_live_table_across_snapshots_replays_and_unfinished_writes(spark, tmp_
     assert dict(rows_of(table.read_before(1))) == {0: 0, 1: 0}
 
 
+def test_a_live_table_without_keys_keeps_the_rows_of_each_batch_once(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), snapshot_every=2)
+    for batch in (0, 1, 1, 2, 2):
+        table.write(local_frame(spark, [(batch,), (7,)], "value int"), batch)
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (7,), (7,), (7,)]
+
+
 def test_a_live_table_reuses_its_folders(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), ["id"], snapshot_every=2)
     for batch in range(9):
