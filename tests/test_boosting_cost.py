@@ -18,10 +18,12 @@ def test_a_pass_is_one_job_of_the_tasks_asked_for(spark):
         trees.boost(rows, trees.Binning([[0, 1, 2]], [True]), 5, settings, seed=1, tasks=2)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     _dealing_out, *passes = sorted(tracker.getJobIdsForGroup("boosting"))
-    assert len(passes) <= 1 + settings.patience * (settings.max_depth + 1)
-    assert {tracker.getStageInfo(max(tracker.getJobInfo(job).stageIds)).numTasks for job in passes[:-1]} == {2}
+    grown = 1 + settings.patience
+    assert len(passes) == 1 + grown * (settings.max_depth + 1)
+    assert {tracker.getStageInfo(max(tracker.getJobInfo(job).stageIds)).numTasks for job in passes} == {2}
 
 
 def test_joint_counts_and_subtraction_give_each_leafs_own_histograms():
