@@ -32,6 +32,9 @@ _MIN_ROWS_PER_TASK = 50_000
 # A pass runs as one wave of tasks, unless that would give each more rows than this.
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# With two trees under way, each takes little more than two passes. A third would only add to the counting.
+_DRAFTS = 2
+
 SCORE = "_tree_score"
 
 
@@ -123,7 +126,7 @@ def fit_boosted_weibull(
     )
     cores = max(stays.sparkSession.sparkContext.defaultParallelism // fits, 2)
     tasks = max(min(1 + rows // _MIN_ROWS_PER_TASK, cores), 1 + rows // _MAX_ROWS_PER_TASK)
-    ensemble = boost(examples, inputs.binning, task.horizon_days, boosting, seed, tasks)
+    ensemble = boost(examples, inputs.binning, task.horizon_days, boosting, seed, tasks, _DRAFTS)
     scored = train.withColumn(SCORE, ensemble.score(inputs.vector(train)))
     # The score is a log hazard already. A slope fitted on the trees' own rows would amplify their overfit.
     weibull = fit_weibull_baseline(scored, SCORE, task.time_column, task.event_column)

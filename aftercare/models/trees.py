@@ -3,9 +3,13 @@
 Spark ML's trees know nothing of censoring, and stop at the first tree without gain. Here tasks add up
 histograms of gradients over their binned rows, and the splits are read off the merged histograms.
 
-Trees are grown strictly one after the other, on the residuals of all earlier ones. Each takes one pass over the
-rows per level, and one more that updates the baseline hazard and measures the held-out loss. Below the root a
-pass counts only the lighter child of each split, since the other one is what that leaves of their parent.
+Every tree is fitted to the residuals of all earlier ones. Each takes one pass over the rows per level, and one
+more that updates the baseline hazard and measures the held-out loss. Below the root a pass counts only the lighter
+child of each split, since the other one is what that leaves of their parent.
+
+Starting a pass costs more than its counting, so the next trees can be drafted in the same passes, on the residuals
+as far as they are known. A draft only decides which nodes are counted together. When its turn comes, all its splits
+and values are worked out again from the true residuals, and whatever lies below a wrong split is grown anew.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.models.blocks import Arrays, Blocks, as_matrix
+from aftercare.models.blocks import Arrays, Blocks, Step, as_matrix
 from aftercare.settings import Boosting
 
 # The scores that the cached rows hold are brought up to date whenever they lack this many trees.
@@ -34,8 +38,10 @@ MIN_LEAF_WEIGHT = 1.0
 # Batches are joined into blocks of about this many rows, on which NumPy's cost per call no longer shows.
 _BLOCK_ROWS = 130_000
 
-# Features are counted together, in one sweep over the rows, while their bins make at most this many combinations.
-_JOINT_BINS = 1_024
+# Features are counted together, in one sweep over the rows, in a table by leaf and by each of their bins. It has to
+# fit the processor's cache, and to be small beside the rows.
+_MAX_CELLS = 8_192
+_ROWS_PER_CELL = 4
 
 _NO_SPLIT = (0, 1, 0)
 _TRAIN, _HELD_OUT = 0, 1
@@ -55,6 +61,18 @@ class Binning:
         return np.array([np.searchsorted(edges, feature) for edges, feature in values], dtype=narrowest)
 
 
+class _Sides(dict):
+    """Per split that is asked for, one bit for each row that tells whether it goes right."""
+
+    def __init__(self, bins: np.ndarray) -> None:
+        self._bins = bins
+
+    def __missing__(self, split: tuple[int, int, int]) -> np.ndarray:
+        feature, first, last = split
+        self[split] = np.packbits((self._bins[feature] >= first) & (self._bins[feature] <= last))
+        return self[split]
+
+
 @dataclass(frozen=True)
 class Tree:
     """Per level and node a split ``(feature, first bin, last bin)``, whose bins go right, and the leaf values."""
@@ -62,18 +80,21 @@ class Tree:
     levels: Sequence[Sequence[Sequence[int]]] = ()
     values: Sequence[float] = (0.0,)
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        # Testing all rows' bytes at every node is several times faster than looking up each row's own split.
-        node = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(self.levels)))
+    def leaves(self, bins: np.ndarray, sides: _Sides | None = None) -> np.ndarray:
+        """The leaf of every row. Trees that share the ``sides`` of these ``bins`` test a common split only once."""
+        sides = _Sides(bins) if sides is None else sides
+        # Choosing among all nodes' bits, eight rows at a time, is far faster than looking up each row's own split.
+        node, turns = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(self.levels))), []
         for splits in self.levels:
-            right = np.zeros(len(node), bool)
-            for place, (feature, first, last) in enumerate(splits):
-                right |= (node == place) & (bins[feature] >= first) & (bins[feature] <= last)
-            node = node + node + right.view(np.uint8)
+            right = np.array([sides[tuple(split)] for split in splits])
+            for turn in reversed(turns):
+                right = right[::2] & ~turn | right[1::2] & turn
+            turns.append(right[0])
+            node = node + node + np.unpackbits(right[0], count=len(node))
         return node.astype(np.intp)
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        return np.array(self.values).take(self.leaves(bins))
+    def predict(self, bins: np.ndarray, sides: _Sides | None = None) -> np.ndarray:
+        return np.array(self.values).take(self.leaves(bins, sides))
 
 
 @dataclass(frozen=True)
@@ -110,38 +131,85 @@ class _Sapling(NamedTuple):
 
 
 def boost(
-    rows: DataFrame, binning: Binning, horizon_days: int, settings: Boosting, seed: int, tasks: int | None = None
+    rows: DataFrame,
+    binning: Binning,
+    horizon_days: int,
+    settings: Boosting,
+    seed: int,
+    tasks: int | None = None,
+    drafts: int = 0,
 ) -> Ensemble:
     """Add trees until ``settings.patience`` in a row bring no gain on the held-out rows, and keep the best.
 
     ``rows`` have a ``key``, the feature array ``x``, a ``day`` up to the horizon, an ``event`` and ``held_out``.
     Without held-out events no tree can gain, and all ``patience`` trees are kept.
     Every pass is shared by ``tasks`` tasks, by default by one for each partition of ``rows``.
+    With ``drafts``, that many trees are under way at once, which gives the same trees in fewer passes.
     """
     days, random = horizon_days + 1, np.random.default_rng(seed)
     columns = ["x", f"int(held_out) * {days} + day AS slot", "event", f"xxhash64(key, {seed}) AS draw"]
-    widths = [len(edges) + 1 for edges in binning.edges]
     with Blocks(rows.selectExpr(*columns), partial(_as_rows, binning), tasks, _joined) as blocks:
-        trees, unstored, losses = [], [], []
-        events, _, hazards = blocks.total(partial(_sums_by_day, unstored, days))
+        trees, unstored, losses, nursery = [], [], [], _Nursery(binning, settings, random)
+        events, _, hazards = blocks.total(partial(_sums_by_day, days))
         while not losses or len(losses) - 1 - np.argmin(losses) < settings.patience:
             if len(unstored) >= MAX_UNSTORED_TREES:
                 blocks.update(partial(_with_trees, unstored))
                 unstored = []
-            sapling, baseline = _plant(len(widths), settings, random), _baseline(events, hazards)
-            histograms, counted = None, [0]
-            for _ in range(settings.max_depth):
-                count = partial(_histograms, unstored, sapling, counted, widths, baseline, settings.row_share)
-                (found,) = blocks.total(count)
-                histograms = found if histograms is None else _with_siblings(histograms, counted, found)
-                splits, values, counted = _next_level(sapling, binning, settings.learning_rate, histograms)
-                sapling = sapling._replace(tree=Tree([*sapling.tree.levels, splits], values))
-            trees, unstored = [*trees, sapling.tree], [*unstored, sapling.tree]
-            _, event_scores, hazards = blocks.total(partial(_sums_by_day, unstored, days))
-            losses.append(_loss(events[_HELD_OUT], event_scores[_HELD_OUT], hazards[_HELD_OUT]))
+            # The residuals are true only once the baseline has been updated for the newest tree.
+            is_current = len(losses) == len(trees)
+            steps = nursery.counts(max(drafts, is_current), _baseline(events, hazards))
+            if is_current:
+                found = blocks.total(partial(_side_by_side, unstored, steps))
+            else:
+                steps.append(partial(_sums_by_day, days))
+                *found, _, event_scores, hazards = blocks.total(partial(_side_by_side, unstored, steps))
+                losses.append(_loss(events[_HELD_OUT], event_scores[_HELD_OUT], hazards[_HELD_OUT]))
+            finished = nursery.grow(found, is_current)
+            trees, unstored = [*trees, *finished], [*unstored, *finished]
     return Ensemble(binning, trees[: np.argmin(losses) + 1 if events[_HELD_OUT].any() else settings.patience])
 
 
+class _Nursery:
+    """The trees under way, in their order. Only the first can be finished; those behind it are drafts."""
+
+    def __init__(self, binning: Binning, settings: Boosting, random: np.random.Generator) -> None:
+        self._binning, self._settings, self._random = binning, settings, random
+        self._widths = [len(edges) + 1 for edges in binning.edges]
+        self._saplings: list[_Sapling] = []
+        # Once the first sapling has met its true residuals: the histograms of its last splits, and their lighter sides.
+        self._certain: tuple[np.ndarray, list[int]] | None = None
+
+    def counts(self, saplings: int, baseline: np.ndarray) -> list[Step]:
+        """What the next pass has to count for each tree, with up to ``saplings`` of them under way."""
+        settings, steps = self._settings, []
+        if len(self._saplings) < saplings:
+            self._saplings.append(_plant(len(self._widths), settings, self._random))
+        for place, sapling in enumerate(self._saplings):
+            stem = sapling._replace(tree=Tree(sapling.tree.levels[: settings.max_depth - 1]))
+            counted = self._certain[1] if self._certain and not place else list(range(2 ** len(stem.tree.levels)))
+            earlier = [other.tree for other in self._saplings[:place]]
+            steps.append(partial(_histograms, earlier, stem, counted, self._widths, baseline, settings.row_share))
+        return steps
+
+    def grow(self, found: Arrays, is_current: bool) -> list[Tree]:
+        """Grow each tree from the histograms ``found`` for it, and return the first if that finishes it."""
+        for place, (sapling, histograms) in enumerate(zip(self._saplings, found, strict=True)):
+            levels = []
+            if self._certain and not place:
+                levels, histograms = list(sapling.tree.levels), _with_siblings(*self._certain, histograms)
+            while 2 ** len(levels) <= len(histograms) and levels == list(sapling.tree.levels[: len(levels)]):
+                nodes = histograms.reshape(2 ** len(levels), -1, *histograms.shape[1:]).sum(axis=1)
+                splits, values, lighter = _next_level(sapling, self._binning, self._settings.learning_rate, nodes)
+                levels.append(splits)
+            self._saplings[place] = sapling._replace(tree=Tree(levels, values))
+            if is_current and not place:
+                self._certain = nodes, lighter
+        if not is_current or len(self._saplings[0].tree.levels) < self._settings.max_depth:
+            return []
+        self._certain = None
+        return [self._saplings.pop(0).tree]
+
+
 def _plant(feature_count: int, settings: Boosting, random: np.random.Generator) -> _Sapling:
     features = random.choice(feature_count, max(round(settings.feature_share * feature_count), 1), replace=False)
     return _Sapling(Tree(), np.sort(features), random.integers(2**64, dtype=np.uint64) | np.uint64(1))
@@ -206,28 +274,40 @@ def _as_rows(binning: Binning, batch: pa.RecordBatch) -> _Rows:
 
 
 def _joined(blocks: Iterable[Arrays]) -> Iterator[Arrays]:
+    """Larger blocks whose rows ascend by slot, so that the held-out ones come last."""
     remaining = iter(blocks)
     for first in remaining:
         group, rows = [first], len(first[-1])
         while rows < _BLOCK_ROWS and (block := next(remaining, None)) is not None:
             group, rows = [*group, block], rows + len(block[-1])
-        yield [np.concatenate(parts, axis=-1) for parts in zip(*group, strict=True)]
+        joined = _Rows(*(np.concatenate(parts, axis=-1) for parts in zip(*group, strict=True)))
+        order = joined.slot.argsort(kind="stable")
+        yield [part.take(order, axis=-1) for part in joined]
 
 
 def _predict(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.predict(bins) for tree in trees), np.zeros(bins.shape[1]))
+    score, sides = np.zeros(bins.shape[1]), _Sides(bins)
+    for tree in trees:
+        score += tree.predict(bins, sides)
+    return score
 
 
 def _with_trees(trees: Sequence[Tree], block: Arrays) -> _Rows:
     rows = _Rows(*block)
-    return rows._replace(score=rows.score + _predict(trees, rows.bins))
+    return rows._replace(score=rows.score + _predict(trees, rows.bins)) if trees else rows
 
 
-def _sums_by_day(unstored: Sequence[Tree], days: int, block: Arrays) -> Arrays:
-    """Events, their scores, and relative hazards, each by train or held out and by day."""
+def _side_by_side(unstored: Sequence[Tree], steps: Sequence[Step], block: Arrays) -> Arrays:
     rows = _with_trees(unstored, block)
-    values = rows.event, rows.event * rows.score, np.exp(rows.score)
-    return [np.bincount(rows.slot, value, 2 * days).reshape(2, days) for value in values]
+    return [sums for step in steps for sums in step(rows)]
+
+
+def _sums_by_day(days: int, block: Arrays) -> Arrays:
+    """Events, their scores, and relative hazards, each by train or held out and by day."""
+    rows = _Rows(*block)
+    events, slot = np.flatnonzero(rows.event > 0), rows.slot.astype(np.intp)
+    values = (slot.take(events), None), (slot.take(events), rows.score.take(events)), (slot, np.exp(rows.score))
+    return [np.bincount(slots, value, 2 * days).reshape(2, days) for slots, value in values]
 
 
 def _histograms(
@@ -241,37 +321,46 @@ def _histograms(
 ) -> Arrays:
     """Per ``counted`` leaf: observed minus expected events, and expected events, of the rows drawn.
 
-    The bins of the sapling's features follow each other on the last axis. No two counted leaves are siblings.
+    The bins of the sapling's features follow each other on the last axis. Either all leaves are counted, or one
+    child of each parent.
     """
-    rows = _with_trees(unstored, block)
-    leaf, wanted = sapling.tree.leaves(rows.bins), np.bincount(counted, minlength=len(sapling.tree.values)) > 0
-    in_sample = (rows.slot < len(baseline)) & (rows.draw * sapling.multiplier < share * 2.0**64)
-    drawn = np.flatnonzero(in_sample & wanted.take(leaf))
+    is_train, all_leaves = _Rows(*block).slot < len(baseline), 2 ** len(sapling.tree.levels)
+    end = len(is_train) - is_train[::-1].argmax()
+    rows = _with_trees(unstored, [part[..., :end] for part in block])
+    leaf, leaves = sapling.tree.leaves(rows.bins), len(counted)
+    in_sample = is_train[:end] & (rows.draw * sapling.multiplier < share * 2.0**64)
+    if leaves < all_leaves:
+        in_sample, leaf = in_sample & (np.bincount(counted, minlength=all_leaves) > 0).take(leaf), leaf >> 1
+    # With the few events first, counting them needs no second sweep over all rows.
+    events, others = (np.flatnonzero(in_sample & (rows.event == event)) for event in (1, 0))
+    drawn, leaf = np.concatenate([events, others]), leaf.astype(np.min_scalar_type(leaves))
     expected = baseline.take(rows.slot.take(drawn)) * np.exp(rows.score.take(drawn))
-    residual, parent = rows.event.take(drawn) - expected, leaf.take(drawn) >> 1
-    histograms, leaves = [], len(counted)
-    for features in _bundles(sapling.features.tolist(), widths):
-        size = math.prod(widths[feature] for feature in features)
-        combination = np.zeros(len(leaf), np.min_scalar_type(size))
+    histograms, room = {}, min(len(drawn) // _ROWS_PER_CELL, _MAX_CELLS)
+    for features in _bundles(sapling.features.tolist(), widths, room // leaves):
+        combination, size = leaf, leaves
         for feature in features:
-            combination = combination * widths[feature] + rows.bins[feature]
-        cells = parent * size + combination.take(drawn)
-        sums = (np.bincount(cells, value, leaves * size).reshape(leaves, size) for value in (residual, expected))
-        joint = np.stack(list(sums), axis=1)
+            size *= widths[feature]
+            combination = combination.astype(np.min_scalar_type(size), copy=False) * widths[feature]
+            combination += rows.bins[feature]
+        cells = combination.take(drawn).astype(np.intp)
+        weight = np.bincount(cells, expected, size)
+        joint = np.stack([np.bincount(cells[: len(events)], minlength=size) - weight, weight], dtype=float)
         for feature in features:
-            joint = joint.reshape(leaves, 2, widths[feature], -1)
-            histograms.append(joint.sum(axis=3))
-            joint = joint.sum(axis=2)
-    return [np.concatenate(histograms, axis=-1)]
-
-
-def _bundles(features: list[int], widths: list[int]) -> list[list[int]]:
-    """``features`` in order, cut into runs with at most :data:`_JOINT_BINS` combinations or only one feature."""
-    bundles, size = [], math.inf
-    for feature in features:
-        size *= widths[feature]
-        if size > _JOINT_BINS:
-            bundles.append([])
-            size = widths[feature]
-        bundles[-1].append(feature)
+            joint = joint.reshape(2, leaves, widths[feature], -1)
+            histograms[feature], joint = joint.sum(axis=3), joint.sum(axis=2)
+    return [np.concatenate([histograms[feature] for feature in sapling.features.tolist()], axis=-1).swapaxes(0, 1)]
+
+
+def _bundles(features: list[int], widths: list[int], combinations: int) -> list[list[int]]:
+    """``features`` in few groups, each with at most that many ``combinations`` of bins or with only one feature.
+
+    A group's widest feature comes last, where summing it out is cheapest.
+    """
+    bundles, sizes = [], []
+    for feature in sorted(features, key=widths.__getitem__, reverse=True):
+        place = next((place for place, size in enumerate(sizes) if size * widths[feature] <= combinations), len(sizes))
+        if place == len(sizes):
+            bundles, sizes = [*bundles, []], [*sizes, 1]
+        bundles[place].insert(0, feature)
+        sizes[place] *= widths[feature]
     return bundles

@@ -53,3 +53,73 @@ def test_updates_are_checkpointed_now_and_then_and_survive_a_lost_cache(spark, m
             cached.update(lambda block: [2 * block[0]])
             assert cached._blocks.unpersist(blocking=True).isCheckpointed() == (updates == 2)
             assert cached.total(lambda block: [np.sum(block)]) == [4_950 * 2**updates]
+
+
+@pytest.fixture
+def learn(spark, monkeypatch):
+    """Boosts on six random features, two of which matter. Gives the trees and the passes that they took."""
+    features = ", ".join(f"double(pmod(hash(id, {number}), 8))" for number in range(6))
+    rows = spark.range(3_000, numPartitions=2).selectExpr("id AS key", f"array({features}) AS x")
+    event = "int(pmod(hash(key), 40) < 4 + 2 * x[0] + IF(x[5] = 3, 12, 0)) AS event"
+    rows = rows.selectExpr("*", "1 + key % 5 AS day", event, "key % 7 = 0 AS held_out")
+    binning, total, passes = trees.Binning([list(range(7))] * 6, [True] * 5 + [False]), blocks.Blocks.total, []
+    monkeypatch.setattr(blocks.Blocks, "total", lambda *arguments: passes.append(1) or total(*arguments))
+
+    def run(settings, drafts):
+        passes.clear()
+        return trees.boost(rows, binning, 5, settings, seed=1, tasks=2, drafts=drafts).trees, len(passes)
+
+    return run
+
+
+# The larger the learning rate, the more a tree changes what the next should split on, and the more drafts are wrong.
+@pytest.mark.parametrize(("rate", "share_of_passes"), [(0.15, 0.6), (1.5, 0.9)])
+def test_drafting_gives_the_same_trees_in_fewer_passes(learn, rate, share_of_passes):
+    settings = Boosting(learning_rate=rate, patience=3)
+    (plain, plain_passes), (drafted, passes) = learn(settings, drafts=0), learn(settings, drafts=2)
+    assert [tree.levels for tree in drafted] == [tree.levels for tree in plain]
+    assert np.array([tree.values for tree in drafted]) == pytest.approx(np.array([tree.values for tree in plain]))
+    assert passes < share_of_passes * plain_passes
+
+
+@pytest.mark.parametrize("wrong_level", range(4))
+def test_a_draft_is_grown_anew_below_a_wrong_split(wrong_level):
+    random, count = np.random.default_rng(5), 4_000
+    bins, event = random.integers(8, size=(6, count), dtype=np.uint8), random.integers(2, size=count)
+    block = [bins, np.zeros(count, int), event, np.zeros(count, np.uint64), np.zeros(count)]
+    binning, baseline = trees.Binning([list(range(7))] * 6, [True] * 6), np.array([0.5])
+
+    def finish(draft):
+        nursery = trees._Nursery(binning, Boosting(), random)
+        nursery._saplings.append(trees._Sapling(draft, np.arange(6), np.uint64(1)))
+        for passes in range(1, 5):
+            if finished := nursery.grow(trees._side_by_side([], nursery.counts(1, baseline), block), is_current=True):
+                return finished[0], passes
+
+    right, _ = finish(trees.Tree())
+    levels = [list(splits) for splits in right.levels]
+    levels[wrong_level][-1] = (2, 3, 4)
+    mended, passes = finish(trees.Tree(levels, [9.0] * 16))
+    assert mended.levels == right.levels
+    assert mended.values == pytest.approx(right.values)
+    assert passes == 4 - wrong_level
+
+
+def test_a_split_that_trees_share_is_tested_once_and_sends_every_row_its_own_way(monkeypatch):
+    random, splits = np.random.default_rng(7), [[0, 3, 7], [1, 2, 2], [2, 5, 7], [0, 1, 0]]
+    bins, forest = random.integers(8, size=(3, 101), dtype=np.uint8), []
+    for _ in range(5):
+        levels = [[splits[pick] for pick in random.integers(4, size=2**depth)] for depth in range(4)]
+        forest.append(trees.Tree(levels, random.normal(size=16).tolist()))
+
+    def walk(tree, row):
+        node = 0
+        for level in tree.levels:
+            feature, first, last = level[node]
+            node = 2 * node + (first <= row[feature] <= last)
+        return tree.values[node]
+
+    pack, tested = np.packbits, []
+    monkeypatch.setattr(np, "packbits", lambda sides: tested.append(1) or pack(sides))
+    assert trees._predict(forest, bins) == pytest.approx([sum(walk(tree, row) for tree in forest) for row in bins.T])
+    assert len(tested) == len(splits)
