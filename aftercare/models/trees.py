@@ -43,6 +43,9 @@ _BLOCK_ROWS = 130_000
 _MAX_CELLS = 8_192
 _ROWS_PER_CELL = 4
 
+# Neighbouring trees share one table of their leaves' sums, as long as a row's place in it fits a byte.
+_LEVELS_PER_LOOKUP = 8
+
 _NO_SPLIT = (0, 1, 0)
 _TRAIN, _HELD_OUT = 0, 1
 
@@ -65,13 +68,20 @@ class _Sides(dict):
     """Per split that is asked for, one bit for each row that tells whether it goes right."""
 
     def __init__(self, bins: np.ndarray) -> None:
-        self._bins = bins
+        self._bins, self._highest = bins, {}
 
     def __missing__(self, split: tuple[int, int, int]) -> np.ndarray:
-        feature, first, last = split
-        self[split] = np.packbits((self._bins[feature] >= first) & (self._bins[feature] <= last))
+        self[split] = np.packbits(self._goes_right(*split))
         return self[split]
 
+    def _goes_right(self, feature: int, first: int, last: int) -> np.ndarray:
+        bins = self._bins[feature]
+        if first == last:
+            return bins == first
+        if feature not in self._highest:
+            self._highest[feature] = bins.max(initial=0)
+        return bins >= first if last >= self._highest[feature] else (bins >= first) & (bins <= last)
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -82,16 +92,18 @@ class Tree:
 
     def leaves(self, bins: np.ndarray, sides: _Sides | None = None) -> np.ndarray:
         """The leaf of every row. Trees that share the ``sides`` of these ``bins`` test a common split only once."""
-        sides = _Sides(bins) if sides is None else sides
+        return _numbered(self.turns(_Sides(bins) if sides is None else sides), bins.shape[1])
+
+    def turns(self, sides: _Sides) -> list[np.ndarray]:
+        """Per level, one bit for each row that tells whether it goes right there."""
         # Choosing among all nodes' bits, eight rows at a time, is far faster than looking up each row's own split.
-        node, turns = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(self.levels))), []
+        turns = []
         for splits in self.levels:
-            right = np.array([sides[tuple(split)] for split in splits])
+            right = [sides[tuple(split)] for split in splits]
             for turn in reversed(turns):
-                right = right[::2] & ~turn | right[1::2] & turn
-            turns.append(right[0])
-            node = node + node + np.unpackbits(right[0], count=len(node))
-        return node.astype(np.intp)
+                right = [one ^ (one ^ other) & turn for one, other in zip(right[::2], right[1::2], strict=True)]
+            turns += right
+        return turns
 
     def predict(self, bins: np.ndarray, sides: _Sides | None = None) -> np.ndarray:
         return np.array(self.values).take(self.leaves(bins, sides))
@@ -150,7 +162,8 @@ def boost(
     columns = ["x", f"int(held_out) * {days} + day AS slot", "event", f"xxhash64(key, {seed}) AS draw"]
     with Blocks(rows.selectExpr(*columns), partial(_as_rows, binning), tasks, _joined) as blocks:
         trees, unstored, losses, nursery = [], [], [], _Nursery(binning, settings, random)
-        events, _, hazards = blocks.total(partial(_sums_by_day, days))
+        by_day = [partial(_events_by_day, days), partial(_hazards_by_day, days)]
+        events, _, hazards = blocks.total(partial(_side_by_side, [], by_day))
         while not losses or len(losses) - 1 - np.argmin(losses) < settings.patience:
             if len(unstored) >= MAX_UNSTORED_TREES:
                 blocks.update(partial(_with_trees, unstored))
@@ -159,10 +172,10 @@ def boost(
             is_current = len(losses) == len(trees)
             steps = nursery.counts(max(drafts, is_current), _baseline(events, hazards))
             if is_current:
-                found = blocks.total(partial(_side_by_side, unstored, steps))
+                found = blocks.total(partial(_on_train_rows, days, partial(_side_by_side, unstored, steps)))
             else:
-                steps.append(partial(_sums_by_day, days))
-                *found, _, event_scores, hazards = blocks.total(partial(_side_by_side, unstored, steps))
+                steps.append(partial(_hazards_by_day, days))
+                *found, event_scores, hazards = blocks.total(partial(_side_by_side, unstored, steps))
                 losses.append(_loss(events[_HELD_OUT], event_scores[_HELD_OUT], hazards[_HELD_OUT]))
             finished = nursery.grow(found, is_current)
             trees, unstored = [*trees, *finished], [*unstored, *finished]
@@ -188,7 +201,8 @@ class _Nursery:
             stem = sapling._replace(tree=Tree(sapling.tree.levels[: settings.max_depth - 1]))
             counted = self._certain[1] if self._certain and not place else list(range(2 ** len(stem.tree.levels)))
             earlier = [other.tree for other in self._saplings[:place]]
-            steps.append(partial(_histograms, earlier, stem, counted, self._widths, baseline, settings.row_share))
+            step = partial(_histograms, earlier, stem, counted, self._widths, baseline, settings.row_share)
+            steps.append(partial(_roughly, step) if place else step)
         return steps
 
     def grow(self, found: Arrays, is_current: bool) -> list[Tree]:
@@ -198,7 +212,7 @@ class _Nursery:
             if self._certain and not place:
                 levels, histograms = list(sapling.tree.levels), _with_siblings(*self._certain, histograms)
             while 2 ** len(levels) <= len(histograms) and levels == list(sapling.tree.levels[: len(levels)]):
-                nodes = histograms.reshape(2 ** len(levels), -1, *histograms.shape[1:]).sum(axis=1)
+                nodes = histograms.reshape(2 ** len(levels), -1, *histograms.shape[1:]).sum(axis=1, dtype=float)
                 splits, values, lighter = _next_level(sapling, self._binning, self._settings.learning_rate, nodes)
                 levels.append(splits)
             self._saplings[place] = sapling._replace(tree=Tree(levels, values))
@@ -261,10 +275,10 @@ def _baseline(events: np.ndarray, hazards: np.ndarray) -> np.ndarray:
     return np.cumsum(events[_TRAIN] / np.where(at_risk > 0, at_risk, 1))
 
 
-def _loss(events: np.ndarray, event_scores: np.ndarray, hazards: np.ndarray) -> float:
-    """The negated partial log-likelihood, from sums per day."""
+def _loss(events: np.ndarray, event_scores: float, hazards: np.ndarray) -> float:
+    """The negated partial log-likelihood, from the events and hazards per day and the sum of the events' scores."""
     event_days = events > 0
-    return events[event_days] @ np.log(_from_here_on(hazards)[event_days]) - event_scores.sum()
+    return events[event_days] @ np.log(_from_here_on(hazards)[event_days]) - event_scores
 
 
 def _as_rows(binning: Binning, batch: pa.RecordBatch) -> _Rows:
@@ -285,10 +299,23 @@ def _joined(blocks: Iterable[Arrays]) -> Iterator[Arrays]:
         yield [part.take(order, axis=-1) for part in joined]
 
 
+def _numbered(turns: Sequence[np.ndarray], rows: int) -> np.ndarray:
+    """For each row, the number whose binary digits are its ``turns``."""
+    number = np.zeros(rows, np.min_scalar_type(2 ** len(turns) - 1))
+    for turn in turns:
+        number += number
+        number += np.unpackbits(turn, count=rows)
+    return number.astype(np.intp)
+
+
 def _predict(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     score, sides = np.zeros(bins.shape[1]), _Sides(bins)
-    for tree in trees:
-        score += tree.predict(bins, sides)
+    together = max(_LEVELS_PER_LOOKUP // max([1, *(len(tree.levels) for tree in trees)]), 1)
+    for start in range(0, len(trees), together):
+        values, turns = np.zeros(1), []
+        for tree in trees[start : start + together]:
+            values, turns = np.add.outer(values, tree.values), turns + tree.turns(sides)
+        score += values.take(_numbered(turns, len(score)))
     return score
 
 
@@ -302,12 +329,29 @@ def _side_by_side(unstored: Sequence[Tree], steps: Sequence[Step], block: Arrays
     return [sums for step in steps for sums in step(rows)]
 
 
-def _sums_by_day(days: int, block: Arrays) -> Arrays:
-    """Events, their scores, and relative hazards, each by train or held out and by day."""
+def _on_train_rows(days: int, step: Step, block: Arrays) -> Arrays:
+    """``step`` without the held-out rows at the end of a block. A block that has no others is taken as it is."""
+    end = np.count_nonzero(_Rows(*block).slot < days) or None
+    return step([part[..., :end] for part in block])
+
+
+def _roughly(step: Step, block: Arrays) -> Arrays:
+    """A draft's sums in single precision. A task takes far longer to return a result that outgrows one buffer."""
+    return [sums.astype(np.float32) for sums in step(block)]
+
+
+def _events_by_day(days: int, block: Arrays) -> Arrays:
+    """The events by train or held out, and by day."""
+    rows = _Rows(*block)
+    return [np.bincount(rows.slot[rows.event > 0], minlength=2 * days).reshape(2, days)]
+
+
+def _hazards_by_day(days: int, block: Arrays) -> Arrays:
+    """By train or held out: the sum of the events' scores, and the relative hazards by day."""
     rows = _Rows(*block)
-    events, slot = np.flatnonzero(rows.event > 0), rows.slot.astype(np.intp)
-    values = (slot.take(events), None), (slot.take(events), rows.score.take(events)), (slot, np.exp(rows.score))
-    return [np.bincount(slots, value, 2 * days).reshape(2, days) for slots, value in values]
+    events = np.flatnonzero(rows.event > 0)
+    event_scores = np.bincount(rows.slot.take(events) // days, rows.score.take(events), 2)
+    return [event_scores, np.bincount(rows.slot, np.exp(rows.score), 2 * days).reshape(2, days)]
 
 
 def _histograms(
@@ -328,7 +372,7 @@ def _histograms(
     end = len(is_train) - is_train[::-1].argmax()
     rows = _with_trees(unstored, [part[..., :end] for part in block])
     leaf, leaves = sapling.tree.leaves(rows.bins), len(counted)
-    in_sample = is_train[:end] & (rows.draw * sapling.multiplier < share * 2.0**64)
+    in_sample = is_train[:end] & (rows.draw * sapling.multiplier < int(share * 2**64))
     if leaves < all_leaves:
         in_sample, leaf = in_sample & (np.bincount(counted, minlength=all_leaves) > 0).take(leaf), leaf >> 1
     # With the few events first, counting them needs no second sweep over all rows.
@@ -336,6 +380,7 @@ def _histograms(
     drawn, leaf = np.concatenate([events, others]), leaf.astype(np.min_scalar_type(leaves))
     expected = baseline.take(rows.slot.take(drawn)) * np.exp(rows.score.take(drawn))
     histograms, room = {}, min(len(drawn) // _ROWS_PER_CELL, _MAX_CELLS)
+    ones = np.ones(max(room, *widths))
     for features in _bundles(sapling.features.tolist(), widths, room // leaves):
         combination, size = leaf, leaves
         for feature in features:
@@ -347,7 +392,8 @@ def _histograms(
         joint = np.stack([np.bincount(cells[: len(events)], minlength=size) - weight, weight], dtype=float)
         for feature in features:
             joint = joint.reshape(2, leaves, widths[feature], -1)
-            histograms[feature], joint = joint.sum(axis=3), joint.sum(axis=2)
+            # Over such short axes a product with ones is faster than a sum.
+            histograms[feature], joint = joint @ ones[: joint.shape[3]], ones[: joint.shape[2]] @ joint
     return [np.concatenate([histograms[feature] for feature in sapling.features.tolist()], axis=-1).swapaxes(0, 1)]
 
 

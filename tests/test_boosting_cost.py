@@ -123,3 +123,30 @@ def test_a_split_that_trees_share_is_tested_once_and_sends_every_row_its_own_way
     monkeypatch.setattr(np, "packbits", lambda sides: tested.append(1) or pack(sides))
     assert trees._predict(forest, bins) == pytest.approx([sum(walk(tree, row) for tree in forest) for row in bins.T])
     assert len(tested) == len(splits)
+
+
+@pytest.mark.parametrize("depth", [1, 4, 9])
+def test_a_split_takes_one_comparison_at_any_depth(depth):
+    compared = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            compared.append(ufunc in (np.equal, np.greater_equal, np.less_equal))
+            return getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+
+    random, splits = np.random.default_rng(9), [(0, 3, 7), (1, 2, 2), (2, 5, 7)]
+    bins = random.integers(8, size=(3, 101), dtype=np.uint8)
+    forest = [trees.Tree([[split] * 2**level for level in range(depth)], random.random(2**depth)) for split in splits]
+    right = [(bins[feature] >= first) & (bins[feature] <= last) for feature, first, last in splits]
+    expected = sum(np.where(rows, tree.values[-1], tree.values[0]) for rows, tree in zip(right, forest, strict=True))
+    assert trees._predict(forest, bins.view(Counted)) == pytest.approx(expected)
+    assert sum(compared) == len(splits)
+
+
+def test_a_pass_over_a_long_horizon_returns_only_one_table_by_day(spark, monkeypatch):
+    columns = "id AS key", "array(double(id % 4)) AS x", "1 + id % 365 AS day", "int(id % 8 < 3) AS event"
+    rows, total, results = spark.range(400).selectExpr(*columns, "id % 8 = 7 AS held_out"), blocks.Blocks.total, []
+    monkeypatch.setattr(blocks.Blocks, "total", lambda *arguments: results.append(total(*arguments)) or results[-1])
+    trees.boost(rows, trees.Binning([[0, 1, 2]], [True]), 365, Boosting(patience=2), seed=1, tasks=2, drafts=2)
+    one_table = np.zeros((2, 366)).nbytes
+    assert one_table < max(sum(sums.nbytes for sums in result) for result in results[1:]) < 2 * one_table
