@@ -14,6 +14,7 @@ from aftercare.models.features import Imputer, choose_features, kind_of
 from aftercare.models.trees import Binning, Ensemble, boost
 from aftercare.models.weibull import WeibullModel, fit_weibull_baseline
 from aftercare.operators.admissions import CATEGORY_COLUMNS
+from aftercare.operators.frames import with_columns_once
 from aftercare.operators.gold import LABEL_COLUMNS
 from aftercare.settings import Boosting
 from aftercare.tasks import MIN_ROWS, TASKS_BY_NAME, Task
@@ -36,6 +37,7 @@ _MAX_ROWS_PER_TASK = 2_000_000
 _DRAFTS = 2
 
 SCORE = "_tree_score"
+_VECTOR = "_tree_inputs"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,13 @@ class TreeInputs:
         ]
         return F.concat(F.expr(f"array({', '.join(self.imputer.values(table))})"), F.array(*codes))
 
+    def with_score(self, rows: DataFrame, ensemble: Ensemble) -> DataFrame:
+        """``rows`` with the :data:`SCORE` of trees that were learned on these inputs."""
+        # Built within the call, the array would need every feature column copied first, by one generated method
+        # that is slow to compile and slow until then.
+        gathered = with_columns_once(rows, **{_VECTOR: self.vector(rows)})
+        return gathered.withColumn(SCORE, ensemble.score(F.col(_VECTOR))).drop(_VECTOR)
+
 
 def _quantile_edges(train: DataFrame, imputer: Imputer) -> list[list[float]]:
     """Per numeric feature, the edges of bins with about equally many rows. A flag has just the edge 0."""
@@ -101,7 +110,7 @@ class BoostedWeibull:
 
     def with_score_and_risk(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with the trees' :data:`SCORE`, and the risk that follows from it."""
-        scored = rows.withColumn(SCORE, self.ensemble.score(self.inputs.vector(rows)))
+        scored = self.inputs.with_score(rows, self.ensemble)
         return scored.withColumn(output, bounded_risk(self.weibull.risk(scored, self.curve.task.horizon_days)))
 
 
@@ -127,7 +136,7 @@ def fit_boosted_weibull(
     cores = max(stays.sparkSession.sparkContext.defaultParallelism // fits, 2)
     tasks = max(min(1 + rows // _MIN_ROWS_PER_TASK, cores), 1 + rows // _MAX_ROWS_PER_TASK)
     ensemble = boost(examples, inputs.binning, task.horizon_days, boosting, seed, tasks, _DRAFTS)
-    scored = train.withColumn(SCORE, ensemble.score(inputs.vector(train)))
+    scored = inputs.with_score(train, ensemble)
     # The score is a log hazard already. A slope fitted on the trees' own rows would amplify their overfit.
     weibull = fit_weibull_baseline(scored, SCORE, task.time_column, task.event_column)
     return BoostedWeibull(task.name, inputs, ensemble, weibull)

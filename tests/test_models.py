@@ -13,7 +13,7 @@ from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import functions as F
 
 from aftercare.models import blocks, trees
-from aftercare.models.boosted import CATEGORY_FEATURES, BoostedWeibull, TreeInputs, fit_boosted_weibull
+from aftercare.models.boosted import CATEGORY_FEATURES, SCORE, BoostedWeibull, TreeInputs, fit_boosted_weibull
 from aftercare.models.cox import efron_nodes, fit_cox
 from aftercare.models.documents import from_document, to_document
 from aftercare.models.features import Imputer, choose_features
@@ -217,3 +217,13 @@ def test_the_rarest_of_many_category_values_can_be_learned(gold):
     model = fit_boosted_weibull(changed, inputs, READMISSION, Boosting(max_depth=1, feature_share=1.0, patience=2))
     risks = dict(model.score(changed, "risk").groupBy("insurance").avg("risk").collect())
     assert risks.pop("RARE") > 1.05 * max(risks.values())
+
+
+def test_features_are_gathered_before_the_rows_are_handed_to_the_trees(boosted, gold, capsys):
+    scored = boosted.with_score_and_risk(gold, "risk")
+    scored.select("hadm_id", "risk").explain()
+    (call,) = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert "hr_mean" not in call
+    assert scored.columns == [*gold.columns, SCORE, "risk"]
+    direct = gold.withColumn(SCORE, boosted.ensemble.score(boosted.inputs.vector(gold)))
+    assert rows_of(scored, "hadm_id", SCORE) == rows_of(direct, "hadm_id", SCORE)
