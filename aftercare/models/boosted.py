@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,6 @@ _MAX_ROWS_PER_TASK = 2_000_000
 _DRAFTS = 2
 
 SCORE = "_tree_score"
-_VECTOR = "_tree_inputs"
 
 
 @dataclass(frozen=True)
@@ -71,12 +71,21 @@ class TreeInputs:
         ]
         return F.concat(F.expr(f"array({', '.join(self.imputer.values(table))})"), F.array(*codes))
 
+    @property
+    def column(self) -> str:
+        """A name for the :meth:`vector` that equal inputs share."""
+        return f"_tree_inputs_{sha256(repr(self).encode()).hexdigest()[:16]}"
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their :meth:`vector` as :attr:`column`, unless they have it already."""
+        # Built within the call to the trees, the array would need every feature column copied first, by one
+        # generated method that is slow to compile and slow until then.
+        return rows if self.column in rows.columns else with_columns_once(rows, **{self.column: self.vector(rows)})
+
     def with_score(self, rows: DataFrame, ensemble: Ensemble) -> DataFrame:
         """``rows`` with the :data:`SCORE` of trees that were learned on these inputs."""
-        # Built within the call, the array would need every feature column copied first, by one generated method
-        # that is slow to compile and slow until then.
-        gathered = with_columns_once(rows, **{_VECTOR: self.vector(rows)})
-        return gathered.withColumn(SCORE, ensemble.score(F.col(_VECTOR))).drop(_VECTOR)
+        scored = self.with_vector(rows).withColumn(SCORE, ensemble.score(F.col(self.column)))
+        return scored if self.column in rows.columns else scored.drop(self.column)
 
 
 def _quantile_edges(train: DataFrame, imputer: Imputer) -> list[list[float]]:
@@ -105,6 +114,9 @@ class BoostedWeibull:
     def curve(self) -> Curve:
         return Curve(TASKS_BY_NAME[self.task_name], self.weibull.shape)
 
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        return self.inputs.with_vector(rows)
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return self.with_score_and_risk(rows, output).drop(SCORE)
 

@@ -27,6 +27,9 @@ class FormulaModel:
     def curve(self) -> Curve:
         return Curve(self.task, self.formula.shape)
 
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         formula, age = self.formula, F.col("age")
         location_terms = [

@@ -27,6 +27,9 @@ class RiskModel(Protocol):
     @property
     def curve(self) -> Curve: ...
 
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with any columns that :meth:`score` would derive from them, for several models to share."""
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with one more column, a risk strictly between 0 and 1."""
 
@@ -41,15 +44,22 @@ class OnDailyGrid:
     def curve(self) -> Curve:
         return Curve(self.model.curve.task.on_daily_grid(), self.model.curve.shape)
 
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        return self.model.with_inputs(rows)
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return self.model.score(rows, output)
 
 
 def with_risks(rows: DataFrame, models: Sequence[RiskModel], prefix: str = "") -> DataFrame:
     """Add one column ``<prefix><task>_risk`` per model."""
+    given = set(rows.columns)
+    for model in models:
+        rows = model.with_inputs(rows)
+    shared = set(rows.columns) - given
     for model in models:
         rows = model.score(rows, prefix + model.curve.task.risk_column)
-    return rows
+    return rows.drop(*shared)
 
 
 def per_task(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -227,3 +228,16 @@ def test_features_are_gathered_before_the_rows_are_handed_to_the_trees(boosted,
     assert scored.columns == [*gold.columns, SCORE, "risk"]
     direct = gold.withColumn(SCORE, boosted.ensemble.score(boosted.inputs.vector(gold)))
     assert rows_of(scored, "hadm_id", SCORE) == rows_of(direct, "hadm_id", SCORE)
+
+
+@pytest.mark.parametrize(("levels", "arrays"), [({}, 1), ({"discharge_location": ["SNF", "HOME"]}, 2)])
+def test_models_are_scored_in_one_call_and_share_equal_inputs(boosted, gold, capsys, levels, arrays):
+    inputs = replace(boosted.inputs, levels=boosted.inputs.levels | levels)
+    other = replace(boosted, task_name="mortality", inputs=inputs)
+    both = scoring.with_risks(gold, [boosted, other])
+    both.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("Generate")) == (1, arrays)
+    in_turn = other.score(boosted.score(gold, "readmission_risk"), "mortality_risk")
+    assert both.columns == in_turn.columns
+    assert rows_of(both, "hadm_id", *both.columns[-2:]) == rows_of(in_turn, "hadm_id", *both.columns[-2:])
