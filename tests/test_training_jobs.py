@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from aftercare import Settings
+from aftercare.operators.requests import what_if_documents
 from aftercare.plans.dashboard.reports import current_inpatient_worklist, ward_risk_rollup
 from aftercare.plans.evaluation import learned
 from aftercare.plans.features.jobs import training_sample
@@ -287,6 +288,19 @@ class TestSurvivalModels:
         responses = scoring.learned_request_scoring(spark, filled_lake).where("risk > 0 AND risk < 1")
         assert rows_of(responses, "request_id", "task") == sorted(zip(accepted.request_id, accepted.task, strict=True))
 
+    def test_the_curves_of_a_requests_options_are_neither_stored_nor_shuffled(
+        self, spark, filled_lake, predictions, capsys
+    ):
+        answers = scoring.request_what_if(spark, filled_lake)
+        what_if_documents(answers).explain()
+        with_curves, _, without = capsys.readouterr().out.rpartition("arrays_zip")
+        assert with_curves and "Exchange" not in with_curves and "Sort [" not in with_curves
+        assert "ArrowEvalPython" not in without
+        written = spark.read.json(filled_lake.path(scoring.WHAT_IF_RESPONSES_LOCATION))
+        options = ["HOME HEALTH CARE", "HOME", "SNF"]
+        expected = [(*row, options) for row in rows_of(answers.select("request_id").distinct(), "request_id")]
+        assert sorted(map(tuple, written.select("request_id", "options.discharge_option").collect())) == expected
+
     @pytest.fixture
     def lake_with_models(self, filled_lake, predictions, tmp_path_factory):
         """Makes a lake over other tables that has the trained models."""
