@@ -301,6 +301,14 @@ class TestSurvivalModels:
         expected = [(*row, options) for row in rows_of(answers.select("request_id").distinct(), "request_id")]
         assert sorted(map(tuple, written.select("request_id", "options.discharge_option").collect())) == expected
 
+    def test_reading_the_answers_does_not_score_the_requests_again(self, spark, filled_lake, predictions, capsys):
+        responses = scoring.learned_request_scoring(spark, filled_lake)
+        responses.explain()
+        assert "ArrowEvalPython" not in capsys.readouterr().out
+        written = spark.read.json(filled_lake.path(scoring.RESPONSES_LOCATION))
+        written = written.selectExpr("request_id", "nvl(risk_30d, risk_12m) AS risk")
+        assert rows_of(responses, "request_id", "risk") == rows_of(written, "request_id", "risk")
+
     @pytest.fixture
     def lake_with_models(self, filled_lake, predictions, tmp_path_factory):
         """Makes a lake over other tables that has the trained models."""
