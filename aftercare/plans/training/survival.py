@@ -49,8 +49,10 @@ def survival_model_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     scores = _scores(tables, models)
     over_time = metrics.brier_over_time(scoring.survival_points(scores, [model.curve for model in models]), groups)
     integrated = over_time.groupBy(*groups).agg(F.max_by("integrated_brier", "t").alias("integrated_brier"))
-    ordering = concordance(scores, groups).select(*groups, "c_index")
-    return metrics.ranking_metrics(scores, groups).join(ordering, groups).join(integrated, groups).select(empty.columns)
+    # Each of these begins with a chain of short jobs, between which the cores would wait.
+    measures = [concordance, metrics.ranking_metrics]
+    ordering, ranking = in_parallel(spark, lambda measure: measure(scores, groups), measures)
+    return ranking.join(ordering.select(*groups, "c_index"), groups).join(integrated, groups).select(empty.columns)
 
 
 def weibull_survival_fit(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import shutil
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -309,6 +310,20 @@ class TestSurvivalModels:
         written = written.selectExpr("request_id", "nvl(risk_30d, risk_12m) AS risk")
         assert rows_of(responses, "request_id", "risk") == rows_of(written, "request_id", "risk")
 
+    def test_concordance_and_ranking_are_prepared_side_by_side(self, spark, filled_lake, predictions, monkeypatch):
+        both_begun = Barrier(2, timeout=30)
+
+        def waiting(measure):
+            def run(*arguments):
+                both_begun.wait()
+                return measure(*arguments)
+
+            return run
+
+        monkeypatch.setattr(survival, "concordance", waiting(survival.concordance))
+        monkeypatch.setattr(survival.metrics, "ranking_metrics", waiting(survival.metrics.ranking_metrics))
+        assert len(survival.survival_model_evaluation(spark, filled_lake).collect()) == 6
+
     @pytest.fixture
     def lake_with_models(self, filled_lake, predictions, tmp_path_factory):
         """Makes a lake over other tables that has the trained models."""
