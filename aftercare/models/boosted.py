@@ -123,6 +123,18 @@ class BoostedWeibull:
     def with_score_and_risk(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with the trees' :data:`SCORE`, and the risk that follows from it."""
         scored = self.inputs.with_score(rows, self.ensemble)
+        return self._with_risk(scored, output)
+
+    def score_options(self, rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+        inputs, name = self.inputs, "discharge_location"
+        known = {level: code for code, level in enumerate(inputs.levels[name], start=1)}
+        codes = [known.get(option, 0) for option in options.values()]
+        scores = self.ensemble.scores_with(F.col(inputs.column), inputs.features.index(name), codes)
+        for place, output in enumerate(options):
+            rows = self._with_risk(rows.withColumn(SCORE, scores[place]), output)
+        return rows.drop(SCORE)
+
+    def _with_risk(self, scored: DataFrame, output: str) -> DataFrame:
         return scored.withColumn(output, bounded_risk(self.weibull.risk(scored, self.curve.task.horizon_days)))
 
 

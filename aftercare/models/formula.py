@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,12 @@ class FormulaModel:
         risk = 1 / (1 + F.exp(-(log_odds + F.coalesce(*location_terms, F.lit(0.0)))))
         return rows.withColumn(output, bounded_risk(F.round(risk, 6)))
 
+    def score_options(self, rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+        rows = rows.withColumn("_planned", F.col("discharge_location"))
+        for output, option in options.items():
+            rows = self.score(rows.withColumn("discharge_location", F.lit(option)), output)
+        return rows.withColumn("discharge_location", F.col("_planned")).drop("_planned")
+
 
 def formula_models(settings: Settings) -> list[FormulaModel]:
     return [

@@ -15,7 +15,8 @@ and values are worked out again from the true residuals, and whatever lies below
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -94,7 +95,7 @@ class Tree:
         """The leaf of every row. Trees that share the ``sides`` of these ``bins`` test a common split only once."""
         return _numbered(self.turns(_Sides(bins) if sides is None else sides), bins.shape[1])
 
-    def turns(self, sides: _Sides) -> list[np.ndarray]:
+    def turns(self, sides: Mapping[tuple, np.ndarray]) -> list[np.ndarray]:
         """Per level, one bit for each row that tells whether it goes right there."""
         # Choosing among all nodes' bits, eight rows at a time, is far faster than looking up each row's own split.
         turns = []
@@ -123,6 +124,17 @@ class Ensemble:
 
         return tree_score(vector)
 
+    def scores_with(self, vector: Column, feature: int, values: Sequence[float]) -> Column:
+        """An array of the :meth:`score` that a row would have with each of the ``values`` for one ``feature``."""
+        replacements = np.searchsorted(self.binning.edges[feature], values).tolist()
+
+        @F.arrow_udf("array<double>")
+        def tree_scores(vectors: pa.Array) -> pa.Array:
+            scores = _predict_with(self.trees, self.binning.bins(vectors), feature, replacements)
+            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(scores), scores.T.ravel())
+
+        return tree_scores(vector)
+
 
 class _Rows(NamedTuple):
     """A cached block. ``slot`` is a row's place in a table by train or held out, and then by day."""
@@ -310,15 +322,38 @@ def _numbered(turns: Sequence[np.ndarray], rows: int) -> np.ndarray:
 
 def _predict(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     score, sides = np.zeros(bins.shape[1]), _Sides(bins)
-    together = max(_LEVELS_PER_LOOKUP // max([1, *(len(tree.levels) for tree in trees)]), 1)
-    for start in range(0, len(trees), together):
-        values, turns = np.zeros(1), []
-        for tree in trees[start : start + together]:
-            values, turns = np.add.outer(values, tree.values), turns + tree.turns(sides)
-        score += values.take(_numbered(turns, len(score)))
+    for group in _neighbours(trees):
+        score += _sum_of(group, sides, len(score))
     return score
 
 
+def _predict_with(trees: Sequence[Tree], bins: np.ndarray, feature: int, replacements: list[int]) -> np.ndarray:
+    """:func:`_predict` for each replacement of a feature's bin. Trees that never ask for it are followed only once."""
+    rows, sides = bins.shape[1], _Sides(bins)
+    scores = np.zeros((len(replacements), rows))
+    for group in _neighbours(trees):
+        splits = {tuple(split) for tree in group for level in tree.levels for split in level if split[0] == feature}
+        if not splits:
+            scores += _sum_of(group, sides, rows)
+            continue
+        for score, replacement in zip(scores, replacements, strict=True):
+            fixed = {split: np.packbits(np.full(rows, split[1] <= replacement <= split[2])) for split in splits}
+            score += _sum_of(group, ChainMap(fixed, sides), rows)
+    return scores
+
+
+def _neighbours(trees: Sequence[Tree]) -> list[Sequence[Tree]]:
+    together = max(_LEVELS_PER_LOOKUP // max([1, *(len(tree.levels) for tree in trees)]), 1)
+    return [trees[start : start + together] for start in range(0, len(trees), together)]
+
+
+def _sum_of(trees: Sequence[Tree], sides: Mapping[tuple, np.ndarray], rows: int) -> np.ndarray:
+    values, turns = np.zeros(1), []
+    for tree in trees:
+        values, turns = np.add.outer(values, tree.values), turns + tree.turns(sides)
+    return values.take(_numbered(turns, rows))
+
+
 def _with_trees(trees: Sequence[Tree], block: Arrays) -> _Rows:
     rows = _Rows(*block)
     return rows._replace(score=rows.score + _predict(trees, rows.bins)) if trees else rows

@@ -33,6 +33,9 @@ class RiskModel(Protocol):
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with one more column, a risk strictly between 0 and 1."""
 
+    def score_options(self, rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+        """Rows from :meth:`with_inputs` with a risk under each of the ``options``: locations by output column."""
+
 
 @dataclass(frozen=True)
 class OnDailyGrid:
@@ -50,15 +53,22 @@ class OnDailyGrid:
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return self.model.score(rows, output)
 
+    def score_options(self, rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+        return self.model.score_options(rows, options)
+
 
-def with_risks(rows: DataFrame, models: Sequence[RiskModel], prefix: str = "") -> DataFrame:
-    """Add one column ``<prefix><task>_risk`` per model."""
+def with_risks(
+    rows: DataFrame, models: Sequence[RiskModel], prefix: str = "", options: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``<prefix><task>_risk`` per model, and ``<task>_risk_<n>`` under the nth of any discharge ``options``."""
     given = set(rows.columns)
     for model in models:
         rows = model.with_inputs(rows)
     shared = set(rows.columns) - given
     for model in models:
         rows = model.score(rows, prefix + model.curve.task.risk_column)
+        if options:
+            rows = model.score_options(rows, _by_risk_column(model.curve.task, options))
     return rows.drop(*shared)
 
 
@@ -112,13 +122,15 @@ def survival_points(scores: DataFrame, curves: Sequence[Curve]) -> DataFrame:
     return points.withColumn("s_t", F.expr("exp(hazard_share * log_survival)"))
 
 
-def score_requests(requests: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
-    """The accepted ``requests`` whose task has a model, each with the ``risk`` for its own task."""
+def score_requests(requests: DataFrame, models: Sequence[RiskModel], options: Sequence[str] = ()) -> DataFrame:
+    """The accepted ``requests`` whose task has a model, :func:`with_risks` and with the ``risk`` for their own task."""
     curves = [model.curve for model in models]
     answerable = requests.where(F.col("task").isin([curve.task.name for curve in curves]))
-    return with_risks(answerable, models).withColumn(
-        "risk", by_task(curves, lambda curve: F.col(curve.task.risk_column))
-    )
+    return _with_own_risk(with_risks(answerable, models, options=options), curves)
+
+
+def _with_own_risk(requests: DataFrame, curves: Sequence[Curve]) -> DataFrame:
+    return requests.withColumn("risk", by_task(curves, lambda curve: F.col(curve.task.risk_column)))
 
 
 def what_if(stays: DataFrame, models: Sequence[RiskModel], options: Sequence[str]) -> DataFrame:
@@ -128,18 +140,19 @@ def what_if(stays: DataFrame, models: Sequence[RiskModel], options: Sequence[str
     """
     curves = {model.curve.task: model.curve for model in models}
 
-    def predict(rows: DataFrame, prefix: str) -> DataFrame:
+    def with_areas(rows: DataFrame, prefix: str) -> DataFrame:
         areas = {
             f"{prefix}{task.name}_rmst": curve.rmst(log_survival_of(prefix + task.risk_column))
             for task, curve in curves.items()
         }
-        return with_risks(rows, models, prefix).withColumns(areas)
+        return rows.withColumns(areas)
 
     def predictions_of(task: Task) -> dict[str, str]:
         names = [(prefix, measure) for prefix in ("", "current_") for measure in ("risk", "rmst")]
         return {prefix + measure: f"{prefix}{task.name}_{measure}" for prefix, measure in names}
 
-    alternatives = predict(_under_each(predict(stays, "current_"), options), "")
+    current = with_areas(with_risks(stays, models, "current_", options), "current_")
+    alternatives = with_areas(_under_each(current, list(curves), options), "")
     keep = ["hadm_id", "discharge_option", "is_current"]
     return _with_changes(per_task(alternatives, list(curves), keep, predictions_of))
 
@@ -156,15 +169,25 @@ def request_what_if(
     ``keep`` may store or arrange the rows while they have only their risks, and are far smaller than with curves.
     """
     curves = [model.curve for model in models]
-    current = score_requests(requests, models).withColumnRenamed("risk", "current_risk")
+    current = score_requests(requests, models, options).withColumnRenamed("risk", "current_risk")
     area = by_task(curves, lambda curve: curve.rmst(log_survival_of("current_risk")))
     current = current.withColumn("current_rmst", area)
-    return _with_changes(with_response(keep(score_requests(_under_each(current, options), models)), curves, cuts))
+    alternatives = _with_own_risk(_under_each(current, [curve.task for curve in curves], options), curves)
+    return _with_changes(with_response(keep(alternatives), curves, cuts))
+
+
+def _by_risk_column(task: Task, options: Sequence[str]) -> dict[str, str]:
+    return {f"{task.risk_column}_{place}": option for place, option in enumerate(options)}
 
 
-def _under_each(rows: DataFrame, options: Sequence[str]) -> DataFrame:
+def _under_each(rows: DataFrame, tasks: Sequence[Task], options: Sequence[str]) -> DataFrame:
+    """One row per option that :func:`with_risks` has scored, with that option's ``<task>_risk``."""
+    risks = {task.risk_column: F.array(*_by_risk_column(task, options)) for task in tasks}
     return (
-        rows.withColumn("discharge_option", F.explode(F.lit(list(options))))
+        rows.withColumns(risks)
+        .select("*", F.posexplode(F.lit(list(options))).alias("_place", "discharge_option"))
+        .withColumns({name: F.get(name, "_place") for name in risks})
+        .drop("_place", *(name for task in tasks for name in _by_risk_column(task, options)))
         .withColumn("is_current", F.expr("discharge_location <=> discharge_option"))
         .withColumn("discharge_location", F.col("discharge_option"))
     )

@@ -241,3 +241,14 @@ def test_models_are_scored_in_one_call_and_share_equal_inputs(boosted, gold, cap
     in_turn = other.score(boosted.score(gold, "readmission_risk"), "mortality_risk")
     assert both.columns == in_turn.columns
     assert rows_of(both, "hadm_id", *both.columns[-2:]) == rows_of(in_turn, "hadm_id", *both.columns[-2:])
+
+
+def test_all_options_are_scored_in_one_call_exactly_as_one_by_one(boosted, gold, capsys):
+    options, columns = [*OPTIONS, "MOON"], ["hadm_id", "discharge_option", "risk"]
+    stays = gold.withColumn("discharge_location", F.expr("IF(hadm_id % 9 = 0, NULL, discharge_location)"))
+    comparison = scoring.what_if(stays, [boosted], options)
+    comparison.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    replaced = stays.withColumn("discharge_option", F.explode(F.lit(options)))
+    one_by_one = boosted.score(replaced.withColumn("discharge_location", F.col("discharge_option")), "risk")
+    assert sorted(comparison.select(columns).collect()) == sorted(one_by_one.select(columns).collect())
